@@ -35,7 +35,7 @@ def one_edit_pairs(probes: DataFrame, probe_text: str, targets: DataFrame, targe
     in_reach = spread_by(targets.where(f"length({target_text}) <= {sought.stats['longest'] + 1}"), target_text)
     return (
         sought.join_to(_with_patterns(in_reach, target_text), ["_pattern"])
-        .where(f"levenshtein({probe_text}, {target_text}, 1) = 1")
+        .where(f"if({probe_text} = {target_text}, 0, levenshtein({probe_text}, {target_text}, 1)) = 1")
         .drop("_pattern")
         .distinct()
     )
