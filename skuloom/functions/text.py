@@ -17,7 +17,7 @@ WHITE_SPACE_CLASS = r"\p{IsWhite_Space}"
 # What stands between the fields of a product's search text.
 FIELD_SEPARATOR = " | "
 
-_WORD = r"[\p{L}\p{N}_](?:[\p{L}\p{N}_-]*[\p{L}\p{N}_])?"
+_WORD = r"[\p{L}\p{N}_][\p{L}\p{N}_-]*(?<!-)"
 _KEYWORD = r"[\p{L}\p{N}]+"
 
 

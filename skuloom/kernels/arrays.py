@@ -37,8 +37,8 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
 
 
 def from_lists(column: Values) -> np.ndarray:
-    """The matrix in a non-empty column of equally long lists, in double precision."""
-    return _whole(column).flatten().to_numpy().astype(np.float64).reshape(len(column), -1)
+    """The matrix in a non-empty column of equally long lists, in double precision; nulls become NaN."""
+    return _whole(column).flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
 def add_up(batches: Iterable[pa.RecordBatch], dtype: type) -> Iterator[pa.RecordBatch]:

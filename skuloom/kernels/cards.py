@@ -1,10 +1,15 @@
-"""Picking product cards out of untidy HTML."""
+"""Picking product cards out of untidy HTML.
+
+A page is split at its tags and walked once, without building a tree. Pages repeat a few tags
+thousands of times, so each distinct tag is examined only once.
+"""
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pyarrow as pa
 
@@ -21,82 +26,67 @@ CARD_FIELDS = pa.schema(
 # HTML elements that never have content.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | script(?=[\s/>]).*?(?:</script\s*>|\Z)
+           | style(?=[\s/>]).*?(?:</style\s*>|\Z)
+           | ( /?[a-z] (?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+ ) (?:>|\Z)
+           | [!?/][^>]*+>? )""",
+    re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
 
-class _CardReader(HTMLParser):
-    """Lists a page's text nodes, and notes for each card which stretches of them are its fields."""
-
-    def __init__(self, markup: dict[str, str]):
-        super().__init__()
-        self.markup = markup
-        self.cards = []
-        self.texts = []
-        self.pending = []
-        # Per open element: its tag, its stretch of texts, the cards around it, and those of
-        # them whose specifications it lies in.
-        self.stack = [("", None, (), ())]
-        self.open_tags = Counter()
-
-    def end_text_node(self, _markup=None):
-        if self.pending:
-            self.texts.append("".join(self.pending).strip())
-            self.pending.clear()
-
-    handle_comment = handle_decl = handle_pi = end_text_node
-
-    def parse_marked_section(self, i, report=1):
-        # Browsers read "<![...>" as a comment; the standard parser may raise on it.
-        return self.parse_bogus_comment(i, report)
-
-    def handle_data(self, data):
-        tag, _, cards, _ = self.stack[-1]
-        if cards and tag not in ("script", "style"):
-            self.pending.append(data)
-
-    def handle_starttag(self, tag, attrs):
-        self.end_text_node()
-        _, _, cards, listing = self.stack[-1]
-        stretch = [len(self.texts), None]
-        if tag == "li":
-            for card in listing:
-                card["specs"].append(stretch)
-        attributes = dict(attrs)
-        if classes := (attributes.get("class") or "").split():
-            for field in ("name", "description"):
-                if self.markup[field] in classes:
-                    for card in cards:
-                        card.setdefault(field, stretch)
-            if self.markup["card"] in classes:
-                self.cards.append({"sku": (attributes.get(self.markup["sku"]) or "").strip(), "specs": []})
-                cards = (*cards, self.cards[-1])
-            if self.markup["specs"] in classes:
-                listing = cards
-        if tag in _VOID_TAGS:
-            stretch[1] = stretch[0]
-        else:
-            self.stack.append((tag, stretch, cards, listing))
-            self.open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        self.end_text_node()
-        closed = None if self.open_tags[tag] else tag
-        while closed != tag:
-            closed, stretch, _, _ = self.stack.pop()
-            self.open_tags[closed] -= 1
-            stretch[1] = len(self.texts)
-
-    def text(self, stretch: list | None) -> str | None:
-        return None if stretch is None else "".join(self.texts[stretch[0] : stretch[1]])
+def _examine(tag: str, markup: dict[str, str]) -> tuple[str, bool, bool, set[str], str]:
+    """A tag's name, whether it opens and whether it closes an element, its roles, and its number."""
+    (name, *_), *written = _ATTRIBUTE.findall(tag)
+    name, opens = name.lower(), not tag.startswith("/")
+    attributes = {key.lower(): unescape("".join(value)) for key, *value in written}
+    classes = attributes.get("class", "").split()
+    roles = {role for role in ("card", "name", "description", "specs") if markup[role] in classes}
+    closes = not opens or name in _VOID_TAGS or (tag.endswith("/") and not (written and written[-1][3].endswith("/")))
+    return name, opens, closes, roles, attributes.get(markup["sku"], "").strip()
 
 
 def read_cards(html: str, markup: dict[str, str]) -> Iterator[tuple]:
-    """The values of ``CARD_FIELDS`` for each card of one page, in document order."""
-    reader = _CardReader(markup)
-    reader.feed(html)
-    reader.close()
-    reader.end_text_node()
-    for card_no, card in enumerate(reader.cards, 1):
-        specs = [reader.text(stretch) for stretch in card["specs"]]
-        yield card_no, card["sku"], reader.text(card.get("name")), reader.text(card.get("description")), specs
+    """The values of ``CARD_FIELDS`` for each card of one page, in document order.
+
+    An end tag closes its nearest open namesake and all inside it; one without a namesake is ignored.
+    """
+    pieces = _MARKUP.split(html)
+    texts, tags = pieces[::2], pieces[1::2]
+    examined = {tag: _examine(tag, markup) for tag in set(tags) - {None}}
+    cards, n_open = [], Counter()
+    # Per open element: its name, the stretch of texts it covers, the cards around it, and those
+    # of them in whose specifications it lies.
+    stack = [("", None, (), ())]
+    for next_text, tag in enumerate(tags, 1):
+        if tag is None:
+            continue
+        name, opens, closes, roles, sku = examined[tag]
+        if opens:
+            _, _, around, listing = stack[-1]
+            stretch = [next_text, None]
+            for card in listing if name == "li" else ():
+                card["items"].append(stretch)
+            for card in around:
+                for role in roles:
+                    card.setdefault(role, stretch)
+            if "card" in roles:
+                cards.append({"sku": sku, "items": []})
+                around = (*around, cards[-1])
+            stack.append((name, stretch, around, around if "specs" in roles else listing))
+            n_open[name] += 1
+        while closes and n_open[name]:
+            closed, stretch, _, _ = stack.pop()
+            n_open[closed] -= 1
+            stretch[1], closes = next_text, closed != name
+
+    def text(stretch: list | None) -> str | None:
+        return stretch and "".join([unescape(node).strip() for node in texts[stretch[0] : stretch[1]]])
+
+    for card_no, card in enumerate(cards, 1):
+        yield card_no, card["sku"], text(card.get("name")), text(card.get("description")), [*map(text, card["items"])]
 
 
 def explode_pages(batches: Iterable[pa.RecordBatch], markup: dict[str, str]) -> Iterator[pa.RecordBatch]:

@@ -26,19 +26,24 @@ class RefusedFile(Exception):
     """A file cannot be read as a feed; the message says why."""
 
 
-def _records(content: bytes, columns: Sequence[str]) -> list[tuple[list[str | None], bool]]:
-    """Each record's cells in the order of ``columns``, and whether the record is ragged."""
+def _records(content: bytes, columns: Sequence[str]) -> Iterator[tuple[list[str | None], bool]]:
+    """Each record's cells in the order of ``columns``, and whether the record is ragged.
+
+    A file is refused before its first record or not at all.
+    """
     try:
-        rows = [row for row in csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")) if row]
-    except (UnicodeDecodeError, csv.Error) as error:
-        raise RefusedFile(f"not UTF-8 CSV: {error}") from error
-    if not rows:
+        rows = filter(None, csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+    except UnicodeDecodeError as error:
+        raise RefusedFile(f"not UTF-8: {error}") from error
+    header = next(rows, None)
+    if header is None:
         raise RefusedFile("empty file")
-    header = {name: position for position, name in enumerate(rows[0])}
-    if missing := [name for name in columns if name not in header]:
+    position = {name: at for at, name in enumerate(header)}
+    if missing := [name for name in columns if name not in position]:
         raise RefusedFile(f"header lacks {', '.join(missing)}")
-    positions = [header[name] for name in columns]
-    return [([row[at] if at < len(row) else None for at in positions], len(row) != len(rows[0])) for row in rows[1:]]
+    wanted = [position[name] for name in columns]
+    for row in rows:
+        yield [row[at] if at < len(row) else None for at in wanted], len(row) != len(header)
 
 
 def _rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:

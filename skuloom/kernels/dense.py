@@ -24,13 +24,17 @@ def _chunks(positions: np.ndarray, width: int) -> Iterator[np.ndarray]:
     return (positions[start : start + step] for start in range(0, len(positions), step))
 
 
-def scale_to_unit(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Replace the last column, non-zero lists named ``vector``, by packed unit vectors."""
+def scale_to_unit(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Turn the last column, ``vector``, into packed unit vectors, leaving out the unusable rows."""
     for batch in batches:
-        matrix = from_lists(batch["vector"])
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-        yield batch.drop_columns(["vector"]).append_column("vector", pack(matrix))
+        batch = batch.filter(batch["vector"].value_lengths().fill_null(0).to_numpy() == dimensions)
+        if len(batch):
+            matrix = from_lists(batch["vector"])
+            largest = np.abs(matrix).max(axis=1)
+            usable = np.isfinite(largest) & (largest > 0)
+            matrix = matrix[usable] / largest[usable, None]
+            matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+            yield batch.drop_columns(["vector"]).filter(usable).append_column("vector", pack(matrix))
 
 
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skuloom.functions import scoring
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, top_per_group
-from skuloom.runtime import measure
+from skuloom.runtime import materialize, measure, run_together
 
 PRODUCT_COLUMNS = ("sku", "name", "manufacturer", "category", "price")
 BRIEF_RESULT = ("sku", "score", "reason_code")
@@ -61,19 +61,17 @@ class Searches:
         self.table, stats = measure(numbered, deepest="coalesce(max(depth), 1)")
         self.deepest = stats["deepest"]
 
-    def blend(self, catalog: DataFrame, matches: DataFrame, columns: Sequence[str] = BRIEF_RESULT) -> Ranking:
-        """Rank each search's best ``(search_id, row_no, cosine)`` matches together with its exact hits.
+    def blend(
+        self, catalog: DataFrame, find_matches: Callable[[], DataFrame], columns: Sequence[str] = BRIEF_RESULT
+    ) -> Ranking:
+        """Rank each search's most similar products together with its exact hits.
 
-        A search that finds nothing gets the first products of its facet, with score 0.
+        ``find_matches`` gives ``(search_id, row_no, cosine)`` rows that include each search's first
+        ``depth``. A search that finds nothing gets the first products of its facet, with score 0.
         """
-        shelved = catalog.select("row_no", F.lower("sku").alias("text"), F.explode(scoring.product_facets()).alias("facet"))
-        hits = self.table.join(shelved.hint("merge"), ["text", "facet"])
-        wanted = self.table.select("search_id", "facet", "depth")
-        fillers = first_for_each(wanted, shelved.drop("text"), ["facet"], ["row_no"])
+        matches, unscored = run_together(catalog.sparkSession, find_matches, lambda: self._hits_and_fillers(catalog))
         candidates = (
-            matches.selectExpr("search_id", "row_no", "cosine", "false AS is_exact")
-            .union(hits.selectExpr("search_id", "row_no", "0D", "true"))
-            .union(fillers.selectExpr("search_id", "row_no", "0D", "false"))
+            unscored.unionByName(matches.selectExpr("search_id", "row_no", "cosine", "false AS is_exact"))
             .groupBy("search_id", "row_no")
             .agg(F.expr("max(cosine) AS cosine"), F.expr("bool_or(is_exact) AS is_exact"))
         )
@@ -85,10 +83,17 @@ class Searches:
         ranked = top_results(scored, "search_id", self.deepest)
         return Ranking(self.queries, self._described(ranked, catalog), ("sku", "score"))
 
+    def _hits_and_fillers(self, catalog: DataFrame) -> DataFrame:
+        products = catalog.select("row_no", F.expr("lower(sku) AS text"), scoring.product_facets().alias("facets"))
+        hits = self.table.join(products, "text").where("array_contains(facets, facet)")
+        shelved = products.selectExpr("row_no", "explode_outer(facets) AS facet")
+        fillers = first_for_each(self.table.select("search_id", "facet", "depth"), shelved, ["facet"], ["row_no"])
+        both = hits.selectExpr("search_id", "row_no", "0D AS cosine", "true AS is_exact")
+        return materialize(both.union(fillers.selectExpr("search_id", "row_no", "0D", "false")))
+
     def _described(self, ranked: DataFrame, catalog: DataFrame) -> DataFrame:
-        depths = self.table.select("search_id", "search_key", "depth")
-        wanted = ranked.join(depths.hint("merge"), "search_id").where("rank <= depth")
-        return wanted.join(catalog.select("row_no", *PRODUCT_COLUMNS, "description").hint("merge"), "row_no")
+        wanted = ranked.join(self.table.select("search_id", "search_key", "depth"), "search_id").where("rank <= depth")
+        return wanted.join(catalog.selectExpr("row_no", *PRODUCT_COLUMNS, "description"), "row_no")
 
 
 class Ranking:

@@ -14,7 +14,7 @@ from skuloom.functions.text import keywords
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import top_per_group, with_rank
 from skuloom.operators.ranking import with_scores
-from skuloom.operators.term_search import TermSimilarity
+from skuloom.operators.term_search import tfidf_cosines
 from skuloom.runtime import materialize
 
 NDCG_DEPTH = 10
@@ -40,7 +40,7 @@ def score_judged_pairs(catalog: DataFrame, queries: DataFrame, labels: DataFrame
     """``judged_pairs`` with the ``cosine`` and ``score`` of the TF-IDF search."""
     searches = queries.select(F.col("query_id").alias("search_id"), query_text("query").alias("text"))
     pairs = judged_pairs(catalog, queries, labels).withColumn("search_id", F.col("query_id"))
-    return with_scores(TermSimilarity(catalog, searches).cosines(pairs))
+    return with_scores(tfidf_cosines(catalog, searches, pairs))
 
 
 def _discounted_gain(pairs: DataFrame, order_by: str, name: str) -> DataFrame:

@@ -7,19 +7,26 @@ A query has ``query_id``, ``query``, the optional filters ``manufacturer`` and `
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Protocol
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions.scoring import COSINE_STEP, product_facets
-from skuloom.operators.lsa import LatentModel
 from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Searches
-from skuloom.operators.term_search import TermSimilarity, bm25_matches
+from skuloom.operators.term_search import bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.operators.vectors import unit_vectors
 
 
+class TextModel(Protocol):
+    """Anything that turns texts into vectors, such as a ``LatentModel`` or a ``SentenceModel``."""
+
+    def embed(self, texts: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
+        """One row per text, with its ``keys`` and an array ``vector``."""
+
+
 def index_entries(products: DataFrame, vector: str, dimensions: int) -> DataFrame:
     """What a ``VectorIndex`` needs of products that carry a vector column."""
     entries = products.select(F.col("row_no").alias("id"), product_facets().alias("facets"), vector)
@@ -28,8 +35,8 @@ def index_entries(products: DataFrame, vector: str, dimensions: int) -> DataFram
 
 def _nearest(index: VectorIndex, searches: DataFrame, vector: str, probes: int | None) -> DataFrame:
     asking = unit_vectors(searches.select("search_id", "facet", "depth", vector), vector, index.centres.shape[1])
-    # Anything below half a step scores 0, like the products that are not found at all.
-    return index.search(asking, probes, COSINE_STEP, COSINE_STEP / 4).withColumnRenamed("id", "row_no")
+    # A cosine this small scores 0, like the products that are not found at all.
+    return index.search(asking, probes, COSINE_STEP, lowest=COSINE_STEP / 4).withColumnRenamed("id", "row_no")
 
 
 def search_by_terms(
@@ -40,25 +47,30 @@ def search_by_terms(
 ) -> Ranking:
     """Exact catalog numbers, then the TF-IDF cosine over the given weighted fields."""
     searches = Searches(queries)
-    return searches.blend(catalog, TermSimilarity(catalog, searches.table, fields).best_matches(), columns)
+    return searches.blend(catalog, lambda: tfidf_matches(catalog, searches, fields), columns)
 
 
-def search_by_embedding(catalog: DataFrame, queries: DataFrame, index: VectorIndex, probes: int | None = None) -> Ranking:
+def search_by_embedding(
+    catalog: DataFrame, queries: DataFrame, index: VectorIndex, probes: int | None = None
+) -> Ranking:
     """Exact catalog numbers, then the cosine of the queries' ``embedding`` with the indexed vectors."""
     searches = Searches(queries, signals=["embedding"])
-    return searches.blend(catalog, _nearest(index, searches.table, "embedding", probes))
+    return searches.blend(catalog, lambda: _nearest(index, searches.table, "embedding", probes))
 
 
 def search_by_meaning(
-    catalog: DataFrame, queries: DataFrame, model: LatentModel, index: VectorIndex, probes: int | None = None
+    catalog: DataFrame, queries: DataFrame, model: TextModel, index: VectorIndex, probes: int | None = None
 ) -> Ranking:
-    """Exact catalog numbers, then the cosine in the latent space, with a reason for each result."""
+    """Exact catalog numbers, then the cosine in a text model's space, with a reason for each result."""
     searches = Searches(queries)
-    embedded = model.embed(searches.table, ["search_id", "facet", "depth"], "text")
-    return searches.blend(catalog, _nearest(index, embedded, "vector", probes), FULL_RESULT)
+
+    def find_matches() -> DataFrame:
+        return _nearest(index, model.embed(searches.table, ["search_id", "facet", "depth"], "text"), "vector", probes)
+
+    return searches.blend(catalog, find_matches, FULL_RESULT)
 
 
 def search_by_keywords(catalog: DataFrame, queries: DataFrame, postings: DataFrame) -> Ranking:
     """The products that hold all of a query's words in the full-text index, by BM25."""
     searches = Searches(queries)
-    return searches.order(catalog, bm25_matches(catalog, postings, searches.table))
+    return searches.order(catalog, bm25_matches(catalog, postings, searches))

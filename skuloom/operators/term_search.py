@@ -1,4 +1,8 @@
-"""Exact top results by shared terms, without scoring every product that holds a common word."""
+"""Exact top results by shared terms, without scoring every product that holds a common word.
+
+Both searches reduce a product to a map from those of its terms that some query asks for to their
+weights. Postings select a few candidates per search, and the maps then score these in full.
+"""
 
 from __future__ import annotations
 
@@ -11,8 +15,9 @@ from skuloom.functions.scoring import COSINE_STEP, SCORE_DECIMALS, product_facet
 from skuloom.functions.text import keywords
 from skuloom.operators import tfidf
 from skuloom.operators.lookup import Lookup
-from skuloom.operators.ordering import first_for_each
-from skuloom.runtime import materialize, spread_by
+from skuloom.operators.ordering import first_for_each, top_per_group
+from skuloom.operators.ranking import Searches
+from skuloom.runtime import materialize, run_together
 
 # The usual BM25 parameters: term-frequency saturation and length normalization.
 BM25_K1 = 1.2
@@ -22,116 +27,135 @@ BM25_B = 0.75
 _BANDS = 64
 
 
-def _weight_maps(entries: DataFrame, key: str, value: str, total: str) -> DataFrame:
-    """Per product, ``entries`` of those terms that are ``asked``, and a ``total`` over all terms."""
+def _mark_asked(vocabulary: DataFrame, query_terms: DataFrame) -> DataFrame:
+    return vocabulary.join(query_terms.selectExpr("term", "true AS asked").distinct().hint("merge"), "term", "left")
+
+
+def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: str) -> DataFrame:
+    """Per product, ``weights`` of its asked terms: SQL over each ``value`` and a ``total`` of all terms."""
+    asked = F.expr(f"sort_array(collect_list(if(asked, struct(term, {value} AS value), NULL))) AS entries")
     return (
         entries.groupBy(key)
-        .agg(F.expr(f"collect_list(if(asked, struct(term, {value} AS value), NULL)) AS entries"), F.expr(total))
+        .agg(asked, F.expr(f"{total} AS total"))
         .where("size(entries) > 0")
+        .selectExpr(key, f"transform_values(map_from_entries(entries), (term, value) -> {weight}) AS weights")
     )
 
 
+def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int) -> DataFrame:
+    """``(row_no, facets, weights)`` of the products that can be among any search's first ``deepest``.
+
+    Products with equal facets and weights tie in every search, so only the first of them can.
+    """
+    shelved = weights.join(catalog.select("sku", "row_no", product_facets().alias("facets")).hint("merge"), key)
+    alike = shelved.selectExpr("row_no", "facets", "map_entries(weights) AS entries")
+    alike = alike.selectExpr("*", "xxhash64(facets, entries) AS digest", "xxhash64(entries, facets) AS other_digest")
+    first = top_per_group(alike, ["digest", "other_digest"], ["row_no"], deepest)
+    return materialize(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
+
+
 def _postings(products: DataFrame) -> DataFrame:
     terms = products.selectExpr("row_no", "facets", "explode(weights) AS (term, product_weight)")
     return terms.selectExpr("explode(facets) AS facet", "term", "row_no", "product_weight")
 
 
-def _query_vectors(query_terms: DataFrame) -> Lookup:
-    return Lookup(query_terms.groupBy("search_id").agg(F.expr("sort_array(collect_list(struct(term, weight))) AS asked")))
+def _dot_products(pairs: DataFrame, queries: Lookup, products: DataFrame, absent: str = "0D") -> DataFrame:
+    """Add ``dot`` to ``(search_id, row_no)`` pairs; ``absent`` is the weight of a term a product lacks."""
+    with_product = pairs.join(products.select("row_no", "weights").hint("merge"), "row_no", "left")
+    dot = f"aggregate(terms, 0D, (total, it) -> total + it.weight * coalesce(weights[it.term], {absent})) AS dot"
+    return queries.join_to(with_product, ["search_id"], "left").selectExpr(*pairs.columns, dot)
 
 
-def _dot_products(pairs: DataFrame, queries: Lookup, products: DataFrame, absent: str, how: str = "inner") -> DataFrame:
-    """Add ``dot`` to ``(search_id, row_no)`` pairs; ``absent`` is the weight of a term a product lacks."""
-    with_product = pairs.join(products.select("row_no", "weights").hint("merge"), "row_no", how)
-    dot = f"aggregate(asked, 0D, (total, it) -> total + it.weight * coalesce(weights[it.term], {absent})) AS dot"
-    return queries.join_to(with_product, ["search_id"], how).selectExpr(*pairs.columns, dot)
-
-
-class TermSimilarity:
-    """TF-IDF cosines between ``(search_id, text)`` rows and a catalog's products."""
-
-    def __init__(self, catalog: DataFrame, searches: DataFrame, fields: Mapping[str, float] = tfidf.SEARCH_TEXT_ONLY):
-        self._searches = searches
-        counts = tfidf.count_terms(catalog, "row_no", fields)
-        query_counts = tfidf.count_terms(searches, "search_id", {"text": 1.0})
-        asked = query_counts.selectExpr("term", "true AS asked").distinct()
-        terms = tfidf.fit_vocabulary(counts, catalog.count()).select("term", "idf")
-        vocabulary = Lookup(terms.join(asked.hint("merge"), "term", "left"))
-        self._query_terms = materialize(
-            tfidf.unit_weights(query_counts, "search_id", vocabulary).select("search_id", "term", "idf", "weight")
-        )
-        self._queries = _query_vectors(self._query_terms)
-        raw = _weight_maps(vocabulary.join_to(counts, ["term"]), "row_no", "tf * idf", "sum(pow(tf * idf, 2)) AS square")
-        weights = "transform_values(map_from_entries(entries), (term, value) -> value / sqrt(square)) AS weights"
-        facets = catalog.select("row_no", product_facets().alias("facets"))
-        self._products = materialize(raw.selectExpr("row_no", weights).join(facets.hint("merge"), "row_no"))
-
-    def cosines(self, pairs: DataFrame) -> DataFrame:
-        """Add ``cosine`` to ``(search_id, row_no)`` pairs."""
-        scored = _dot_products(pairs, self._queries, self._products, "0D", "left")
-        return scored.selectExpr(*pairs.columns, "coalesce(dot, 0D) AS cosine")
-
-    def best_matches(self) -> DataFrame:
-        """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``.
-
-        The searches need ``facet`` and ``depth``. Scoring the products in which each term weighs
-        most gives a bar that the last result is sure to reach. The commonest terms, as far as
-        together they cannot lift a product to that bar, then need not be followed at all, and the
-        others only down to a certain weight (after Turtle and Flood's MaxScore, 1995).
-        """
-        postings = _postings(self._products)
-        wanted = self._query_terms.join(self._searches.select("search_id", "facet", "depth"), "search_id")
-        leaders = materialize(first_for_each(wanted, postings, ["facet", "term"], [F.desc("product_weight"), "row_no"]))
-        bars = (
-            self.cosines(leaders.select("search_id", "depth", "row_no").distinct())
-            .selectExpr("*", "row_number() OVER (PARTITION BY search_id ORDER BY cosine DESC) AS place")
-            .where("place = depth")
-            .selectExpr("search_id", f"greatest(cosine - {COSINE_STEP}D, 0D) AS bar")
-        )
-        so_far = "OVER (PARTITION BY search_id ORDER BY idf, term ROWS UNBOUNDED PRECEDING)"
-        in_all = "OVER (PARTITION BY search_id)"
-        share_needed = f"(bar - sum(if(skipped, gain, 0)) {in_all}) / sum(if(skipped, 0, gain)) {in_all}"
-        followed = (
-            leaders.where("rank = 1")
-            .join(bars, "search_id", "left")
-            .withColumns({"bar": F.zeroifnull("bar"), "gain": F.expr("weight * product_weight")})
-            .selectExpr("*", f"sum(gain) {so_far} < bar AS skipped")
-            .selectExpr("*", f"product_weight * {share_needed} AS cutoff")
-            .where("NOT skipped")
-        )
-        bands = f"explode(sequence(floor(cutoff * {_BANDS}), floor(product_weight * {_BANDS}))) AS band"
-        candidates = (
-            Lookup(followed.selectExpr("search_id", "facet", "term", "bar", "cutoff", bands))
-            .join_to(postings.selectExpr("*", f"floor(product_weight * {_BANDS}) AS band"), ["facet", "term", "band"])
-            .where("product_weight >= cutoff")
-            .select("search_id", "row_no", "bar")
-            .distinct()
-        )
-        return self.cosines(candidates).where("cosine >= bar").drop("bar")
-
-
-def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: DataFrame) -> DataFrame:
+def _tfidf_vectors(catalog: DataFrame, texts: DataFrame, fields: Mapping[str, float]) -> tuple[DataFrame, DataFrame]:
+    """Unit vectors of ``(search_id, text)`` rows as lists of ``terms``, and of the products as maps."""
+    counts = tfidf.count_terms(catalog, "row_no", fields)
+    query_counts = tfidf.count_terms(texts, "search_id", {"text": 1.0})
+    vocabulary = Lookup(_mark_asked(tfidf.fit_vocabulary(counts, catalog.count()).select("term", "idf"), query_counts))
+    terms = F.expr("sort_array(collect_list(struct(term, idf, weight))) AS terms")
+    queries = tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms)
+    entries = vocabulary.join_to(counts, ["term"])
+    return queries, _weight_maps(entries, "row_no", "tf * idf", "sqrt(sum(pow(tf * idf, 2)))", "value / total")
+
+
+def tfidf_cosines(catalog: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add the TF-IDF ``cosine`` to ``(search_id, row_no)`` pairs of ``(search_id, text)`` rows and products."""
+    queries, products = _tfidf_vectors(catalog, texts, tfidf.SEARCH_TEXT_ONLY)
+    return _dot_products(pairs, Lookup(queries), products).selectExpr(*pairs.columns, "coalesce(dot, 0D) AS cosine")
+
+
+def _cutoffs(leaders: DataFrame, bars: DataFrame) -> DataFrame:
+    """The terms to follow for each search, and the ``cutoff`` weight down to which.
+
+    A product below the cutoff in all of them cannot reach the search's ``bar``, even with the
+    greatest possible ``gain`` from each of the other, commoner terms.
+    """
+    so_far = "OVER (PARTITION BY search_id ORDER BY idf, term ROWS UNBOUNDED PRECEDING)"
+    in_all = "OVER (PARTITION BY search_id)"
+    share_needed = f"(bar - sum(if(skipped, gain, 0)) {in_all}) / sum(if(skipped, 0, gain)) {in_all}"
+    return (
+        leaders.where("rank = 1")
+        .join(bars, "search_id", "left")
+        .selectExpr("* EXCEPT (bar)", "greatest(bar, 0D) AS bar", "weight * product_weight AS gain")
+        .selectExpr("*", f"sum(gain) {so_far} < bar AS skipped")
+        .selectExpr("*", f"product_weight * {share_needed} AS cutoff")
+        .where("NOT skipped")
+    )
+
+
+def tfidf_matches(catalog: DataFrame, searches: Searches, fields: Mapping[str, float]) -> DataFrame:
+    """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``.
+
+    Scoring the products in which each term weighs most gives a bar that the last result is sure to
+    reach. Only postings that can lift a product to that bar are then followed (after Turtle and
+    Flood's MaxScore, "Query evaluation: strategies and optimizations", 1995).
+    """
+    asking, weights = _tfidf_vectors(catalog, searches.table, fields)
+    queries, products = run_together(
+        catalog.sparkSession, lambda: Lookup(asking), lambda: _contenders(weights, catalog, "row_no", searches.deepest)
+    )
+    postings = _postings(products)
+    wanted = queries.join_to(searches.table, ["search_id"]).selectExpr("search_id", "facet", "depth", "inline(terms)")
+    leaders = materialize(first_for_each(wanted, postings, ["facet", "term"], [F.desc("product_weight"), "row_no"]))
+    bars = (
+        _dot_products(leaders.select("search_id", "depth", "row_no").distinct(), queries, products)
+        .selectExpr("*", "row_number() OVER (PARTITION BY search_id ORDER BY dot DESC) AS place")
+        .where("place = depth")
+        .selectExpr("search_id", f"dot - {COSINE_STEP}D AS bar")
+    )
+    bands = f"explode(sequence(floor(cutoff * {_BANDS}), floor(product_weight * {_BANDS}))) AS band"
+    candidates = (
+        Lookup(_cutoffs(leaders, bars).selectExpr("search_id", "facet", "term", "bar", "cutoff", bands))
+        .join_to(postings.selectExpr("*", f"floor(product_weight * {_BANDS}) AS band"), ["facet", "term", "band"])
+        .where("product_weight >= cutoff")
+        .select("search_id", "row_no", "bar")
+        .distinct()
+    )
+    return _dot_products(candidates, queries, products).where("dot >= bar").withColumnRenamed("dot", "cosine")
+
+
+def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: Searches) -> DataFrame:
     """``(search_id, row_no, score)`` for the products in a search's facet that hold all its words.
 
     Such a product holds the search's rarest word, so only that word's postings are followed.
     """
     counts = materialize(postings.groupBy("sku", "term").agg(F.expr("sum(tf) AS tf")))
     n_products = catalog.count()
-    query_words = searches.select("search_id", "facet", F.explode(F.array_distinct(keywords("text"))).alias("term"))
+    words = searches.table.select("search_id", "facet", F.explode(F.array_distinct(keywords("text"))).alias("term"))
     totals = counts.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
-    asked = query_words.selectExpr("term", "true AS asked").distinct()
-    vocabulary = Lookup(totals.join(asked.hint("merge"), "term", "left"), n_words="coalesce(sum(total_tf), 1L)")
+    vocabulary = Lookup(_mark_asked(totals, words), n_words="coalesce(sum(total_tf), 1L)")
+
+    idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D))"
+    terms = F.expr(f"sort_array(collect_list(struct(df, term, {idf} AS weight))) AS terms")
+    asking = vocabulary.join_to(words, ["term"], "left").groupBy("search_id", "facet").agg(terms)
     mean_length = vocabulary.stats["n_words"] / max(n_products, 1)
+    damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * total / {mean_length}D)"
+    saturated = f"{BM25_K1 + 1}D * value / (value + {damping})"
+    weights = _weight_maps(vocabulary.join_to(counts, ["term"]), "sku", "tf", "sum(tf)", saturated)
+    queries, products = run_together(
+        catalog.sparkSession, lambda: Lookup(asking), lambda: _contenders(weights, catalog, "sku", searches.deepest)
+    )
 
-    idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D)) AS weight"
-    query_terms = materialize(vocabulary.join_to(query_words, ["term"], "left").selectExpr(*query_words.columns, "df", idf))
-    damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * length / {mean_length}D)"
-    weights = f"transform_values(map_from_entries(entries), (term, tf) -> {BM25_K1 + 1}D * tf / (tf + {damping}))"
-    held = _weight_maps(spread_by(vocabulary.join_to(counts, ["term"]), "sku"), "sku", "tf", "sum(tf) AS length")
-    facets = catalog.select("sku", "row_no", product_facets().alias("facets"))
-    products = materialize(held.selectExpr("sku", f"{weights} AS weights").join(facets.hint("merge"), "sku"))
-
-    rarest = query_terms.groupBy("search_id", "facet").agg(F.expr("min(struct(df, term)).term AS term"))
-    candidates = Lookup(rarest).join_to(_postings(products), ["facet", "term"]).select("search_id", "row_no")
-    scored = _dot_products(candidates, _query_vectors(query_terms), products, "NULL")
+    rarest = Lookup(queries.table.selectExpr("search_id", "facet", "terms[0].term AS term"))
+    candidates = rarest.join_to(_postings(products), ["facet", "term"]).select("search_id", "row_no")
+    scored = _dot_products(candidates, queries, products, absent="NULL")
     return scored.where("dot IS NOT NULL").selectExpr("search_id", "row_no", f"round(dot, {SCORE_DECIMALS}) AS score")

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skuloom.functions.text import with_word_pairs, words
+from skuloom.functions.text import words
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import spread_by
 
@@ -27,7 +27,9 @@ def count_terms(documents: DataFrame, key: str, fields: Mapping[str, float] = SE
         spread_by(documents.select(key, *fields), key)
         .selectExpr(key, f"stack({len(fields)}, {texts}) AS (text, weight)")
         .select(key, "weight", words("text").alias("words"))
-        .select(key, "weight", F.explode(with_word_pairs("words")).alias("term"))
+        .selectExpr("*", "posexplode_outer(words) AS (at, word)")
+        .selectExpr(key, "weight", "stack(2, word, concat(word, ' ', get(words, at + 1))) AS term")
+        .where("term IS NOT NULL")
         .groupBy(key, "term")
         .agg(F.expr("sum(weight) AS tf"))
     )

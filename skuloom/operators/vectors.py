@@ -40,10 +40,11 @@ def cosine(left: str, right: str, dimensions: int = EMBEDDING_DIMENSIONS) -> Col
 
 
 def unit_vectors(rows: DataFrame, vector: str, dimensions: int) -> DataFrame:
-    """The rows with a usable vector, which becomes the packed unit vector ``vector``."""
+    """The rows whose vector ``is_usable``; it becomes the packed unit vector ``vector``."""
     others = rows.drop(vector)
-    usable = rows.where(is_usable(vector, dimensions)).selectExpr(*others.columns, f"{vector} AS vector")
-    return usable.mapInArrow(dense.scale_to_unit, schema_with(others, "vector binary"))
+    return rows.selectExpr(*others.columns, f"{vector} AS vector").mapInArrow(
+        lambda batches: dense.scale_to_unit(batches, dimensions), schema_with(others, "vector binary")
+    )
 
 
 def sum_parts(rows: DataFrame, n_rows: int, size: int, dtype: type = np.float64) -> np.ndarray:

@@ -14,7 +14,7 @@ from skuloom.operators import tfidf
 from skuloom.operators.kmeans import centre_table
 from skuloom.operators.lsa import LatentModel, fit_latent_model
 from skuloom.operators.postings import INDEXED_FIELDS, apply_changes, postings_changes
-from skuloom.operators.search import index_entries
+from skuloom.operators.search import TextModel, index_entries
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.plans import tables
 from skuloom.runtime import materialize, run_together
@@ -74,7 +74,19 @@ def fold_in(products: DataFrame, warehouse: Warehouse) -> DataFrame:
     return embedded
 
 
-def save_vector_index(products: DataFrame, vector: str, dimensions: int, name: str, warehouse: Warehouse) -> VectorIndex:
+def publish_sentence_vectors(
+    catalog: DataFrame, queries: DataFrame, model: TextModel, warehouse: Warehouse
+) -> DataFrame:
+    """Publish a model's vector of every product and query; ``kind`` tells which a row is."""
+    texts = catalog.selectExpr("'product' AS kind", "sku", "search_text AS text").unionByName(
+        queries.selectExpr("'query' AS kind", "query_id", "query AS text"), allowMissingColumns=True
+    )
+    return warehouse.publish(tables.SENTENCE_VECTORS, model.embed(texts, ["kind", "sku", "query_id"], "text"))
+
+
+def save_vector_index(
+    products: DataFrame, vector: str, dimensions: int, name: str, warehouse: Warehouse
+) -> VectorIndex:
     """Index a vector column of catalog rows, as the tables ``<name>_members`` and ``<name>``."""
     members, centres = VectorIndex.divide(index_entries(products, vector, dimensions), dimensions)
     members = warehouse.publish(f"{name}_members", members)

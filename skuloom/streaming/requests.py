@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from skuloom.operators.query_insights import TrafficCounter
 from skuloom.operators.requests import accepted_queries, distinct_requests, parse_requests, refused_requests
@@ -15,6 +16,7 @@ from skuloom.sources.warehouse import Warehouse
 from skuloom.streaming.sinks import AppendTable, KeyedTable, start_batches
 
 _MODEL_RUN = "stream"
+_RESULT_SCHEMA = "request_id bigint, rank int, sku string, name string, score double, reason_code string"
 
 
 class SearchStream:
@@ -26,7 +28,7 @@ class SearchStream:
     def __init__(self, catalog: DataFrame, warehouse: Warehouse):
         self._warehouse = warehouse
         self._search = CatalogSearch.fit_once(catalog, Warehouse(warehouse.spark, warehouse.root, _MODEL_RUN))
-        self.table = AppendTable(warehouse, tables.REQUEST_RESULTS)
+        self.table = AppendTable(warehouse, tables.REQUEST_RESULTS, StructType.fromDDL(_RESULT_SCHEMA))
         self.refused_requests = AppendTable(warehouse, tables.REFUSED_REQUESTS)
 
     def start(self, requests: DataFrame, every: str | None = None) -> list[StreamingQuery]:
@@ -43,7 +45,7 @@ class SearchStream:
 
     def _results(self, parsed: DataFrame) -> DataFrame:
         rows = self._search.search(accepted_queries(parsed)).rows()
-        return rows.selectExpr("query_id AS request_id", "rank", "sku", "name", "score", "reason_code")
+        return rows.withColumnRenamed("query_id", "request_id").selectExpr(*self.table.schema.names)
 
 
 class TrafficStream:

@@ -49,10 +49,10 @@ def _read(warehouse: Warehouse, versions: Sequence[Version], schema: StructType)
 
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows. Given a ``schema``, it can be read before the first."""
 
-    def __init__(self, warehouse: Warehouse, name: str):
-        self._warehouse, self._name = warehouse, name
+    def __init__(self, warehouse: Warehouse, name: str, schema: StructType | None = None):
+        self._warehouse, self._name, self.schema = warehouse, name, schema
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add a batch's rows, unless they are there already."""
@@ -61,7 +61,8 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows of all batches so far."""
-        return _read(self._warehouse, self._warehouse.versions(self._name), self._warehouse.read(self._name).schema)
+        self.schema = self.schema or self._warehouse.read(self._name).schema
+        return _read(self._warehouse, self._warehouse.versions(self._name), self.schema)
 
 
 class KeyedTable:

@@ -2,33 +2,31 @@
 
 from collections import Counter, defaultdict
 from functools import cache
-from html import unescape
+from html.parser import HTMLParser
 
 import numpy as np
 import regex
 
-_MARKUP = regex.compile(
-    r"""<!--.*?-->|<(script|style)\b.*?</\1>|<!\w[^>]*>|<(/?)([a-z]\w*)((?:"[^"]*"|'[^']*'|[^'">])*)>""",
-    regex.S | regex.I,
-)
-
-
-def _tree(html):
-    path = [{"tag": "", "attributes": {}, "children": []}]
-    position = 0
-    for found in _MARKUP.finditer(html):
-        path[-1]["children"].append(html[position : found.start()])
-        position, tag = found.end(), (found[3] or "").lower()
-        open_tags = [node["tag"] for node in path]
-        if tag and not found[2]:
-            pairs = regex.findall(r"""([\w-]+)=(["'])(.*?)\2""", found[4], regex.S)
-            node = {"tag": tag, "attributes": {name: unescape(value) for name, _, value in pairs}, "children": []}
-            path[-1]["children"].append(node)
-            path += [] if tag in ("br", "img", "meta") else [node]
-        elif tag and tag in open_tags:
-            del path[len(path) - 1 - open_tags[::-1].index(tag) :]
-    path[-1]["children"].append(html[position:])
-    return path[0]
+
+class _Tree(HTMLParser):
+    def __init__(self, html):
+        super().__init__()
+        self.root = {"tag": "", "attributes": {}, "children": []}
+        self.path = [self.root]
+        self.feed(html)
+        self.close()
+
+    def handle_starttag(self, tag, attrs):
+        self.path[-1]["children"].append({"tag": tag, "attributes": dict(attrs), "children": []})
+        if tag not in ("br", "img", "meta"):
+            self.path.append(self.path[-1]["children"][-1])
+
+    def handle_endtag(self, tag):
+        namesakes = [depth for depth, node in enumerate(self.path) if node["tag"] == tag]
+        del self.path[max(namesakes, default=len(self.path)) :]
+
+    def handle_data(self, data):
+        self.path[-1]["children"].append(data)
 
 
 def _below(node, with_class=None):
@@ -40,7 +38,7 @@ def _below(node, with_class=None):
 
 
 def _text(node):
-    return unescape(node).strip() if isinstance(node, str) else "".join(map(_text, node["children"]))
+    return node.strip() if isinstance(node, str) else "".join(map(_text, node["children"]))
 
 
 def cards_of(pages):
@@ -59,7 +57,7 @@ def cards_of(pages):
             ],
         }
         for page in sorted(pages, key=lambda page: page["page_id"])
-        for card_no, card in enumerate(_below(_tree(page["html"] or ""), "product-card"), 1)
+        for card_no, card in enumerate(_below(_Tree(page["html"] or "").root, "product-card"), 1)
     ]
 
 

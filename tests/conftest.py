@@ -16,6 +16,10 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.showConsoleProgress": "false",
+        # On a few thousand rows, compiling takes longer than running.
+        "spark.sql.codegen.wholeStage": "false",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
         # An awkward zone, so that a job which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
