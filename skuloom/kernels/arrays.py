@@ -20,7 +20,9 @@ def _whole(column: Values) -> pa.Array:
 def pack(matrix: np.ndarray) -> pa.Array:
     """A binary column with one matrix row per value."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * np.int32(matrix.shape[1] * matrix.itemsize)
-    return pa.Array.from_buffers(pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(matrix), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
 
 
 def unpack(column: Values, dtype: type = np.float64) -> np.ndarray:

@@ -38,7 +38,8 @@ def with_labels(catalog: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def _features(products: DataFrame) -> DataFrame:
     """The distinct ``(field, word)`` features of each product, word pairs of the name included."""
-    texts = spread_by(products.select("sku", "label", *VOTE_WEIGHTS), "sku").withColumn("specs", F.concat_ws(" ", "specs"))
+    texts = spread_by(products.select("sku", "label", *VOTE_WEIGHTS), "sku")
+    texts = texts.withColumn("specs", F.concat_ws(" ", "specs"))
     tokens = texts.withColumns({field: keywords(field) for field in VOTE_WEIGHTS})
     tokens = tokens.withColumns({"name": with_word_pairs("name"), _PRIOR: F.expr("array('')")})
     by_field = tokens.unpivot(["sku", "label"], [*VOTE_WEIGHTS, _PRIOR], "field", "words")
@@ -60,13 +61,14 @@ def predict_categories(model: DataFrame, products: DataFrame) -> DataFrame:
     """
     weight = " ".join(f"WHEN '{field}' THEN {value}D" for field, value in VOTE_WEIGHTS.items())
     share = f"(n - int(label <=> category)) / (total - int(label IS NOT NULL) + {_SMOOTHING}D)"
+    vote = f"CASE field {weight} ELSE {_PRIOR_WEIGHT}D END * pow(share, {_SHARPNESS})"
     return (
         Lookup(model)
         .join_to(_features(products), ["field", "word"])
         .selectExpr("sku", "field", "category", f"{share} AS share")
         .where(f"share >= {_MIN_SHARE} OR (field = '{_PRIOR}' AND share > 0)")
         .groupBy("sku", "category")
-        .agg(F.expr(f"round(sum(CASE field {weight} ELSE {_PRIOR_WEIGHT}D END * pow(share, {_SHARPNESS})), 12) AS votes"))
+        .agg(F.expr(f"round(sum({vote}), 12) AS votes"))
         .groupBy("sku")
         .agg(
             F.expr("min_by(category, struct(-votes, category)) AS predicted_category"),

@@ -35,7 +35,9 @@ def find_problems(feed: DataFrame, aliases: DataFrame) -> DataFrame:
     }
     judged = with_category(feed, aliases).withColumns({f"{cell}_problem": found for cell, found in problems.items()})
     cells = ", ".join(f"{cell}_problem, {cell}" for cell in problems)
-    unpivoted = judged.selectExpr("src_order", "delivery_id", f"stack({len(problems)}, {cells}) AS (problem, raw_value)")
+    unpivoted = judged.selectExpr(
+        "src_order", "delivery_id", f"stack({len(problems)}, {cells}) AS (problem, raw_value)"
+    )
     return unpivoted.where("problem IS NOT NULL")
 
 
@@ -63,7 +65,9 @@ def profile_manufacturers(feed: DataFrame, aliases: DataFrame) -> DataFrame:
         rows_where("price IS NULL", "n_no_price"),
     )
     deliveries = feed.groupBy(_manufacturer()).agg(F.expr("count(DISTINCT delivery_id) AS n_deliveries"))
-    return contents.join(deliveries, "manufacturer").select(*contents.columns[:2], "n_deliveries", *contents.columns[2:])
+    return contents.join(deliveries, "manufacturer").select(
+        *contents.columns[:2], "n_deliveries", *contents.columns[2:]
+    )
 
 
 def sketch_manufacturers(feed: DataFrame) -> DataFrame:

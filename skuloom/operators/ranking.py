@@ -21,7 +21,9 @@ DOCUMENT_RESULT = (*PRODUCT_COLUMNS, "score", "reason", "description")
 def with_scores(candidates: DataFrame) -> DataFrame:
     """Add ``score`` and ``reason_code`` to rows with ``is_exact`` and ``cosine``."""
     evidence = F.col("is_exact"), F.col("cosine")
-    return candidates.withColumns({"score": scoring.hybrid_score(*evidence), "reason_code": scoring.reason_code(*evidence)})
+    return candidates.withColumns(
+        {"score": scoring.hybrid_score(*evidence), "reason_code": scoring.reason_code(*evidence)}
+    )
 
 
 def with_reasons(scored: DataFrame) -> DataFrame:

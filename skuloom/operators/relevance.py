@@ -103,11 +103,8 @@ def learn_ranking(scored: DataFrame) -> LearnedRanking:
     the same words under another id. One aggregation gives each fold's sums of products; a fold's
     model is solved from the sums of all the others.
     """
-    examples = materialize(
-        with_field_similarities(scored).selectExpr(
-            "query_id", "sku", "row_no", "gain", "score AS plain_score", "features", f"pmod(hash(text), {_FOLDS}) AS fold"
-        )
-    )
+    columns = ("query_id", "sku", "row_no", "gain", "score AS plain_score", "features")
+    examples = materialize(with_field_similarities(scored).selectExpr(*columns, f"pmod(hash(text), {_FOLDS}) AS fold"))
     inputs = [f"features[{at}]" for at in range(len(_FEATURES))]
     sums = ", ".join(f"sum({left} * {right})" for left in inputs for right in (*inputs, "gain"))
     moments = np.zeros((_FOLDS, len(inputs), len(inputs) + 1))

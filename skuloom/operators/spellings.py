@@ -51,7 +51,9 @@ def suggest_aliases(feed: DataFrame, aliases: DataFrame) -> DataFrame:
         .groupBy("spelling", "canonical")
         .count()
         .groupBy("spelling")
-        .agg(F.expr("min_by(canonical, struct(-count, canonical)) AS suggested_category"), F.expr("max(count) AS votes"))
+        .agg(
+            F.expr("min_by(canonical, struct(-count, canonical)) AS suggested_category"), F.expr("max(count) AS votes")
+        )
     )
     totals = unknown.groupBy("spelling").agg(F.expr("sum(n_rows) AS n_rows"), F.expr("count(name) AS n_names"))
     return totals.join(winners, "spelling", "left").selectExpr("* EXCEPT (votes)", "coalesce(votes, 0L) AS n_votes")
@@ -67,15 +69,18 @@ def _closest_partners(uses: DataFrame, spellings: DataFrame) -> DataFrame:
     """
     eligible = spellings.where(f"n_names >= {MIN_OVERLAP}")
     contenders = top_per_group(eligible, ["n_names", "names_digest"], ["spelling"], 2)
-    offers = Lookup(contenders.select("spelling")).join_to(uses, ["spelling"]).withColumnRenamed("spelling", "partner")
-    offers = Lookup(offers)
+    offered = Lookup(contenders.select("spelling")).join_to(uses, ["spelling"])
+    offers = Lookup(offered.withColumnRenamed("spelling", "partner"))
 
     crowds = Lookup(offers.table.groupBy("name").count())
     busiest = crowds.join_to(uses, ["name"]).groupBy("spelling").agg(F.expr("max(struct(count, name)).name AS busiest"))
     probes = Lookup(busiest).join_to(uses, ["spelling"]).where("name != busiest")
-    pairs = offers.join_to(probes, ["name"]).where("spelling != partner").groupBy("spelling", "partner", "busiest").count()
     return (
-        pairs.join(offers.table.selectExpr("partner", "name AS busiest", "1 AS shared"), ["partner", "busiest"], "left")
+        offers.join_to(probes, ["name"])
+        .where("spelling != partner")
+        .groupBy("spelling", "partner", "busiest")
+        .count()
+        .join(offers.table.selectExpr("partner", "name AS busiest", "1 AS shared"), ["partner", "busiest"], "left")
         .selectExpr("spelling", "partner", "count + coalesce(shared, 0) AS overlap")
         .where(f"overlap >= {MIN_OVERLAP}")
         .groupBy("spelling")

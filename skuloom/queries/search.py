@@ -69,8 +69,9 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid search with an outside model's vectors, finding exactly the most similar products."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
-    entries = search.index_entries(inputs.vectors(spark, data_dir).join(catalog, "sku"), "embedding", EMBEDDING_DIMENSIONS)
-    return search.search_by_embedding(catalog, queries, VectorIndex.build(entries, EMBEDDING_DIMENSIONS)).rows()
+    products = inputs.vectors(spark, data_dir).join(catalog, "sku")
+    index = VectorIndex.build(search.index_entries(products, "embedding", EMBEDDING_DIMENSIONS), EMBEDDING_DIMENSIONS)
+    return search.search_by_embedding(catalog, queries, index).rows()
 
 
 def approx_vector_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

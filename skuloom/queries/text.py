@@ -28,7 +28,9 @@ def postings_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     catalog = inputs.catalog(spark, data_dir)
     _, harvest = run_together(
-        spark, lambda: postings_build(spark, data_dir, warehouse), lambda: Harvest(catalog, inputs.pages(spark, data_dir))
+        spark, lambda: postings_build(spark, data_dir, warehouse), lambda: Harvest(
+            catalog, inputs.pages(spark, data_dir)
+        )
     )
     return indexes.refresh_postings(catalog, harvest.touched, warehouse)
 

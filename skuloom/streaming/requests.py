@@ -33,7 +33,8 @@ class SearchStream:
 
     def start(self, requests: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of raw requests."""
-        return [start_batches(parse_requests(distinct_requests(requests)), "search", self._warehouse, self.take, every)]
+        parsed = parse_requests(distinct_requests(requests))
+        return [start_batches(parsed, "search", self._warehouse, self.take, every)]
 
     def take(self, parsed: DataFrame, batch: int) -> None:
         """Answer one batch of new requests and quarantine the refused ones."""
@@ -60,7 +61,8 @@ class TrafficStream:
 
     def start(self, requests: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of raw requests."""
-        return [start_batches(parse_requests(distinct_requests(requests)), "traffic", self._warehouse, self.take, every)]
+        parsed = parse_requests(distinct_requests(requests))
+        return [start_batches(parsed, "traffic", self._warehouse, self.take, every)]
 
     def take(self, parsed: DataFrame, batch: int) -> None:
         """Add one batch of new requests to the hours they belong to."""

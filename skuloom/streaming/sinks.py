@@ -90,7 +90,9 @@ class KeyedTable:
         return self._schema
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
-        versions = [version for version in self._snapshots.versions(self._name) if not before or version.number < before]
+        versions = [
+            version for version in self._snapshots.versions(self._name) if not before or version.number < before
+        ]
         schema = self._stored_schema()
         last = max(at for at, version in enumerate(versions) if version.run_id == _SNAPSHOT)
         marked = StructType([*schema]).add("_batch", "long").add("_deleted", "boolean")

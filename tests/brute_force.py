@@ -93,7 +93,9 @@ def matched_cards(pages, products):
     def verdict(number, prefix):
         if number in names:
             return {"method": "exact", "sku": number, "candidates": [], "n_candidates": None}
-        close = one_edit_away(number, (sku for sku in names if number and prefix is not None and sku.startswith(prefix)))
+        close = one_edit_away(
+            number, (sku for sku in names if number and prefix is not None and sku.startswith(prefix))
+        )
         outcome = {"method": "fuzzy", "sku": close[0]} if len(close) == 1 else {"method": "no_match", "sku": None}
         return {**outcome, "candidates": close, "n_candidates": len(close)}
 
@@ -192,9 +194,15 @@ def all_scores(query, products, cosines):
     """``{sku: score}`` of all products that pass a query's filters, best first."""
     text = (query["query"] or "").strip().lower()
     scored = [
-        (1.0 if product["sku"].lower() == text else round(0.85 * max(float(cosine), 0), 4), -product["row_no"], product["sku"])
+        (
+            1.0 if product["sku"].lower() == text else round(0.85 * max(float(cosine), 0), 4),
+            -product["row_no"],
+            product["sku"],
+        )
         for product, cosine in zip(products, cosines)
-        if all(not query[key] or query[key].lower() == (product[key] or "").lower() for key in ("manufacturer", "category"))
+        if all(
+            not query[key] or query[key].lower() == (product[key] or "").lower() for key in ("manufacturer", "category")
+        )
     ]
     return {sku: score for score, _, sku in sorted(scored, reverse=True)}
 

@@ -71,12 +71,14 @@ def sql_rows(data_dir, name):
 
 
 def _sort_key(values):
-    return [(0, 0) if value is None else (1, str(value) if isinstance(value, (list, dict)) else value) for value in values]
+    return [
+        (0, 0) if value is None else (1, str(value) if isinstance(value, (list, dict)) else value) for value in values
+    ]
 
 
 def _close(actual, expected):
     if isinstance(actual, float) and isinstance(expected, (int, float)):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(actual) and math.isnan(expected))
+        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-12)
     return actual == expected
 
 

@@ -13,7 +13,9 @@ from tests.support import frame, rows, tuples
 
 
 def evaluate(spark, inputs, *functions):
-    result = frame(spark, "raw string", [(raw,) for raw in inputs]).select("raw", F.struct(*(f("raw") for f in functions)))
+    result = frame(spark, "raw string", [(raw,) for raw in inputs]).select(
+        "raw", F.struct(*(f("raw") for f in functions))
+    )
     return {raw: tuple(values) if len(functions) > 1 else values[0] for raw, values in result.collect()}
 
 
@@ -68,7 +70,12 @@ def test_prices(spark):
 
 
 def test_suspect_prices_and_shapes(spark):
-    cases = {"2 450 zł": (True, "9 9 zł"), "1.234": (True, "9.9"), "1.234,50": (False, "9.9,9"), " 2,5  ML": (False, "9,9 ml")}
+    cases = {
+        "2 450 zł": (True, "9 9 zł"),
+        "1.234": (True, "9.9"),
+        "1.234,50": (False, "9.9,9"),
+        " 2,5  ML": (False, "9,9 ml"),
+    }
     assert evaluate(spark, cases, fields.price_is_suspect, fields.notation_shape) == cases
 
 
@@ -93,7 +100,9 @@ def test_categories_with_the_built_in_dictionary(spark):
 def test_words_and_pairs(spark):
     texts = random_texts(["a", "Żó", "-", "--", "_", " ", " | ", "5", "²", "e\N{COMBINING ACUTE ACCENT}", "🧪", "冷"])
     found = evaluate(spark, texts, lambda raw: text.with_word_pairs(text.words(raw)))
-    assert {raw: sorted(terms) for raw, terms in found.items()} == {raw: sorted(terms_of(raw).elements()) for raw in texts}
+    assert {raw: sorted(terms) for raw, terms in found.items()} == {
+        raw: sorted(terms_of(raw).elements()) for raw in texts
+    }
 
 
 def test_a_very_long_hyphenated_word_is_one_token(spark):
@@ -114,7 +123,9 @@ def test_keywords_fold_accents_but_not_other_letters(spark):
 
 def test_form_decoding_agrees_with_the_standard_library(spark):
     # Deliberately broken escapes and bytes, made up for the test.
-    texts = random_texts(["%", "%4", "%zz", "+", "%2B", "%25", "a", "ł", "%C5", "%82", "%ed", "%A0", "%F0", "%9F", "%E2", "%-1"])
+    texts = random_texts(
+        ["%", "%4", "%zz", "+", "%2B", "%25", "a", "ł", "%C5", "%82", "%ed", "%A0", "%F0", "%9F", "%E2", "%-1"]
+    )
     assert evaluate(spark, texts, urls.form_decode) == {raw: unquote_plus(raw) for raw in texts}
 
 
@@ -122,7 +133,9 @@ def test_scores_and_reasons(spark):
     evidence = frame(spark, "exact boolean, cosine double", [(True, 0.2), (False, 1.0), (False, 0.05), (False, -0.3)])
     exact, cosine = F.col("exact"), F.col("cosine")
     code = scoring.reason_code(exact, cosine)
-    result = evidence.select(scoring.hybrid_score(exact, cosine), code, scoring.reason_sentence(code, F.lit("AB-1"), cosine))
+    result = evidence.select(
+        scoring.hybrid_score(exact, cosine), code, scoring.reason_sentence(code, F.lit("AB-1"), cosine)
+    )
     scores, codes, sentences = zip(*(row.values() for row in rows(result)))
     assert scores == (1.0, 0.85, 0.0425, 0.0)
     assert codes == ("exact_sku", "semantic", "weak", "weak")

@@ -21,7 +21,9 @@ def card(sku, name="Beaker", description=None):
 
 
 def pages(spark, *specs):
-    records = [{"page_id": at, "manufacturer": "Acme", "sku_prefix": prefix, "html": html} for at, prefix, html in specs]
+    records = [
+        {"page_id": at, "manufacturer": "Acme", "sku_prefix": prefix, "html": html} for at, prefix, html in specs
+    ]
     return frame(spark, "snapshot_pages", records)
 
 
@@ -53,7 +55,9 @@ def test_another_site_may_use_other_markup(spark):
 
 
 def test_a_typo_matches_only_if_one_product_fits(spark, no_broadcasts):
-    catalog = frame(spark, "catalog_products", product_records(*({"sku": s} for s in ("AB-316", "AB-420", "AB-421", "CD-777", "X"))))
+    catalog = frame(
+        spark, "catalog_products", product_records(*({"sku": s} for s in ("AB-316", "AB-420", "AB-421", "CD-777", "X")))
+    )
     cases = [
         ("AB-420", "AB-", "AB-420", "exact", None),
         ("CD-777", None, "CD-777", "exact", None),
@@ -116,7 +120,9 @@ def misnamed(cards):
 def test_cards_and_matches_of_the_sample_pages(spark, data_dir, cards):
     assert_same(harvest.card_extract(spark, data_dir), cards)
     assert_same(harvest.card_match(spark, data_dir), cards)
-    assert_same(harvest.sku_match_exact(spark, data_dir), [c if c["method"] == "exact" else c | {"sku": None} for c in cards])
+    assert_same(
+        harvest.sku_match_exact(spark, data_dir), [c if c["method"] == "exact" else c | {"sku": None} for c in cards]
+    )
     assert_same(harvest.sku_match_fuzzy(spark, data_dir), [c for c in cards if c["method"] != "exact"])
     assert_same(harvest.name_mismatch(spark, data_dir), misnamed(cards))
 
@@ -148,11 +154,14 @@ def test_the_job_publishes_catalog_log_and_rejects(spark, data_dir, warehouse, c
 
     def event(name, of, **values):
         place = {column: of.get(column) for column in ("page_id", "card_no", "manufacturer", "sku")}
-        return dict.fromkeys(["kept_value", "other_value", "n"]) | place | {"event": name, "other_sku": of.get("sku_raw")} | values
+        blank = dict.fromkeys(["kept_value", "other_value", "n"])
+        return {"event": name, "other_sku": of.get("sku_raw"), **place, **blank, **values}
 
     rejected = [c for c in cards if c["method"] == "no_match" and not (c["sku_raw"] and c["card_name"])]
     log = [event("fuzzy_match", c) for c in cards if c["method"] == "fuzzy"]
-    log += [event("name_mismatch", c, kept_value=c["catalog_name"], other_value=c["card_name"]) for c in misnamed(cards)]
+    log += [
+        event("name_mismatch", c, kept_value=c["catalog_name"], other_value=c["card_name"]) for c in misnamed(cards)
+    ]
     log += [event("card_inserted", product) for product in new] + [event("card_rejected", c) for c in rejected]
     log += [event("without_description", row, n=row["n_without_description"]) for row in coverage]
     assert_same(warehouse.read(tables.HARVEST_LOG), log)
@@ -177,7 +186,9 @@ def test_changes_between_fetches(spark, data_dir, cards):
         page_id: {c["sku_raw"]: (c["card_name"], c["description"], c["specs"]) for c in mine}
         for page_id, mine in brute_force.grouped((c for c in cards if c["sku_raw"]), "page_id").items()
     }
-    fetches = sorted((p["url"], p["fetched_at"], p["page_id"]) for p in stored(data_dir, "snapshot_pages") if p["page_id"] in shown)
+    fetches = sorted(
+        (p["url"], p["fetched_at"], p["page_id"]) for p in stored(data_dir, "snapshot_pages") if p["page_id"] in shown
+    )
     expected = [
         (url, new, old, sku, "added" if sku not in shown[old] else "changed" if sku in shown[new] else "removed")
         for (old_url, _, old), (url, _, new) in pairwise(fetches)

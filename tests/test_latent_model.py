@@ -42,17 +42,26 @@ def test_fit_and_fold_in_on_the_sample_catalog(spark, data_dir, warehouse, exact
     projections = exact.weights([product["search_text"] for product in touched]) @ directions
     np.testing.assert_allclose([folded[product["sku"]]["vector"] for product in touched], projections, atol=1e-9)
     assert tuples(folded.values(), "sku", "is_new", "n_terms", "n_known_terms") == sorted(
-        (p["sku"], "page_id" in p, len(terms_of(p["search_text"])), len(terms_of(p["search_text"]).keys() & exact.column.keys()))
+        (
+            p["sku"],
+            "page_id" in p,
+            len(terms_of(p["search_text"])),
+            len(terms_of(p["search_text"]).keys() & exact.column.keys()),
+        )
         for p in touched
     )
-    assert tuples(warehouse.read(tables.LATENT_VECTORS), "sku", "vector") == tuples((fitted | folded).values(), "sku", "vector")
+    assert tuples(warehouse.read(tables.LATENT_VECTORS), "sku", "vector") == tuples(
+        (fitted | folded).values(), "sku", "vector"
+    )
 
 
 def test_queries_keep_their_norm_under_the_saved_model(spark, data_dir, exact):
     queries = sorted(stored(data_dir, "search_queries"), key=lambda query: query["query_id"])
     _, known, norms = zip(*tuples(text.query_embed(spark, data_dir), "query_id", "n_known_terms", "norm"))
     assert list(known) == [len(terms_of(query["query"]).keys() & exact.column.keys()) for query in queries]
-    np.testing.assert_allclose(norms, np.linalg.norm(exact.embed([query["query"] for query in queries]), axis=1), atol=0.03)
+    np.testing.assert_allclose(
+        norms, np.linalg.norm(exact.embed([query["query"] for query in queries]), axis=1), atol=0.03
+    )
 
 
 def test_topics_follow_the_singular_values(spark, data_dir, exact):
@@ -88,4 +97,6 @@ def test_directions_beyond_the_rank_are_zero(spark):
 def test_a_catalog_without_any_word(spark):
     model, vectors = fit(spark, [None, "?"])
     assert vectors.tolist() == [[0, 0], [0, 0]]
-    assert tuples(model.embed(frame(spark, "id int, text string", [(1, "new")]), ["id"], "text"), "vector") == [([0, 0],)]
+    assert tuples(
+        model.embed(frame(spark, "id int, text string", [(1, "new")]), ["id"], "text"), "vector"
+    ) == [([0, 0],)]

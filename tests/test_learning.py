@@ -36,7 +36,9 @@ def test_a_product_is_predicted_as_by_a_model_that_never_saw_it(spark, tiny_dir)
 
 
 def test_the_only_labelled_product_has_nothing_to_learn_from(spark):
-    products = frame(spark, "catalog_products", product_records({"category": "Glass"}, {"name": "?", "manufacturer": ""}))
+    products = frame(
+        spark, "catalog_products", product_records({"category": "Glass"}, {"name": "?", "manufacturer": ""})
+    )
     products = classifier.with_labels(products, frame(spark, "category_aliases", [("glass", "Glass")]))
     predicted = classifier.predict_categories(classifier.fit_classifier(products), products)
     assert tuples(predicted, "sku", "predicted_category") == [("AB-10002", "Glass")]
@@ -65,7 +67,9 @@ def test_the_learned_order_beats_the_unweighted_one(spark, data_dir, warehouse):
 
 
 def test_a_query_s_own_judgments_do_not_move_its_scores(spark, tiny_dir):
-    scored = materialize(score_judged_pairs(*inputs.catalog_and_queries(spark, tiny_dir), inputs.labels(spark, tiny_dir)))
+    scored = materialize(
+        score_judged_pairs(*inputs.catalog_and_queries(spark, tiny_dir), inputs.labels(spark, tiny_dir))
+    )
     own = F.col("query_id") == scored.agg(F.min("query_id")).first()[0]
     flipped = scored.withColumn("gain", F.when(own, 3 - F.col("gain")).otherwise(F.col("gain")))
     assert_same(learn_ranking(flipped).ranked.where(own), learn_ranking(scored).ranked.where(own), ["sku", "score"])

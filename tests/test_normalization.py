@@ -3,7 +3,6 @@
 from datetime import datetime, timedelta, timezone
 from itertools import combinations
 
-import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
@@ -81,7 +80,9 @@ ODD_ROWS = st.fixed_dictionaries(
 )
 
 
-@settings(max_examples=3, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck))
+@settings(
+    max_examples=3, deadline=None, derandomize=True, phases=[Phase.generate], suppress_health_check=list(HealthCheck)
+)
 @given(records=st.lists(ODD_ROWS, min_size=60, max_size=80))
 def test_odd_feeds_agree_with_sql(spark, tmp_path_factory, records):
     folder = write_tables(
@@ -101,7 +102,9 @@ def test_cleaning_stays_in_the_jvm_and_merges_before_the_shuffle(spark, data_dir
 def test_the_job_publishes_products_log_rejects_and_counts(spark, tiny_dir, warehouse):
     products = rows(normalize_feed(*inputs.feed_and_aliases(spark, tiny_dir), warehouse))
     assert_same(warehouse.read(tables.PRODUCTS), products)
-    assert {row[column] for row in products for column in ("description", "specs", "description_source", "note")} == {None}
+    assert {
+        row[column] for row in products for column in ("description", "specs", "description_source", "note")
+    } == {None}
     assert {sku for (sku,) in tuples(warehouse.read(tables.POSTINGS), "sku")} == {row["sku"] for row in products}
 
     log = sql_rows(tiny_dir, "dedup_audit")
@@ -131,7 +134,10 @@ def test_an_upsert_keeps_descriptions_and_changes_nothing_the_second_time(spark,
     assert_same(merged.drop("row_no"), expected.values())
     row_no = dict(tuples(merged, "sku", "row_no"))
     assert all(row_no[sku] == row["row_no"] for sku, row in old.items())
-    numbers = [max(row["row_no"] for row in old.values()), *(row_no[new["sku"]] for new in offered if new["sku"] not in old)]
+    numbers = [
+        max(row["row_no"] for row in old.values()),
+        *(row_no[new["sku"]] for new in offered if new["sku"] not in old),
+    ]
     assert numbers == sorted(set(numbers))
 
     again = upsert_feed(warehouse.read(tables.PRODUCTS), *inputs.feed_and_aliases(spark, data_dir), warehouse)
@@ -151,7 +157,12 @@ def test_near_duplicates_and_their_clusters(spark, data_dir):
 
     position = {row["sku"]: row["src_order"] for row in merged}
     expected = [
-        (sku, (cleanest := min(members, key=lambda member: (len(member), position[member]))), len(members), sku != cleanest)
+        (
+            sku,
+            (cleanest := min(members, key=lambda member: (len(member), position[member]))),
+            len(members),
+            sku != cleanest,
+        )
         for sku, members in components(position, [pair[:2] for pair in pairs]).items()
     ]
     found = feed.duplicate_clusters(spark, data_dir)

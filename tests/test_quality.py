@@ -11,8 +11,13 @@ from tests.support import assert_same, feed_records, product_records, rows, sql_
 def test_price_runs_that_span_whole_chunks_and_equal_times(spark, tmp_path):
     draw, start = random.Random(3), datetime(2025, 1, 1, tzinfo=timezone.utc)
     prices = [draw.choice(["10 zl", "10,00", "11"]) for _ in range(100)] + ["11"] * 900 + ["10", "11", "ask"] * 20
-    records = [{"sku": "HOT", "price_raw": price, "received_at": start + timedelta(days=at // 400)} for at, price in enumerate(prices)]
-    records += [{"sku": draw.choice("AZ") + str(at % 9), "price_raw": str(at % 2), "received_at": start} for at in range(90)]
+    records = [
+        {"sku": "HOT", "price_raw": price, "received_at": start + timedelta(days=at // 400)}
+        for at, price in enumerate(prices)
+    ]
+    records += [
+        {"sku": draw.choice("AZ") + str(at % 9), "price_raw": str(at % 2), "received_at": start} for at in range(90)
+    ]
     records += [{"sku": "HOT", "price_raw": "9", "received_at": start + timedelta(days=9), "exported_at": start}]
     folder = write_tables(tmp_path, feed_rows=feed_records(*records))
     assert_same(quality.price_history(spark, folder), sql_rows(folder, "price_history"))
@@ -21,7 +26,9 @@ def test_price_runs_that_span_whole_chunks_and_equal_times(spark, tmp_path):
 def test_medians_are_exact_in_small_and_very_large_categories(spark, tmp_path):
     draw = random.Random(4)
     sizes = {"four": 4, "five": 5, "six": 6, "odd": 30_001, "even": 60_000, None: 9}
-    records = [{"category": name, "price": draw.lognormvariate(4, 3)} for name, size in sizes.items() for _ in range(size)]
+    records = [
+        {"category": name, "price": draw.lognormvariate(4, 3)} for name, size in sizes.items() for _ in range(size)
+    ]
     records += [{"category": "six", "price": price} for price in (None, 0.0, -1.0, float("nan"), float("inf"))]
     records += [{"category": "tied", "price": price} for price in (0.25, 5, 5, 5, 5, 100, 101, 0.2)]
     folder = write_tables(tmp_path, catalog_products=product_records(*records))
@@ -32,7 +39,9 @@ def test_spelling_groups_when_a_few_names_have_hundreds_of_spellings(spark, tmp_
     draw = random.Random(5)
     uses = [(f"crowded {draw.randrange(3)}", f"spelling {draw.randrange(300)}") for _ in range(900)]
     uses += [(f"name {draw.randrange(60)}", f"spelling {draw.randrange(280, 330)}") for _ in range(250)]
-    folder = write_tables(tmp_path, feed_rows=feed_records(*({"name": name, "category_raw": raw} for name, raw in uses)))
+    folder = write_tables(
+        tmp_path, feed_rows=feed_records(*({"name": name, "category_raw": raw} for name, raw in uses))
+    )
     assert_same(quality.category_spelling_groups(spark, folder), sql_rows(folder, "category_spelling_groups"))
 
 

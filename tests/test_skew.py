@@ -56,7 +56,9 @@ def test_top_per_group_cuts_groups_before_the_shuffle(lopsided):
 
 
 def test_each_request_gets_as_many_rows_as_it_asks_for(spark, lopsided):
-    requests = frame(spark, "request int, key bigint, depth int", [(1, 0, 1), (2, 0, 5), (3, 0, 999_999_999), (4, -1, 3)])
+    requests = frame(
+        spark, "request int, key bigint, depth int", [(1, 0, 1), (2, 0, 5), (3, 0, 999_999_999), (4, -1, 3)]
+    )
     found = grouped(rows(first_for_each(requests, lopsided, ["key"], ["id"]).orderBy("rank")), "request")
     ids = {request: [row["id"] for row in mine] for request, mine in found.items()}
     assert ids == {1: [0], 2: [0, 2, 4, 6, 8], 3: list(range(0, 6000, 2))}

@@ -28,7 +28,8 @@ def write_files(folder, files):
 def test_each_file_is_read_by_its_own_header(tmp_path, warehouse):
     # Deliberately damaged price lists, made up for the test.
     files = {
-        "1.csv": f'\N{BYTE ORDER MARK}{HEADER}\r\n\r\n a ,A,m,,"",1,"x,""y""\r\n\r\nz\\"\r\nshort,B\r\n \r\nb,C,m,,,2,,surplus',
+        "1.csv": f'\N{BYTE ORDER MARK}{HEADER}\r\n\r\n a ,A,m,,"",1,"x,""y""\r\n\r\nz\\"\r\n'
+        "short,B\r\n \r\nb,C,m,,,2,,surplus",
         "2.csv": f"cena,uwagi,{HEADER}\n9,ignored,c,D,m,,,3,{'long ' * 50_000}\n",
         "3.csv": HEADER.replace(",", ";") + "\na;b;c;d;e;f;g\n",
         "4.csv": HEADER,
@@ -45,12 +46,19 @@ def test_each_file_is_read_by_its_own_header(tmp_path, warehouse):
         (1, 4, "b", "C", None, "2", None, True),
         (2, 1, "c", "D", None, "3", "long " * 50_000, False),
     ]
-    refused = [(file_id, reason[:9]) for file_id, reason in tuples(warehouse.read(tables.REFUSED_FILES), "file_id", "reason")]
+    refused = [
+        (file_id, reason[:9]) for file_id, reason in tuples(warehouse.read(tables.REFUSED_FILES), "file_id", "reason")
+    ]
     assert refused == [(3, "header la"), (5, "empty fil"), (6, "empty fil"), (7, "not UTF-8")]
 
 
 def test_files_merge_in_the_order_of_their_arrival(spark, tmp_path, warehouse):
-    lists = {"10.csv": "n,A,m,,,10,late", "9.csv": "n,B,m,pomiary,,,\nn,A,m,,,9,", "b.csv": "k,C,m,,,1,", "a.csv": "k,C,m,,,2,"}
+    lists = {
+        "10.csv": "n,A,m,,,10,late",
+        "9.csv": "n,B,m,pomiary,,,\nn,A,m,,,9,",
+        "b.csv": "k,C,m,,,1,",
+        "a.csv": "k,C,m,,,2,",
+    }
     folder = write_files(tmp_path / "lists", {name: f"{HEADER}\n{records}" for name, records in lists.items()})
     os.utime(f"{folder}/b.csv", (1_000_000_000, 1_000_000_000))
     products = normalize_feed(feed_from_folder(folder, warehouse), alias_table(spark), warehouse)
@@ -65,9 +73,19 @@ def test_pages_are_read_whole_and_unchanged(spark, tmp_path, warehouse):
     texts = ["\N{BYTE ORDER MARK}<p>żel 🧪</p>\r\n\n"] * 3 + ["other"]
     folder = write_files(tmp_path / "crawl", {f"page {at}%.html": text for at, text in enumerate(texts)})
     listed = [(f"page {at}%.html", at, url, "Acme", "AB-") for at, url in enumerate("abaa")]
-    manifest = frame(spark, "file_name string, page_id bigint, url string, manufacturer string, sku_prefix string", listed)
-    assert tuples(store_page_folder(folder, manifest, warehouse), "page_id", "n_chars", "n_bytes", "digest", "unchanged") == [
-        (at, len(text), len(text.encode()), hashlib.sha256(text.encode()).hexdigest(), at == 2) for at, text in enumerate(texts)
+    manifest = frame(
+        spark, "file_name string, page_id bigint, url string, manufacturer string, sku_prefix string", listed
+    )
+    assert tuples(
+        store_page_folder(folder, manifest, warehouse), "page_id", "n_chars", "n_bytes", "digest", "unchanged"
+    ) == [
+        (
+            at,
+            len(text),
+            len(text.encode()),
+            hashlib.sha256(text.encode()).hexdigest(),
+            at == 2,
+        ) for at, text in enumerate(texts)
     ]
     assert tuples(warehouse.read(tables.PAGES), "page_id", "html") == list(enumerate(texts))
     assert [html for _, html in tuples(read_site_folder(spark, folder, "Acme", None), "page_id", "html")] == texts

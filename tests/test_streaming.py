@@ -103,16 +103,22 @@ def test_files_are_appended_exactly_once(spark, tmp_path, warehouse):
 def test_merged_rows(spark, tmp_path, tiny_dir, warehouse):
     job = replay(spark, tmp_path, tiny_dir, "feed_rows", lambda: MergeStream(warehouse))
     assert_same(job.table.read(), sql_rows(tiny_dir, "sku_merge"))
-    assert_same(job.rejected_rows.read(), [row for row in sql_rows(tiny_dir, "feed_cells") if not row["sku"]], ["src_order"])
+    assert_same(
+        job.rejected_rows.read(), [row for row in sql_rows(tiny_dir, "feed_cells") if not row["sku"]], ["src_order"]
+    )
 
 
 def test_daily_quality(spark, tmp_path, data_dir, warehouse):
-    job = replay(spark, tmp_path, data_dir, "feed_rows", lambda: FeedQualityStream(inputs.aliases(spark, data_dir), warehouse))
+    job = replay(
+        spark, tmp_path, data_dir, "feed_rows", lambda: FeedQualityStream(inputs.aliases(spark, data_dir), warehouse)
+    )
     assert_same(job.table.read(), sql_rows(data_dir, "daily_feed_quality"))
 
 
 def test_products(spark, tmp_path, data_dir, warehouse):
-    job = replay(spark, tmp_path, data_dir, "feed_rows", lambda: CatalogStream(inputs.aliases(spark, data_dir), warehouse))
+    job = replay(
+        spark, tmp_path, data_dir, "feed_rows", lambda: CatalogStream(inputs.aliases(spark, data_dir), warehouse)
+    )
     assert_same(job.table.read(), sql_rows(data_dir, "normalize_catalog"))
 
 
@@ -138,7 +144,9 @@ def test_products_are_revised_after_every_batch(spark, tmp_path, warehouse):
 
 
 def test_harvest(spark, tmp_path, data_dir, warehouse):
-    job = replay(spark, tmp_path, data_dir, "snapshot_pages", lambda: HarvestStream(inputs.catalog(spark, data_dir), warehouse))
+    job = replay(
+        spark, tmp_path, data_dir, "snapshot_pages", lambda: HarvestStream(inputs.catalog(spark, data_dir), warehouse)
+    )
     products = stored(data_dir, "catalog_products")
     cards = brute_force.matched_cards(stored(data_dir, "snapshot_pages"), products)
     assert_same(job.table.read().drop("note"), brute_force.harvested(cards, products))
@@ -147,7 +155,9 @@ def test_harvest(spark, tmp_path, data_dir, warehouse):
 
 
 def test_requests_are_answered_once_by_one_model(spark, tmp_path, tiny_dir, warehouse):
-    job = replay(spark, tmp_path, tiny_dir, "search_requests", lambda: SearchStream(inputs.catalog(spark, tiny_dir), warehouse))
+    job = replay(
+        spark, tmp_path, tiny_dir, "search_requests", lambda: SearchStream(inputs.catalog(spark, tiny_dir), warehouse)
+    )
     parsed = search.request_parse(spark, tiny_dir)
     queries = rows(parsed.where("status = 200").withColumnRenamed("request_id", "query_id"))
     results = rows(job.table.read().withColumnRenamed("request_id", "query_id"))
@@ -157,10 +167,19 @@ def test_requests_are_answered_once_by_one_model(spark, tmp_path, tiny_dir, ware
 
 
 def test_hourly_traffic(spark, tmp_path, data_dir, warehouse):
-    job = replay(spark, tmp_path, data_dir, "search_requests", lambda: TrafficStream(inputs.catalog(spark, data_dir), warehouse))
-    hours = {r["request_id"]: r["requested_at"].replace(minute=0, second=0, microsecond=0) for r in stored(data_dir, "search_requests")}
-    queries = rows(search.request_parse(spark, data_dir).where("status = 200").withColumnRenamed("request_id", "query_id"))
-    folder = write_tables(tmp_path / "asked", search_queries=queries, catalog_products=stored(data_dir, "catalog_products"))
+    job = replay(
+        spark, tmp_path, data_dir, "search_requests", lambda: TrafficStream(inputs.catalog(spark, data_dir), warehouse)
+    )
+    hours = {
+        r["request_id"]: r["requested_at"].replace(minute=0, second=0, microsecond=0)
+        for r in stored(data_dir, "search_requests")
+    }
+    queries = rows(
+        search.request_parse(spark, data_dir).where("status = 200").withColumnRenamed("request_id", "query_id")
+    )
+    folder = write_tables(
+        tmp_path / "asked", search_queries=queries, catalog_products=stored(data_dir, "catalog_products")
+    )
     kinds = [
         hours.keys(),
         hours.keys() - {query["query_id"] for query in queries},

@@ -51,7 +51,9 @@ def test_similar_products_are_nearly_always_the_true_ones(spark, data_dir, small
 
 def test_equal_vectors_are_neighbours_and_few_products_get_all_others(spark):
     east, west = [1.0] + [0.0] * 63, [-3.0] + [0.0] * 63
-    copies = frame(spark, "product_vectors", [(f"s{at:03d}", east) for at in range(300)] + [("w", west), ("zero", [0.0] * 64)])
+    copies = frame(
+        spark, "product_vectors", [(f"s{at:03d}", east) for at in range(300)] + [("w", west), ("zero", [0.0] * 64)]
+    )
     found = grouped(rows(vector_index.nearest_neighbours(copies, count=2).orderBy("rank")), "sku")
     lists = {sku: [(row["neighbour_sku"], row["cosine"]) for row in mine] for sku, mine in found.items()}
     assert len(lists) == 301
@@ -65,7 +67,9 @@ def test_clusters_are_tight_and_settled(spark, data_dir, warehouse):
     records = stored(data_dir, "product_vectors")
     skus, vectors = usable_vectors(records)
     found = {row["sku"]: row for row in rows(catalog.product_clusters(spark, data_dir, warehouse))}
-    assert {sku: row["usable"] for sku, row in found.items()} == {record["sku"]: record["sku"] in skus for record in records}
+    assert {sku: row["usable"] for sku, row in found.items()} == {
+        record["sku"]: record["sku"] in skus for record in records
+    }
     assert all(row["usable"] or row["cluster_id"] is row["distance"] is None for row in found.values())
 
     cluster = np.array([found[sku]["cluster_id"] for sku in skus])
