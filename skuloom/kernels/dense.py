@@ -122,10 +122,12 @@ def best_in_tile(searches: pa.Table, members: pa.Table, step: float) -> pa.Table
                 cosines = queries[rows] @ vectors.T
                 bar = np.maximum(np.partition(cosines, -k, axis=1)[:, -k] - step, floor[rows])
                 search, member = np.nonzero(cosines >= bar[:, None])
-                cosine = np.minimum(cosines[search, member], 1.0)
+                cosine = cosines[search, member]
                 order = np.lexsort((-np.floor(cosine / step + 0.5) if step else -cosine, search))
                 best = order[np.arange(len(search)) - np.searchsorted(search, search) < k]
-                found.append((rows[search[best]], member[best], cosine[best]))
+                search, member = rows[search[best]], member[best]
+                # Pair by pair, equal vectors get equal cosines wherever they stand in the tile.
+                found.append((search, member, np.clip((queries[search] * vectors[member]).sum(axis=1), -1, 1)))
     search, member, cosine = map(np.concatenate, zip(*found))
     matches = searches.select(["search_id", "depth"]).take(search)
     return matches.append_column("id", members["id"].take(member)).append_column("cosine", pa.array(cosine))

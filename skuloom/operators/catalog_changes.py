@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from skuloom.functions.text import join_fields
 from skuloom.operators.ordering import with_row_numbers
 
-# What a feed says about a product, and the flags that go with it.
+# What a feed says about a product, and the flags and raw spellings that go with it.
 COMPARED_FIELDS = ("name", "manufacturer", "category", "pack_qty", "pack_unit", "price", "attributes")
-FEED_FIELDS = (*COMPARED_FIELDS, "category_imputed", "price_missing")
+FEED_FIELDS = (*COMPARED_FIELDS, "category_imputed", "price_missing", "category_raw", "pack_raw")
 
 
 def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -37,9 +37,10 @@ def merge_feed(catalog: DataFrame, products: DataFrame) -> DataFrame:
     The feed decides its own fields, nulls included. Harvested descriptions stay and remain
     searchable, products that the feed omits stay, and new ones follow all stored ones.
     """
-    offered = products.selectExpr("sku", f"struct({', '.join(FEED_FIELDS)}, search_text) AS feed")
+    fields = [field for field in FEED_FIELDS if field in catalog.columns]
+    offered = products.selectExpr("sku", f"struct({', '.join(fields)}, search_text) AS feed")
     absent = F.isnull("feed")
-    values = {field: F.expr(f"if(feed IS NULL, {field}, feed.{field})") for field in FEED_FIELDS}
+    values = {field: F.expr(f"if(feed IS NULL, {field}, feed.{field})") for field in fields}
     values["note"] = F.when(absent, F.col("note"))
     values["search_text"] = F.when(absent, F.col("search_text")).otherwise(
         join_fields("feed.search_text", "description")

@@ -63,7 +63,7 @@ def predict_categories(model: DataFrame, products: DataFrame) -> DataFrame:
     share = f"(n - int(label <=> category)) / (total - int(label IS NOT NULL) + {_SMOOTHING}D)"
     vote = f"CASE field {weight} ELSE {_PRIOR_WEIGHT}D END * pow(share, {_SHARPNESS})"
     return (
-        Lookup(model)
+        Lookup(model, frequency="total")
         .join_to(_features(products), ["field", "word"])
         .selectExpr("sku", "field", "category", f"{share} AS share")
         .where(f"share >= {_MIN_SHARE} OR (field = '{_PRIOR}' AND share > 0)")

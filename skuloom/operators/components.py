@@ -13,6 +13,12 @@ from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize
 
 
+def _lowest_neighbours(edges: DataFrame) -> Lookup:
+    """Each node's ``lowest`` neighbour. In a forest of stars, no node is ``unsettled``."""
+    summary = edges.groupBy("node").agg(F.expr("min(neighbour) AS lowest"), F.expr("count(*) AS degree"))
+    return Lookup(summary, frequency="degree", unsettled="count_if(lowest < node AND degree > 1)")
+
+
 def component_roots(links: DataFrame) -> DataFrame:
     """``(node, root)`` for every linked node but the roots; a root is its component's smallest.
 
@@ -25,17 +31,14 @@ def component_roots(links: DataFrame) -> DataFrame:
     )
     while True:
         upward = edges.selectExpr("neighbour AS node", "node AS neighbour")
-        around = Lookup(
-            edges.union(upward).groupBy("node").agg(F.expr("min(neighbour) AS lowest"), F.expr("count(*) AS degree")),
-            unsettled="count_if(lowest < node AND degree > 1)",
-        )
+        around = _lowest_neighbours(edges.union(upward))
         if not around.stats["unsettled"]:
             return edges.withColumnRenamed("neighbour", "root")
 
         # Each node hands its larger neighbours to the smallest node it sees ...
         lifted = around.join_to(upward, ["node"]).selectExpr("neighbour AS node", "least(node, lowest) AS neighbour")
         # ... and then ties itself and its smaller neighbours to the smallest of these.
-        below = Lookup(lifted.groupBy("node").agg(F.expr("min(neighbour) AS lowest")))
+        below = _lowest_neighbours(lifted)
         tied = below.join_to(lifted, ["node"]).selectExpr("if(neighbour = lowest, node, neighbour)", "lowest")
         edges = materialize(tied.toDF("node", "neighbour").distinct())
 
@@ -43,7 +46,7 @@ def component_roots(links: DataFrame) -> DataFrame:
 def with_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``root`` and ``component_size`` to rows with a unique ``node``, linked or not."""
     roots = component_roots(links)
-    sizes = Lookup(roots.groupBy("root").agg(F.expr("count(*) + 1 AS component_size")))
+    sizes = Lookup(roots.groupBy("root").agg(F.expr("count(*) + 1 AS component_size")), frequency="component_size")
     members = sizes.join_to(roots, ["root"]).unionByName(sizes.table.selectExpr("root AS node", "*"))
     return nodes.join(members, "node", "left").withColumns(
         {"root": F.coalesce("root", "node"), "component_size": F.expr("coalesce(component_size, 1L)")}

@@ -65,10 +65,11 @@ def explain_merge(feed: DataFrame, merged: DataFrame) -> DataFrame:
     put all rows of a hot catalog number into one task.
     """
     kept = ", ".join(f"{field}, {field}_at" for field in RAW_FIELDS)
-    repeated = Lookup(merged.where("n_rows > 1").selectExpr("sku", f"struct(src_order, {kept}) AS merged"))
+    repeated = merged.where("n_rows > 1").selectExpr("sku", "n_rows", f"struct(src_order, {kept}) AS merged")
     so_far = [f"if(merged.{field}_at < src_order, merged.{field}, NULL) AS kept_{field}" for field in RAW_FIELDS]
     compared = (
-        repeated.join_to(_keyed_rows(feed), ["sku"])
+        Lookup(repeated, frequency="n_rows")
+        .join_to(_keyed_rows(feed), ["sku"])
         .where("src_order > merged.src_order")
         .selectExpr("src_order", "sku", *RAW_FIELDS, *so_far)
     )

@@ -60,11 +60,14 @@ def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame
     keyed = members.selectExpr("*", "xxhash64(fields) AS fields_hash", "length(text) AS length")
     candidates = Lookup(crowded.drop("count")).join_to(keyed, ["fields_hash", "length"], "left_semi")
 
+    # Within a run of equal characters, it makes no difference which one is lost.
     remainders = (
         spread_by(candidates.select("text", "fields_hash"), "text")
         .selectExpr("*", "explode(sequence(0, length(text))) AS later")
+        .where("later = 0 OR substring(text, later, 1) != substring(text, later + 1, 1)")
         .selectExpr("*", f"{_without('text', 'later')} AS shorter")
         .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
+        .where("earlier < 2 OR substring(shorter, earlier, 1) != substring(shorter, earlier - 1, 1)")
         .selectExpr("text", f"xxhash64(fields_hash, {_without('shorter', 'earlier')}) AS remainder")
     )
     close = (

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
@@ -13,8 +15,8 @@ from skuloom.runtime import measure, task_count
 BROADCAST_LIMIT_SETTING = "spark.skuloom.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 << 20
 
-# A key with more than this share of the rows is hot, so at most a thousand keys are.
-HOT_KEY_SHARE = 0.001
+# Several salts per task even out the luck of hashing them.
+_SALTS_PER_TASK = 8
 
 
 def _size_sql(value: str, kind: DataType) -> str:
@@ -31,17 +33,33 @@ def _size_sql(value: str, kind: DataType) -> str:
     return "8L"
 
 
+def _salt_counts(counts: DataFrame) -> DataFrame:
+    """Share a fixed number of salts among the most used keys, by their ``count``.
+
+    That number bounds both this table and the extra copies of lookup keys that salting makes.
+    """
+    budget = _SALTS_PER_TASK * task_count(counts.sparkSession)
+    most_used = counts.orderBy(F.desc("count"), "_key").limit(budget).toArrow()
+    uses = most_used["count"].to_numpy()
+    salts = np.ceil(uses * min(1.0, budget / max(uses.sum(), 1))).clip(min=1).astype(np.int64)
+    return counts.sparkSession.createDataFrame(pa.table({"_key": most_used["_key"], "_n_salts": salts}))
+
+
 class Lookup:
     """A materialized table of measured size that other rows are joined to.
 
     It is broadcast only if its bytes stay within ``spark.skuloom.broadcastLimitBytes``. Beyond
-    that the join shuffles, and the rows of hot keys are salted over all tasks. Further SQL
-    aggregates named in the constructor are evaluated on the way and kept in ``stats``.
+    that the join shuffles, and each hot key is salted over its fair share of the tasks. Hot keys
+    are found by counting the rows to be joined, unless the table knows: ``frequency`` is SQL for
+    how many rows will meet each of its own.
+
+    Further named SQL aggregates are evaluated while materializing and kept in ``stats``.
     """
 
-    def __init__(self, table: DataFrame, **aggregates: str):
+    def __init__(self, table: DataFrame, frequency: str | None = None, **aggregates: str):
         row_size = " + ".join(["16L", *(_size_sql(f"`{field.name}`", field.dataType) for field in table.schema)])
         self.table, self.stats = measure(table, n_bytes=f"coalesce(sum({row_size}), 0L)", **aggregates)
+        self._frequency = frequency
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, left semi or left anti join."""
@@ -51,12 +69,21 @@ class Lookup:
         return self._salted_join(rows, keys, how)
 
     def _salted_join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-        key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS string)' for key in keys)})"
-        frequent = rows.selectExpr(f"{key_hash} AS key").freqItems(["key"], HOT_KEY_SHARE).first()[0]
-        is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in frequent)})" if frequent else "false"
-        salts = task_count(rows.sparkSession)
+        key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
+        hashed_rows, hashed_table = (side.withColumn("_key", key_hash) for side in (rows, self.table))
+        if self._frequency:
+            counts = hashed_table.groupBy("_key").agg(F.expr(f"max({self._frequency}) AS count"))
+        else:
+            counts = hashed_rows.groupBy("_key").count()
+        salts = F.broadcast(_salt_counts(counts))
+
         # The salt depends on the row's values alone, so a task that runs again sends it the same way.
         values = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind)
-        salted = rows.selectExpr("*", f"if({is_hot}, pmod(hash({values}), {salts}), 0) AS _salt")
-        copies = self.table.selectExpr("*", f"explode(sequence(0, if({is_hot}, {salts - 1}, 0))) AS _salt")
+        own = "* EXCEPT (_key, _n_salts)"
+        salted = hashed_rows.join(salts, "_key", "left").selectExpr(
+            own, f"if(_n_salts IS NULL, 0, pmod(xxhash64({values}), _n_salts)) AS _salt"
+        )
+        copies = hashed_table.join(salts, "_key", "left").selectExpr(
+            own, "explode(sequence(0L, coalesce(_n_salts, 1) - 1)) AS _salt"
+        )
         return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")

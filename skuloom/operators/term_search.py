@@ -70,7 +70,8 @@ def _tfidf_vectors(catalog: DataFrame, texts: DataFrame, fields: Mapping[str, fl
     """Unit vectors of ``(search_id, text)`` rows as lists of ``terms``, and of the products as maps."""
     counts = tfidf.count_terms(catalog, "row_no", fields)
     query_counts = tfidf.count_terms(texts, "search_id", {"text": 1.0})
-    vocabulary = Lookup(_mark_asked(tfidf.fit_vocabulary(counts, catalog.count()).select("term", "idf"), query_counts))
+    fitted = tfidf.fit_vocabulary(counts, catalog.count()).drop("total_tf")
+    vocabulary = Lookup(_mark_asked(fitted, query_counts), frequency="df")
     terms = F.expr("sort_array(collect_list(struct(term, idf, weight))) AS terms")
     queries = tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms)
     entries = vocabulary.join_to(counts, ["term"])
@@ -142,7 +143,7 @@ def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: Searches) ->
     n_products = catalog.count()
     words = searches.table.select("search_id", "facet", F.explode(F.array_distinct(keywords("text"))).alias("term"))
     totals = counts.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
-    vocabulary = Lookup(_mark_asked(totals, words), n_words="coalesce(sum(total_tf), 1L)")
+    vocabulary = Lookup(_mark_asked(totals, words), frequency="df", n_words="coalesce(sum(total_tf), 1L)")
 
     idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D))"
     terms = F.expr(f"sort_array(collect_list(struct(df, term, {idf} AS weight))) AS terms")

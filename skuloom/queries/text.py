@@ -51,7 +51,7 @@ def tfidf_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every product's unit-length vector of term weights."""
     catalog = inputs.catalog(spark, data_dir)
     counts = tfidf.count_terms(catalog, "sku")
-    vocabulary = Lookup(tfidf.fit_vocabulary(counts, catalog.count()).select("term", "idf"))
+    vocabulary = Lookup(tfidf.fit_vocabulary(counts, catalog.count()).drop("total_tf"), frequency="df")
     return tfidf.unit_weights(counts, "sku", vocabulary).select("sku", "term", "weight")
 
 

@@ -26,7 +26,7 @@ class HarvestStream:
 
     def __init__(self, catalog: DataFrame, warehouse: Warehouse, markup: CardMarkup = DEFAULT_MARKUP):
         self._warehouse, self._markup = warehouse, markup
-        self._cards = AppendTable(warehouse, tables.MATCHED_CARDS)
+        self._cards = KeyedTable(warehouse, tables.MATCHED_CARDS, ["product", "page_id", "card_no"])
         self.rejected_cards = AppendTable(warehouse, tables.REJECTED_CARDS)
         self.table = KeyedTable(warehouse, tables.ENRICHED_PRODUCTS, ["sku"], check_catalog)
         self.table.create(catalog.drop("row_no"))
@@ -40,10 +40,11 @@ class HarvestStream:
         """Match one batch of cards and upsert the products they concern."""
         matched = CardMatching(cards, self._starting_catalog).matched_cards()
         logged = matched.selectExpr("*", "coalesce(sku, sku_raw) AS product")
+        self._cards.create(logged.schema)
         touched, *_ = run_together(
             self._warehouse.spark,
             lambda: Lookup(logged.select("product").distinct()),
-            lambda: self._cards.append(logged, batch),
+            lambda: self._cards.apply(logged, batch),
             lambda: self.rejected_cards.append(rejected_cards(matched), batch),
         )
         history = touched.join_to(self._cards.read(), ["product"], "left_semi")

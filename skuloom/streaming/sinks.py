@@ -3,6 +3,9 @@
 A batch's output is published as the warehouse version with the batch's number. Spark repeats a
 batch after a failure; finding its version published, the repeat writes nothing. A job that derives
 a batch's output from a table reads it ``before`` that batch, so the repeat sees the same input.
+
+A single version holds only one batch, so these tables are read through the classes below and not
+with ``Warehouse.read``.
 """
 
 from __future__ import annotations
@@ -90,9 +93,8 @@ class KeyedTable:
         return self._schema
 
     def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
-        versions = [
-            version for version in self._snapshots.versions(self._name) if not before or version.number < before
-        ]
+        published = self._snapshots.versions(self._name)
+        versions = [version for version in published if before is None or version.number < before]
         schema = self._stored_schema()
         last = max(at for at, version in enumerate(versions) if version.run_id == _SNAPSHOT)
         marked = StructType([*schema]).add("_batch", "long").add("_deleted", "boolean")
@@ -100,8 +102,9 @@ class KeyedTable:
         return _read(self._snapshots, [versions[last]], schema), changes
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = changes.groupBy(*self._keys).agg(F.max_by(F.struct(*changes.columns), "_batch").alias("row"))
-        written = latest.where("NOT row._deleted").select("row.*").drop("_batch", "_deleted")
+        values = ", ".join(changes.drop(*self._keys).columns)
+        latest = changes.groupBy(*self._keys).agg(F.expr(f"max_by(struct({values}), _batch) AS _latest"))
+        written = latest.select(*self._keys, "_latest.*").where("NOT _deleted").selectExpr(*rows.columns)
         return written.unionByName(rows.join(changes, self._keys, "left_anti"))
 
     def read(self, before: int | None = None) -> DataFrame:

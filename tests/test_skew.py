@@ -24,7 +24,7 @@ def lopsided(spark):
 def test_a_salted_lookup_gives_the_rows_of_a_plain_join(spark, lopsided, no_broadcasts, how):
     table = spark.range(600).selectExpr("int(id % 400) AS key", "id AS value")
     joined = Lookup(table).join_to(lopsided, ["key"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
     assert_same(joined, lopsided.join(table, "key", how))
 
 
@@ -41,8 +41,8 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, lopsided, no_broadcasts):
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, lopsided):
     small = spark.range(10).selectExpr("id AS key", "array(map('a', repeat('x', 10))) AS value")
     large = spark.range(70).selectExpr("id AS key", "array(struct(repeat('x', 1000000))) AS value")
-    assert "BroadcastHashJoin" in physical_plan(Lookup(small).join_to(lopsided, ["key"]))
-    assert "Broadcast" not in physical_plan(Lookup(large).join_to(lopsided, ["key"]))
+    assert "BroadcastHashJoin [key" in physical_plan(Lookup(small).join_to(lopsided, ["key"]))
+    assert "SortMergeJoin [key" in physical_plan(Lookup(large).join_to(lopsided, ["key"]))
 
 
 @pytest.mark.parametrize("limit", [3, 1500])
