@@ -48,12 +48,12 @@ def _records(content: bytes, columns: Sequence[str]) -> Iterator[tuple[list[str
 
 def _rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[tuple]:
     for batch in batches:
-        for file_id, path, content in zip(batch["file_id"].to_pylist(), batch["path"].to_pylist(), batch["content"]):
+        for file in batch.to_pylist():
             try:
-                for record_no, (cells, ragged) in enumerate(_records(content.as_py() or b"", columns), 1):
-                    yield file_id, record_no, cells, ragged, None, None
+                for number, (cells, ragged) in enumerate(_records(file["content"] or b"", columns), 1):
+                    yield file["file_id"], file["records_before"] + number, cells, ragged, None, None
             except RefusedFile as refusal:
-                yield file_id, None, None, None, path, str(refusal)
+                yield file["file_id"], None, None, None, file["path"], str(refusal)
 
 
 def split_files(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -52,6 +52,11 @@ def in_chunks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     return materialize(ranges.withColumn("chunk", F.spark_partition_id()))
 
 
+def by_chunk(chunks: DataFrame) -> DataFrame:
+    """Give each chunk a task of its own; hashing could put two chunks of a hot group together."""
+    return chunks.repartitionById(task_count(chunks.sparkSession), "chunk")
+
+
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
     """Add ``previous_<value>``, the ``lag`` of a short, non-null value within each group."""
     chunks = in_chunks(rows, keys, order)
@@ -62,7 +67,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
         .where("_carried IS NOT NULL")
     )
     within = F.lag(value).over(Window.partitionBy(*keys, "chunk").orderBy(*order))
-    joined = chunks.join(F.broadcast(carried), [*keys, "chunk"], "left")
+    joined = by_chunk(chunks).join(F.broadcast(carried), [*keys, "chunk"], "left")
     return joined.withColumn(f"previous_{value}", F.coalesce(within, "_carried")).drop("chunk", "_carried")
 
 
@@ -77,7 +82,7 @@ def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
         .where("_offset IS NOT NULL")
     )
     within = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(*order))
-    joined = chunks.join(F.broadcast(offsets), [*keys, "chunk"], "left")
+    joined = by_chunk(chunks).join(F.broadcast(offsets), [*keys, "chunk"], "left")
     return joined.withColumn("rank", (within + F.zeroifnull("_offset")).cast("int")).drop("chunk", "_offset")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skuloom.functions import fields
 from skuloom.functions.text import trimmed
 from skuloom.operators.lookup import Lookup
-from skuloom.operators.ordering import in_chunks
+from skuloom.operators.ordering import by_chunk, in_chunks
 from skuloom.runtime import materialize
 
 _QUANTILE_ACCURACY = 10_000
@@ -27,7 +27,7 @@ def _run_starts(feed: DataFrame) -> DataFrame:
     piece = Window.partitionBy("sku", "chunk")
     in_time = piece.orderBy("quoted_at", "src_order")
     return (
-        in_chunks(quotes, ["sku"], ["quoted_at", "src_order"])
+        by_chunk(in_chunks(quotes, ["sku"], ["quoted_at", "src_order"]))
         .withColumns(
             {
                 "position": F.row_number().over(in_time).cast("bigint"),
@@ -90,7 +90,8 @@ def price_runs(feed: DataFrame) -> DataFrame:
     starts = materialize(_run_starts(feed))
     following = "OVER (PARTITION BY sku, chunk ORDER BY run)"
     return (
-        starts.join(F.broadcast(_seams(starts)), ["sku", "chunk"], "left")
+        by_chunk(starts)
+        .join(F.broadcast(_seams(starts)), ["sku", "chunk"], "left")
         .where("run > 1 OR continues IS NOT TRUE")
         .selectExpr(
             "sku",

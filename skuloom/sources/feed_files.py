@@ -2,7 +2,6 @@
 
 Spark's CSV reader assumes one header for all files and cannot tell a missing cell from an empty
 one. Price lists reorder, add and omit columns, so each file is read by its own header instead.
-Files are the unit of parallelism, as they are for any CSV with line breaks inside cells.
 """
 
 from __future__ import annotations
@@ -13,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skuloom.kernels import csv_records
+from skuloom.sources.large_csv import cut_into_files
 
 # The header names that a price list must have, and the feed columns they fill.
 HEADER_COLUMNS = {
@@ -25,6 +25,10 @@ HEADER_COLUMNS = {
     "atrybuty_dodatkowe": "attributes",
 }
 
+# A larger file is read by many tasks, in pieces of the second size.
+WHOLE_FILE_BYTES = 64 << 20
+PIECE_BYTES = 16 << 20
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CSV_FILES = "*.[cC][sS][vV]"
 
@@ -33,40 +37,49 @@ def _numbered_id() -> Column:
     return F.regexp_extract("path", r"(?i)/(-?[0-9]+)\.csv$", 1).try_cast("bigint")
 
 
-def _identified(files: DataFrame) -> DataFrame:
+def _identified(scan: DataFrame, *columns: str) -> DataFrame:
+    """A file scan's ``file_id`` and ``path``, followed by the given SQL expressions."""
     # Files changed within the same millisecond are told apart by a hash of their path.
-    by_time = F.expr("shiftleft(unix_millis(modificationTime), 20) + pmod(xxhash64(path), 1048576)")
-    return files.select(F.coalesce(_numbered_id(), by_time).alias("file_id"), "path", "content")
+    by_time = F.expr("shiftleft(unix_millis(modified), 20) + pmod(xxhash64(path), 1048576)")
+    located = scan.selectExpr("_metadata.file_path AS path", "_metadata.file_modification_time AS modified", *columns)
+    return located.select(F.coalesce(_numbered_id(), by_time).alias("file_id"), "*").drop("modified")
+
+
+def _zero_byte_files(files: DataFrame) -> DataFrame:
+    """The files that Spark lists but, having no bytes to read, gives no row for."""
+    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    with_rows = files.selectExpr("substring_index(_metadata.file_path, '/', -1) AS name")
+    unread = listed.selectExpr("*", "substring_index(path, '/', -1) AS name").join(with_rows, "name", "left_anti")
+    return unread.select(_numbered_id().alias("file_id"), "path")
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder's CSV files as ``(file_id, path, content)``.
+    """A folder's CSV files as ``(file_id, path, content, records_before)``, large ones in several rows.
 
     ``file_id`` is the order of arrival: the number of a file named like ``17.csv``, else a value
     that ascends with its modification time.
     """
-    return _identified(spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES))
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
+    is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
+    found = _identified(files.where(f"NOT {is_large}"), "content", "0L AS records_before")
+    if not files.where(is_large).isEmpty():
+        text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(is_large)
+        lines = _identified(text, "_metadata.file_block_start AS split_start", "binary(value) AS line")
+        found = found.unionByName(cut_into_files(lines, PIECE_BYTES))
+    return found.unionByName(_zero_byte_files(files), allowMissingColumns=True)
 
 
 def watch_feed_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
-    """``read_feed_folder`` as a stream of the files that land in the folder."""
+    """``read_feed_folder`` as a stream of the files that land in the folder, each read whole."""
     options = {"pathGlobFilter": _CSV_FILES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return _identified(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
-
-
-def zero_byte_files(files: DataFrame) -> DataFrame:
-    """Refusals for the files of ``read_feed_folder`` that Spark lists but gives no row for."""
-    listed = files.sparkSession.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
-    listed = listed.selectExpr("url_decode(replace(uri, '+', '%2B')) AS path")
-    name = F.substring_index("path", "/", -1)
-    unread = listed.withColumn("name", name).join(files.select(name.alias("name")), "name", "left_anti")
-    return unread.select(_numbered_id().alias("file_id"), "path", F.lit("empty file").alias("reason"))
+    files = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    return _identified(files, "content", "0L AS records_before")
 
 
 def parse_feed_files(files: DataFrame) -> DataFrame:
-    """Split ``(file_id, path, content)`` rows into records and refusals, batch or stream."""
+    """Split the files of ``read_feed_folder`` or ``watch_feed_folder`` into records and refusals."""
     headers = list(HEADER_COLUMNS)
-    return files.selectExpr("file_id", "path", "CAST(content AS binary) AS content").mapInArrow(
+    return files.mapInArrow(
         lambda batches: csv_records.split_files(batches, headers), from_arrow_schema(csv_records.RECORDS)
     )
 
@@ -79,4 +92,4 @@ def feed_records(parsed: DataFrame) -> DataFrame:
 
 def refused_files(parsed: DataFrame) -> DataFrame:
     """The files that are no price lists, each with the reason."""
-    return parsed.where("refusal IS NOT NULL").selectExpr("file_id", "path", "refusal AS reason")
+    return parsed.where("refusal IS NOT NULL").selectExpr("file_id", "path", "refusal AS reason").distinct()

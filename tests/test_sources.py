@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,11 +10,12 @@ from pyspark.errors import PySparkException
 from skuloom.plans import tables
 from skuloom.plans.harvest import store_page_folder
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, scan_feed_folder
+from skuloom.sources import feed_files
 from skuloom.sources.aliases import alias_table
 from skuloom.sources.catalog import InvalidCatalogError, publish_catalog
 from skuloom.sources.pages import read_site_folder
 from skuloom.sources.warehouse import Warehouse
-from tests.support import frame, product_records, tuples
+from tests.support import assert_same, frame, product_records, rows, tuples
 
 HEADER = "nazwa,nr_katalogowy,producent,kategoria,opakowanie,cena,atrybuty_dodatkowe"
 
@@ -36,6 +38,7 @@ def test_each_file_is_read_by_its_own_header(tmp_path, warehouse):
         "5.csv": "",
         "6.csv": "\n",
         "7.csv": HEADER.encode() + b"\n\xff\xfe",
+        "żółta oferta 100%+.csv": HEADER,
         "notes.txt": "not a price list",
     }
     records = scan_feed_folder(write_files(tmp_path / "price lists+", files), warehouse)
@@ -52,6 +55,32 @@ def test_each_file_is_read_by_its_own_header(tmp_path, warehouse):
     assert refused == [(3, "header la"), (5, "empty fil"), (6, "empty fil"), (7, "not UTF-8")]
 
 
+def test_large_files_read_in_pieces_give_the_same_records(spark, tmp_path, warehouse, monkeypatch):
+    # Random cells with line breaks and stray quotes, and two damaged files, made up for the test.
+    draw = random.Random(9)
+    parts = ["żel", ",", ",", '"', '""', ',"', '",', "\n", "\r\n", '"\n', "a longer cell"]
+    long_cell = '"' + "line\n" * 300 + '"\n'
+    body = long_cell + "".join(draw.choices(parts, k=5000)) + "\n"
+    files = {
+        "1.csv": f"\N{BYTE ORDER MARK}{HEADER}\r\n{body}",
+        "2.csv": "\n" * 500 + f'{HEADER}\n{body[::-1]},"never closed\n',
+        "3.csv": f"no,header\n{body}",
+        "4.csv": f"{HEADER}\n{body}".encode() + b"\xff" + body.encode(),
+        "5.csv": f"{HEADER}\nsmall",
+    }
+    folder = write_files(tmp_path / "lists", files)
+    whole = rows(scan_feed_folder(folder, warehouse))
+
+    monkeypatch.setattr(feed_files, "WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(feed_files, "PIECE_BYTES", 20)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        assert_same(scan_feed_folder(folder, warehouse), whole)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(whole) > 1000 and tuples(warehouse.read(tables.REFUSED_FILES), "file_id") == [(3,), (4,)]
+
+
 def test_files_merge_in_the_order_of_their_arrival(spark, tmp_path, warehouse):
     lists = {
         "10.csv": "n,A,m,,,10,late",
