@@ -55,7 +55,7 @@ def _search(options: argparse.Namespace, warehouse: Warehouse) -> None:
     spark, version = warehouse.spark, warehouse.latest(options.table)
     # Named after the catalog's version, the model is fitted once for it and never used on another.
     models = Warehouse(spark, warehouse.root, f"{options.table}.{version.number}")
-    search = CatalogSearch.fit_once(spark.read.parquet(version.path), models)
+    search = CatalogSearch.fit_once(spark.read.parquet(version.path), models).approximate(options.probes)
     if options.queries:
         warehouse.publish(tables.SEARCH_RESULTS, answer_queries(search, spark.read.parquet(options.queries), warehouse))
     elif options.requests:
@@ -94,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--manufacturer")
     search.add_argument("--category")
     search.add_argument("--top", type=int, default=DEFAULT_TOP_K)
+    search.add_argument("--probes", type=int, help="visit only this many index cells per query (default: exact)")
     search.add_argument("--table", default=tables.ENRICHED_PRODUCTS, help="the product table (default: %(default)s)")
     return parser
 

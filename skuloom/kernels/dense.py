@@ -69,42 +69,41 @@ def assign(batches: Batches, centres: np.ndarray, anchors: np.ndarray) -> Iterat
         yield batch.append_column("cell", pa.array(cells)).append_column("distance", pa.array(distances))
 
 
-def _routed(batch: pa.RecordBatch, centres: np.ndarray, layouts: dict, choose: Callable, otherwise: list) -> pa.Array:
-    """Each search's cells: those that ``choose`` marks, or ``otherwise`` if its facet has none."""
-    vectors = unpack(batch["vector"])
-    facets = batch["facet"].to_numpy(zero_copy_only=False)
-    routes = [otherwise] * len(batch)
-    for facet in layouts.keys() & set(facets):
-        layout = layouts[facet]
-        directions = centres[layout["cell"]].T
-        for rows in _chunks(np.flatnonzero(facets == facet), len(layout["cell"])):
-            angles = np.arccos(np.clip(vectors[rows] @ directions, -1, 1))
-            for row, chosen in zip(rows, choose(rows, angles, layout)):
-                routes[row] = layout["cell"][chosen]
-    return pa.array(routes, pa.list_(pa.int32()))
-
-
-def route_to_nearest(batches: Batches, centres: np.ndarray, layouts: dict, probes: int) -> Iterator[pa.RecordBatch]:
-    """Append ``cells``: the nearest ``probes``, and more until they hold ``reach`` members."""
-    for batch in batches:
-
-        def choose(rows, angles, layout, reach=batch["reach"].to_numpy()):
-            order = np.argsort(angles, axis=1, kind="stable")
-            sizes = layout["size"][order]
-            wanted = (np.arange(order.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes < reach[rows, None])
-            return [cells[keep] for cells, keep in zip(order, wanted)]
+def nearest_cells(searches: pa.RecordBatch, centres: np.ndarray, layout: dict) -> list[np.ndarray]:
+    """Each search's nearest ``probes`` cells, and further ones until they hold ``reach`` members."""
+    order = np.argsort(-unpack(searches["vector"]) @ centres.T, axis=1, kind="stable")
+    sizes = layout["size"][order]
+    probes, reach = (searches[name].to_numpy()[:, None] for name in ("probes", "reach"))
+    wanted = (np.arange(len(centres)) < probes) | (sizes.cumsum(axis=1) - sizes < reach)
+    return [cells[keep] for cells, keep in zip(order, wanted)]
 
-        yield batch.append_column("cells", _routed(batch, centres, layouts, choose, [NO_CELL]))
 
+def possible_cells(searches: pa.RecordBatch, centres: np.ndarray, layout: dict) -> np.ndarray:
+    """For each search, a mask of the cells that may hold a cosine of ``floor`` or more.
 
-def route_to_possible(batches: Batches, centres: np.ndarray, layouts: dict) -> Iterator[pa.RecordBatch]:
-    """Append ``cells``: all that, by the triangle inequality, may hold a cosine of ``floor`` or more."""
-    for batch in batches:
+    A cell's members lie within its radius, and on its side of the plane halfway to any other centre.
+    Each fact sets a least angle between them and the search.
+    """
+    cosines = np.clip(unpack(searches["vector"]) @ centres.T, -1, 1)
+    beyond_radius = np.arccos(cosines) - layout["radius"]
+    spacing = np.sqrt(np.maximum(2 - 2 * centres[cosines.argmax(axis=1)] @ centres.T, _ANGLE_SLACK))
+    beyond_plane = np.arcsin(np.minimum((cosines.max(axis=1, keepdims=True) - cosines) / spacing, 1))
+    widest = np.arccos(np.clip(searches["floor"].to_numpy(), -1, 1)) + _ANGLE_SLACK
+    return np.maximum(beyond_radius, beyond_plane) <= widest[:, None]
 
-        def choose(rows, angles, layout, floor=batch["floor"].to_numpy()):
-            return angles - layout["radius"] <= np.arccos(np.clip(floor[rows, None], -1, 1)) + _ANGLE_SLACK
 
-        yield batch.append_column("cells", _routed(batch, centres, layouts, choose, []))
+def route(batches: Batches, centres: np.ndarray, layouts: dict, choose: Callable) -> Iterator[pa.RecordBatch]:
+    """Append ``cells``: those of its facet that ``choose`` picks for a search, or else ``NO_CELL``."""
+    for batch in batches:
+        facets = batch["facet"].to_numpy(zero_copy_only=False)
+        routes = [[NO_CELL]] * len(batch)
+        for facet in layouts.keys() & set(facets):
+            cells = layouts[facet]["cell"]
+            own_centres = centres[cells]
+            for rows in _chunks(np.flatnonzero(facets == facet), len(cells)):
+                for row, chosen in zip(rows, choose(batch.take(rows), own_centres, layouts[facet])):
+                    routes[row] = cells[chosen]
+        yield batch.append_column("cells", pa.array(routes, pa.list_(pa.int32())))
 
 
 def best_in_tile(searches: pa.Table, members: pa.Table, step: float) -> pa.Table:

@@ -4,10 +4,12 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from skuloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from skuloom.session import build_session
 from skuloom.sources.warehouse import Warehouse
+from tests.support import assert_scalable
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +25,23 @@ def spark(tmp_path_factory):
         # An awkward zone, so that a job which depends on the session's time zone fails.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[4,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(autouse=True)
+def only_scalable_plans(monkeypatch):
+    """Check the plan of everything that a test makes the library checkpoint or publish."""
+    checkpoint, publish = DataFrame.checkpoint, Warehouse.publish
+
+    def checked_publish(warehouse, name, rows, *arguments, **options):
+        return publish(warehouse, name, assert_scalable(rows), *arguments, **options)
+
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(assert_scalable(rows)))
+    monkeypatch.setattr(Warehouse, "publish", checked_publish)
+
+
 @pytest.fixture(scope="session")
 def data_dir():
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from functools import cache
 
 import duckdb
@@ -97,3 +98,10 @@ def assert_same(actual, expected, columns=None):
 def physical_plan(result):
     """The plan that Spark would run, as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_scalable(result):
+    """Refuse all-pairs joins, row-at-a-time Python, and sorting a whole table in one task."""
+    unscalable = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"
+    assert not re.search(unscalable, plan := physical_plan(result)), plan
+    return result

@@ -4,7 +4,7 @@ import pytest
 
 from skuloom.queries import catalog, feed, harvest, quality, relevance, search, text
 from skuloom.queries.sql import statement_names
-from tests.support import assert_same, sql_rows
+from tests.support import assert_same, assert_scalable, sql_rows
 
 STATED_QUERIES = [
     getattr(module, name)
@@ -17,6 +17,6 @@ STATED_QUERIES = [
 @pytest.mark.parametrize("query", STATED_QUERIES, ids=lambda query: query.__name__)
 def test_query_returns_what_its_statement_says(spark, data_dir, query):
     expected = sql_rows(data_dir, query.__name__)
-    result = query(spark, data_dir)
+    result = assert_scalable(query(spark, data_dir))
     assert result.columns == list(expected[0])
     assert_same(result, expected)

@@ -33,7 +33,7 @@ def test_approximate_search_misses_little_and_reuses_its_index(spark, data_dir,
 
 
 def test_similar_products_are_nearly_always_the_true_ones(spark, data_dir, small_cells, monkeypatch):
-    monkeypatch.setattr(kmeans, "MAX_SEED_SAMPLE", 200)
+    monkeypatch.setattr(kmeans, "MAX_SAMPLE_VALUES", 200 * 64)
     skus, vectors = usable_vectors(stored(data_dir, "product_vectors"))
     position = {sku: at for at, sku in enumerate(skus)}
     cosines = vectors @ vectors.T - 9 * np.eye(len(skus))
