@@ -117,7 +117,7 @@ def best_in_tile(searches: pa.Table, members: pa.Table, step: float) -> pa.Table
         queries, vectors = unpack(searches["vector"]), unpack(members["vector"])
         depth, floor = np.minimum(searches["depth"].to_numpy(), len(vectors)), searches["floor"].to_numpy()
         for k in np.unique(depth):
-            for rows in _chunks(np.flatnonzero(depth == k), len(vectors)):
+            for rows in _chunks(np.flatnonzero(depth == k), len(vectors) + int(k) * vectors.shape[1]):
                 cosines = queries[rows] @ vectors.T
                 bar = np.maximum(np.partition(cosines, -k, axis=1)[:, -k] - step, floor[rows])
                 search, member = np.nonzero(cosines >= bar[:, None])
