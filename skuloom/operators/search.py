@@ -33,10 +33,11 @@ def index_entries(products: DataFrame, vector: str, dimensions: int) -> DataFram
     return unit_vectors(entries, vector, dimensions)
 
 
-def _nearest(index: VectorIndex, searches: DataFrame, vector: str, probes: int | None) -> DataFrame:
+def _nearest(index: VectorIndex, searches: DataFrame, vector: str, deepest: int, probes: int | None) -> DataFrame:
     asking = unit_vectors(searches.select("search_id", "facet", "depth", vector), vector, index.centres.shape[1])
     # A cosine this small scores 0, like the products that are not found at all.
-    return index.search(asking, probes, COSINE_STEP, lowest=COSINE_STEP / 4).withColumnRenamed("id", "row_no")
+    found = index.up_to_depth(deepest).search(asking, probes, COSINE_STEP, lowest=COSINE_STEP / 4)
+    return found.withColumnRenamed("id", "row_no")
 
 
 def search_by_terms(
@@ -55,7 +56,7 @@ def search_by_embedding(
 ) -> Ranking:
     """Exact catalog numbers, then the cosine of the queries' ``embedding`` with the indexed vectors."""
     searches = Searches(queries, signals=["embedding"])
-    return searches.blend(catalog, lambda: _nearest(index, searches.table, "embedding", probes))
+    return searches.blend(catalog, lambda: _nearest(index, searches.table, "embedding", searches.deepest, probes))
 
 
 def search_by_meaning(
@@ -65,7 +66,8 @@ def search_by_meaning(
     searches = Searches(queries)
 
     def find_matches() -> DataFrame:
-        return _nearest(index, model.embed(searches.table, ["search_id", "facet", "depth"], "text"), "vector", probes)
+        embedded = model.embed(searches.table, ["search_id", "facet", "depth"], "text")
+        return _nearest(index, embedded, "vector", searches.deepest, probes)
 
     return searches.blend(catalog, find_matches, FULL_RESULT)
 

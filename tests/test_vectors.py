@@ -4,12 +4,12 @@ import numpy as np
 import pytest
 
 from skuloom.operators import kmeans, vector_index
-from skuloom.operators.search import search_by_embedding
+from skuloom.operators.search import index_entries, search_by_embedding
 from skuloom.plans import tables
 from skuloom.plans.indexes import load_vector_index
 from skuloom.queries import catalog, inputs, search
 from tests.brute_force import grouped, usable_vectors
-from tests.support import assert_same, frame, rows, sql_rows, stored, tuples
+from tests.support import assert_same, frame, product_records, rows, sql_rows, stored, tuples, write_tables
 
 
 @pytest.fixture
@@ -63,6 +63,26 @@ def test_equal_vectors_are_neighbours_and_few_products_get_all_others(spark):
     assert tuples(vector_index.nearest_neighbours(pair), "sku", "neighbour_sku") == [("a", "b"), ("b", "a")]
 
 
+def test_surplus_copies_are_left_out_without_changing_a_result(spark, tmp_path, small_cells, monkeypatch):
+    monkeypatch.setattr(vector_index, "TILE_MEMBERS", 100)
+    directions = np.random.default_rng(10).standard_normal((900, 64)).tolist()
+    products = product_records(*({"category": "ab"[at % 2]} for at in range(900)))
+    folder = write_tables(
+        tmp_path,
+        catalog_products=products,
+        product_vectors=[(product["sku"], directions[at if at % 3 else 0]) for at, product in enumerate(products)],
+        search_queries=[
+            {"query_id": at, "category": category, "top_k": 4, "embedding": directions[at // 2]}
+            for at, category in enumerate([None, "b", None, "a"])
+        ],
+    )
+    stored_products, queries = inputs.catalog_and_queries(spark, folder)
+    entries = index_entries(inputs.vectors(spark, folder).join(stored_products, "sku"), "embedding", 64)
+    index = vector_index.VectorIndex.build(entries, 64)
+    assert index.up_to_depth(4).members.count() == 600 + 2 * 4
+    assert_same(search_by_embedding(stored_products, queries, index).rows(), sql_rows(folder, "vector_search"))
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir, warehouse):
     records = stored(data_dir, "product_vectors")
     skus, vectors = usable_vectors(records)
