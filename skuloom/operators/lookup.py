@@ -66,9 +66,10 @@ class Lookup:
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
         if self.stats["n_bytes"] <= limit:
             return rows.join(F.broadcast(self.table), list(keys), how)
-        return self._salted_join(rows, keys, how)
+        return self.salted_join(rows, keys, how)
 
-    def _salted_join(self, rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    def salted_join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """The same join by a shuffle, whatever the table's size."""
         key_hash = F.xxhash64(*(F.col(key).cast("string") for key in keys))
         hashed_rows, hashed_table = (side.withColumn("_key", key_hash) for side in (rows, self.table))
         if self._frequency:

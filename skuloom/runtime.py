@@ -45,6 +45,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Like ``materialize``, as a Parquet table: smaller, and later reads skip what they do not need."""
+    path = scratch_path(rows.sparkSession, label)
+    rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the named SQL aggregates in the same pass."""
     observation = Observation()

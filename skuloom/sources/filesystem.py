@@ -26,3 +26,17 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
     system, location = _resolve(spark, path)
     system.create(location, False).close()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its scheme, as Spark's file sources report it."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents; it must not exist yet."""
+    system, location = _resolve(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
