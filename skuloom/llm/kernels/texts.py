@@ -42,6 +42,11 @@ def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def in_class(data: np.ndarray, byte_class: np.ndarray) -> np.ndarray:
+    """``byte_class[data]`` for a table of 256 flags, several times faster."""
+    return np.frombuffer(data.tobytes().translate(byte_class.tobytes()), bool)
+
+
 class Words(NamedTuple):
     """The words of some texts: their bytes without separators, their lengths, and each text's first word."""
 
@@ -57,7 +62,7 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     """The longest runs of ``word_bytes`` in each text, with A to Z in lower case."""
     data, offsets = as_bytes(texts)
-    inside = word_bytes[data]
+    inside = in_class(data, word_bytes)
     starts, ends = true_runs(inside, offsets)
     letters = np.frombuffer(data[inside].tobytes().lower(), np.uint8)
     return Words(letters, ends - starts, np.searchsorted(starts, offsets))

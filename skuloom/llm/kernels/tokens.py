@@ -6,6 +6,7 @@ import json
 import os
 from functools import cached_property
 from itertools import chain, islice
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from skuloom.llm.kernels.ragged import offsets_of
-from skuloom.llm.kernels.texts import NOT_SPACE, as_bytes, binary_column
+from skuloom.llm.kernels.texts import NOT_SPACE, as_bytes, binary_column, in_class
 
 ID_TYPE = np.dtype("<u4")
 
@@ -21,6 +22,7 @@ _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
 _WORDS_PER_CALL = 256
 
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # The last two bytes of each white-space character beyond ASCII.
 _SPACE_ENDINGS = [int.from_bytes(chr(code).encode()[-2:]) for code in range(0x80, 0x3001) if chr(code).isspace()]
 
@@ -36,19 +38,21 @@ def _splits_at_spaces(definition: dict) -> bool:
         and not any(model.get(option) for option in unusual)
         and sum(len(token) == 1 for token in model["vocab"]) == 256
         and not any(
-            added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
+            added["lstrip"] or added["rstrip"] or added["single_word"] or added["content"].split() != [added["content"]]
             for added in definition["added_tokens"]
         )
     )
 
 
-def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cut texts wherever ASCII white space follows a character that is no white space."""
-    visible = NOT_SPACE[data]
+def _word_offsets(data: np.ndarray, text_offsets: np.ndarray, is_mark: np.ndarray) -> np.ndarray:
+    """Cut texts where white space begins with an ASCII byte, and between an ASCII letter and a mark."""
+    visible = in_class(data, NOT_SPACE)
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible[:-1] & ~visible[1:]
     doubtful = np.flatnonzero(cuts[1:] & (data >= 0x80))
     cuts[doubtful + 1] = ~np.isin(data[doubtful - 1].astype(np.int32) << 8 | data[doubtful], _SPACE_ENDINGS)
+    marks = np.flatnonzero(in_class(data, is_mark))
+    cuts[marks] = _IS_LETTER[data[marks - 1]]
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)
 
@@ -63,7 +67,9 @@ class Encoder:
 
     def __init__(self, definition: str, special_as_text: bool = False):
         self._definition, self._special_as_text = definition, special_as_text
-        self._by_word = _splits_at_spaces(json.loads(definition))
+        self._by_word = _splits_at_spaces(settings := json.loads(definition))
+        in_added_tokens = "".join(added["content"] for added in settings["added_tokens"])
+        self._is_mark = np.isin(np.arange(256), [ord(mark) for mark in punctuation if mark not in in_added_tokens])
         self._remembered: dict[bytes, bytes] = {}
 
     @cached_property
@@ -113,7 +119,7 @@ class Encoder:
             each = [np.array(encoding.ids, ID_TYPE) for encoding in self._encodings(texts)]
             return np.concatenate(each), offsets_of(list(map(len, each)))
         data, text_offsets = as_bytes(texts)
-        word_offsets = _word_offsets(data, text_offsets)
+        word_offsets = _word_offsets(data, text_offsets, self._is_mark)
         words = binary_column(data, word_offsets).dictionary_encode()
         packed, offsets = as_bytes(self._encode_words(words.dictionary.to_pylist()).take(words.indices))
         return packed.view(ID_TYPE), offsets[np.searchsorted(word_offsets, text_offsets)] // ID_TYPE.itemsize
