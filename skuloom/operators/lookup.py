@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -61,10 +62,21 @@ class Lookup:
         self.table, self.stats = measure(table, n_bytes=f"coalesce(sum({row_size}), 0L)", **aggregates)
         self._frequency = frequency
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table may be broadcast."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.stats["n_bytes"] <= int(limit)
+
+    def narrowed(self, *columns: str) -> Lookup:
+        """The same lookup with fewer columns, which must include those that ``frequency`` reads."""
+        narrow = copy(self)
+        narrow.table = self.table.select(*columns)
+        return narrow
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, left semi or left anti join."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-        if self.stats["n_bytes"] <= limit:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         return self.salted_join(rows, keys, how)
 

@@ -5,14 +5,17 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from skuloom.sources.filesystem import resolve_path
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -52,6 +55,18 @@ def store(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(rows: DataFrame, label: str, reader: SparkSession) -> Iterator[DataFrame]:
+    """Write ``rows`` to a new scratch folder, for another session to read, and remove that folder afterwards."""
+    path = scratch_path(reader, label)
+    rows.write.parquet(path)
+    try:
+        yield reader.read.schema(rows.schema).parquet(path)
+    finally:
+        system, location = resolve_path(reader, path)
+        system.delete(location, True)
+
+
 def measure(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate the named SQL aggregates in the same pass."""
     observation = Observation()
@@ -67,9 +82,20 @@ def task_count(spark: SparkSession) -> int:
     return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """``task_count``, or as many tasks as the bytes of the files behind ``rows`` call for, if that is more."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = [
+        leaf.relation() for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation"
+    ]
+    n_bytes = sum(source.sizeInBytes() for source in sources if source.getClass().getSimpleName() == "HadoopFsRelation")
+    bytes_per_task = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return max(task_count(rows.sparkSession), n_bytes // bytes_per_task)
+
+
 def spread_by(rows: DataFrame, *keys: str) -> DataFrame:
     """Hash-partition over all cores, ahead of work that multiplies the rows or is slow per row."""
-    return rows.repartition(task_count(rows.sparkSession), *keys)
+    return rows.repartition(tasks_for(rows), *keys)
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

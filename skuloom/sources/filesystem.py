@@ -2,41 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve_path(spark: SparkSession, path: str):
+    """The Hadoop file system and path objects of a location."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def total_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of everything in a folder."""
-    system, location = _resolve(spark, path)
+    system, location = resolve_path(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in ascending order."""
-    system, location = _resolve(spark, pattern)
+    system, location = resolve_path(spark, pattern)
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; it must not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve_path(spark, path)
     system.create(location, False).close()
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its scheme, as Spark's file sources report it."""
-    system, location = _resolve(spark, path)
+    system, location = resolve_path(spark, path)
     return system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents; it must not exist yet."""
-    system, location = _resolve(spark, path)
+    system, location = resolve_path(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
+
+
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``path`` of every file that Spark has listed for a scan, empty ones too, without leaving the JVM."""
+    spark = scan.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listing = spark._jsparkSession.createDataset(paths, spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listing.toDF(), spark).toDF("path")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +46,10 @@ class Warehouse:
         """A new, empty warehouse in the session's shared folder."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def for_run(self, run_id: str) -> Warehouse:
+        """The same tables, to be written under another run id."""
+        return Warehouse(self.spark, self.root, run_id)
+
     def publish(
         self,
         name: str,
@@ -53,6 +57,7 @@ class Warehouse:
         check: Callable[[DataFrame], None] | None = None,
         file_format: str = "parquet",
         number: int | None = None,
+        partition_by: Sequence[str] = (),
     ) -> DataFrame:
         """Replace a table with ``rows`` and return them as written.
 
@@ -62,16 +67,16 @@ class Warehouse:
         if number is None:
             number = max((version.number for version in self.versions(name)), default=0) + 1
         path = f"{self.root}/{name}/{number:010d}-{self.run_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.format(file_format).save(path)
+        rows.write.partitionBy(*partition_by).format(file_format).save(path)
         written = self.spark.read.format(file_format).schema(rows.schema).load(path)
         if check:
             check(written)
         touch(self.spark, f"{path}/{_MARKER}")
         return written
 
-    def versions(self, name: str, number: int | None = None) -> list[Version]:
-        """A table's published versions, oldest first; with ``number``, only that one."""
-        prefix = "" if number is None else f"{number:010d}-"
+    def versions(self, name: str, *numbers: int) -> list[Version]:
+        """A table's published versions, oldest first; with ``numbers``, only those."""
+        prefix = "{" + ",".join(f"{number:010d}" for number in numbers) + "}-" if numbers else ""
         found = []
         for marker in glob(self.spark, f"{self.root}/{name}/{prefix}*/{_MARKER}"):
             path = marker.removesuffix(f"/{_MARKER}")
