@@ -55,3 +55,8 @@ def vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Graded judgments of how well products answer queries."""
     return read_table(spark, data_dir, "relevance_labels")
+
+
+def sentence_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files of pretrained sentence models."""
+    return read_table(spark, data_dir, "sentence_model")

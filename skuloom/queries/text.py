@@ -11,6 +11,7 @@ from skuloom.operators.enrichment import Harvest
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.lsa import fit_latent_model
 from skuloom.operators.postings import build_postings
+from skuloom.operators.sentence_model import SentenceModel
 from skuloom.plans import indexes, tables
 from skuloom.queries import inputs
 from skuloom.runtime import run_together
@@ -88,3 +89,10 @@ def lsa_topics(spark: SparkSession, data_dir: str) -> DataFrame:
         catalog.where(F.size(words("search_text")) > 0).count,
     )
     return model.topics(with_text)
+
+
+def sentence_embedding_index(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the newest sentence model's vector of every product text and every query."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    model = SentenceModel(inputs.sentence_models(spark, data_dir))
+    return indexes.publish_sentence_vectors(catalog, queries, model, warehouse or Warehouse.scratch(spark))

@@ -21,6 +21,7 @@ INPUT_TABLES = {
         asked_at timestamp, embedding array<float>""",
     "search_requests": "request_id bigint, requested_at timestamp, target string",
     "relevance_labels": "query_id bigint, sku string, grade int",
+    "sentence_model": "model_id bigint, model_onnx binary, tokenizer_json binary",
 }
 
 # The text cells of a feed row, apart from its catalog number.
