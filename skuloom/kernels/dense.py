@@ -92,6 +92,14 @@ def possible_cells(searches: pa.RecordBatch, centres: np.ndarray, layout: dict)
     return np.maximum(beyond_radius, beyond_plane) <= widest[:, None]
 
 
+def layouts_by_facet(layouts: pa.Table) -> dict[str, dict[str, np.ndarray]]:
+    """Rows ``(facet, cells)`` as arrays of ``cell``, ``size`` and ``radius`` for each facet."""
+    return {
+        facet.as_py(): {name: cells.values.field(name).to_numpy() for name in ("cell", "size", "radius")}
+        for facet, cells in zip(layouts["facet"], layouts["cells"])
+    }
+
+
 def route(batches: Batches, centres: np.ndarray, layouts: dict, choose: Callable) -> Iterator[pa.RecordBatch]:
     """Append ``cells``: those of its facet that ``choose`` picks for a search, or else ``NO_CELL``."""
     for batch in batches:
@@ -106,6 +114,11 @@ def route(batches: Batches, centres: np.ndarray, layouts: dict, choose: Callable
         yield batch.append_column("cells", pa.array(routes, pa.list_(pa.int32())))
 
 
+def route_facet(searches: pa.Table, centres: np.ndarray, layout: pa.Table, choose: Callable) -> pa.Table:
+    """``route`` for searches of one facet, given that facet's row of the layouts if it has one."""
+    return pa.Table.from_batches(route(searches.to_batches(), centres, layouts_by_facet(layout), choose))
+
+
 def best_in_tile(searches: pa.Table, members: pa.Table, step: float) -> pa.Table:
     """Each search's first ``depth`` members at or above its ``floor``.
 

@@ -1,14 +1,18 @@
 """Approximate neighbours and clusters against exhaustive comparison."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from skuloom.functions.scoring import WHOLE_CATALOG
+from skuloom.kernels import dense
+from skuloom.kernels.arrays import pack
 from skuloom.operators import kmeans, vector_index
 from skuloom.operators.search import index_entries, search_by_embedding
 from skuloom.plans import tables
 from skuloom.plans.indexes import load_vector_index
 from skuloom.queries import catalog, inputs, search
-from tests.brute_force import grouped, usable_vectors
+from tests.brute_force import grouped, unit_rows, usable_vectors
 from tests.support import assert_same, frame, product_records, rows, sql_rows, stored, tuples, write_tables
 
 
@@ -16,7 +20,6 @@ from tests.support import assert_same, frame, product_records, rows, sql_rows, s
 def small_cells(monkeypatch):
     """Enough cells in the sample data that a search visits only a small part of them."""
     monkeypatch.setattr(vector_index, "MEMBERS_PER_CELL", 32)
-    monkeypatch.setattr(vector_index, "MIN_MEMBERS_PER_CELL", 2)
 
 
 def test_approximate_search_misses_little_and_reuses_its_index(spark, data_dir, warehouse, small_cells):
@@ -28,7 +31,7 @@ def test_approximate_search_misses_little_and_reuses_its_index(spark, data_dir,
     assert len(missed) <= 0.03 * len(exact) and all(0 < score < 1 for _, _, score, _ in missed)
 
     index = load_vector_index(tables.EMBEDDING_INDEX, warehouse)
-    assert len(index.centres) > 10 * vector_index.DEFAULT_PROBES
+    assert len(index.centres) > 40
     assert_same(search_by_embedding(*inputs.catalog_and_queries(spark, data_dir), index).rows(), exact)
 
 
@@ -100,3 +103,44 @@ def test_clusters_are_tight_and_settled(spark, data_dir, warehouse):
     np.testing.assert_allclose([found[sku]["distance"] for sku in skus], own, atol=1e-12)
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.99
     assert (own**2).sum() <= 0.5 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
+
+
+def clustered_index(spark, n_vectors, facets_of=lambda at: [WHOLE_CATALOG]):
+    """An index of fresh draws around 24 centres, with these and 500 further draws as unit vectors."""
+    draw = np.random.default_rng(n_vectors)
+    vectors = draw.standard_normal((24, 64))[draw.integers(24, size=n_vectors + 500)]
+    vectors = unit_rows(vectors + draw.normal(0, 0.4, vectors.shape))
+    members, asked = vectors[:n_vectors], vectors[n_vectors:]
+    entries = pa.table(
+        {"id": range(n_vectors), "facets": list(map(facets_of, range(n_vectors))), "vector": pack(members)}
+    )
+    return vector_index.VectorIndex.build(spark.createDataFrame(entries), 64), members, asked
+
+
+def searches_for(spark, asked, facet):
+    searches = spark.createDataFrame(pa.table({"search_id": range(len(asked)), "vector": pack(asked)}))
+    return searches.selectExpr("*", f"'{facet}' AS facet", "5 AS depth")
+
+
+def test_the_approximate_search_keeps_its_accuracy_on_300_000_vectors(spark):
+    index, members, asked = clustered_index(spark, 300_000)
+    found = rows(index.search(searches_for(spark, asked, WHOLE_CATALOG), recall=vector_index.DEFAULT_RECALL))
+    fifth_best = [np.partition(members @ vector, -5)[-5] for vector in asked]
+    assert len(found) == 5 * len(asked)
+    assert np.mean([row["cosine"] >= fifth_best[row["search_id"]] - 1e-9 for row in found]) >= 0.95
+
+
+def test_a_small_facet_is_pruned_by_cells_and_stays_exact(spark, monkeypatch):
+    compared, best_in_tile = spark.sparkContext.accumulator(0), dense.best_in_tile
+
+    def counting(searches, members, step):
+        compared.add(len(searches) * len(members))
+        return best_in_tile(searches, members, step)
+
+    monkeypatch.setattr(dense, "best_in_tile", counting)
+    index, members, asked = clustered_index(spark, 40_000, lambda at: [WHOLE_CATALOG, f"maker {at % 20}"])
+    found = tuples(index.search(searches_for(spark, asked, "maker 0")), "search_id", "id")
+    assert found == [
+        (at, 20 * best) for at, vector in enumerate(asked) for best in sorted(np.argsort(members[::20] @ vector)[-5:])
+    ]
+    assert 0 < compared.value < 0.5 * len(asked) * len(members[::20])
