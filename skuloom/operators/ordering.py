@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skuloom.operators.lookup import Lookup
@@ -12,34 +12,43 @@ from skuloom.runtime import materialize, task_count
 
 Order = Sequence[Column | str]
 
+_RANKS_PER_BAND = 4096
+
+
+def shallow_limit(spark: SparkSession) -> int:
+    """Up to this many rows per group, Spark cuts the groups of a ranking before it shuffles them."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, with their ``rank`` counted from 1.
 
-    For a small limit Spark cuts each group before the shuffle. For a larger one the groups are
-    salted and cut piece by piece first.
+    Beyond the ``shallow_limit``, a group is ranked over as many tasks as its size calls for.
     """
+    if limit > shallow_limit(rows.sparkSession):
+        ranked = with_rank(rows, keys, order)
+    else:
+        ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranked.where(f"rank <= {limit}")
 
-    def first_rows(candidates: DataFrame, *partition: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*partition).orderBy(*order))
-        return candidates.withColumn("rank", rank).where(f"rank <= {limit}")
 
-    if limit > int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        rows = first_rows(rows, *keys, F.pmod(F.xxhash64(*rows.columns), task_count(rows.sparkSession)))
-    return first_rows(rows, *keys)
+def _band(rank: str) -> str:
+    """SQL for a rank's band. Bands double in size until they hold ``_RANKS_PER_BAND`` ranks."""
+    return f"ceil(log2(least({rank}, {_RANKS_PER_BAND}))) + ({rank} - 1) DIV {_RANKS_PER_BAND}"
 
 
 def first_for_each(requests: DataFrame, rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Join each request to the first ``depth`` rows of its group, with their ``rank``.
 
-    Each group is ranked once, however many requests name it. Ranks are joined in tiers that
-    double in size, so one very deep request does not slow down the shallow ones.
+    Each group is ranked once and cut at its own deepest request. Ranks are joined in bands, so a
+    deep request slows down no shallow one and its rows meet in no single task.
     """
-    wanted = Lookup(requests.groupBy(*keys).agg(F.expr("max(depth) AS depth")), depth="coalesce(max(depth), 1)")
-    ranked = top_per_group(wanted.join_to(rows, keys, "left_semi"), keys, order, wanted.stats["depth"])
-    leaders = Lookup(ranked.selectExpr("*", "ceil(log2(rank)) AS _tier"))
-    tiers = requests.selectExpr("*", "explode(sequence(0L, ceil(log2(depth)))) AS _tier")
-    return leaders.join_to(tiers, [*keys, "_tier"]).where("rank <= depth").drop("_tier")
+    wanted = Lookup(requests.groupBy(*keys).agg(F.expr("max(depth) AS _depth")), depth="coalesce(max(_depth), 1)")
+    ranked = top_per_group(wanted.join_to(rows, keys), keys, order, wanted.stats["depth"]).where("rank <= _depth")
+    leaders = Lookup(ranked.selectExpr("* EXCEPT (_depth)", f"{_band('rank')} AS _band"), last="coalesce(max(rank), 1)")
+    reach = f"least(depth, {leaders.stats['last']})"
+    bands = requests.selectExpr("*", f"explode(sequence(0L, {_band(reach)})) AS _band")
+    return leaders.join_to(bands, [*keys, "_band"]).where("rank <= depth").drop("_band")
 
 
 def in_chunks(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
@@ -72,18 +81,18 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], va
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    """Add ``rank``, each row's position in its group counted from 1."""
-    chunks = in_chunks(rows, keys, order)
-    earlier = Window.partitionBy(*keys).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``rank``, each row's position in its group counted from 1. Null keys form groups too."""
+    chunks = in_chunks(rows, keys, order).withColumn("_group", F.struct(*keys))
+    earlier = Window.partitionBy("_group").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        chunks.groupBy(*keys, "chunk")
+        chunks.groupBy("_group", "chunk")
         .count()
-        .select(*keys, "chunk", F.sum("count").over(earlier).alias("_offset"))
+        .select("_group", "chunk", F.sum("count").over(earlier).alias("_offset"))
         .where("_offset IS NOT NULL")
     )
     within = F.row_number().over(Window.partitionBy(*keys, "chunk").orderBy(*order))
-    joined = by_chunk(chunks).join(F.broadcast(offsets), [*keys, "chunk"], "left")
-    return joined.withColumn("rank", (within + F.zeroifnull("_offset")).cast("int")).drop("chunk", "_offset")
+    joined = by_chunk(chunks).join(F.broadcast(offsets), ["_group", "chunk"], "left")
+    return joined.select(*rows.columns, (within + F.zeroifnull("_offset")).cast("int").alias("rank"))
 
 
 def with_row_numbers(rows: DataFrame, order: Order, after: DataFrame | None = None) -> DataFrame:

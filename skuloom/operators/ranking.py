@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuloom.functions import scoring
 from skuloom.operators.lookup import Lookup
-from skuloom.operators.ordering import first_for_each, top_per_group
-from skuloom.runtime import materialize, measure, run_together
+from skuloom.operators.ordering import first_for_each, shallow_limit, top_per_group
+from skuloom.runtime import materialize, run_together
 
 PRODUCT_COLUMNS = ("sku", "name", "manufacturer", "category", "price")
 BRIEF_RESULT = ("sku", "score", "reason_code")
@@ -36,10 +37,19 @@ def top_results(scored: DataFrame, key: str, limit: int) -> DataFrame:
     return top_per_group(scored, [key], [F.desc("score"), "row_no"], limit)
 
 
-def cut_noise(ranked: DataFrame, key: str) -> DataFrame:
-    """Drop the zero scores among ``top_results``, unless a key has nothing better."""
-    best = F.max("score").over(Window.partitionBy(key))
-    return ranked.withColumn("_best", best).where("score > 0 OR _best = 0").drop("_best")
+def cut_noise(ranked: DataFrame, key: str, limit: int) -> DataFrame:
+    """Drop the zero scores among the ``top_results`` of that limit, unless a key has nothing better."""
+    if limit > shallow_limit(ranked.sparkSession):
+        ranked = materialize(ranked)
+        with_best = Lookup(ranked.where("rank = 1").selectExpr(key, "score AS _best")).join_to(ranked, [key])
+    else:
+        with_best = ranked.withColumn("_best", F.max("score").over(Window.partitionBy(key)))
+    return with_best.where("score > 0 OR _best = 0").drop("_best")
+
+
+def _details(catalog: DataFrame, columns: Sequence[str]) -> Lookup:
+    """The catalog's part of the result columns, by ``row_no``; popular products are hot keys here."""
+    return Lookup(catalog.select("row_no", *(name for name in (*PRODUCT_COLUMNS, "description") if name in columns)))
 
 
 class Searches:
@@ -47,55 +57,87 @@ class Searches:
 
     ``table`` has ``search_id``, ``text``, ``facet``, ``depth`` (the most results that any of its
     queries wants) and the ``signals``: further query columns on which the results depend.
+
+    Searches deeper than the ``shallow_limit`` form a tier of their own, so that they switch off
+    none of the cuts that keep the others cheap. ``tiers`` maps each tier's greatest depth to the
+    condition on ``depth`` that selects it.
     """
 
     def __init__(self, queries: DataFrame, signals: Sequence[str] = ()):
-        identity = ["text", "facet", *signals]
+        identity, limit = ["text", "facet", *signals], shallow_limit(queries.sparkSession)
+        search_key = f"unhex(sha2(to_json(struct({', '.join(identity)}, top_k > {limit} AS is_deep)), 256))"
         self.queries = queries.withColumns(
             {
                 "text": scoring.query_text("query"),
                 "facet": scoring.query_facet(),
                 "top_k": F.expr(f"greatest(coalesce(top_k, {scoring.DEFAULT_TOP_K}), 0)"),
             }
-        ).withColumn("search_key", F.expr(f"unhex(sha2(to_json(struct({', '.join(identity)})), 256))"))
+        ).withColumn("search_key", F.expr(search_key))
         distinct = self.queries.where("top_k > 0").groupBy("search_key", *identity).agg(F.expr("max(top_k) AS depth"))
-        numbered = distinct.withColumn("search_id", F.monotonically_increasing_id())
-        self.table, stats = measure(numbered, deepest="coalesce(max(depth), 1)")
-        self.deepest = stats["deepest"]
+        numbered = Lookup(
+            distinct.withColumn("search_id", F.monotonically_increasing_id()),
+            frequency="depth",
+            shallow=f"coalesce(max(if(depth <= {limit}, depth, NULL)), 1)",
+            deep=f"max(if(depth > {limit}, depth, NULL))",
+        )
+        self.table, self._depths = numbered.table, numbered.narrowed("search_id", "search_key", "depth")
+        self.tiers = {numbered.stats["shallow"]: f"depth <= {limit}"}
+        if numbered.stats["deep"]:
+            self.tiers[numbered.stats["deep"]] = f"depth > {limit}"
+
+    def per_tier(self, rows: DataFrame, step: Callable[[DataFrame, int], DataFrame]) -> DataFrame:
+        """Apply a step to each tier's share of rows with a ``depth``, and to that tier's greatest depth."""
+        rows = materialize(rows) if len(self.tiers) > 1 else rows
+        return reduce(DataFrame.unionByName, (step(rows.where(own), deepest) for deepest, own in self.tiers.items()))
 
     def blend(
-        self, catalog: DataFrame, find_matches: Callable[[], DataFrame], columns: Sequence[str] = BRIEF_RESULT
+        self,
+        catalog: DataFrame,
+        find_matches: Callable[[], DataFrame],
+        columns: Sequence[str] = BRIEF_RESULT,
+        keep_zeros: bool = False,
     ) -> Ranking:
         """Rank each search's most similar products together with its exact hits.
 
         ``find_matches`` gives ``(search_id, row_no, cosine)`` rows that include each search's first
-        ``depth``. A search that finds nothing gets the first products of its facet, with score 0.
+        ``depth``. A search that finds nothing gets the first products of its facet, with score 0;
+        with ``keep_zeros``, these also fill up every other search that comes up short.
         """
-        matches, unscored = run_together(catalog.sparkSession, find_matches, lambda: self._hits_and_fillers(catalog))
+        matches, unscored, details = run_together(
+            catalog.sparkSession, find_matches, lambda: self._hits_and_fillers(catalog), lambda: _details(
+                catalog, columns
+            )
+        )
         candidates = (
             unscored.unionByName(matches.selectExpr("search_id", "row_no", "cosine", "false AS is_exact"))
             .groupBy("search_id", "row_no")
             .agg(F.expr("max(cosine) AS cosine"), F.expr("bool_or(is_exact) AS is_exact"))
         )
-        ranked = cut_noise(top_results(with_scores(candidates), "search_id", self.deepest), "search_id")
-        return Ranking(self.queries, with_reasons(self._described(ranked, catalog)), columns)
+        ranked = self._ranked(with_scores(candidates), keep_zeros)
+        return Ranking(self.queries, with_reasons(details.join_to(ranked, ["row_no"])), columns)
 
     def order(self, catalog: DataFrame, scored: DataFrame) -> Ranking:
         """Rank ``(search_id, row_no, score)`` rows as they are, with no exact hits or fillers."""
-        ranked = top_results(scored, "search_id", self.deepest)
-        return Ranking(self.queries, self._described(ranked, catalog), ("sku", "score"))
+        columns, ranked = ("sku", "score"), self._ranked(scored, keep_zeros=True)
+        return Ranking(self.queries, _details(catalog, columns).join_to(ranked, ["row_no"]), columns)
 
     def _hits_and_fillers(self, catalog: DataFrame) -> DataFrame:
         products = catalog.select("row_no", F.expr("lower(sku) AS text"), scoring.product_facets().alias("facets"))
         hits = self.table.join(products, "text").where("array_contains(facets, facet)")
         shelved = products.selectExpr("row_no", "explode_outer(facets) AS facet")
-        fillers = first_for_each(self.table.select("search_id", "facet", "depth"), shelved, ["facet"], ["row_no"])
+        fillers = self.per_tier(
+            self.table.select("search_id", "facet", "depth"),
+            lambda searches, _: first_for_each(searches, shelved, ["facet"], ["row_no"]),
+        )
         both = hits.selectExpr("search_id", "row_no", "0D AS cosine", "true AS is_exact")
         return materialize(both.union(fillers.selectExpr("search_id", "row_no", "0D", "false")))
 
-    def _described(self, ranked: DataFrame, catalog: DataFrame) -> DataFrame:
-        wanted = ranked.join(self.table.select("search_id", "search_key", "depth"), "search_id").where("rank <= depth")
-        return wanted.join(catalog.selectExpr("row_no", *PRODUCT_COLUMNS, "description"), "row_no")
+    def _ranked(self, scored: DataFrame, keep_zeros: bool) -> DataFrame:
+        def rank(rows: DataFrame, deepest: int) -> DataFrame:
+            ranked = top_results(rows, "search_id", deepest).where("rank <= depth")
+            return ranked if keep_zeros else cut_noise(ranked, "search_id", deepest)
+
+        return self.per_tier(self._depths.join_to(scored, ["search_id"]), rank)
 
 
 class Ranking:

@@ -17,7 +17,7 @@ from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Search
 from skuloom.operators.term_search import bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
-from skuloom.operators.vectors import unit_vectors
+from skuloom.operators.vectors import EMBEDDING_DIMENSIONS, unit_vectors
 
 
 class TextModel(Protocol):
@@ -33,10 +33,18 @@ def index_entries(products: DataFrame, vector: str, dimensions: int) -> DataFram
     return unit_vectors(entries, vector, dimensions)
 
 
-def _nearest(index: VectorIndex, searches: DataFrame, vector: str, deepest: int, probes: int | None) -> DataFrame:
-    asking = unit_vectors(searches.select("search_id", "facet", "depth", vector), vector, index.centres.shape[1])
-    # A cosine this small scores 0, like the products that are not found at all.
-    found = index.up_to_depth(deepest).search(asking, probes, COSINE_STEP, lowest=COSINE_STEP / 4)
+def index_embeddings(catalog: DataFrame, vectors: DataFrame, dimensions: int = EMBEDDING_DIMENSIONS) -> VectorIndex:
+    """An index of an outside model's ``(sku, embedding)`` rows, for the current application only."""
+    return VectorIndex.build(index_entries(vectors.join(catalog, "sku"), "embedding", dimensions), dimensions)
+
+
+def _nearest(index: VectorIndex, searches: Searches, embedded: DataFrame, vector: str, **effort) -> DataFrame:
+    def search(tier: DataFrame, deepest: int) -> DataFrame:
+        asking = unit_vectors(tier, vector, index.centres.shape[1])
+        # A cosine this small scores 0, like the products that are not found at all.
+        return index.up_to_depth(deepest).search(asking, step=COSINE_STEP, lowest=COSINE_STEP / 4, **effort)
+
+    found = searches.per_tier(embedded.select("search_id", "facet", "depth", vector), search)
     return found.withColumnRenamed("id", "row_no")
 
 
@@ -52,11 +60,16 @@ def search_by_terms(
 
 
 def search_by_embedding(
-    catalog: DataFrame, queries: DataFrame, index: VectorIndex, probes: int | None = None
+    catalog: DataFrame, queries: DataFrame, index: VectorIndex, recall: float | None = None, keep_zeros: bool = False
 ) -> Ranking:
-    """Exact catalog numbers, then the cosine of the queries' ``embedding`` with the indexed vectors."""
+    """Exact catalog numbers, then the cosine of the queries' ``embedding`` with the indexed vectors.
+
+    The result is exact, unless a ``recall`` says which share of the true results is enough.
+    """
     searches = Searches(queries, signals=["embedding"])
-    return searches.blend(catalog, lambda: _nearest(index, searches.table, "embedding", searches.deepest, probes))
+    return searches.blend(
+        catalog, lambda: _nearest(index, searches, searches.table, "embedding", recall=recall), keep_zeros=keep_zeros
+    )
 
 
 def search_by_meaning(
@@ -67,7 +80,7 @@ def search_by_meaning(
 
     def find_matches() -> DataFrame:
         embedded = model.embed(searches.table, ["search_id", "facet", "depth"], "text")
-        return _nearest(index, embedded, "vector", searches.deepest, probes)
+        return _nearest(index, searches, embedded, "vector", probes=probes)
 
     return searches.blend(catalog, find_matches, FULL_RESULT)
 

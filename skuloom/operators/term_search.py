@@ -7,6 +7,7 @@ weights. Postings select a few candidates per search, and the maps then score th
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +24,9 @@ from skuloom.runtime import materialize, run_together
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-# Unit weights fall into this many bands, so that "at least this weight" becomes an equi-join.
+# Each unit of weight is cut into this many bands, so that "at least this weight" becomes an equi-join.
 _BANDS = 64
+_IN_SEARCH = "OVER (PARTITION BY search_id)"
 
 
 def _mark_asked(vocabulary: DataFrame, query_terms: DataFrame) -> DataFrame:
@@ -42,7 +44,7 @@ def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: s
     )
 
 
-def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int) -> DataFrame:
+def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int) -> Lookup:
     """``(row_no, facets, weights)`` of the products that can be among any search's first ``deepest``.
 
     Products with equal facets and weights tie in every search, so only the first of them can.
@@ -51,7 +53,7 @@ def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int)
     alike = shelved.selectExpr("row_no", "facets", "map_entries(weights) AS entries")
     alike = alike.selectExpr("*", "xxhash64(facets, entries) AS digest", "xxhash64(entries, facets) AS other_digest")
     first = top_per_group(alike, ["digest", "other_digest"], ["row_no"], deepest)
-    return materialize(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
+    return Lookup(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
 
 
 def _postings(products: DataFrame) -> DataFrame:
@@ -59,18 +61,20 @@ def _postings(products: DataFrame) -> DataFrame:
     return terms.selectExpr("explode(facets) AS facet", "term", "row_no", "product_weight")
 
 
-def _dot_products(pairs: DataFrame, queries: Lookup, products: DataFrame, absent: str = "0D") -> DataFrame:
+def _dot_products(pairs: DataFrame, queries: Lookup, products: Lookup, absent: str = "0D") -> DataFrame:
     """Add ``dot`` to ``(search_id, row_no)`` pairs; ``absent`` is the weight of a term a product lacks."""
-    with_product = pairs.join(products.select("row_no", "weights").hint("merge"), "row_no", "left")
+    with_product = products.narrowed("row_no", "weights").join_to(pairs, ["row_no"], "left")
     dot = f"aggregate(terms, 0D, (total, it) -> total + it.weight * coalesce(weights[it.term], {absent})) AS dot"
     return queries.join_to(with_product, ["search_id"], "left").selectExpr(*pairs.columns, dot)
 
 
 def _tfidf_vectors(catalog: DataFrame, texts: DataFrame, fields: Mapping[str, float]) -> tuple[DataFrame, DataFrame]:
     """Unit vectors of ``(search_id, text)`` rows as lists of ``terms``, and of the products as maps."""
-    counts = tfidf.count_terms(catalog, "row_no", fields)
+    counts, n_products = run_together(
+        catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, "row_no", fields)), catalog.count
+    )
     query_counts = tfidf.count_terms(texts, "search_id", {"text": 1.0})
-    fitted = tfidf.fit_vocabulary(counts, catalog.count()).drop("total_tf")
+    fitted = tfidf.fit_vocabulary(counts, n_products).drop("total_tf")
     vocabulary = Lookup(_mark_asked(fitted, query_counts), frequency="df")
     terms = F.expr("sort_array(collect_list(struct(term, idf, weight))) AS terms")
     queries = tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms)
@@ -80,83 +84,102 @@ def _tfidf_vectors(catalog: DataFrame, texts: DataFrame, fields: Mapping[str, fl
 
 def tfidf_cosines(catalog: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the TF-IDF ``cosine`` to ``(search_id, row_no)`` pairs of ``(search_id, text)`` rows and products."""
-    queries, products = _tfidf_vectors(catalog, texts, tfidf.SEARCH_TEXT_ONLY)
-    return _dot_products(pairs, Lookup(queries), products).selectExpr(*pairs.columns, "coalesce(dot, 0D) AS cosine")
+    queries, products = map(Lookup, _tfidf_vectors(catalog, texts, tfidf.SEARCH_TEXT_ONLY))
+    return _dot_products(pairs, queries, products).selectExpr(*pairs.columns, "coalesce(dot, 0D) AS cosine")
 
 
-def _cutoffs(leaders: DataFrame, bars: DataFrame) -> DataFrame:
+def _cutoffs_for_any_term(terms: DataFrame) -> DataFrame:
     """The terms to follow for each search, and the ``cutoff`` weight down to which.
 
     A product below the cutoff in all of them cannot reach the search's ``bar``, even with the
     greatest possible ``gain`` from each of the other, commoner terms.
     """
     so_far = "OVER (PARTITION BY search_id ORDER BY idf, term ROWS UNBOUNDED PRECEDING)"
-    in_all = "OVER (PARTITION BY search_id)"
-    share_needed = f"(bar - sum(if(skipped, gain, 0)) {in_all}) / sum(if(skipped, 0, gain)) {in_all}"
+    share_needed = f"(bar - sum(if(skipped, gain, 0)) {_IN_SEARCH}) / sum(if(skipped, 0, gain)) {_IN_SEARCH}"
     return (
-        leaders.where("rank = 1")
-        .join(bars, "search_id", "left")
-        .selectExpr("* EXCEPT (bar)", "greatest(bar, 0D) AS bar", "weight * product_weight AS gain")
-        .selectExpr("*", f"sum(gain) {so_far} < bar AS skipped")
+        terms.selectExpr("*", f"sum(gain) {so_far} < bar AS skipped")
         .selectExpr("*", f"product_weight * {share_needed} AS cutoff")
         .where("NOT skipped")
     )
 
 
-def tfidf_matches(catalog: DataFrame, searches: Searches, fields: Mapping[str, float]) -> DataFrame:
-    """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``.
+def _cutoffs_for_all_terms(terms: DataFrame) -> DataFrame:
+    """The same where a product must hold every term: only the rarest is followed, if the facet has them all."""
+    return terms.selectExpr(
+        "*",
+        f"greatest(product_weight - (sum(gain) {_IN_SEARCH} - bar) / weight, 0D) AS cutoff",
+        f"count(*) {_IN_SEARCH} AS n_found",
+        "row_number() OVER (PARTITION BY search_id ORDER BY weight DESC, term) AS rarity",
+    ).where("n_found = n_terms AND rarity = 1")
+
+
+def _best_matches(searches: DataFrame, deepest: int, queries: Lookup, products: Lookup, all_terms: bool) -> DataFrame:
+    """``(search_id, row_no, dot)`` for all products that can be in a search's first ``depth``.
 
     Scoring the products in which each term weighs most gives a bar that the last result is sure to
     reach. Only postings that can lift a product to that bar are then followed (after Turtle and
     Flood's MaxScore, "Query evaluation: strategies and optimizations", 1995).
     """
-    asking, weights = _tfidf_vectors(catalog, searches.table, fields)
-    queries, products = run_together(
-        catalog.sparkSession, lambda: Lookup(asking), lambda: _contenders(weights, catalog, "row_no", searches.deepest)
+    absent, cutoffs = ("NULL", _cutoffs_for_all_terms) if all_terms else ("0D", _cutoffs_for_any_term)
+    postings = _postings(products.table)
+    wanted = queries.join_to(searches, ["search_id"]).selectExpr(
+        "search_id", "facet", "depth", "size(terms) AS n_terms", "inline(terms)"
     )
-    postings = _postings(products)
-    wanted = queries.join_to(searches.table, ["search_id"]).selectExpr("search_id", "facet", "depth", "inline(terms)")
     leaders = materialize(first_for_each(wanted, postings, ["facet", "term"], [F.desc("product_weight"), "row_no"]))
+    tried = _dot_products(leaders.select("search_id", "depth", "row_no").distinct(), queries, products, absent)
     bars = (
-        _dot_products(leaders.select("search_id", "depth", "row_no").distinct(), queries, products)
-        .selectExpr("*", "row_number() OVER (PARTITION BY search_id ORDER BY dot DESC) AS place")
-        .where("place = depth")
+        top_per_group(tried, ["search_id"], [F.desc("dot"), "row_no"], deepest)
+        .where("rank = depth")
         .selectExpr("search_id", f"dot - {COSINE_STEP}D AS bar")
     )
+    terms = (
+        leaders.where("rank = 1")
+        .join(bars, "search_id", "left")
+        .selectExpr("* EXCEPT (bar)", "greatest(bar, 0D) AS bar", "weight * product_weight AS gain")
+    )
     bands = f"explode(sequence(floor(cutoff * {_BANDS}), floor(product_weight * {_BANDS}))) AS band"
     candidates = (
-        Lookup(_cutoffs(leaders, bars).selectExpr("search_id", "facet", "term", "bar", "cutoff", bands))
+        Lookup(cutoffs(terms).selectExpr("search_id", "facet", "term", "bar", "cutoff", bands))
         .join_to(postings.selectExpr("*", f"floor(product_weight * {_BANDS}) AS band"), ["facet", "term", "band"])
         .where("product_weight >= cutoff")
         .select("search_id", "row_no", "bar")
         .distinct()
     )
-    return _dot_products(candidates, queries, products).where("dot >= bar").withColumnRenamed("dot", "cosine")
+    return _dot_products(candidates, queries, products, absent).where("dot >= bar")
+
+
+def _matches(
+    catalog: DataFrame, searches: Searches, asking: DataFrame, weights: DataFrame, key: str, all_terms: bool
+) -> DataFrame:
+    """``_best_matches`` of every tier, each among the contenders for its own depth."""
+    cuts = (partial(_contenders, weights, catalog, key, deepest) for deepest in searches.tiers)
+    queries, *contenders = run_together(catalog.sparkSession, lambda: Lookup(asking), *cuts)
+    products = dict(zip(searches.tiers, contenders))
+    return searches.per_tier(
+        searches.table, lambda tier, deepest: _best_matches(tier, deepest, queries, products[deepest], all_terms)
+    )
 
 
-def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: Searches) -> DataFrame:
-    """``(search_id, row_no, score)`` for the products in a search's facet that hold all its words.
+def tfidf_matches(catalog: DataFrame, searches: Searches, fields: Mapping[str, float]) -> DataFrame:
+    """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``."""
+    asking, weights = _tfidf_vectors(catalog, searches.table, fields)
+    return _matches(catalog, searches, asking, weights, "row_no", all_terms=False).withColumnRenamed("dot", "cosine")
 
-    Such a product holds the search's rarest word, so only that word's postings are followed.
-    """
+
+def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: Searches) -> DataFrame:
+    """``(search_id, row_no, score)`` for the best products in a search's facet that hold all its words."""
     counts = materialize(postings.groupBy("sku", "term").agg(F.expr("sum(tf) AS tf")))
     n_products = catalog.count()
-    words = searches.table.select("search_id", "facet", F.explode(F.array_distinct(keywords("text"))).alias("term"))
+    words = searches.table.select("search_id", F.explode(F.array_distinct(keywords("text"))).alias("term"))
     totals = counts.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
     vocabulary = Lookup(_mark_asked(totals, words), frequency="df", n_words="coalesce(sum(total_tf), 1L)")
 
     idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D))"
     terms = F.expr(f"sort_array(collect_list(struct(df, term, {idf} AS weight))) AS terms")
-    asking = vocabulary.join_to(words, ["term"], "left").groupBy("search_id", "facet").agg(terms)
+    asking = vocabulary.join_to(words, ["term"], "left").groupBy("search_id").agg(terms)
     mean_length = vocabulary.stats["n_words"] / max(n_products, 1)
     damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * total / {mean_length}D)"
     saturated = f"{BM25_K1 + 1}D * value / (value + {damping})"
     weights = _weight_maps(vocabulary.join_to(counts, ["term"]), "sku", "tf", "sum(tf)", saturated)
-    queries, products = run_together(
-        catalog.sparkSession, lambda: Lookup(asking), lambda: _contenders(weights, catalog, "sku", searches.deepest)
-    )
-
-    rarest = Lookup(queries.table.selectExpr("search_id", "facet", "terms[0].term AS term"))
-    candidates = rarest.join_to(_postings(products), ["facet", "term"]).select("search_id", "row_no")
-    scored = _dot_products(candidates, queries, products, absent="NULL")
-    return scored.where("dot IS NOT NULL").selectExpr("search_id", "row_no", f"round(dot, {SCORE_DECIMALS}) AS score")
+    scored = _matches(catalog, searches, asking, weights, "sku", all_terms=True)
+    return scored.selectExpr("search_id", "row_no", f"round(dot, {SCORE_DECIMALS}) AS score")
