@@ -11,12 +11,24 @@ from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize, spread_by
 
 
-def _with_patterns(rows: DataFrame, text: str) -> DataFrame:
-    """One row per way to put a wildcard on a character of the text or into a gap of it."""
-    slots = rows.selectExpr("*", f"explode(sequence(0, 2 * length({text}))) AS _slot")
-    before = f"left({text}, shiftright(_slot, 1))"
-    after = f"substring({text}, shiftright(_slot + 3, 1))"
-    return slots.selectExpr("*", f"xxhash64({before}, {after}) AS _pattern").drop("_slot")
+def _before(slot: str) -> str:
+    """SQL for how many characters precede a slot. Even slots are gaps, and odd ones characters."""
+    return f"shiftright({slot}, 1)"
+
+
+def _after(slot: str) -> str:
+    """SQL for the position, counted from 1, of the first character behind a slot."""
+    return f"shiftright({slot} + 3, 1)"
+
+
+def _patterns(rows: DataFrame, text: str, text_id: str) -> DataFrame:
+    """A hash for each way to put a wildcard on a character of a text or into a gap of it.
+
+    Only the text's own hash and length go with it, so the table is linear in the length.
+    """
+    slots = rows.selectExpr(f"{text} AS text", f"xxhash64({text}) AS {text_id}", f"length({text}) AS length")
+    pattern = f"xxhash64(left(text, {_before('slot')}), substring(text, {_after('slot')})) AS pattern"
+    return slots.selectExpr("*", "explode(sequence(0, 2 * length)) AS slot").selectExpr(text_id, "length", pattern)
 
 
 def one_edit_pairs(probes: DataFrame, probe_text: str, targets: DataFrame, target_text: str) -> DataFrame:
@@ -26,18 +38,18 @@ def one_edit_pairs(probes: DataFrame, probe_text: str, targets: DataFrame, targe
     forms no pair that it then has to discard. The inputs must hold distinct rows and share no
     column name; ``probes`` should be the smaller.
     """
-    # Patterns cost the square of a text's length, so texts too long for any partner are spared.
+    # Hashing the patterns costs the square of a text's length, so texts too long for any partner are spared.
     longest_target = targets.selectExpr(f"coalesce(max(length({target_text})), 0)").first()[0]
-    sought = Lookup(
-        _with_patterns(probes.where(f"length({probe_text}) <= {longest_target + 1}"), probe_text),
-        longest=f"coalesce(max(length({probe_text})), 0)",
-    )
-    in_reach = spread_by(targets.where(f"length({target_text}) <= {sought.stats['longest'] + 1}"), target_text)
+    asking = probes.where(f"length({probe_text}) <= {longest_target + 1}")
+    sought = Lookup(_patterns(asking, probe_text, "_probe"), longest="coalesce(max(length), 0)")
+    in_reach = targets.where(f"length({target_text}) <= {sought.stats['longest'] + 1}")
+    offered = _patterns(spread_by(in_reach.select(target_text), target_text), target_text, "_target")
+    hits = sought.narrowed("pattern", "_probe").join_to(offered, ["pattern"]).select("_probe", "_target").distinct()
     return (
-        sought.join_to(_with_patterns(in_reach, target_text), ["_pattern"])
+        hits.join(asking, F.col("_probe") == F.xxhash64(probe_text))
+        .join(in_reach, F.col("_target") == F.xxhash64(target_text))
         .where(f"if({probe_text} = {target_text}, 0, levenshtein({probe_text}, {target_text}, 1)) = 1")
-        .drop("_pattern")
-        .distinct()
+        .drop("_probe", "_target")
     )
 
 
@@ -46,6 +58,44 @@ def _without(text: str, position: str) -> str:
     return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
 
 
+def _with_groupmates(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """``(id, text, fields, fields_hash, length)`` of the texts whose group has another of about their length."""
+    grouped = rows.selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields")
+    members = materialize(grouped.withColumn("id", F.monotonically_increasing_id()))
+    reach = members.selectExpr("xxhash64(fields) AS fields_hash", "explode(sequence(-2, 2)) AS shift", "text")
+    crowded = reach.groupBy("fields_hash", F.expr("length(text) + shift AS length")).count().where("count > 1")
+    keyed = members.selectExpr("*", "xxhash64(fields) AS fields_hash", "length(text) AS length")
+    return Lookup(crowded.drop("count")).join_to(keyed, ["fields_hash", "length"], "left_semi")
+
+
+def two_edit_links(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """``(<text>_a, <text>_b)``: just enough of the ``two_edit_pairs`` to connect what all of them connect.
+
+    Texts are within two edits exactly if they share a pattern with two wildcards, each standing for
+    one character or none. So every text is linked to one representative of each of its patterns,
+    and the pairs within a pattern are never formed. Patterns are told apart by 128 bits of hash.
+    """
+    members = materialize(
+        _with_groupmates(rows, text, same).selectExpr("id", "text", "length", "sha2(to_json(fields), 256) AS kind")
+    )
+    between = f"substring(text, {_after('early')}, {_before('late')} - {_after('early')} + 1)"
+    parts = f"kind, left(text, {_before('early')}), {between}, substring(text, {_after('late')})"
+    links = (
+        spread_by(members, "id")
+        .selectExpr("*", "explode(sequence(0, 2 * length)) AS late")
+        .selectExpr("*", "explode(sequence(0, late - late % 2)) AS early")
+        .selectExpr("id", f"xxhash64({parts}) AS pattern", f"xxhash64(1, {parts}) AS other_half")
+        .selectExpr("id", "min(id) OVER (PARTITION BY pattern, other_half) AS representative")
+        .where("id != representative")
+        .distinct()
+    )
+    return (
+        links.join(members.selectExpr("id AS representative", f"text AS {text}_a"), "representative")
+        .join(members.selectExpr("id", f"text AS {text}_b"), "id")
+        .select(f"{text}_a", f"{text}_b")
+    )
+
+
 def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
     """Pair up the distinct texts that are one or two edits apart and agree on the ``same`` columns.
 
@@ -53,12 +103,7 @@ def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame
     Such texts become equal when each loses at most two characters. Only texts that share one of
     these remainders are compared, and how many can share one does not grow with their group.
     """
-    members = materialize(rows.selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields"))
-    # Only a text with a groupmate of about its length can be in a pair.
-    reach = members.selectExpr("xxhash64(fields) AS fields_hash", "explode(sequence(-2, 2)) AS shift", "text")
-    crowded = reach.groupBy("fields_hash", F.expr("length(text) + shift AS length")).count().where("count > 1")
-    keyed = members.selectExpr("*", "xxhash64(fields) AS fields_hash", "length(text) AS length")
-    candidates = Lookup(crowded.drop("count")).join_to(keyed, ["fields_hash", "length"], "left_semi")
+    candidates = _with_groupmates(rows, text, same)
 
     # Within a run of equal characters, it makes no difference which one is lost.
     remainders = (

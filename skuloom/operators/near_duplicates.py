@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 
 from skuloom.operators.components import with_components
 from skuloom.operators.dedup import IDENTITY_FIELDS
-from skuloom.operators.edit_distance import two_edit_pairs
+from skuloom.operators.edit_distance import two_edit_links, two_edit_pairs
 from skuloom.runtime import materialize
 
+_IS_NAMED = "name IS NOT NULL AND manufacturer IS NOT NULL"
+
 
 def near_duplicate_pairs(merged: DataFrame) -> DataFrame:
     """Pairs of merged rows with equal core fields whose numbers are one or two edits apart."""
-    named = merged.where("name IS NOT NULL AND manufacturer IS NOT NULL")
-    return two_edit_pairs(named, "sku", IDENTITY_FIELDS).select("sku_a", "sku_b", "distance", "name")
+    return two_edit_pairs(merged.where(_IS_NAMED), "sku", IDENTITY_FIELDS).select("sku_a", "sku_b", "distance", "name")
 
 
 def cluster_duplicates(merged: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def cluster_duplicates(merged: DataFrame) -> DataFrame:
     merged = materialize(merged.select("sku", "src_order", *IDENTITY_FIELDS))
     nodes = merged.selectExpr("sku", "struct(length(sku) AS length, src_order, sku) AS node")
     links = (
-        near_duplicate_pairs(merged)
+        two_edit_links(merged.where(_IS_NAMED), "sku", IDENTITY_FIELDS)
         .join(nodes.toDF("sku_a", "a"), "sku_a")
         .join(nodes.toDF("sku_b", "b"), "sku_b")
         .select("a", "b")

@@ -6,8 +6,9 @@ from itertools import combinations, product
 import pytest
 from pyspark.sql import functions as F
 
+from skuloom.operators import edit_distance
 from skuloom.operators.components import with_components
-from skuloom.operators.edit_distance import one_edit_pairs, two_edit_pairs
+from skuloom.operators.edit_distance import one_edit_pairs, two_edit_links, two_edit_pairs
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, top_per_group, with_previous, with_rank, with_row_numbers
 from tests.brute_force import components, grouped, one_edit_away, within_edits
@@ -107,3 +108,36 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     found = with_components(spark.range(1000).toDF("node"), frame(spark, "a bigint, b bigint", links))
     expected = [(node, min(members), len(members)) for node, members in components(range(1000), links).items()]
     assert tuples(found, "node", "root", "component_size") == expected
+
+
+def test_two_edit_links_connect_exactly_what_the_pairs_connect(spark):
+    draw = random.Random(4)
+    texts = sorted({"".join(draw.choices("aż🧪", k=draw.randint(0, 7))) for _ in range(900)})
+    group = {text: draw.choice([None, *map(str, range(120))]) for text in texts}
+    pairs = {(a, b) for a, b in combinations(texts, 2) if group[a] == group[b] and within_edits(a, b, 2)}
+    found = two_edit_links(frame(spark, "word string, kind string", group.items()), "word", ["kind"])
+    links = {tuple(sorted(link)) for link in tuples(found, "word_a", "word_b")}
+    assert links <= pairs and components(texts, links) == components(texts, pairs)
+
+
+def test_densely_numbered_copies_give_few_links(spark):
+    skus = spark.range(10_000, 12_000).selectExpr("concat('AB-', id) AS sku", "'same' AS kind")
+    assert two_edit_links(skus, "sku", ["kind"]).count() < 25 * 2000
+
+
+def test_a_long_words_patterns_take_linear_space(spark, monkeypatch):
+    lookups = []
+    monkeypatch.setattr(
+        edit_distance, "Lookup", lambda *args, **stats: lookups.append(Lookup(*args, **stats)) or lookups[-1]
+    )
+    word = "".join(random.Random(1).choices("abcdef", k=12_000))
+    assert one_edit_pairs(
+        frame(spark, "a string", [(word,)]), "a", frame(spark, "b string", [(word[1:],)]), "b"
+    ).count() == 1
+    assert 0 < sum(lookup.stats["n_bytes"] for lookup in lookups) < 100 * len(word)
+
+
+def test_a_deep_ranking_of_one_group_is_spread_over_tasks(spark):
+    ranked = top_per_group(spark.range(8000).selectExpr("id", "0 AS key"), ["key"], ["id"], 999_999_999)
+    tasks = grouped(rows(ranked.withColumn("task", F.spark_partition_id())), "task")
+    assert max(map(len, tasks.values())) < 0.4 * 8000
