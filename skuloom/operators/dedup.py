@@ -6,7 +6,7 @@ in the feed and may be of any orderable type; it alone decides which value survi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuloom.functions.fields import sku_family
@@ -43,18 +43,30 @@ def _keyed_rows(feed: DataFrame) -> DataFrame:
     return keyed.selectExpr("sku", "src_order", *_empty_as_null(*RAW_FIELDS))
 
 
+def _first_values(with_origins: bool) -> list[Column]:
+    origins = {field: f"if({field} IS NULL, NULL, src_order)" for field in RAW_FIELDS}
+    aggregates = [f"min_by({field}, {origin}) AS {field}" for field, origin in origins.items()]
+    aggregates += ["min(src_order) AS src_order", "count(*) AS n_rows"]
+    if with_origins:
+        aggregates += [f"min({origin}) AS {field}_at" for field, origin in origins.items()]
+    return list(map(F.expr, aggregates))
+
+
 def merge_by_sku(feed: DataFrame, with_origins: bool = False) -> DataFrame:
     """One row per catalog number with the first non-empty value of each field, batch or stream.
 
     Every aggregate combines before the shuffle, so a hot number costs one row per task.
     ``with_origins`` adds ``<field>_at``, the position of the row that gave each value.
     """
-    origins = {field: f"if({field} IS NULL, NULL, src_order)" for field in RAW_FIELDS}
-    aggregates = [f"min_by({field}, {origin}) AS {field}" for field, origin in origins.items()]
-    aggregates += ["min(src_order) AS src_order", "count(*) AS n_rows"]
-    if with_origins:
-        aggregates += [f"min({origin}) AS {field}_at" for field, origin in origins.items()]
-    return _keyed_rows(feed).groupBy("sku").agg(*map(F.expr, aggregates))
+    return _keyed_rows(feed).groupBy("sku").agg(*_first_values(with_origins))
+
+
+def merge_keeping_rejects(feed: DataFrame) -> DataFrame:
+    """``merge_by_sku`` with origins, and from the same scan each row without a number, whole, as ``rejected_row``."""
+    rejected_row = F.when(F.isnull(trimmed("sku")), F.struct(*feed.columns))
+    rows = feed.withColumns({"rejected_row": rejected_row, "sku": trimmed("sku")})
+    cells = rows.selectExpr("sku", "rejected_row", "src_order", *_empty_as_null(*RAW_FIELDS))
+    return cells.groupBy("sku", "rejected_row").agg(*_first_values(with_origins=True))
 
 
 def explain_merge(feed: DataFrame, merged: DataFrame) -> DataFrame:
@@ -100,9 +112,9 @@ def mark_suffix_twins(merged: DataFrame) -> DataFrame:
     """Find products that only repeat another under its catalog number plus a suffix.
 
     Adds ``duplicate_of``, the base number of such a twin, and ``dropped_skus``, the twins of a
-    base. The window is bounded by the size of a family of numbers.
+    base. The window is bounded by the size of a family of numbers; a row without one stands alone.
     """
-    alike = Window.partitionBy("family", *IDENTITY_FIELDS)
+    alike = Window.partitionBy("family", *IDENTITY_FIELDS, F.expr("if(sku IS NULL, src_order, NULL)"))
     has_base = F.expr("bool_or(sku = family)").over(alike)
     twins = F.sort_array(F.expr("collect_list(if(sku = family, NULL, sku))").over(alike))
     marks = {
