@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.scoring import DEFAULT_TOP_K
 from skuloom.plans import tables
-from skuloom.plans.harvest import harvest_pages
+from skuloom.plans.harvest import harvest_into_catalog
 from skuloom.plans.ingest import ingest
-from skuloom.plans.normalize import feed_from_folder, normalize_feed
+from skuloom.plans.normalize import feed_from_folder, normalize_feed, upsert_into_catalog
 from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests
 from skuloom.session import build_session
 from skuloom.sources.aliases import alias_table
@@ -33,7 +33,10 @@ def _pages(options: argparse.Namespace, warehouse: Warehouse) -> DataFrame:
 
 def _report(warehouse: Warehouse, *names: str) -> None:
     for name in names:
-        warehouse.read(name, warehouse.run_id).show(truncate=False)
+        if warehouse.has_published(name):
+            warehouse.read(name, warehouse.run_id).show(truncate=False)
+        else:
+            print(f"No new {name}: the catalog already holds this input.")
 
 
 def _normalize(options: argparse.Namespace, warehouse: Warehouse) -> None:
@@ -41,8 +44,12 @@ def _normalize(options: argparse.Namespace, warehouse: Warehouse) -> None:
     _report(warehouse, tables.FEED_COUNTS)
 
 
+def _upsert(options: argparse.Namespace, warehouse: Warehouse) -> None:
+    upsert_into_catalog(*_feed_and_aliases(options, warehouse), warehouse).groupBy("action").count().show()
+
+
 def _harvest(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    harvest_pages(warehouse.read(tables.PRODUCTS), _pages(options, warehouse), warehouse)
+    harvest_into_catalog(_pages(options, warehouse), warehouse)
     _report(warehouse, tables.HARVEST_COUNTS)
 
 
@@ -52,10 +59,7 @@ def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> None:
 
 
 def _search(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    spark, version = warehouse.spark, warehouse.latest(options.table)
-    # Named after the catalog's version, the model is fitted once for it and never used on another.
-    models = Warehouse(spark, warehouse.root, f"{options.table}.{version.number}")
-    search = CatalogSearch.fit_once(spark.read.parquet(version.path), models).approximate(options.probes)
+    spark, search = warehouse.spark, CatalogSearch.current(warehouse).approximate(options.probes)
     if options.queries:
         warehouse.publish(tables.SEARCH_RESULTS, answer_queries(search, spark.read.parquet(options.queries), warehouse))
     elif options.requests:
@@ -81,11 +85,12 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="skuloom")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
-    jobs.add_parser("normalize", parents=[common, feed], help="build the product table").set_defaults(job=_normalize)
+    jobs.add_parser("normalize", parents=[common, feed], help="build the catalog anew").set_defaults(job=_normalize)
+    jobs.add_parser("upsert", parents=[common, feed], help="merge a feed into it").set_defaults(job=_upsert)
     jobs.add_parser("harvest", parents=[common, pages], help="enrich it from pages").set_defaults(job=_harvest)
-    jobs.add_parser("ingest", parents=[common, feed, pages], help="do both").set_defaults(job=_ingest)
+    jobs.add_parser("ingest", parents=[common, feed, pages], help="normalize, then harvest").set_defaults(job=_ingest)
 
-    search = jobs.add_parser("search", parents=[common], help="search a published catalog")
+    search = jobs.add_parser("search", parents=[common], help="search the catalog in use")
     search.set_defaults(job=_search)
     source = search.add_mutually_exclusive_group(required=True)
     source.add_argument("query", nargs="?", help="words or a catalog number")
@@ -95,7 +100,6 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--category")
     search.add_argument("--top", type=int, default=DEFAULT_TOP_K)
     search.add_argument("--probes", type=int, help="visit only this many index cells per query (default: exact)")
-    search.add_argument("--table", default=tables.ENRICHED_PRODUCTS, help="the product table (default: %(default)s)")
     return parser
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,8 +94,8 @@ def rejected_cards(matched: DataFrame) -> DataFrame:
 
 
 def match_pages(pages: DataFrame, catalog: DataFrame, markup: CardMarkup = DEFAULT_MARKUP) -> DataFrame:
-    """The pages' cards with their matches. The HTML is parsed once, whatever reads the result."""
-    return CardMatching(materialize(extract_cards(pages, markup)), catalog).matched_cards()
+    """The pages' cards with their matches. They are parsed and matched once, whatever reads the result."""
+    return materialize(CardMatching(materialize(extract_cards(pages, markup)), catalog).matched_cards())
 
 
 class Harvest:
@@ -109,10 +111,10 @@ class Harvest:
         """The stored products that some card matches, as they are afterwards."""
         return apply_cards(self.stored, self.cards, "inner")
 
-    @property
+    @cached_property
     def inserted(self) -> DataFrame:
         """The products known only from a card."""
-        return card_only_products(self.cards)
+        return materialize(card_only_products(self.cards))
 
     @property
     def touched(self) -> DataFrame:
@@ -125,11 +127,18 @@ class Harvest:
         """The matched cards that call their product something else."""
         return self.cards.where("card_name != '' AND card_name != catalog_name")
 
-    def catalog(self) -> DataFrame:
-        """The whole catalog afterwards; new products follow the stored ones in card order."""
+    def catalog(self, run_name: str | None = None) -> DataFrame:
+        """The whole catalog afterwards; new products follow the stored ones in card order.
+
+        A named run also keeps each product's history: ``inserted_in`` is the run that inserted it,
+        and ``n_runs`` counts those that inserted or matched it.
+        """
         new = with_row_numbers(self.inserted, ["page_id", "card_no"], after=self.stored)
+        new = new.withColumns({"inserted_in": F.lit(run_name).cast("string"), "n_runs": F.lit(1)})
         everything = apply_cards(self.stored, self.cards, "left").unionByName(new, allowMissingColumns=True)
-        return everything.selectExpr(*self.stored.columns)
+        counted = everything.withColumn("n_runs", F.expr("coalesce(n_runs, 0) + int(n_cards IS NOT NULL)"))
+        history = [name for name in ("inserted_in", "n_runs") if run_name and name not in self.stored.columns]
+        return counted.selectExpr(*self.stored.columns, *history)
 
     def coverage(self) -> DataFrame:
         """For each manufacturer with a page, how many of its products still lack a description."""

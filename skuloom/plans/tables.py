@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from skuloom.operators.audit import as_sentences
 from skuloom.sources.warehouse import Warehouse
 
-# Product tables. Enrichment has a table of its own so that it never starts from its own output.
+# The catalog in use, which batch jobs replace or update and searches read.
 PRODUCTS = "products"
+
+# What streams and crawls keep.
 ENRICHED_PRODUCTS = "enriched_products"
 MERGED_ROWS = "merged_rows"
 FEED_RECORDS = "feed_records"
 PAGES = "pages"
 MATCHED_CARDS = "matched_cards"
+CATALOG_NUMBERS = "catalog_numbers"
 
 # Quarantine. Every row says why it was set aside.
 REFUSED_FILES = "refused_files"
@@ -22,7 +25,7 @@ REJECTED_ROWS = "rejected_rows"
 REJECTED_PRODUCTS = "rejected_products"
 REJECTED_CARDS = "rejected_cards"
 
-# Logs and reports. A stage publishes its counts last, so they also mark it as finished.
+# Logs and reports. Normalization publishes its counts last, so they also mark it as finished.
 FEED_LOG = "feed_log"
 FEED_COUNTS = "feed_counts"
 FEED_PROBLEMS = "feed_problems"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skuloom.operators.audit import HARVEST_SENTENCES
 from skuloom.operators.cards import changes_between_fetches, extract_cards
@@ -10,10 +11,12 @@ from skuloom.operators.enrichment import Harvest, rejected_cards
 from skuloom.operators.matching import CardMatching
 from skuloom.operators.normalization import Normalization
 from skuloom.plans import tables
-from skuloom.plans.harvest import harvest_pages
+from skuloom.plans.current import current_catalog
+from skuloom.plans.harvest import harvest_into_catalog, harvest_pages
 from skuloom.plans.ingest import ingest
 from skuloom.queries import inputs
 from skuloom.runtime import materialize
+from skuloom.sources.catalog import publish_catalog
 from skuloom.sources.warehouse import Warehouse
 
 _PRODUCT = ("sku", "name", "manufacturer", "category", "category_imputed", "pack_qty", "pack_unit", "price")
@@ -96,6 +99,20 @@ def harvest_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | N
     return harvest_pages(catalog, pages, warehouse or Warehouse.scratch(spark))
 
 
+def successive_harvests(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The catalog after one harvest for each UTC quarter of pages, each building on the one before."""
+    warehouse, pages = warehouse or Warehouse.scratch(spark), inputs.pages(spark, data_dir)
+    if not warehouse.versions(tables.PRODUCTS):
+        history = ("string(NULL) AS inserted_in", "0 AS n_runs")
+        publish_catalog(warehouse, tables.PRODUCTS, inputs.catalog(spark, data_dir).selectExpr("*", *history))
+
+    day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
+    quarter = F.expr(f"format_string('%04d-Q%d', year({day}), quarter({day}))")
+    for (name,) in sorted(pages.select(quarter).distinct().collect()):
+        harvest_into_catalog(pages.where(quarter == name), warehouse.for_run(name))
+    return current_catalog(warehouse)
+
+
 def ingest_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A catalog built from nothing: the normalized feed, enriched from the pages."""
     pages = inputs.pages(spark, data_dir)

@@ -8,13 +8,15 @@ from skuloom.operators import query_insights, search
 from skuloom.operators.postings import build_postings
 from skuloom.operators.ranking import FULL_RESULT
 from skuloom.operators.tfidf import FIELD_WEIGHTS
-from skuloom.operators.vector_index import DEFAULT_PROBES, VectorIndex
+from skuloom.operators.vector_index import DEFAULT_RECALL
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS
 from skuloom.plans import tables
 from skuloom.plans.indexes import save_vector_index
 from skuloom.plans.ingest import ingest_then_search
+from skuloom.plans.normalize import normalize_feed, upsert_into_catalog
 from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests, validate_requests
 from skuloom.queries import inputs
+from skuloom.sources.catalog import publish_catalog
 from skuloom.sources.warehouse import Warehouse
 
 
@@ -32,6 +34,22 @@ def ingest_and_search(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return ingest_then_search(*inputs.feed_and_aliases(spark, data_dir), pages, queries, warehouse)
 
 
+def search_current_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The same search after the feed is merged into the catalog in use, and after it replaces that catalog."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    feed, aliases = inputs.feed_and_aliases(spark, data_dir)
+
+    def results(stage: str) -> DataFrame:
+        found = CatalogSearch.current(warehouse).search(inputs.queries(spark, data_dir)).rows()
+        return found.selectExpr(f"'{stage}' AS stage", "*")
+
+    publish_catalog(warehouse, tables.PRODUCTS, inputs.catalog(spark, data_dir))
+    upsert_into_catalog(feed, aliases, warehouse)
+    upserted = results("upserted")
+    normalize_feed(feed, aliases, warehouse)
+    return upserted.union(results("normalized"))
+
+
 def request_parse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each raw request's status and decoded query; the refused ones are quarantined."""
     parsed = validate_requests(inputs.requests(spark, data_dir), warehouse or Warehouse.scratch(spark))
@@ -69,17 +87,16 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid search with an outside model's vectors, finding exactly the most similar products."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
-    products = inputs.vectors(spark, data_dir).join(catalog, "sku")
-    index = VectorIndex.build(search.index_entries(products, "embedding", EMBEDDING_DIMENSIONS), EMBEDDING_DIMENSIONS)
+    index = search.index_embeddings(catalog, inputs.vectors(spark, data_dir))
     return search.search_by_embedding(catalog, queries, index).rows()
 
 
 def approx_vector_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """``vector_search`` through a saved index, visiting only a few cells per query."""
+    """``vector_search`` through a saved index, visiting just enough cells to find nearly all results."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
     products, warehouse = inputs.vectors(spark, data_dir).join(catalog, "sku"), warehouse or Warehouse.scratch(spark)
     index = save_vector_index(products, "embedding", EMBEDDING_DIMENSIONS, tables.EMBEDDING_INDEX, warehouse)
-    return search.search_by_embedding(catalog, queries, index, DEFAULT_PROBES).rows()
+    return search.search_by_embedding(catalog, queries, index, DEFAULT_RECALL).rows()
 
 
 def sku_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """The command line, from files to a search result."""
 
 from skuloom import cli
+from skuloom.plans.current import current_catalog
+from tests.support import tuples
 from tests.test_harvest import card
 from tests.test_sources import HEADER, write_files
 
@@ -17,3 +19,29 @@ def test_ingest_files_then_search(spark, tmp_path, warehouse, capsys, monkeypatc
     cli.main(["search", "--warehouse", warehouse.root, "milligram", "--category", "aparatura pomiarowa"])
     printed = capsys.readouterr().out
     assert "AB-20002" in printed and "semantic" in printed and "AB-10001" not in printed
+
+
+def test_every_job_builds_on_the_catalog_in_use(spark, tmp_path, warehouse, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    def run(job, *arguments):
+        cli.main([job, "--warehouse", warehouse.root, *arguments])
+        return capsys.readouterr().out
+
+    def texts():
+        return dict(tuples(current_catalog(warehouse), "sku", "search_text"))
+
+    lists = write_files(tmp_path / "lists", {"1.csv": f"{HEADER}\nBeaker,AB-10001,Acme,,,,\nScale,CD-20002,Codex,,,,"})
+    first = write_files(tmp_path / "a", {"1.html": card("AB-10001", description="Low") + card("AB-77777", "Flask")})
+    second = write_files(tmp_path / "b", {"1.html": card("CD-20002", "Scale", "Fine")})
+    run("normalize", "--feed-folder", lists)
+    run("harvest", "--site", first, "Acme", "AB-")
+    run("harvest", "--site", second, "Codex", "CD-")
+    run("upsert", "--feed-folder", lists)
+    assert "already holds" in run("harvest", "--site", second, "Codex", "CD-")
+    assert texts() == {"AB-10001": "Beaker | Acme | Low", "AB-77777": "Flask", "CD-20002": "Scale | Codex | Fine"}
+
+    run("normalize", "--feed-folder", write_files(tmp_path / "new", {"1.csv": f"{HEADER}\nBalance,CD-20002,Codex,,,,"}))
+    assert "Balance" in run("search", "CD-20002")
+    run("harvest", "--site", second, "Codex", "CD-")
+    assert texts() == {"CD-20002": "Balance | Codex | Fine"}
