@@ -51,7 +51,7 @@ def _rows(batches: Iterable[pa.RecordBatch], columns: Sequence[str]) -> Iterator
         for file in batch.to_pylist():
             try:
                 for number, (cells, ragged) in enumerate(_records(file["content"] or b"", columns), 1):
-                    yield file["file_id"], file["records_before"] + number, cells, ragged, None, None
+                    yield file["file_id"], file["records_before"] + number, cells, ragged, file["path"], None
             except RefusedFile as refusal:
                 yield file["file_id"], None, None, None, file["path"], str(refusal)
 

@@ -6,12 +6,12 @@ one. Price lists reorder, add and omit columns, so each file is read by its own
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skuloom.kernels import csv_records
+from skuloom.sources.filesystem import listed_files
 from skuloom.sources.large_csv import cut_into_files
 
 # The header names that a price list must have, and the feed columns they fill.
@@ -45,28 +45,38 @@ def _identified(scan: DataFrame, *columns: str) -> DataFrame:
     return located.select(F.coalesce(_numbered_id(), by_time).alias("file_id"), "*").drop("modified")
 
 
+def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
+
+
 def _zero_byte_files(files: DataFrame) -> DataFrame:
     """The files that Spark lists but, having no bytes to read, gives no row for."""
-    listed = files.sparkSession.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
     with_rows = files.selectExpr("substring_index(_metadata.file_path, '/', -1) AS name")
-    unread = listed.selectExpr("*", "substring_index(path, '/', -1) AS name").join(with_rows, "name", "left_anti")
-    return unread.select(_numbered_id().alias("file_id"), "path")
+    listed = listed_files(files).selectExpr("path", "substring_index(path, '/', -1) AS name")
+    unread = listed.join(with_rows, "name", "left_anti").select(_numbered_id().alias("file_id"), "path")
+    return unread.selectExpr("*", "binary('') AS content", "0L AS records_before")
+
+
+def empty_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of ``read_feed_folder`` that ``watch_feed_folder`` cannot give: those of files without a byte."""
+    return _zero_byte_files(_csv_files(spark, folder))
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """A folder's CSV files as ``(file_id, path, content, records_before)``, large ones in several rows.
 
     ``file_id`` is the order of arrival: the number of a file named like ``17.csv``, else a value
-    that ascends with its modification time.
+    that ascends with its modification time. Files can tie in it, as ``7.csv`` and ``007.csv`` do;
+    their names then decide.
     """
-    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
+    files = _csv_files(spark, folder)
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     found = _identified(files.where(f"NOT {is_large}"), "content", "0L AS records_before")
     if not files.where(is_large).isEmpty():
         text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(is_large)
         lines = _identified(text, "_metadata.file_block_start AS split_start", "binary(value) AS line")
         found = found.unionByName(cut_into_files(lines, PIECE_BYTES))
-    return found.unionByName(_zero_byte_files(files), allowMissingColumns=True)
+    return found.unionByName(_zero_byte_files(files))
 
 
 def watch_feed_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -85,9 +95,13 @@ def parse_feed_files(files: DataFrame) -> DataFrame:
 
 
 def feed_records(parsed: DataFrame) -> DataFrame:
-    """The records of the accepted files, with untrimmed cells and empty ones as null."""
+    """The records of the accepted files, with untrimmed cells and empty ones as null.
+
+    ``file_id``, ``file_name`` and ``record_no`` together identify a record and give the feed's order.
+    """
+    file_name = "substring_index(path, '/', -1) AS file_name"
     cells = [f"nullif(cells[{at}], '') AS {column}" for at, column in enumerate(HEADER_COLUMNS.values())]
-    return parsed.where("refusal IS NULL").selectExpr("file_id", "record_no", *cells, "ragged")
+    return parsed.where("refusal IS NULL").selectExpr("file_id", file_name, "record_no", *cells, "ragged")
 
 
 def refused_files(parsed: DataFrame) -> DataFrame:

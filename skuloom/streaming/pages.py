@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skuloom.operators.cards import DEFAULT_MARKUP, CardMarkup, extract_cards
@@ -10,35 +11,46 @@ from skuloom.operators.enrichment import apply_cards, card_only_products, reject
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.matching import CardMatching
 from skuloom.plans import tables
-from skuloom.runtime import run_together
+from skuloom.runtime import materialize, run_together
 from skuloom.sources.catalog import check_catalog
 from skuloom.sources.warehouse import Warehouse
 from skuloom.streaming.sinks import AppendTable, KeyedTable, start_batches
 
+_INITIALS = 2  # Catalog numbers are stored by this many leading characters.
+
 
 class HarvestStream:
     """Keeps ``table`` equal to the starting catalog enriched by all pages seen so far.
 
     Every card is matched once, against the starting catalog, and logged. The products that a batch
     touches are then rebuilt from their starting state and all their logged cards, so a late page
-    takes its proper place and no text is appended twice.
+    takes its proper place and no text is appended twice. A batch reads only the buckets of these
+    products, and for matching those of the catalog numbers that begin like its own.
     """
 
     def __init__(self, catalog: DataFrame, warehouse: Warehouse, markup: CardMarkup = DEFAULT_MARKUP):
         self._warehouse, self._markup = warehouse, markup
-        self._cards = KeyedTable(warehouse, tables.MATCHED_CARDS, ["product", "page_id", "card_no"])
+        card_keys, initials = ["product", "page_id", "card_no"], F.substring("sku", 1, _INITIALS)
+        self._cards = KeyedTable(warehouse, tables.MATCHED_CARDS, card_keys, cluster_by=F.col("product"))
+        self._numbers = KeyedTable(warehouse, tables.CATALOG_NUMBERS, ["sku"], cluster_by=initials)
         self.rejected_cards = AppendTable(warehouse, tables.REJECTED_CARDS)
-        self.table = KeyedTable(warehouse, tables.ENRICHED_PRODUCTS, ["sku"], check_catalog)
+        self.table = KeyedTable(warehouse, tables.ENRICHED_PRODUCTS, ["sku"], check_catalog, F.col("sku"))
         self.table.create(catalog.drop("row_no"))
-        self._starting_catalog = self.table.read(before=1)
+        self._numbers.create(self.table.read(before=1).select("sku", "name"))
 
     def start(self, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of pages."""
         return [start_batches(extract_cards(pages, self._markup), "harvest", self._warehouse, self.take, every)]
 
+    def _possible_matches(self, cards: DataFrame) -> DataFrame:
+        """A card's product has the card's number or the page's prefix, unless that is too short to tell."""
+        if not cards.where(F.length("sku_prefix") < _INITIALS).isEmpty():
+            return self._numbers.read()
+        return self._numbers.read(near=cards.selectExpr("explode(array(sku_raw, sku_prefix)) AS sku"))
+
     def take(self, cards: DataFrame, batch: int) -> None:
         """Match one batch of cards and upsert the products they concern."""
-        matched = CardMatching(cards, self._starting_catalog).matched_cards()
+        matched = materialize(CardMatching(cards, self._possible_matches(cards)).matched_cards())
         logged = matched.selectExpr("*", "coalesce(sku, sku_raw) AS product")
         self._cards.create(logged.schema)
         touched, *_ = run_together(
@@ -47,6 +59,6 @@ class HarvestStream:
             lambda: self._cards.apply(logged, batch),
             lambda: self.rejected_cards.append(rejected_cards(matched), batch),
         )
-        history = touched.join_to(self._cards.read(), ["product"], "left_semi")
-        updated = apply_cards(self._starting_catalog, history, "inner")
+        history = touched.join_to(self._cards.read(before=batch + 1, near=touched.table), ["product"], "left_semi")
+        updated = apply_cards(self.table.read(before=1, near=touched.table.toDF("sku")), history, "inner")
         self.table.apply(updated.unionByName(card_only_products(history), allowMissingColumns=True), batch)

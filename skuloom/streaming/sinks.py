@@ -10,20 +10,26 @@ with ``Warehouse.read``.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
+from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from skuloom.runtime import scratch_path
+from skuloom.runtime import briefly_stored
 from skuloom.sources.warehouse import Version, Warehouse
 
 COMPACT_EVERY = 20
 
+BUCKETS_SETTING = "spark.skuloom.streamBuckets"
+DEFAULT_BUCKETS = 32
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
+_CHANGE_FIELDS = [StructField("_batch", LongType()), StructField("_deleted", BooleanType())]
 
 
 def start_batches(
@@ -32,15 +38,13 @@ def start_batches(
     """Call ``handle`` with each micro-batch and its number, counted from 1.
 
     The query polls at the interval ``every``, or without one stops when it has caught up. A batch
-    is first written to the shared folder, so that the handler may read it repeatedly and plans
+    is held in the shared folder meanwhile, so that the handler may read it repeatedly and plans
     its work in the caller's session, where adaptive execution applies.
     """
-    spark = warehouse.spark
 
     def take(batch: DataFrame, batch_id: int) -> None:
-        path = scratch_path(spark, name)
-        batch.write.parquet(path)
-        handle(spark.read.schema(batch.schema).parquet(path), batch_id + 1)
+        with briefly_stored(batch, name, warehouse.spark) as rows:
+            handle(rows, batch_id + 1)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(**trigger)
@@ -73,33 +77,55 @@ class KeyedTable:
 
     A batch writes only the rows it changes, and reading lays those over the last full snapshot.
     Every ``COMPACT_EVERY`` batches a new snapshot is written instead.
+
+    ``cluster_by``, an expression over the keys, partitions all of these into hash buckets, so that
+    a batch can read just the buckets it touches. Their number is that of
+    ``spark.skuloom.streamBuckets`` when the table is created, and is stored with it.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], check: Callable | None = None):
-        self._snapshots = Warehouse(warehouse.spark, warehouse.root, _SNAPSHOT)
-        self._changes = Warehouse(warehouse.spark, warehouse.root, _CHANGES)
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        keys: Sequence[str],
+        check: Callable | None = None,
+        cluster_by: Column | None = None,
+    ):
+        self._snapshots, self._changes = warehouse.for_run(_SNAPSHOT), warehouse.for_run(_CHANGES)
         self._name, self._keys, self._check = name, list(keys), check
-        self._schema: StructType | None = None
+        self._cluster_by = F.lit(0) if cluster_by is None else cluster_by
 
     def create(self, rows: DataFrame | StructType) -> None:
         """Give the table its starting rows, or just a schema, unless it exists already."""
-        if isinstance(rows, StructType):
-            rows = _read(self._snapshots, [], rows)
-        if not self._snapshots.versions(self._name, 0):
-            self._schema = self._snapshots.publish(self._name, rows, number=0).schema
-
-    def _stored_schema(self) -> StructType:
-        self._schema = self._schema or self._snapshots.read(self._name, _SNAPSHOT).schema
-        return self._schema
-
-    def _layers(self, before: int | None) -> tuple[DataFrame, DataFrame | None]:
-        published = self._snapshots.versions(self._name)
-        versions = [version for version in published if before is None or version.number < before]
-        schema = self._stored_schema()
-        last = max(at for at, version in enumerate(versions) if version.run_id == _SNAPSHOT)
-        marked = StructType([*schema]).add("_batch", "long").add("_deleted", "boolean")
-        changes = _read(self._changes, versions[last + 1 :], marked) if versions[last + 1 :] else None
-        return _read(self._snapshots, [versions[last]], schema), changes
+        if self._snapshots.versions(self._name, 0):
+            return
+        spark = self._snapshots.spark
+        rows = _read(self._snapshots, [], rows) if isinstance(rows, StructType) else rows
+        n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        layout = F.lit(rows.schema.toNullable().json()).alias("schema"), F.lit(n_buckets).alias("n_buckets")
+        self._snapshots.publish(f"{self._name}_layout", spark.range(0, 1, 1, 1).select(*layout))
+        self._publish(self._snapshots, rows, None, 0)
+
+    @cached_property
+    def _layout(self) -> tuple[StructType, int]:
+        schema, n_buckets = self._snapshots.read(f"{self._name}_layout").first()
+        return StructType.fromJson(json.loads(schema)), n_buckets
+
+    @property
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self._cluster_by), self._layout[1]).cast("int")
+
+    def _publish(self, store: Warehouse, rows: DataFrame, check: Callable | None, batch: int) -> None:
+        bucketed = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
+        store.publish(self._name, bucketed, check, number=batch, partition_by=["_bucket"])
+
+    def _since_snapshot(self, before: int | None) -> list[Version]:
+        """The last snapshot before a batch, and the changes that follow it."""
+        recent = () if before is None else range(max(before - COMPACT_EVERY, 0), before)
+        versions = self._snapshots.versions(self._name, *recent)
+        if all(version.run_id != _SNAPSHOT for version in versions):
+            versions = [version for version in self._snapshots.versions(self._name) if version.number < before]
+        return versions[max(at for at, version in enumerate(versions) if version.run_id == _SNAPSHOT) :]
 
     def _overlay(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         values = ", ".join(changes.drop(*self._keys).columns)
@@ -107,21 +133,33 @@ class KeyedTable:
         written = latest.select(*self._keys, "_latest.*").where("NOT _deleted").selectExpr(*rows.columns)
         return written.unionByName(rows.join(changes, self._keys, "left_anti"))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as a given batch found them."""
-        snapshot, changes = self._layers(before)
-        return snapshot if changes is None else self._overlay(snapshot, changes)
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as a given batch found them.
+
+        With ``near``, only the buckets are read that its rows would fall into.
+        """
+        wanted = F.lit(True)
+        if near is not None:
+            wanted = F.col("_bucket").isin([bucket for (bucket,) in near.select(self._bucket).distinct().collect()])
+
+        def layer(version: Version, fields: list[StructField]) -> DataFrame:
+            schema = StructType([*self._layout[0], *fields]).add("_bucket", "integer")
+            return _read(self._snapshots, [version], schema).where(wanted).drop("_bucket")
+
+        snapshot, *later = self._since_snapshot(before)
+        rows, changes = layer(snapshot, []), [layer(version, _CHANGE_FIELDS) for version in later]
+        return self._overlay(rows, reduce(DataFrame.union, changes)) if changes else rows
 
     def apply(self, upserts: DataFrame, batch: int, deleted_keys: DataFrame | None = None) -> None:
         """Publish a batch's changes at once, unless they are there already."""
         if self._changes.versions(self._name, batch):
             return
-        changes = upserts.selectExpr(*self._stored_schema().names, f"{batch}L AS _batch", "false AS _deleted")
+        changes = upserts.selectExpr(*self._layout[0].names, f"{batch}L AS _batch", "false AS _deleted")
         if deleted_keys is not None:
             deletions = deleted_keys.selectExpr(*self._keys, f"{batch}L AS _batch", "true AS _deleted")
             changes = changes.unionByName(deletions, allowMissingColumns=True)
         if batch % COMPACT_EVERY == 0:
-            self._snapshots.publish(self._name, self._overlay(self.read(batch), changes), self._check, number=batch)
+            self._publish(self._snapshots, self._overlay(self.read(batch), changes), self._check, batch)
         else:
             check = self._check and (lambda written: self._check(written.where("NOT _deleted")))
-            self._changes.publish(self._name, changes, check, number=batch)
+            self._publish(self._changes, changes, check, batch)

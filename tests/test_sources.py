@@ -7,6 +7,7 @@ import random
 import pytest
 from pyspark.errors import PySparkException
 
+from skuloom.operators.dedup import merge_by_sku
 from skuloom.plans import tables
 from skuloom.plans.harvest import store_page_folder
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, scan_feed_folder
@@ -140,3 +141,10 @@ def test_a_failed_write_is_invisible_and_a_table_can_replace_itself(spark, wareh
     assert later.has_published("numbers")
     assert tuples(warehouse.read("numbers"), "id") == [(10,), (11,), (12,)]
     assert tuples(later.read("numbers", warehouse.run_id), "id") == [(0,), (1,), (2,)]
+
+
+def test_files_with_the_same_number_are_ordered_by_name(spark, tmp_path, warehouse):
+    files = {"7.csv": f"{HEADER}\nLater,A,m,,,,", "007.csv": f"{HEADER}\nEarlier,A,m,,,,"}
+    feed = feed_from_folder(write_files(tmp_path / "lists", files), warehouse)
+    assert feed.select("src_order").distinct().count() == 2
+    assert tuples(merge_by_sku(feed), "name") == [("Earlier",)]

@@ -11,13 +11,25 @@ from pyspark.errors import StreamingQueryException
 from skuloom.queries import inputs, search
 from skuloom.schemas import INPUT_TABLES
 from skuloom.sources.aliases import alias_table
-from skuloom.sources.feed_files import watch_feed_folder
+from skuloom.sources.feed_files import parse_feed_files, read_feed_folder, refused_files
 from skuloom.streaming import sinks
 from skuloom.streaming.feeds import CatalogStream, FeedFileStream, FeedQualityStream, MergeStream
 from skuloom.streaming.pages import HarvestStream
 from skuloom.streaming.requests import SearchStream, TrafficStream
 from tests import brute_force
-from tests.support import arrow_table, assert_same, feed_records, frame, rows, sql_rows, stored, tuples, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same,
+    feed_records,
+    frame,
+    physical_plan,
+    rows,
+    sql_rows,
+    stored,
+    tuples,
+    write_tables,
+)
+from tests.test_harvest import card
 from tests.test_sources import HEADER, write_files
 
 
@@ -88,15 +100,17 @@ def test_a_keyed_table_through_changes_repeats_and_compaction(spark, warehouse,
 
 def test_files_are_appended_exactly_once(spark, tmp_path, warehouse):
     folder = write_files(tmp_path / "lists", {"2.csv": f'{HEADER}\n a  b , A ,,POMIARY,x5,"1,5 zl",\nno number,,m,,,,'})
-    files = watch_feed_folder(spark, folder)
-    crash_after_writing(FeedFileStream(alias_table(spark), warehouse), files)
+    write_files(tmp_path / "lists", {"4.csv": ""})
+    crash_after_writing(FeedFileStream(alias_table(spark), warehouse), folder)
     write_files(tmp_path / "lists", {"1.csv": f"{HEADER}\nagain,A", "3.csv": "not a price list"})
-    job = catch_up(FeedFileStream(alias_table(spark), warehouse), files)
+    job = catch_up(FeedFileStream(alias_table(spark), warehouse), folder)
+    catch_up(job, write_files(tmp_path / "lists", {"5.csv": ""}))
     assert tuples(job.table.read(), *job.table.read().columns) == [
-        (1, 1, "A", "again", None, None, None, None, None, True, None),
-        (2, 1, "A", "a b", None, "Aparatura pomiarowa", 5, "szt", 1.5, False, None),
+        (1, "1.csv", 1, "A", "again", None, None, None, None, None, True, None),
+        (2, "2.csv", 1, "A", "a b", None, "Aparatura pomiarowa", 5, "szt", 1.5, False, None),
     ]
-    assert tuples(job.refused_files.read(), "file_id") == [(3,)]
+    assert tuples(job.refused_files.read(), "file_id") == [(3,), (4,), (5,)]
+    assert_same(job.refused_files.read(), refused_files(parse_feed_files(read_feed_folder(spark, folder))))
     assert tuples(job.rejected_rows.read(), "name") == [("no number",)]
 
 
@@ -189,3 +203,28 @@ def test_hourly_traffic(spark, tmp_path, data_dir, warehouse):
     counts = [Counter(hours[request_id] for request_id in kind) for kind in kinds]
     found = job.table.read()
     assert tuples(found, *found.columns) == [(hour, *(count[hour] for count in counts)) for hour in sorted(counts[0])]
+
+
+@pytest.mark.parametrize("table", ["feed_rows", "snapshot_pages"])
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, tiny_dir, warehouse, monkeypatch, table):
+    if table == "feed_rows":
+        job, late = CatalogStream(inputs.aliases(spark, tiny_dir), warehouse), feed_records({"src_order": -1})
+    else:
+        job = HarvestStream(inputs.catalog(spark, tiny_dir), warehouse)
+        late = [{"page_id": -1, "manufacturer": "Acme", "sku_prefix": "AB-", "html": card("AB-10001")}]
+    inbox = Inbox(spark, tmp_path / "inbox", table)
+    inbox.deliver(stored(tiny_dir, table))
+    catch_up(job, inbox.stream)
+
+    shares, read = [], sinks.KeyedTable.read
+
+    def measured(state, before=None, near=None):
+        shares.append(read(state, before, near).count() / read(state, before).count())
+        return read(state, before, near)
+
+    monkeypatch.setattr(sinks.KeyedTable, "read", measured)
+    inbox.deliver(late)
+    catch_up(job, inbox.stream)
+    assert len(shares) >= 2 and max(shares) < 0.35
+    pruned = read(job.table, near=frame(spark, "sku string, name string", [("AB-10001", "Beaker")]))
+    assert ("AB-10001",) in tuples(pruned, "sku") and "PartitionFilters: []" not in physical_plan(pruned)
