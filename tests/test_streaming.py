@@ -227,4 +227,4 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, tiny_dir, war
     catch_up(job, inbox.stream)
     assert len(shares) >= 2 and max(shares) < 0.35
     pruned = read(job.table, near=frame(spark, "sku string, name string", [("AB-10001", "Beaker")]))
-    assert ("AB-10001",) in tuples(pruned, "sku") and "PartitionFilters: []" not in physical_plan(pruned)
+    assert ("AB-10001",) in tuples(pruned, "sku") and "PartitionFilters: [isnotnull(_bucket" in physical_plan(pruned)
