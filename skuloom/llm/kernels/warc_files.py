@@ -16,6 +16,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import TaskContext
 
 from skuloom.llm.kernels.texts import Batches, slices
 
@@ -73,16 +74,25 @@ def _resource_record(page_id: int | None, url: str | None, block: bytes, date: s
     return f"WARC/1.1\r\n{lines}\r\n".encode() + block + _RECORD_END
 
 
-def write_files(batches: Batches, folder: str, date: str) -> Iterator[pa.RecordBatch]:
-    """Write ``(file, page_id, url, text)``, sorted by file. A file gets its name only once it is whole."""
+def _numbered_by_file(batches: Batches, file_bytes: int) -> Iterator[tuple[int, dict]]:
+    content_bytes = 0
+    for page in (page for batch in slices(batches) for page in batch.to_pylist()):
+        yield content_bytes // file_bytes, page
+        content_bytes += len(page["text"] or b"")
+
+
+def write_files(
+    batches: Batches, folder: str, date: str, file_bytes: int, compressed: bool
+) -> Iterator[pa.RecordBatch]:
+    """Write a task's ``(page_id, url, text)`` as a series of files. Each gets its name only once it is whole."""
     system, root = locate(folder)
-    pages = (page for batch in slices(batches) for page in batch.to_pylist())
-    for name, own_pages in groupby(pages, itemgetter("file")):
+    for number, own_pages in groupby(_numbered_by_file(batches, file_bytes), itemgetter(0)):
+        name = f"pages-{TaskContext.get().partitionId():05d}-{number:05d}.warc" + ".gz" * compressed
         unfinished, n_records = f"{root}/.{name}.{uuid.uuid4().hex}", 0
         with system.open_output_stream(unfinished, compression=None, buffer_size=_BUFFER_BYTES) as file:
-            for page in own_pages:
+            for _, page in own_pages:
                 record = _resource_record(page["page_id"], page["url"], page["text"] or b"", date)
-                file.write(zlib.compress(record, 1, _GZIP_FORMAT) if name.endswith(".gz") else record)
+                file.write(zlib.compress(record, 1, _GZIP_FORMAT) if compressed else record)
                 n_records += 1
             n_bytes = file.tell()
         system.move(unfinished, f"{root}/{name}")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skuloom.llm.kernels.warc_files import SEGMENTS, scan_files, write_files
-from skuloom.runtime import materialize, spread_by
+from skuloom.runtime import materialize
 from skuloom.sources.filesystem import make_folder, qualified
 
 
@@ -27,18 +27,20 @@ def write_warc(
 
     Every row becomes a resource record with a block digest, in a gzip member of its own if
     ``compressed``. A null page is an empty record, and a null URL is written as ``about:blank``.
-    Rows are hashed into files of about ``file_bytes`` of content and sorted there, so the same rows
-    always give the same bytes, also when a task runs twice.
+    Nothing is shuffled: each task sorts its own rows and starts a new file after ``file_bytes`` of
+    content. A task that runs twice therefore writes the same files again.
     """
     records = pages.selectExpr("page_id", "make_valid_utf8(url) AS url", "binary(html) AS text")
-    n_files = 1 + records.selectExpr("coalesce(sum(length(text)), 0)").first()[0] // file_bytes
-    name = F.format_string("pages-%05d.warc" + ".gz" * compressed, F.pmod(F.xxhash64("page_id", "url"), n_files))
-    in_files = spread_by(records.withColumn("file", name), "file").sortWithinPartitions("file", *records.columns)
-
     make_folder(pages.sparkSession, folder)
-    date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(write_files, folder=qualified(pages.sparkSession, folder), date=date)
-    return materialize(in_files.mapInArrow(write, "file string, n_records bigint, n_bytes bigint"))
+    write = partial(
+        write_files,
+        folder=qualified(pages.sparkSession, folder),
+        date=captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
+        file_bytes=file_bytes,
+        compressed=compressed,
+    )
+    in_order = records.sortWithinPartitions(*records.columns)
+    return materialize(in_order.mapInArrow(write, "file string, n_records bigint, n_bytes bigint"))
 
 
 def scan_warc(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:

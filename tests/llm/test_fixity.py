@@ -24,7 +24,9 @@ class Replicas:
     def __init__(self, spark, root, names, compressed=True):
         self.spark, self.folders = spark, {name: str(root / f"copy {name}") for name in names}
         first, *others = self.folders.values()
-        file = write_warc(table(spark, "pages", PAGES), first, CAPTURED_AT, compressed=compressed).first()["file"]
+        file = write_warc(
+            table(spark, "pages", PAGES).coalesce(1), first, CAPTURED_AT, compressed=compressed
+        ).first()["file"]
         for other in others:
             shutil.copytree(first, other)
         self.paths = {name: root / f"copy {name}" / file for name in names}
