@@ -23,6 +23,18 @@ class Version(NamedTuple):
     path: str
 
 
+class Draft(NamedTuple):
+    """A written and checked version that no reader sees yet."""
+
+    rows: DataFrame
+    path: str
+
+    def publish(self) -> DataFrame:
+        """Make this the table's current version, and return its rows."""
+        touch(self.rows.sparkSession, f"{self.path}/{_MARKER}")
+        return self.rows
+
+
 class Warehouse:
     """Named tables under one root, each replaced by write, check, publish.
 
@@ -50,7 +62,11 @@ class Warehouse:
         """The same tables, to be written under another run id."""
         return Warehouse(self.spark, self.root, run_id)
 
-    def publish(
+    def publish(self, name: str, rows: DataFrame, *arguments, **options) -> DataFrame:
+        """Replace a table with ``rows`` and return them as written; the options are those of ``draft``."""
+        return self.draft(name, rows, *arguments, **options).publish()
+
+    def draft(
         self,
         name: str,
         rows: DataFrame,
@@ -58,8 +74,8 @@ class Warehouse:
         file_format: str = "parquet",
         number: int | None = None,
         partition_by: Sequence[str] = (),
-    ) -> DataFrame:
-        """Replace a table with ``rows`` and return them as written.
+    ) -> Draft:
+        """Write ``rows`` as a table's next version.
 
         ``check`` sees the written files, so the rows are computed only once; if it raises, the
         table stays as it was. ``number`` fixes the version number, which otherwise counts up.
@@ -71,8 +87,7 @@ class Warehouse:
         written = self.spark.read.format(file_format).schema(rows.schema).load(path)
         if check:
             check(written)
-        touch(self.spark, f"{path}/{_MARKER}")
-        return written
+        return Draft(written, path)
 
     def versions(self, name: str, *numbers: int) -> list[Version]:
         """A table's published versions, oldest first; with ``numbers``, only those."""

@@ -33,13 +33,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(autouse=True)
 def only_scalable_plans(monkeypatch):
     """Check the plan of everything that a test makes the library checkpoint or publish."""
-    checkpoint, publish = DataFrame.checkpoint, Warehouse.publish
+    checkpoint, draft = DataFrame.checkpoint, Warehouse.draft
 
-    def checked_publish(warehouse, name, rows, *arguments, **options):
-        return publish(warehouse, name, assert_scalable(rows), *arguments, **options)
+    def checked_draft(warehouse, name, rows, *arguments, **options):
+        return draft(warehouse, name, assert_scalable(rows), *arguments, **options)
 
     monkeypatch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(assert_scalable(rows)))
-    monkeypatch.setattr(Warehouse, "publish", checked_publish)
+    monkeypatch.setattr(Warehouse, "draft", checked_draft)
 
 
 def _sample(name):
