@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from skuloom.llm.corpus import DOC_ID
 from skuloom.llm.kernels.windows import ID_BYTES, TASK_SHIFT, merge_leftovers, pack_partition
 from skuloom.llm.tokenizer import TokenizerFile
-from skuloom.runtime import store
+from skuloom.runtime import store, tasks_for
 
-_TASKS_PER_MERGE = 32
+_TASKS_PER_MERGE = 8
 
 _SEQUENCES = """
     sequence_id bigint,
@@ -36,8 +36,8 @@ def pack_documents(
     leave over ``max_padding`` ids unused, the document's head fills them; ``max_padding=capacity``
     never cuts what would fit one sequence.
 
-    Only the windows still open at the end are shuffled. Those of 32 tasks at a time are packed anew,
-    which leaves one sequence at most with more padding.
+    Only the windows still open at the end are shuffled. Those of eight tasks at a time are packed
+    anew, which bounds a merge at any size and leaves one of its sequences at most with more padding.
 
     ``token_ids`` are little-endian unsigned 32-bit values, without padding. ``pieces`` lists, in
     order, ``(doc_id, start, length, doc_tokens, offset)``: where each lies in its document and in the
@@ -54,7 +54,8 @@ def pack_documents(
     packed = store(texts.mapInArrow(pack, _SEQUENCES), "sequences", "leftover")
     merged = (
         packed.where("leftover")
-        .withColumn("merge_no", F.expr(f"shiftright(sequence_id, {TASK_SHIFT}) DIV {_TASKS_PER_MERGE}"))
+        .withColumn("merge_no", F.expr(f"int(shiftright(sequence_id, {TASK_SHIFT}) DIV {_TASKS_PER_MERGE})"))
+        .repartitionById(tasks_for(packed), "merge_no")
         .groupBy("merge_no")
         .applyInArrow(lambda leftovers: merge_leftovers(leftovers, **limits), _SEQUENCES)
     )
