@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from skuloom.functions.scoring import DEFAULT_TOP_K
 from skuloom.plans import tables
+from skuloom.plans.current import current_catalog
 from skuloom.plans.harvest import harvest_into_catalog
 from skuloom.plans.ingest import ingest
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, upsert_into_catalog
+from skuloom.plans.reconcile import reconcile_catalog
 from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests
 from skuloom.session import build_session
 from skuloom.sources.aliases import alias_table
@@ -53,6 +55,11 @@ def _harvest(options: argparse.Namespace, warehouse: Warehouse) -> None:
     _report(warehouse, tables.HARVEST_COUNTS)
 
 
+def _reconcile(options: argparse.Namespace, warehouse: Warehouse) -> None:
+    reconcile_catalog(current_catalog(warehouse), warehouse)
+    warehouse.read(tables.RECONCILE_LOG).groupBy("event").count().show()
+
+
 def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> None:
     ingest(*_feed_and_aliases(options, warehouse), _pages(options, warehouse), warehouse)
     _report(warehouse, tables.FEED_COUNTS, tables.HARVEST_COUNTS)
@@ -89,6 +96,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("upsert", parents=[common, feed], help="merge a feed into it").set_defaults(job=_upsert)
     jobs.add_parser("harvest", parents=[common, pages], help="enrich it from pages").set_defaults(job=_harvest)
     jobs.add_parser("ingest", parents=[common, feed, pages], help="normalize, then harvest").set_defaults(job=_ingest)
+    jobs.add_parser("reconcile", parents=[common], help="fold in mistyped page products").set_defaults(job=_reconcile)
 
     search = jobs.add_parser("search", parents=[common], help="search the catalog in use")
     search.set_defaults(job=_search)

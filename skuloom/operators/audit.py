@@ -37,6 +37,11 @@ HARVEST_SENTENCES = {
     "card_rejected": "Card {card_no} of page {page_id} lacks a catalog number or a name and is set aside.",
     "without_description": "{manufacturer} still has {n} products without a description.",
 }
+RECONCILE_SENTENCES = {
+    "product_folded": "{sku}, known only from a page, is read as a typo for {other_sku} and folded into it.",
+    "no_candidate": "{sku}, known only from a page, resembles no product and stays.",
+    "several_candidates": "{sku}, known only from a page, could be any of {n} products and stays for review.",
+}
 
 
 def combine(columns: Sequence[str], *events: DataFrame) -> DataFrame:

@@ -96,18 +96,11 @@ def two_edit_links(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame
     )
 
 
-def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
-    """Pair up the distinct texts that are one or two edits apart and agree on the ``same`` columns.
-
-    Returns these columns, ``<text>_a`` < ``<text>_b`` and ``distance``; nulls count as equal.
-    Such texts become equal when each loses at most two characters. Only texts that share one of
-    these remainders are compared, and how many can share one does not grow with their group.
-    """
-    candidates = _with_groupmates(rows, text, same)
-
+def _remainders(members: DataFrame) -> DataFrame:
+    """``(text, remainder)``: a hash of the group and of each way for the text to lose at most two characters."""
     # Within a run of equal characters, it makes no difference which one is lost.
-    remainders = (
-        spread_by(candidates.select("text", "fields_hash"), "text")
+    return (
+        spread_by(members.select("text", "fields_hash"), "text")
         .selectExpr("*", "explode(sequence(0, length(text))) AS later")
         .where("later = 0 OR substring(text, later, 1) != substring(text, later + 1, 1)")
         .selectExpr("*", f"{_without('text', 'later')} AS shorter")
@@ -115,10 +108,15 @@ def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame
         .where("earlier < 2 OR substring(shorter, earlier, 1) != substring(shorter, earlier - 1, 1)")
         .selectExpr("text", f"xxhash64(fields_hash, {_without('shorter', 'earlier')}) AS remainder")
     )
+
+
+def _sharing_remainders(left: DataFrame, right: DataFrame, text: str, wanted: str) -> DataFrame:
+    """The texts ``a`` on the left and ``b`` on the right that are ``wanted``, of one group and within two edits."""
     close = (
-        remainders.selectExpr("remainder", "text AS a")
-        .join(remainders.selectExpr("remainder", "text AS b").hint("merge"), "remainder")
-        .where("a < b")
+        _remainders(left)
+        .selectExpr("remainder", "text AS a")
+        .join(_remainders(right).selectExpr("remainder", "text AS b").hint("merge"), "remainder")
+        .where(wanted)
         .select("a", "b")
         .distinct()
         .selectExpr("*", "levenshtein(a, b, 2) AS distance")
@@ -126,7 +124,39 @@ def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame
     )
     # Hashes brought the pairs together; the values themselves decide.
     return (
-        close.join(candidates.selectExpr("text AS a", "fields"), "a")
-        .join(candidates.selectExpr("text AS b", "fields"), ["b", "fields"])
+        close.join(left.selectExpr("text AS a", "fields"), "a")
+        .join(right.selectExpr("text AS b", "fields"), ["b", "fields"])
         .selectExpr(f"a AS {text}_a", f"b AS {text}_b", "distance", "fields.*")
     )
+
+
+def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """Pair up the distinct texts that are one or two edits apart and agree on the ``same`` columns.
+
+    Returns these columns, ``<text>_a`` < ``<text>_b`` and ``distance``; nulls count as equal.
+    Such texts become equal when each loses at most two characters. Only texts that share one of
+    these remainders are compared, and how many can share one does not grow with their group.
+    """
+    candidates = _with_groupmates(rows, text, same)
+    return _sharing_remainders(candidates, candidates, text, "a < b")
+
+
+def _in_reach_of(members: DataFrame, others: DataFrame) -> DataFrame:
+    """The members whose group has a text of about their length among the others."""
+    reach = others.selectExpr("fields_hash", "explode(sequence(length - 2, length + 2)) AS length").distinct()
+    return materialize(Lookup(reach).join_to(members, ["fields_hash", "length"], "left_semi"))
+
+
+def two_edit_matches(probes: DataFrame, targets: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """Like ``two_edit_pairs``, but ``<text>_a`` is a probe's and ``<text>_b`` a target's.
+
+    Targets are never paired with each other, and those of a group without a probe are not expanded.
+    """
+    asking, offered = (
+        rows.selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields").selectExpr(
+            "*", "xxhash64(fields) AS fields_hash", "length(text) AS length"
+        )
+        for rows in (probes, targets)
+    )
+    offered = _in_reach_of(offered, asking)
+    return _sharing_remainders(_in_reach_of(asking, offered), offered, text, "a != b")

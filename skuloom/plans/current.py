@@ -17,8 +17,8 @@ _UPDATE = "update."
 
 
 def current_catalog(warehouse: Warehouse) -> DataFrame:
-    """The products, without the ``action`` that an upsert reports beside them."""
-    return warehouse.read(tables.PRODUCTS).drop("action")
+    """The products, without what an upsert or a reconciliation reports beside them."""
+    return warehouse.read(tables.PRODUCTS).drop("action", "folded_skus", "n_candidates")
 
 
 def for_update(warehouse: Warehouse, name: str) -> Warehouse:

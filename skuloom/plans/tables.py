@@ -17,6 +17,8 @@ FEED_RECORDS = "feed_records"
 PAGES = "pages"
 MATCHED_CARDS = "matched_cards"
 CATALOG_NUMBERS = "catalog_numbers"
+PRICE_QUOTES = "price_quotes"
+PRICE_HISTORY = "price_history"
 
 # Quarantine. Every row says why it was set aside.
 REFUSED_FILES = "refused_files"
@@ -31,6 +33,7 @@ FEED_COUNTS = "feed_counts"
 FEED_PROBLEMS = "feed_problems"
 HARVEST_LOG = "harvest_log"
 HARVEST_COUNTS = "harvest_counts"
+RECONCILE_LOG = "reconcile_log"
 DAILY_FEED_QUALITY = "daily_feed_quality"
 HOURLY_TRAFFIC = "hourly_traffic"
 

@@ -10,6 +10,7 @@ from skuloom.operators.prices import find_outliers
 from skuloom.operators.vector_index import nearest_neighbours
 from skuloom.plans import learning, tables
 from skuloom.plans.normalize import upsert_feed
+from skuloom.plans.reconcile import reconcile_catalog
 from skuloom.queries import inputs
 from skuloom.sources.catalog import corpus, publish_catalog
 from skuloom.sources.warehouse import Warehouse
@@ -37,6 +38,11 @@ def feed_upsert(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return upsert_feed(catalog, *inputs.feed_and_aliases(spark, data_dir), warehouse or Warehouse.scratch(spark))
 
 
+def reconcile_page_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Publish the catalog with each product that a mistyped card created folded into the one that was meant."""
+    return reconcile_catalog(inputs.catalog(spark, data_dir), warehouse or Warehouse.scratch(spark))
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored prices that are far from their category's median and were probably misread."""
     return find_outliers(inputs.catalog(spark, data_dir))
