@@ -14,9 +14,9 @@ from skuloom.runtime import materialize
 _QUANTILE_ACCURACY = 10_000
 
 
-def _run_starts(feed: DataFrame) -> DataFrame:
-    """The rows at which a price begins, as far as each chunk of the sorted feed can tell."""
-    quotes = materialize(
+def price_quotes(feed: DataFrame) -> DataFrame:
+    """``(sku, quoted_at, src_order, price)`` of the feed rows with a number and a readable price, parsed once."""
+    return materialize(
         feed.select(
             trimmed("sku").alias("sku"),
             F.coalesce("exported_at", "received_at").alias("quoted_at"),
@@ -24,6 +24,10 @@ def _run_starts(feed: DataFrame) -> DataFrame:
             fields.price("price_raw").alias("price"),
         )
     ).where("sku IS NOT NULL AND price IS NOT NULL")
+
+
+def _run_starts(quotes: DataFrame) -> DataFrame:
+    """The quotes at which a price begins, as far as each chunk of the sorted quotes can tell."""
     piece = Window.partitionBy("sku", "chunk")
     in_time = piece.orderBy("quoted_at", "src_order")
     return (
@@ -81,13 +85,13 @@ def _seams(starts: DataFrame) -> DataFrame:
     )
 
 
-def price_runs(feed: DataFrame) -> DataFrame:
+def price_runs(quotes: DataFrame) -> DataFrame:
     """One row per stretch of time in which a catalog number kept its price.
 
-    Rows are ordered by the time their list was made, so late lists take their proper place. Runs
+    Quotes are ordered by the time their list was made, so late lists take their proper place. Runs
     are found chunk by chunk and stitched at the borders, of which there is one per task.
     """
-    starts = materialize(_run_starts(feed))
+    starts = materialize(_run_starts(quotes))
     following = "OVER (PARTITION BY sku, chunk ORDER BY run)"
     return (
         by_chunk(starts)
@@ -104,6 +108,35 @@ def price_runs(feed: DataFrame) -> DataFrame:
     )
 
 
+def revised_runs(runs: DataFrame, quotes: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The runs that are new or different once ``arrived`` joins the ``quotes`` that ``runs`` was made from.
+
+    Only a number's quotes from its earliest arrival onwards are put in order again. One stand-in
+    speaks for the earlier part of the run that this moment falls into, so timely quotes sort none
+    of a long history. More quotes never make fewer runs, so no run has to be deleted.
+    """
+    earliest = Lookup(arrived.groupBy("sku").agg(F.min("quoted_at").alias("since")))
+    reopened = materialize(earliest.join_to(runs, ["sku"]).where("valid_to IS NULL OR valid_to >= since"))
+    stand_ins = reopened.where("valid_from < since").selectExpr(
+        "sku", "valid_from AS quoted_at", "0L AS src_order", "price"
+    )
+    overtaken = earliest.join_to(quotes, ["sku"]).where("quoted_at >= since").drop("since")
+    replayed = materialize(stand_ins.unionByName(overtaken))
+
+    left_out = (
+        reopened.select("sku", "version", "n_rows")
+        .union(replayed.selectExpr("sku", "NULL", "-1L"))
+        .groupBy("sku")
+        .agg(F.expr("min(version) - 1 AS runs_before"), F.expr("sum(n_rows) AS rows_before"))
+    )
+    renumbered = {
+        "version": F.expr("version + coalesce(runs_before, 0L)"),
+        "n_rows": F.expr("n_rows + if(version = 1, coalesce(rows_before, 0L), 0L)"),
+    }
+    revised = Lookup(left_out).join_to(price_runs(replayed.unionByName(arrived)), ["sku"], "left")
+    return revised.withColumns(renumbered).select(runs.columns).subtract(reopened.select(runs.columns))
+
+
 def _category_medians(priced: DataFrame, min_products: int) -> DataFrame:
     """Exact medians without gathering a category's prices in one task.
 

@@ -32,7 +32,7 @@ def notation_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog number's prices with the time for which they held."""
-    return prices.price_runs(inputs.feed(spark, data_dir))
+    return prices.price_runs(prices.price_quotes(inputs.feed(spark, data_dir)))
 
 
 def category_variants_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
