@@ -9,14 +9,15 @@ so changed case, punctuation or spacing does not hide a match. Words are numbere
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.llm.corpus import DOC_ID, KEY_TYPE, broadcast_with_code, row_key, without
-from skuloom.llm.kernels.word_suffixes import WordSequence, report_documents, report_suffixes
+from skuloom.llm.kernels.word_suffixes import WordSequence, holds_window, report_documents, report_suffixes
 from skuloom.llm.spans import SPANS_TYPE, merge_spans
 from skuloom.runtime import measure, store
 
@@ -44,26 +45,23 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> list[DataFrame]:
     return [items]
 
 
-def _search(
-    texts: DataFrame, benchmark: DataFrame, report: Callable[..., Iterator], schema: str, block_bytes: int
-) -> list[DataFrame]:
-    """One pass over the corpus for each block of the benchmark; only one block is in memory at a time."""
-    passes = []
-    for block in _blocks(benchmark, block_bytes):
-        item_ids, item_texts = (column.combine_chunks() for column in block.toArrow().columns)
-        items = broadcast_with_code(texts.sparkSession, (item_ids, WordSequence(item_texts)))
-        passes.append(store(texts.mapInArrow(partial(report, items=items), schema), "benchmark-matches"))
-        items.unpersist()
-    return passes
+def _broadcast(block: DataFrame) -> Broadcast:
+    item_ids, item_texts = (column.combine_chunks() for column in block.toArrow().columns)
+    return broadcast_with_code(block.sparkSession, (item_ids, WordSequence(item_texts)))
 
 
-def _document_reports(
-    documents: DataFrame, benchmark: DataFrame, window: int, shard_bytes: int, block_bytes: int
-) -> list[DataFrame]:
+def _check_window(window: int) -> None:
     if window < 1:
         raise ValueError("A window holds at least one word.")
-    report = partial(report_documents, window=window, shard_bytes=shard_bytes)
-    return _search(documents.select(row_key("text"), "text"), benchmark, report, _DOCUMENT_REPORT, block_bytes)
+
+
+def _passes(blocks: list[DataFrame], search: Callable[[Broadcast], DataFrame]) -> list[DataFrame]:
+    """One pass over the corpus for each block of the benchmark; only one block is in memory at a time."""
+    passes = []
+    for items in map(_broadcast, blocks):
+        passes.append(store(search(items), "benchmark-matches"))
+        items.unpersist()
+    return passes
 
 
 def find_contamination(
@@ -83,7 +81,12 @@ def find_contamination(
     Null and empty texts have no words, on either side. Repeated items count once and a null
     ``item_id`` stays null. A benchmark larger than ``block_bytes`` is broadcast block by block.
     """
-    reports, *others = passes = _document_reports(documents, benchmark, window, shard_bytes, block_bytes)
+    _check_window(window)
+    texts = documents.select(row_key("text"), "text")
+    report = partial(report_documents, window=window, shard_bytes=shard_bytes)
+    reports, *others = passes = _passes(
+        _blocks(benchmark, block_bytes), lambda items: texts.mapInArrow(partial(report, items=items), _DOCUMENT_REPORT)
+    )
     if others:
         hits = reduce(DataFrame.union, passes).where("size(spans) > 0").distinct()
         spans = merge_spans(hits.selectExpr("key", "inline(spans)"))
@@ -100,9 +103,21 @@ def decontaminate(
     shard_bytes: int = SHARD_BYTES,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
-    """The documents in which ``find_contamination`` finds nothing, with all their columns."""
-    reports = reduce(DataFrame.union, _document_reports(documents, benchmark, window, shard_bytes, block_bytes))
-    return without(documents, row_key("text"), reports.where("size(spans) > 0"))
+    """The documents in which ``find_contamination`` finds nothing, with all their columns.
+
+    Null and empty texts stay, and repeated rows stay or go together. With a benchmark of one block
+    this is a plain filter: the corpus is read once and not shuffled, however much of it goes. Each
+    further block takes a pass of its own, whose findings are joined back.
+    """
+    _check_window(window)
+
+    def is_hit(items: Broadcast) -> Column:
+        return F.arrow_udf(lambda texts: holds_window(texts, items, window, shard_bytes), "boolean")("text")
+
+    first, *further = _blocks(benchmark, block_bytes)
+    clean = documents.where(~is_hit(_broadcast(first)))
+    hits = _passes(further, lambda items: documents.where(is_hit(items)).select(row_key("text")))
+    return without(clean, row_key("text"), reduce(DataFrame.union, hits)) if hits else clean
 
 
 def longest_matches(
@@ -113,8 +128,10 @@ def longest_matches(
     Ties go to the smallest ``doc_id``, null first, and then to the earliest word. A suffix whose
     first word the corpus lacks has no row. Items that share an id share their rows.
     """
-    report = partial(report_suffixes, shard_bytes=shard_bytes)
-    passes = _search(documents.selectExpr(DOC_ID, "text"), benchmark, report, _SUFFIX_REPORT, block_bytes)
+    texts, report = documents.selectExpr(DOC_ID, "text"), partial(report_suffixes, shard_bytes=shard_bytes)
+    passes = _passes(
+        _blocks(benchmark, block_bytes), lambda items: texts.mapInArrow(partial(report, items=items), _SUFFIX_REPORT)
+    )
     best = F.expr("min(struct(-length AS rank, length, doc_id, doc_word)) AS best")
     by_suffix = reduce(DataFrame.union, passes).groupBy("item_id", "item_word").agg(best)
     return by_suffix.select("item_id", "item_word", "best.length", "best.doc_id", "best.doc_word")

@@ -115,6 +115,17 @@ class ShardSearch:
         return np.concatenate(found, axis=1)
 
 
+def holds_window(texts: pa.Array, items: Broadcast, window: int, shard_bytes: int) -> pa.Array:
+    """For each text, whether a window of any item occurs in it."""
+    _, test = items.value
+    verdicts = [np.empty(0, bool)]
+    for batch in slices(pa.table({"text": texts}).to_batches(), shard_bytes):
+        search = ShardSearch(batch["text"], test)
+        rows, _ = search.shard.locate(search.maximal_matches(window)[0])
+        verdicts.append(np.bincount(rows, minlength=len(batch)) > 0)
+    return pa.array(np.concatenate(verdicts))
+
+
 def report_documents(batches: Batches, items: Broadcast, window: int, shard_bytes: int) -> Iterator[pa.RecordBatch]:
     """For each ``(key, text)``: its word count, its runs of hit words, and its longest match with each item."""
     item_ids, test = items.value

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from skuloom.llm import queries
 from skuloom.llm.decontamination import decontaminate, find_contamination, longest_matches
 from skuloom.llm.kernels.word_suffixes import suffix_array
+from skuloom.runtime import materialize
 from tests.llm.support import (
     assert_extra_columns_kept,
     documents,
@@ -21,7 +22,7 @@ from tests.llm.support import (
     table,
     write_corpus,
 )
-from tests.support import assert_same, assert_scalable, rows, tuples
+from tests.support import assert_same, assert_scalable, physical_plan, rows, tuples
 
 
 def words(text):
@@ -91,6 +92,22 @@ def test_no_match_runs_from_one_document_into_the_next(spark):
     halves = records_of("one two three four five", "six seven eight nine ten")
     item = table(spark, "benchmark", [(1, "one two three four five six seven eight nine ten")])
     assert decontaminate(documents(spark, halves).coalesce(1).sortWithinPartitions("doc_id"), item).count() == 2
+    one_shard = materialize(documents(spark, halves).coalesce(1).sortWithinPartitions("doc_id"))
+    assert decontaminate(one_shard, item).count() == 2
+    assert tuples(find_contamination(one_shard, item), "spans") == [([],), ([],)]
+
+
+@pytest.mark.parametrize("sizes", [{}, {"shard_bytes": 700, "block_bytes": 600}], ids=["whole", "in_blocks"])
+def test_exactly_the_documents_without_a_hit_stay(spark, dense, sizes):
+    records, items = dense
+    kept = decontaminate(documents(spark, records), table(spark, "benchmark", items), window=7, **sizes)
+    assert_same(kept, [r for r in records if not expected_report(r, items, 7)["spans"]], ["doc_id", "text"])
+
+
+def test_dropping_documents_neither_joins_nor_shuffles_the_corpus(spark, dense, no_broadcasts):
+    records, items = dense
+    plan = physical_plan(decontaminate(materialize(documents(spark, records)), table(spark, "benchmark", items)))
+    assert not re.search("Exchange|Join", plan) and plan.count("ArrowEvalPython") == 1
 
 
 ODD_ITEMS = [
