@@ -72,5 +72,6 @@ class Reconciliation:
 
     def decisions(self) -> DataFrame:
         """``(event, sku, other_sku, n)`` for every page-only product: where it went, or why it stays."""
-        event = "CASE n_candidates WHEN 0 THEN 'no_candidate' WHEN 1 THEN 'product_folded' ELSE 'several_candidates' END"
+        event = """
+            CASE n_candidates WHEN 0 THEN 'no_candidate' WHEN 1 THEN 'product_folded' ELSE 'several_candidates' END"""
         return self._verdicts.selectExpr(f"{event} AS event", "sku", "folded_into AS other_sku", "n_candidates AS n")
