@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from skuloom.llm.kernels.ragged import offsets_of, portions, ranges
-from skuloom.llm.kernels.texts import Batches, inflate, slices
+from skuloom.llm.kernels.texts import Batches, inflate, scramble, slices
 
 # Two bytes that UTF-8 never uses mark the ends of a text.
 START, END = 0xFE, 0xFF
@@ -21,6 +21,7 @@ MAX_ORDER = 7
 
 _SLICE_BYTES = 2 << 20
 _PENDING_COUNTS = 1 << 20
+_PASSAGE_GRAMS = 32
 
 
 def grams_of(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,19 +75,34 @@ def needed_grams(block: pa.Table, order: int) -> pa.Table:
     return pa.table({name: pa.repeat(block[name][0], len(needed)) for name in ("block", "lang")} | {"gram": needed})
 
 
+def _families(grams: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
+    """The smallest hash among each text's passages, which most of its near copies share.
+
+    A passage is ``_PASSAGE_GRAMS`` consecutive n-grams, or all of a shorter text.
+    """
+    sums = scramble(grams.dictionary.to_numpy().view(np.uint64)).view(np.int64)[grams.indices.to_numpy()]
+    whole, lengths = np.add.reduceat(sums, offsets[:-1]), np.diff(offsets)
+    np.cumsum(sums, out=sums)
+    sums[_PASSAGE_GRAMS:] = sums[_PASSAGE_GRAMS:] - sums[:-_PASSAGE_GRAMS]
+    sums[ranges(offsets[:-1], np.minimum(lengths, _PASSAGE_GRAMS - 1))] = np.iinfo(np.int64).max
+    return np.where(lengths < _PASSAGE_GRAMS, whole, np.minimum.reduceat(sums, offsets[:-1]))
+
+
 def score_block(block: pa.Table, model: pa.Table, order: int) -> pa.Table:
-    """``(key, lang, n_bytes, perplexity)`` of a block's texts, given the model rows that it asked for."""
-    scored = block.select(["key", "lang", "n_bytes"])
+    """``(key, lang, n_bytes, perplexity, family)`` of a block's texts, given the model rows that it asked for."""
+    scored = {name: block[name] for name in ("key", "lang", "n_bytes")}
     if not len(model):
-        return scored.append_column("perplexity", pa.nulls(len(block), pa.float64()))
+        unknown = pa.nulls(len(block))
+        return pa.table(scored | {"perplexity": unknown.cast(pa.float64()), "family": unknown.cast(pa.int64())})
 
     # An unseen n-gram has no weight of its own, and an unseen context hands everything down.
     known = model["gram"].combine_chunks()
     weights, backoffs = np.append(model["weight"].to_numpy(), 0.0), np.append(model["backoff"].to_numpy(), 1.0)
 
-    entropies = []
+    entropies, families = [], []
     for grams, offsets in _sliced_grams(block, order):
         encoded = pa.array(grams).dictionary_encode()
+        families.append(_families(encoded, offsets))
         tails = np.stack([_tails(encoded.dictionary.to_numpy(), length) for length in range(1, order + 1)])
         found = pc.index_in(np.concatenate([tails, tails >> 8]).ravel(), known).fill_null(-1).to_numpy()
         probabilities = 1 / 256
@@ -94,4 +110,4 @@ def score_block(block: pa.Table, model: pa.Table, order: int) -> pa.Table:
             probabilities = weights[gram] + backoffs[context] * probabilities
         surprises = -np.log(probabilities)[encoded.indices.to_numpy()]
         entropies.append(np.add.reduceat(surprises, offsets[:-1]) / np.diff(offsets))
-    return scored.append_column("perplexity", pa.array(np.exp(np.concatenate(entropies))))
+    return pa.table(scored | {"perplexity": np.exp(np.concatenate(entropies)), "family": np.concatenate(families)})

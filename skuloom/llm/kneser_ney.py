@@ -95,10 +95,12 @@ class KneserNeyModel:
         return cls(store(table, "language-model"), order)
 
     def score(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``(key, lang, n_bytes, perplexity)`` for every row ``(doc_id, lang, text)``.
+        """``(key, lang, n_bytes, perplexity, family)`` for every row ``(doc_id, lang, text)``.
 
-        The perplexity is per byte, the end of the text included, and null in a language without a
-        model. The model is never broadcast. Documents are dealt into blocks of one language and
+        The perplexity is per byte, the end of the text included. ``family`` is a hash that copies
+        and most near copies share. Both are null in a language without a model.
+
+        The model is never broadcast. Documents are dealt into blocks of one language and
         about ``block_bytes``; each block asks once for each n-gram it holds, a join with the
         model's shards answers, and the answers meet the block again. As no block asks twice, even
         the commonest n-gram is no hot key.
@@ -115,5 +117,5 @@ class KneserNeyModel:
         answers = needed.join(self.table.hint("merge"), ["gram", "lang"])
         return blocks.cogroup(answers.groupBy("block", "lang")).applyInArrow(
             lambda block, model: score_block(block, model, order),
-            f"key {KEY_TYPE}, lang string, n_bytes bigint, perplexity double",
+            f"key {KEY_TYPE}, lang string, n_bytes bigint, perplexity double, family bigint",
         )

@@ -15,7 +15,7 @@ from skuloom.runtime import store
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The highest log-perplexity that passes, in terms of the quantiles of each language's distinct texts.
+    """The highest log-perplexity that passes, in terms of the quantiles of each language's texts.
 
     It is the quantile ``high`` plus a margin: ``spread`` times the distance from the quantile ``low``,
     but at least ``min_margin``. A text shorter than its language's median gets a wider margin, in
@@ -39,15 +39,25 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return trusted.join_to(documents.select("doc_id", "lang", "text"), ["doc_id"], "left_semi").drop("doc_id")
 
 
+def _family_means(scores: DataFrame) -> DataFrame:
+    """One row for each family of copies and near copies. Decimals make a mean independent of the row order."""
+    families = scores.where("n_bytes > 0").groupBy("lang", "family")
+    return families.agg(
+        F.expr("double(round(avg(CAST(ln(perplexity) AS decimal(9, 4))), 4)) AS log_perplexity"),
+        F.avg("n_bytes").alias("n_bytes"),
+        F.count("*").alias("n_texts"),
+    )
+
+
 def _verdicts(documents: DataFrame, model: KneserNeyModel, thresholds: Thresholds) -> DataFrame:
     scores = store(model.score(documents), "perplexities")
 
     # Exact percentiles tally distinct values, and rounding bounds those for any number of documents.
-    distinct_texts = scores.where("n_bytes > 0").select("lang", "key.digest", "n_bytes", "perplexity").distinct()
-    quantiles = distinct_texts.groupBy("lang").agg(
-        F.percentile(F.round(F.ln("perplexity"), 4), [float(thresholds.low), float(thresholds.high)]).alias("range"),
+    by_language = _family_means(scores).groupBy("lang")
+    quantiles = by_language.agg(
+        F.percentile("log_perplexity", [float(thresholds.low), float(thresholds.high)]).alias("range"),
         F.exp(F.percentile(F.round(F.ln("n_bytes"), 1), 0.5)).alias("usual_bytes"),
-        F.count("*").alias("n_texts"),
+        F.sum("n_texts").alias("n_texts"),
     )
 
     low, high = F.col("range")[0], F.col("range")[1]
@@ -69,8 +79,9 @@ def classify_quality(documents: DataFrame, model: KneserNeyModel, thresholds: Th
     """``(doc_id, lang, n_bytes, perplexity, max_perplexity, keep)`` for every document.
 
     Null and empty texts are rejected. Texts in a language without trusted text cannot be judged:
-    they are kept, with a null perplexity. Equal texts get equal verdicts and count once in the
-    quantiles, so a flood of copies cannot move a threshold; a text right on a threshold is kept.
+    they are kept, with a null perplexity. Equal texts get equal verdicts, and a text right on a
+    threshold is kept. A family of copies and near copies enters the quantiles once, with its mean,
+    so that a flood of them does not become the measure of its language.
     """
     return _verdicts(documents, model, thresholds).selectExpr("key.doc_id", "* EXCEPT (key)")
 
