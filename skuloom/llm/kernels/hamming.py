@@ -13,8 +13,10 @@ from skuloom.llm.kernels.texts import Batches
 TILE = ("bucket", "table_no", "low_chunk", "high_chunk")
 
 Rows = dict[str, np.ndarray]
+Pairs = tuple[np.ndarray, np.ndarray]
 
 _STEP_PAIRS = 1 << 18
+_BLOCK_WASTE = 4  # A block may hold this many times the pairs that are wanted of it.
 
 
 def _whole_tiles(batches: Batches) -> Iterator[Rows]:
@@ -34,19 +36,33 @@ def _run_ends(opens: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(opens), len(opens))[np.cumsum(opens)]
 
 
-def _close_pairs(rows: Rows, masks: Sequence[int], radius: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Row numbers of the pairs within the radius, each only in the first table where the two meet."""
+def _within_bound(points: np.ndarray, part: slice, firsts: np.ndarray, ends: np.ndarray, radius: int) -> Pairs:
+    """Pair the rows of ``part`` with those from ``firsts`` up to ``ends`` whose points lie within the radius."""
+    n_partners, low, high = ends - firsts, firsts.min(), ends.max()
+    if not 0 < len(firsts) * (high - low) <= _BLOCK_WASTE * n_partners.sum():
+        left, right = owners(n_partners) + part.start, ranges(firsts, n_partners)
+        close = np.bitwise_count(points[left] ^ points[right]) <= radius
+        return left[close], right[close]
+
+    # Rows that share most of their partners are compared as one block, without listing the pairs.
+    close = np.flatnonzero(np.bitwise_count(points[part, None] ^ points[low:high]) <= radius)
+    row, right = close // (high - low), close % (high - low) + low
+    wanted = (firsts[row] <= right) & (right < ends[row])
+    return row[wanted] + part.start, right[wanted]
+
+
+def _close_pairs(rows: Rows, masks: Sequence[int], radius: int) -> Iterator[Pairs]:
+    """Row numbers of the pairs within the radius; with ``masks``, only in the first table where the two meet."""
     points, fingerprints = rows["point"].view(np.uint64), rows["fingerprint"].view(np.uint64)
     opens_tile = changes(*(rows[name] for name in TILE))
     other_chunk = _run_ends(opens_tile | changes(rows["chunk"]))
     first_partner = np.where(rows["low_chunk"] == rows["high_chunk"], np.arange(len(points)) + 1, other_chunk)
-    n_partners = _run_ends(opens_tile) - first_partner
+    tile_end = _run_ends(opens_tile)
 
-    for part in portions(n_partners, _STEP_PAIRS):
-        left, right = owners(n_partners[part]) + part.start, ranges(first_partner[part], n_partners[part])
-        for values in (points, fingerprints):  # The lower bound first, then the true distance.
-            close = np.bitwise_count(values[left] ^ values[right]) <= radius
-            left, right = left[close], right[close]
+    for part in portions(tile_end - first_partner, _STEP_PAIRS):
+        left, right = _within_bound(points, part, first_partner[part], tile_end[part], radius)
+        close = np.bitwise_count(fingerprints[left] ^ fingerprints[right]) <= radius
+        left, right = left[close], right[close]
         differing, table_no = points[left] ^ points[right], rows["table_no"][left]
         is_new = np.ones(len(left), bool)
         for earlier, mask in enumerate(masks[: table_no.max(initial=0)]):
