@@ -20,6 +20,7 @@ from skuloom.runtime import materialize, measure, spread_by
 
 CHUNK_ROWS = 2048
 
+_BUCKET = ["bucket", "table_no"]
 _PAIRS_PER_SHUFFLED_ROW = 200  # About how many pairs can be compared for the cost of one more table row.
 
 
@@ -51,6 +52,24 @@ def axis_groups(n_axes: int, radius: int, n_points: int, chance: float) -> list[
     return [range(n_axes * group // n_groups, n_axes * (group + 1) // n_groups) for group in range(n_groups)]
 
 
+def _tiles(chunked: DataFrame, other_chunks: str = "sequence(0, n_chunks - 1)") -> DataFrame:
+    """Copy each entry into the tiles where its ``chunk`` meets the others, which are given as SQL."""
+    return (
+        chunked.selectExpr("*", f"explode({other_chunks}) AS other")
+        .selectExpr("*", "least(chunk, other) AS low_chunk", "greatest(chunk, other) AS high_chunk")
+        .select(*TILE, "chunk", "point", "fingerprint", "n_documents")
+    )
+
+
+def _flattened(forest: DataFrame) -> DataFrame:
+    """``(fingerprint, root)`` for all but the smallest fingerprint of each component, which is its root."""
+    return component_roots(forest.select("fingerprint", "root").distinct()).toDF("fingerprint", "root")
+
+
+def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    return rows.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 class BucketJoin:
     """The self-join of fingerprints that share a bucket and differ in ``radius`` bits at most.
 
@@ -63,25 +82,25 @@ class BucketJoin:
     """
 
     def __init__(self, entries: DataFrame, masks: Sequence[int], radius: int, chunk_rows: int = CHUNK_ROWS):
-        sizes = entries.groupBy("bucket", "table_no").count().where(F.col("count") > chunk_rows)
-        self._tiles = (
-            Lookup(sizes, frequency="count")
-            .join_to(entries, ["bucket", "table_no"], "left")
+        sizes = entries.groupBy(*_BUCKET).count().where(F.col("count") > chunk_rows)
+        self._overfull = Lookup(sizes, frequency="count", n="count(*)")
+        self._chunked = (
+            self._overfull.join_to(entries, _BUCKET, "left")
             .selectExpr("*", f"int(coalesce(ceil(count / {chunk_rows}), 1)) AS n_chunks")
-            .selectExpr("*", "pmod(hash(fingerprint), n_chunks) AS chunk")
-            .selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS other")
-            .selectExpr("*", "least(chunk, other) AS low_chunk", "greatest(chunk, other) AS high_chunk")
-            .select(*TILE, "chunk", "point", "fingerprint", "n_documents")
+            .selectExpr("*", "pmod(hash(fingerprint, table_no), n_chunks) AS chunk")
         )
-        self._settings = {"masks": list(masks), "radius": radius}
+        self._masks, self._radius, self._chunk_rows = list(masks), radius, chunk_rows
 
-    def _compare(self, kernel: Callable[..., Iterator], schema: str) -> DataFrame:
-        in_order = spread_by(self._tiles, *TILE).sortWithinPartitions(*TILE, "chunk")
-        return in_order.mapInArrow(partial(kernel, **self._settings), schema)
+    def _compare(self, tiles: DataFrame, kernel: Callable[..., Iterator], masks: list[int], schema: str) -> DataFrame:
+        in_order = spread_by(tiles, *TILE).sortWithinPartitions(*TILE, "chunk")
+        return in_order.mapInArrow(partial(kernel, masks=masks, radius=self._radius), schema)
+
+    def _forest(self, tiles: DataFrame, masks: list[int]) -> DataFrame:
+        return self._compare(tiles, summarize_links, masks, "fingerprint bigint, root bigint, n_links bigint")
 
     def pairs(self) -> DataFrame:
         """``(fingerprint, other, distance)`` for each close pair, once, the smaller first."""
-        found = self._compare(list_pairs, "fingerprint bigint, other bigint")
+        found = self._compare(_tiles(self._chunked), list_pairs, self._masks, "fingerprint bigint, other bigint")
         return found.selectExpr("*", "bit_count(fingerprint ^ other) AS distance")
 
     def components(self) -> DataFrame:
@@ -89,26 +108,56 @@ class BucketJoin:
 
         ``n_links`` counts the documents behind its partners, and ``root`` names its component.
         """
-        forest = materialize(self._compare(summarize_links, "fingerprint bigint, root bigint, n_links bigint"))
-        roots = component_roots(forest.select("fingerprint", "root").distinct()).toDF("fingerprint", "root")
+        forest = materialize(self._forest(_tiles(self._chunked), self._masks))
         linked = forest.groupBy("fingerprint").agg(F.sum("n_links").alias("n_links"))
-        return linked.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        return _with_roots(linked, _flattened(forest))
+
+    def roots(self) -> DataFrame:
+        """``components`` without ``n_links``, which spares the comparisons that cannot change a component.
+
+        First each chunk is compared with itself alone. That settles all buckets but the overfull
+        ones, and connects most of a dense cloud at a cost linear in its size. Then only the entries
+        outside their bucket's largest component are compared with the whole bucket. Every pair left
+        out is connected already, so the components are exact.
+        """
+        # Without masks a link counts in every table, and each table deals its chunks anew.
+        roots = _flattened(self._forest(_tiles(self._chunked, "array(chunk)"), masks=[]))
+        if self._overfull.stats["n"]:
+            further = self._forest(self._unsettled_tiles(roots), masks=[])
+            roots = _flattened(roots.union(further.drop("n_links")))
+        return roots.union(roots.selectExpr("root AS fingerprint", "root").distinct())
+
+    def _unsettled_tiles(self, roots: DataFrame) -> DataFrame:
+        """Tiles for all pairs of each overfull bucket but those inside its ``core``, the largest component."""
+        overfull = self._chunked.where("n_chunks > 1").drop("count", "n_chunks", "chunk")
+        members = materialize(_with_roots(overfull, roots))
+        cores = (
+            members.groupBy(*_BUCKET, "root")
+            .agg(F.expr("count(*) AS size"))
+            .groupBy(*_BUCKET)
+            .agg(F.expr("max(struct(size, root)) AS core"), F.expr("sum(size) AS total"))
+            .where("total > core.size")
+            .selectExpr("*", f"int(ceil((total - core.size) / {self._chunk_rows})) AS n_outer")
+            .selectExpr("*", f"int(ceil(core.size / {self._chunk_rows})) AS n_inner")
+        )
+        chunk = "if(root = core.root, n_outer + pmod(hash(fingerprint), n_inner), pmod(hash(fingerprint), n_outer))"
+        chunked = Lookup(cores, frequency="total").join_to(members, _BUCKET).withColumn("chunk", F.expr(chunk))
+        return _tiles(chunked, "sequence(0, n_outer + if(root = core.root, 0, n_inner) - 1)")
 
 
 def with_leaders(documents: DataFrame, fingerprints: DataFrame, components: DataFrame) -> DataFrame:
-    """Give rows ``(key, fingerprint)`` their component's first key as ``leader``, and ``n_links``.
+    """Give rows ``(key, fingerprint)`` their component's first key as ``leader``, and say if they are ``linked``.
 
-    The links of a document are the other documents with the same or a close fingerprint.
+    The links of a document are the other documents with the same or a close fingerprint. If the
+    components have ``n_links``, so has the result.
     """
     shared = fingerprints.join(components, "fingerprint", "left").where("n_documents > 1 OR root IS NOT NULL")
     shared = materialize(shared.withColumn("root", F.coalesce("root", "fingerprint")))
     leader = F.expr("min_by(first_key, struct(first_key.doc_id IS NULL, first_key)) AS leader")
     leaders = Lookup(shared.groupBy("root").agg(leader, F.count("*").alias("n_members")), frequency="n_members")
-    members = leaders.join_to(shared, ["root"]).select("fingerprint", "n_documents", "n_links", "leader")
-    return (
-        Lookup(members, frequency="n_documents")
-        .join_to(documents, ["fingerprint"], "left")
-        .withColumn("leader", F.coalesce("leader", "key"))
-        .withColumn("n_links", F.expr("coalesce(n_documents - 1, 0) + coalesce(n_links, 0)"))
-        .drop("n_documents")
-    )
+    members = leaders.join_to(shared, ["root"]).drop("root", "first_key", "n_members")
+    grouped = Lookup(members, frequency="n_documents").join_to(documents, ["fingerprint"], "left")
+    found = {"linked": F.col("leader").isNotNull(), "leader": F.coalesce("leader", "key")}
+    if "n_links" in components.columns:
+        found["n_links"] = F.expr("coalesce(n_documents - 1, 0) + coalesce(n_links, 0)")
+    return grouped.withColumns(found).drop("n_documents")

@@ -66,23 +66,31 @@ def grid_join(
     return BucketJoin(placed.selectExpr("* EXCEPT (grid)", "point & grid AS bucket"), grids, max_distance, chunk_rows)
 
 
-def _grouped(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _grouped(documents: DataFrame, shingle_words: int, max_distance: int, count_links: bool = False) -> DataFrame:
     hashed = materialize(documents.select(row_key("text"), shingle_simhash("text", shingle_words).alias("fingerprint")))
     fingerprints, n_fingerprints = distinct_fingerprints(hashed)
-    return with_leaders(hashed, fingerprints, grid_join(fingerprints, n_fingerprints, max_distance).components())
+    join = grid_join(fingerprints, n_fingerprints, max_distance)
+    return with_leaders(hashed, fingerprints, join.components() if count_links else join.roots())
 
 
 def find_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    count_links: bool = False,
 ) -> DataFrame:
-    """``(doc_id, fingerprint, component_id, n_links)`` for every document.
+    """``(doc_id, fingerprint, component_id)`` for every document.
+
+    Documents link if their fingerprints differ in ``max_distance`` bits at most. ``component_id`` is
+    the smallest id reachable by links, the document's own included, and null only if all of these
+    are. Texts without words link like any others, and repeated rows get equal results.
 
-    Documents link if their fingerprints differ in ``max_distance`` bits at most; ``n_links`` counts
-    a document's partners. ``component_id`` is the smallest id reachable by links, the document's own
-    included, and null only if all of these are. Texts without words link like any others.
+    ``count_links`` adds ``n_links``, the number of a document's partners. That takes every pair of a
+    cloud of near copies to be compared, which the components alone do not.
     """
-    grouped = _grouped(documents, shingle_words, max_distance)
-    return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id", "n_links")
+    grouped = _grouped(documents, shingle_words, max_distance, count_links)
+    counts = ["n_links"] if count_links else []
+    return grouped.selectExpr("key.doc_id", "fingerprint", "leader.doc_id AS component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -93,7 +101,7 @@ def drop_near_duplicates(
     The smallest id stays and null ids come last. Rows that tie are told apart by a hash of the text,
     and of rows that agree in id and text any one stays.
     """
-    linked = _grouped(documents, shingle_words, max_distance).where("n_links > 0")
+    linked = _grouped(documents, shingle_words, max_distance).where("linked")
     tallies = linked.groupBy("key").agg(F.expr("bool_or(key = leader) AS leads"), F.count("*").alias("n_rows"))
     surplus, totals = measure(tallies.where("NOT leads OR n_rows > 1"), repeated_leaders="count_if(leads)")
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skuloom.llm import queries
+from skuloom.llm.corpus import as_hex, read_documents
+from skuloom.llm.hamming_join import BucketJoin
 from skuloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates, grid_join, popcount_point
 from tests.llm.support import (
     assert_extra_columns_kept,
@@ -51,13 +53,30 @@ def test_a_point_holds_each_segments_bit_count(spark):
 def test_the_grid_join_loses_no_link(spark, segment_bits, claimed_size, chunk_rows):
     values = clustered_fingerprints(segment_bits)
     fingerprints = frame(spark, "fingerprint bigint, n_documents bigint", [(value, 1) for value in values])
-    found = grid_join(fingerprints, claimed_size, 4, segment_bits, chunk_rows).components()
+    join = grid_join(fingerprints, claimed_size, 4, segment_bits, chunk_rows)
     expected = [(value, n, values[min(group)]) for value, (group, n) in zip(values, close_groups(values, 4)) if n]
-    assert tuples(found, "fingerprint", "n_links", "root") == expected
+    assert tuples(join.components(), "fingerprint", "n_links", "root") == expected
+    assert tuples(join.roots(), "fingerprint", "root") == [(value, root) for value, _, root in expected]
 
 
-def test_odd_rows_link_like_any_others(spark):
-    found = find_near_duplicates(documents(spark, odd_records()))
+def test_a_dense_cloud_is_connected_without_comparing_its_chunks(spark, monkeypatch):
+    shuffled, compare = [], BucketJoin._compare
+
+    def counted(join, tiles, *arguments):
+        shuffled.append(tiles.count())
+        return compare(join, tiles, *arguments)
+
+    monkeypatch.setattr(BucketJoin, "_compare", counted)
+    cloud = spark.range(4096).selectExpr("id AS fingerprint", "1L AS n_documents")
+    roots = grid_join(cloud, 4096, 4, chunk_rows=128).roots()
+    assert tuples(roots, "fingerprint", "root") == [(value, 0) for value in range(4096)]
+    assert shuffled == [15 * 4096, 0]
+
+
+@pytest.mark.parametrize("count_links", [False, True])
+def test_odd_rows_link_like_any_others(spark, count_links):
+    found = find_near_duplicates(documents(spark, odd_records()), count_links=count_links)
+    assert ("n_links" in found.columns) == count_links
     assert_same(
         found.withColumn("fingerprint", F.format_string("%016x", "fingerprint")), expected_groups(odd_records())
     )
@@ -77,6 +96,7 @@ def test_exactly_one_row_of_each_group_stays(spark, no_broadcasts):
 
 
 def test_the_query_equals_brute_force(spark, data_dir):
-    assert_same(
-        assert_scalable(queries.simhash_components(spark, data_dir)), expected_groups(stored(data_dir, "documents"))
-    )
+    expected = list(expected_groups(stored(data_dir, "documents")))
+    assert_same(assert_scalable(queries.simhash_components(spark, data_dir)), expected)
+    counted = find_near_duplicates(read_documents(spark, data_dir), count_links=True)
+    assert_same(counted.withColumn("fingerprint", as_hex("fingerprint")), expected)
