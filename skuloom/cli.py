@@ -14,7 +14,7 @@ from skuloom.plans.harvest import harvest_into_catalog
 from skuloom.plans.ingest import ingest
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, upsert_into_catalog
 from skuloom.plans.reconcile import reconcile_catalog
-from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests
+from skuloom.plans.search import CatalogSearch, Search, TermSearch, answer_queries, answer_requests
 from skuloom.session import build_session
 from skuloom.sources.aliases import alias_table
 from skuloom.sources.pages import read_site_folder
@@ -65,8 +65,14 @@ def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> None:
     _report(warehouse, tables.FEED_COUNTS, tables.HARVEST_COUNTS)
 
 
+def _chosen_search(options: argparse.Namespace, warehouse: Warehouse) -> Search:
+    if options.by_terms:
+        return TermSearch.current(warehouse)
+    return CatalogSearch.current(warehouse).approximate(options.probes)
+
+
 def _search(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    spark, search = warehouse.spark, CatalogSearch.current(warehouse).approximate(options.probes)
+    spark, search = warehouse.spark, _chosen_search(options, warehouse)
     if options.queries:
         warehouse.publish(tables.SEARCH_RESULTS, answer_queries(search, spark.read.parquet(options.queries), warehouse))
     elif options.requests:
@@ -107,7 +113,9 @@ def _parser() -> argparse.ArgumentParser:
     search.add_argument("--manufacturer")
     search.add_argument("--category")
     search.add_argument("--top", type=int, default=DEFAULT_TOP_K)
-    search.add_argument("--probes", type=int, help="visit only this many index cells per query (default: exact)")
+    method = search.add_mutually_exclusive_group()
+    method.add_argument("--by-terms", action="store_true", help="rank by shared words instead of latent meaning")
+    method.add_argument("--probes", type=int, help="visit only this many index cells per query (default: exact)")
     return parser
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.scoring import COSINE_STEP, product_facets
 from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Searches
-from skuloom.operators.term_search import bm25_matches, tfidf_matches
+from skuloom.operators.term_search import TermIndex, bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS, unit_vectors
@@ -51,12 +51,12 @@ def _nearest(index: VectorIndex, searches: Searches, embedded: DataFrame, vector
 def search_by_terms(
     catalog: DataFrame,
     queries: DataFrame,
-    fields: Mapping[str, float] = SEARCH_TEXT_ONLY,
+    terms: TermIndex | Mapping[str, float] = SEARCH_TEXT_ONLY,
     columns: Sequence[str] = BRIEF_RESULT,
 ) -> Ranking:
-    """Exact catalog numbers, then the TF-IDF cosine over the given weighted fields."""
+    """Exact catalog numbers, then the TF-IDF cosine; ``terms`` is the catalog's index, or the weighted fields for one."""
     searches = Searches(queries)
-    return searches.blend(catalog, lambda: tfidf_matches(catalog, searches, fields), columns)
+    return searches.blend(catalog, lambda: tfidf_matches(catalog, searches, terms), columns)
 
 
 def search_by_embedding(

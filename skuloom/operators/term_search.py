@@ -7,6 +7,7 @@ weights. Postings select a few candidates per search, and the maps then score th
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -29,6 +30,25 @@ _BANDS = 64
 _IN_SEARCH = "OVER (PARTITION BY search_id)"
 
 
+@dataclass(frozen=True)
+class TermIndex:
+    """A catalog's ``counts`` as ``(row_no, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``.
+
+    Neither depends on the queries, so one index serves any number of batches.
+    """
+
+    counts: DataFrame
+    vocabulary: DataFrame
+
+    @classmethod
+    def build(cls, catalog: DataFrame, fields: Mapping[str, float] = tfidf.SEARCH_TEXT_ONLY) -> TermIndex:
+        """Tokenize the given weighted fields of the whole catalog, once."""
+        counts, n_products = run_together(
+            catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, "row_no", fields)), catalog.count
+        )
+        return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"))
+
+
 def _mark_asked(vocabulary: DataFrame, query_terms: DataFrame) -> DataFrame:
     return vocabulary.join(query_terms.selectExpr("term", "true AS asked").distinct().hint("merge"), "term", "left")
 
@@ -68,23 +88,19 @@ def _dot_products(pairs: DataFrame, queries: Lookup, products: Lookup, absent: s
     return queries.join_to(with_product, ["search_id"], "left").selectExpr(*pairs.columns, dot)
 
 
-def _tfidf_vectors(catalog: DataFrame, texts: DataFrame, fields: Mapping[str, float]) -> tuple[DataFrame, DataFrame]:
+def _tfidf_vectors(index: TermIndex, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unit vectors of ``(search_id, text)`` rows as lists of ``terms``, and of the products as maps."""
-    counts, n_products = run_together(
-        catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, "row_no", fields)), catalog.count
-    )
     query_counts = tfidf.count_terms(texts, "search_id", {"text": 1.0})
-    fitted = tfidf.fit_vocabulary(counts, n_products).drop("total_tf")
-    vocabulary = Lookup(_mark_asked(fitted, query_counts), frequency="df")
+    vocabulary = Lookup(_mark_asked(index.vocabulary, query_counts), frequency="df")
     terms = F.expr("sort_array(collect_list(struct(term, idf, weight))) AS terms")
     queries = tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms)
-    entries = vocabulary.join_to(counts, ["term"])
+    entries = vocabulary.join_to(index.counts, ["term"])
     return queries, _weight_maps(entries, "row_no", "tf * idf", "sqrt(sum(pow(tf * idf, 2)))", "value / total")
 
 
 def tfidf_cosines(catalog: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add the TF-IDF ``cosine`` to ``(search_id, row_no)`` pairs of ``(search_id, text)`` rows and products."""
-    queries, products = map(Lookup, _tfidf_vectors(catalog, texts, tfidf.SEARCH_TEXT_ONLY))
+    queries, products = map(Lookup, _tfidf_vectors(TermIndex.build(catalog), texts))
     return _dot_products(pairs, queries, products).selectExpr(*pairs.columns, "coalesce(dot, 0D) AS cosine")
 
 
@@ -160,9 +176,10 @@ def _matches(
     )
 
 
-def tfidf_matches(catalog: DataFrame, searches: Searches, fields: Mapping[str, float]) -> DataFrame:
+def tfidf_matches(catalog: DataFrame, searches: Searches, terms: TermIndex | Mapping[str, float]) -> DataFrame:
     """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``."""
-    asking, weights = _tfidf_vectors(catalog, searches.table, fields)
+    index = terms if isinstance(terms, TermIndex) else TermIndex.build(catalog, terms)
+    asking, weights = _tfidf_vectors(index, searches.table)
     return _matches(catalog, searches, asking, weights, "row_no", all_terms=False).withColumnRenamed("dot", "cosine")
 
 

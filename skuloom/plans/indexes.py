@@ -15,6 +15,7 @@ from skuloom.operators.kmeans import centre_table
 from skuloom.operators.lsa import LatentModel, fit_latent_model
 from skuloom.operators.postings import INDEXED_FIELDS, apply_changes, postings_changes
 from skuloom.operators.search import TextModel, index_entries
+from skuloom.operators.term_search import TermIndex
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.plans import tables
 from skuloom.runtime import materialize, run_together
@@ -35,6 +36,18 @@ def publish_vocabulary(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(tables.VOCABULARY, vocabulary.withColumn("n_documents", F.lit(n_documents).cast("bigint")))
 
 
+def save_term_index(index: TermIndex, warehouse: Warehouse) -> TermIndex:
+    """Publish a term index, and return the copy that reads from the warehouse."""
+    counts = warehouse.publish(tables.TERM_COUNTS, index.counts)
+    return TermIndex(counts, warehouse.publish(tables.TERM_INDEX, index.vocabulary))
+
+
+def load_term_index(warehouse: Warehouse, run_id: str | None = None) -> TermIndex:
+    """The last term index that was saved completely, or that of a given run."""
+    run_id = warehouse.latest(tables.TERM_INDEX, run_id).run_id
+    return TermIndex(warehouse.read(tables.TERM_COUNTS, run_id), warehouse.read(tables.TERM_INDEX, run_id))
+
+
 def save_latent_model(model: LatentModel, warehouse: Warehouse) -> LatentModel:
     """Publish a model, and return the copy that reads from the warehouse."""
     terms = warehouse.publish(tables.LATENT_TERMS, model.terms)

@@ -40,6 +40,8 @@ HOURLY_TRAFFIC = "hourly_traffic"
 # Indexes and models.
 POSTINGS = "postings"
 VOCABULARY = "vocabulary"
+TERM_COUNTS = "term_counts"
+TERM_INDEX = "term_index"
 LATENT_TERMS = "latent_terms"
 LATENT_STRENGTHS = "latent_strengths"
 LATENT_VECTORS = "latent_vectors"

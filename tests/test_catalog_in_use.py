@@ -4,11 +4,13 @@ from collections import Counter
 
 import pytest
 
+from skuloom import cli
 from skuloom.operators.enrichment import Harvest
 from skuloom.plans import tables
 from skuloom.plans.current import current_catalog
 from skuloom.plans.harvest import harvest_into_catalog
-from skuloom.queries import harvest, search
+from skuloom.plans.search import TermSearch
+from skuloom.queries import harvest, inputs, search
 from skuloom.sources.catalog import publish_catalog
 from tests import brute_force
 from tests.support import assert_same, frame, product_records, rows, sql_rows, stored, tuples
@@ -51,6 +53,21 @@ def test_a_stopped_harvest_leaves_the_catalog_as_it_was_and_can_be_repeated(spar
     assert tuples(harvest_into_catalog(site, warehouse), "search_text") == [("a | b",)]
 
 
+def test_terms_are_indexed_once_for_each_version_of_the_catalog(spark, tiny_dir, warehouse, capsys, monkeypatch):
+    publish_catalog(warehouse, tables.PRODUCTS, inputs.catalog(spark, tiny_dir))
+    TermSearch.current(warehouse)
+    found = TermSearch.current(warehouse).search(inputs.queries(spark, tiny_dir)).rows()
+    assert_same(found, sql_rows(tiny_dir, "tfidf_search"), ["query_id", "rank", "sku", "score", "reason_code"])
+    assert len(warehouse.versions(tables.TERM_COUNTS)) == 1
+
+    replaced = product_records({"search_text": "beaker"}, {"search_text": "orrery"})
+    publish_catalog(warehouse, tables.PRODUCTS, frame(spark, "catalog_products", replaced))
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["search", "--warehouse", warehouse.root, "--by-terms", "orrery"])
+    printed = capsys.readouterr().out
+    assert "AB-10002" in printed and "AB-10001" not in printed
+
+
 def test_the_search_follows_the_newest_catalog(spark, tiny_dir, warehouse):
     results = brute_force.grouped(rows(search.search_current_catalog(spark, tiny_dir, warehouse)), "stage")
     upserted = rows(spark.read.parquet(warehouse.versions(tables.PRODUCTS)[1].path))
