@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from skuloom.llm.corpus import as_hex, read_corpus_table, read_documents
 from skuloom.llm.decontamination import find_contamination
+from skuloom.llm.filter_audit import audit_filters, basic_filters
 from skuloom.llm.kneser_ney import KneserNeyModel
 from skuloom.llm.language_id import LanguageIdentifier
 from skuloom.llm.line_dedup import drop_boilerplate_lines
+from skuloom.llm.main_text import MainTextExtractor, annotated_layouts
 from skuloom.llm.near_dedup import find_near_duplicates
 from skuloom.llm.packing import pack_documents, pieces_of
 from skuloom.llm.quality import classify_quality, trusted_documents
@@ -83,6 +85,17 @@ def boilerplate_free_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_boilerplate_lines(read_documents(spark, data_dir), site="source")
 
 
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page, without menus, sidebars, notices, adverts, forms and comments."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return MainTextExtractor.fit(annotated_layouts(pages)).extract(pages).drop("blocks")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source, what four heuristics and exact deduplication remove in each of their 120 orders."""
+    return audit_filters(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), basic_filters())
+
+
 # Two of the results stated in plain DuckDB SQL, with no regard for scale. Only the tests run these.
 
 BENCHMARK_CONTAMINATION_SQL = r"""
