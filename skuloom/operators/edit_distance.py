@@ -1,4 +1,8 @@
-"""Finding strings that are a typo or two apart, by equi-joins instead of comparing all pairs."""
+"""Finding strings that are a typo or two apart, by equi-joins instead of comparing all pairs.
+
+Texts are within so many edits exactly if they share a pattern with as many wildcards, each of which
+stands for one code point or none. Rolling hashes keep the work for a text in step with its length.
+"""
 
 from __future__ import annotations
 
@@ -7,144 +11,145 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skuloom.kernels.affixes import NOTHING, continuations, wildcard_patterns
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize, spread_by
 
 
-def _before(slot: str) -> str:
-    """SQL for how many characters precede a slot. Even slots are gaps, and odd ones characters."""
-    return f"shiftright({slot}, 1)"
-
-
-def _after(slot: str) -> str:
-    """SQL for the position, counted from 1, of the first character behind a slot."""
-    return f"shiftright({slot} + 3, 1)"
-
-
-def _patterns(rows: DataFrame, text: str, text_id: str) -> DataFrame:
-    """A hash for each way to put a wildcard on a character of a text or into a gap of it.
-
-    Only the text's own hash and length go with it, so the table is linear in the length.
-    """
-    slots = rows.selectExpr(f"{text} AS text", f"xxhash64({text}) AS {text_id}", f"length({text}) AS length")
-    pattern = f"xxhash64(left(text, {_before('slot')}), substring(text, {_after('slot')})) AS pattern"
-    return slots.selectExpr("*", "explode(sequence(0, 2 * length)) AS slot").selectExpr(text_id, "length", pattern)
+def _one_wildcard_patterns(rows: DataFrame, text: str) -> DataFrame:
+    texts = rows.where(f"{text} IS NOT NULL").selectExpr(f"xxhash64({text}) AS id", f"make_valid_utf8({text}) AS text")
+    return texts.mapInArrow(wildcard_patterns, "id bigint, pattern bigint, place int, previous int, letter int")
 
 
 def one_edit_pairs(probes: DataFrame, probe_text: str, targets: DataFrame, target_text: str) -> DataFrame:
     """Join the rows whose texts differ by one inserted, deleted or replaced code point.
 
-    Two texts are within one edit exactly if they share a pattern with one wildcard, so the join
-    forms no pair that it then has to discard. The inputs must hold distinct rows and share no
-    column name; ``probes`` should be the smaller.
+    A shared pattern tells which edit turns a probe into a target. That edit is made and its result
+    looked up among the targets, so no pair is formed only to be discarded and no hash is trusted.
+    The inputs must hold distinct rows and share no column name; ``probes`` should be the smaller.
     """
-    # Hashing the patterns costs the square of a text's length, so texts too long for any partner are spared.
-    longest_target = targets.selectExpr(f"coalesce(max(length({target_text})), 0)").first()[0]
-    asking = probes.where(f"length({probe_text}) <= {longest_target + 1}")
-    sought = Lookup(_patterns(asking, probe_text, "_probe"), longest="coalesce(max(length), 0)")
-    in_reach = targets.where(f"length({target_text}) <= {sought.stats['longest'] + 1}")
-    offered = _patterns(spread_by(in_reach.select(target_text), target_text), target_text, "_target")
-    hits = sought.narrowed("pattern", "_probe").join_to(offered, ["pattern"]).select("_probe", "_target").distinct()
+    offered = _one_wildcard_patterns(targets, target_text).selectExpr("pattern", "previous", "letter AS _letter")
+    # Anywhere in a run of equal characters, inserting or deleting one gives the same text. The first place counts.
+    in_run = f"least(letter, _letter) = {NOTHING} AND greatest(letter, _letter) = previous"
+    edits = (
+        Lookup(_one_wildcard_patterns(probes, probe_text).drop("previous"))
+        .join_to(offered, ["pattern"])
+        .where(f"letter != _letter AND NOT ({in_run})")
+        .selectExpr("id AS _probe", "place AS _before", f"place + if(letter = {NOTHING}, 1, 2) AS _after", "_letter")
+        .distinct()
+    )
+    letter = f"if(_letter = {NOTHING}, '', decode(unhex(concat('0000FEFF', lpad(hex(_letter), 8, '0'))), 'UTF-32'))"
+    edited = f"concat(left({probe_text}, _before), {letter}, substring({probe_text}, _after))"
     return (
-        hits.join(asking, F.col("_probe") == F.xxhash64(probe_text))
-        .join(in_reach, F.col("_target") == F.xxhash64(target_text))
-        .where(f"if({probe_text} = {target_text}, 0, levenshtein({probe_text}, {target_text}, 1)) = 1")
-        .drop("_probe", "_target")
+        edits.join(probes, F.col("_probe") == F.xxhash64(probe_text))
+        .selectExpr(*probes.columns, f"{edited} AS {target_text}")
+        .join(targets, target_text)
     )
 
 
-def _without(text: str, position: str) -> str:
-    """SQL for the text less its character at a position; position 0 leaves it whole."""
-    return f"concat(left({text}, {position} - 1), substring({text}, {position} + 1))"
+def _grouped(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
+    """``(text, fields, group, length)``, where ``group`` is a hash of the ``same`` columns."""
+    texts = rows.where(f"{text} IS NOT NULL").selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields")
+    return texts.selectExpr("*", "xxhash64(fields) AS group", "length(text) AS length")
+
+
+def _numbered(members: DataFrame) -> DataFrame:
+    return materialize(members.withColumn("id", F.monotonically_increasing_id()))
 
 
 def _with_groupmates(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
-    """``(id, text, fields, fields_hash, length)`` of the texts whose group has another of about their length."""
-    grouped = rows.selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields")
-    members = materialize(grouped.withColumn("id", F.monotonically_increasing_id()))
-    reach = members.selectExpr("xxhash64(fields) AS fields_hash", "explode(sequence(-2, 2)) AS shift", "text")
-    crowded = reach.groupBy("fields_hash", F.expr("length(text) + shift AS length")).count().where("count > 1")
-    keyed = members.selectExpr("*", "xxhash64(fields) AS fields_hash", "length(text) AS length")
-    return Lookup(crowded.drop("count")).join_to(keyed, ["fields_hash", "length"], "left_semi")
+    """The ``_grouped`` texts whose group has another of about their length, each with an ``id``."""
+    members = _numbered(_grouped(rows, text, same))
+    reach = members.selectExpr("group", "explode(sequence(length - 2, length + 2)) AS length")
+    crowded = reach.groupBy("group", "length").count().where("count > 1")
+    return materialize(Lookup(crowded, frequency="count").join_to(members, ["group", "length"], "left_semi"))
+
+
+def _forks(members: DataFrame) -> DataFrame:
+    """``(id, starts, ends)``: where each text first differs from some groupmate, and where it last does."""
+    texts = members.selectExpr("id", "group", "make_valid_utf8(text) AS text")
+    affixes = texts.mapInArrow(continuations, "id bigint, affix bigint, is_suffix boolean, place int, letter int")
+    shared = affixes.groupBy("affix").agg(F.expr("count(*) AS n_texts"), F.expr("min(letter) < max(letter) AS forks"))
+    return (
+        Lookup(shared.where("forks"), frequency="n_texts")
+        .join_to(affixes, ["affix"], "left_semi")
+        .groupBy("id")
+        .agg(
+            F.expr("collect_list(place) FILTER (WHERE NOT is_suffix) AS starts"),
+            F.expr("collect_list(place) FILTER (WHERE is_suffix) AS ends"),
+        )
+    )
+
+
+def _two_wildcard_patterns(members: DataFrame) -> DataFrame:
+    """``(id, pattern)``, such that groupmates share a pattern exactly if they are within two edits.
+
+    The first edit can be taken to stand where two texts first differ. The second stands where they
+    last differ, or right behind the first. So wildcards are needed only at a text's ``_forks``, which
+    are few however long it is. Patterns are told apart by 128 bits of hash.
+    """
+    parts = "kind, left(text, start), substring(text, opened + 1, closed - opened), substring(text, end + 1)"
+    forked = members.selectExpr("id", "text", "length", "sha2(to_json(fields), 256) AS kind").join(_forks(members), "id")
+    return (
+        spread_by(forked, "id")
+        .selectExpr("* EXCEPT (starts)", "explode(starts) AS start")
+        .selectExpr("* EXCEPT (ends)", "explode(array_union(ends, sequence(start, least(start + 2, length)))) AS end")
+        .where("end >= start")
+        .selectExpr("*", "explode(array(start, start + 1)) AS opened")
+        .selectExpr("*", "explode(array(end - 1, end)) AS closed")
+        .where("opened <= closed")
+        .selectExpr("id", f"struct(xxhash64({parts}) AS half, xxhash64(1, {parts}) AS other_half) AS pattern")
+    )
 
 
 def two_edit_links(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
     """``(<text>_a, <text>_b)``: just enough of the ``two_edit_pairs`` to connect what all of them connect.
 
-    Texts are within two edits exactly if they share a pattern with two wildcards, each standing for
-    one character or none. So every text is linked to one representative of each of its patterns,
-    and the pairs within a pattern are never formed. Patterns are told apart by 128 bits of hash.
+    Every text is linked to one representative of each of its patterns, and the pairs within a
+    pattern are never formed.
     """
-    members = materialize(
-        _with_groupmates(rows, text, same).selectExpr("id", "text", "length", "sha2(to_json(fields), 256) AS kind")
-    )
-    between = f"substring(text, {_after('early')}, {_before('late')} - {_after('early')} + 1)"
-    parts = f"kind, left(text, {_before('early')}), {between}, substring(text, {_after('late')})"
-    links = (
-        spread_by(members, "id")
-        .selectExpr("*", "explode(sequence(0, 2 * length)) AS late")
-        .selectExpr("*", "explode(sequence(0, late - late % 2)) AS early")
-        .selectExpr("id", f"xxhash64({parts}) AS pattern", f"xxhash64(1, {parts}) AS other_half")
-        .selectExpr("id", "min(id) OVER (PARTITION BY pattern, other_half) AS representative")
+    members = _with_groupmates(rows, text, same)
+    return (
+        _two_wildcard_patterns(members)
+        .selectExpr("id", "min(id) OVER (PARTITION BY pattern.half, pattern.other_half) AS representative")
         .where("id != representative")
         .distinct()
-    )
-    return (
-        links.join(members.selectExpr("id AS representative", f"text AS {text}_a"), "representative")
+        .join(members.selectExpr("id AS representative", f"text AS {text}_a"), "representative")
         .join(members.selectExpr("id", f"text AS {text}_b"), "id")
         .select(f"{text}_a", f"{text}_b")
     )
 
 
-def _remainders(members: DataFrame) -> DataFrame:
-    """``(text, remainder)``: a hash of the group and of each way for the text to lose at most two characters."""
-    # Within a run of equal characters, it makes no difference which one is lost.
+def _sharing_patterns(members: DataFrame, left: DataFrame, right: DataFrame, text: str, wanted: str) -> DataFrame:
+    """The members ``a`` and ``b`` that are ``wanted`` and have a pattern in common on the two sides."""
+    left, right = left.selectExpr("pattern.*", "id AS a_id"), right.selectExpr("pattern.*", "id AS b_id")
+    close = left.join(right.hint("merge"), ["half", "other_half"]).where("a_id != b_id").select("a_id", "b_id")
+    # Hashes brought the pairs together; the values themselves decide.
     return (
-        spread_by(members.select("text", "fields_hash"), "text")
-        .selectExpr("*", "explode(sequence(0, length(text))) AS later")
-        .where("later = 0 OR substring(text, later, 1) != substring(text, later + 1, 1)")
-        .selectExpr("*", f"{_without('text', 'later')} AS shorter")
-        .selectExpr("*", "explode(sequence(0, greatest(later - 1, 0))) AS earlier")
-        .where("earlier < 2 OR substring(shorter, earlier, 1) != substring(shorter, earlier - 1, 1)")
-        .selectExpr("text", f"xxhash64(fields_hash, {_without('shorter', 'earlier')}) AS remainder")
-    )
-
-
-def _sharing_remainders(left: DataFrame, right: DataFrame, text: str, wanted: str) -> DataFrame:
-    """The texts ``a`` on the left and ``b`` on the right that are ``wanted``, of one group and within two edits."""
-    close = (
-        _remainders(left)
-        .selectExpr("remainder", "text AS a")
-        .join(_remainders(right).selectExpr("remainder", "text AS b").hint("merge"), "remainder")
+        close.distinct()
+        .join(members.selectExpr("id AS a_id", "text AS a", "fields"), "a_id")
+        .join(members.selectExpr("id AS b_id", "text AS b", "fields"), ["b_id", "fields"])
         .where(wanted)
-        .select("a", "b")
-        .distinct()
-        .selectExpr("*", "levenshtein(a, b, 2) AS distance")
+        .selectExpr(f"a AS {text}_a", f"b AS {text}_b", "levenshtein(a, b, 2) AS distance", "fields.*")
         .where("distance > 0")
     )
-    # Hashes brought the pairs together; the values themselves decide.
-    return (
-        close.join(left.selectExpr("text AS a", "fields"), "a")
-        .join(right.selectExpr("text AS b", "fields"), ["b", "fields"])
-        .selectExpr(f"a AS {text}_a", f"b AS {text}_b", "distance", "fields.*")
-    )
 
 
 def two_edit_pairs(rows: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
     """Pair up the distinct texts that are one or two edits apart and agree on the ``same`` columns.
 
     Returns these columns, ``<text>_a`` < ``<text>_b`` and ``distance``; nulls count as equal.
-    Such texts become equal when each loses at most two characters. Only texts that share one of
-    these remainders are compared, and how many can share one does not grow with their group.
+    Only texts that really are this close ever meet, however large their group.
     """
-    candidates = _with_groupmates(rows, text, same)
-    return _sharing_remainders(candidates, candidates, text, "a < b")
+    members = _with_groupmates(rows, text, same)
+    patterns = _two_wildcard_patterns(members)
+    return _sharing_patterns(members, patterns, patterns, text, "a < b")
 
 
 def _in_reach_of(members: DataFrame, others: DataFrame) -> DataFrame:
     """The members whose group has a text of about their length among the others."""
-    reach = others.selectExpr("fields_hash", "explode(sequence(length - 2, length + 2)) AS length").distinct()
-    return materialize(Lookup(reach).join_to(members, ["fields_hash", "length"], "left_semi"))
+    reach = others.selectExpr("group", "explode(sequence(length - 2, length + 2)) AS length").distinct()
+    return Lookup(reach).join_to(members, ["group", "length"], "left_semi")
 
 
 def two_edit_matches(probes: DataFrame, targets: DataFrame, text: str, same: Sequence[str]) -> DataFrame:
@@ -152,11 +157,10 @@ def two_edit_matches(probes: DataFrame, targets: DataFrame, text: str, same: Seq
 
     Targets are never paired with each other, and those of a group without a probe are not expanded.
     """
-    asking, offered = (
-        rows.selectExpr(f"{text} AS text", f"struct({', '.join(same)}) AS fields").selectExpr(
-            "*", "xxhash64(fields) AS fields_hash", "length(text) AS length"
-        )
-        for rows in (probes, targets)
-    )
-    offered = _in_reach_of(offered, asking)
-    return _sharing_remainders(_in_reach_of(asking, offered), offered, text, "a != b")
+    asking = _grouped(probes, text, same)
+    offered = _in_reach_of(_grouped(targets, text, same), asking)
+    # Probes get the negative ids, by which their patterns are then known.
+    ids = F.monotonically_increasing_id()
+    members = materialize(asking.withColumn("id", -1 - ids).unionByName(offered.withColumn("id", ids)))
+    patterns = materialize(_two_wildcard_patterns(members))
+    return _sharing_patterns(members, patterns.where("id < 0"), patterns.where("id >= 0"), text, "a != b")

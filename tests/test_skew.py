@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skuloom.operators import edit_distance
 from skuloom.operators.components import with_components
-from skuloom.operators.edit_distance import one_edit_pairs, two_edit_links, two_edit_pairs
+from skuloom.operators.edit_distance import one_edit_pairs, two_edit_links, two_edit_matches, two_edit_pairs
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, top_per_group, with_previous, with_rank, with_row_numbers
 from tests.brute_force import components, grouped, one_edit_away, within_edits
@@ -137,6 +137,37 @@ def test_a_long_words_patterns_take_linear_space(spark, monkeypatch):
     assert 0 < sum(lookup.stats["n_bytes"] for lookup in lookups) < 100 * len(word)
 
 
+def test_every_two_short_texts_alone_in_a_group_are_judged_rightly(spark):
+    texts = ["".join(letters) for size in range(7) for letters in product("aż", repeat=size)]
+    pairs = list(combinations(sorted(texts), 2))
+    members = frame(spark, "word string, kind int", [(text, at) for at, pair in enumerate(pairs) for text in pair])
+    expected = [(a, b, 1 if within_edits(a, b, 1) else 2) for a, b in pairs if within_edits(a, b, 2)]
+    assert tuples(two_edit_pairs(members, "word", ["kind"]), "word_a", "word_b", "distance") == expected
+
+
+def test_any_code_point_can_be_the_typo(spark, no_broadcasts):
+    targets = [f"a{letter}b" for letter in ("", "\0", "\ufeff", "\ufffe", "\U0010ffff")]
+    offered = frame(spark, "b string", [(text,) for text in [*targets, None, "a-b", "b-a"]])
+    found = one_edit_pairs(frame(spark, "a string", [("a-b",), (None,)]), "a", offered, "b")
+    assert tuples(found, "b") == [(text,) for text in sorted(targets)]
+
+
+def test_texts_of_ten_thousand_characters_need_only_a_few_patterns(spark):
+    stem = "".join(random.Random(3).choices("ABC123", k=10_000))
+    texts = {"stem": stem, "ends": f"x{stem[1:-1]}", "middle": f"{stem[:4000]}ż{stem[4000:7000]}y{stem[7001:]}"}
+    texts |= {"far": f"z{stem[1:5000]}z{stem[5001:]}z", "run": "0" * 10_000, "shorter run": "0" * 9998}
+    members = frame(spark, "sku string, kind string", [(text, None) for text in texts.values()])
+    name_of = {text: name for name, text in texts.items()}
+    close = {frozenset(pair) for pair in (("stem", "ends"), ("stem", "middle"), ("run", "shorter run"))}
+    for found in (
+        two_edit_pairs(members, "sku", ["kind"]),
+        two_edit_links(members, "sku", ["kind"]),
+        two_edit_matches(members, members, "sku", ["kind"]),
+    ):
+        assert {frozenset(map(name_of.get, pair)) for pair in tuples(found, "sku_a", "sku_b")} == close
+    assert edit_distance._two_wildcard_patterns(edit_distance._with_groupmates(members, "sku", ["kind"])).count() < 300
+
+
 def test_a_deep_ranking_of_one_group_is_spread_over_tasks(spark):
     ranked = top_per_group(spark.range(8000).selectExpr("id", "0 AS key"), ["key"], ["id"], 999_999_999)
     tasks = grouped(rows(ranked.withColumn("task", F.spark_partition_id())), "task")
