@@ -37,6 +37,22 @@ def scale_to_unit(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]
             yield batch.drop_columns(["vector"]).filter(usable).append_column("vector", pack(matrix))
 
 
+def _directions(column: pa.ChunkedArray) -> np.ndarray:
+    """Finite vectors at unit length; zero vectors stay."""
+    matrix = from_lists(column)
+    matrix /= np.maximum(np.abs(matrix).max(axis=1, keepdims=True), np.finfo(float).tiny)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), np.finfo(float).tiny)
+
+
+def tile_cosines(queries: pa.Table, products: pa.Table) -> pa.Table:
+    """The fields of each query's ``row`` beside those of each product's, and the cosine of their vectors."""
+    left, right = np.divmod(np.arange(len(queries) * len(products)), max(len(products), 1))
+    cosines = _directions(queries["vector"]) @ _directions(products["vector"]).T if len(left) else np.empty(0)
+    sides = [pa.Table.from_struct_array(side["row"].combine_chunks()) for side in (queries, products)]
+    columns = {name: side[name].take(rows) for side, rows in zip(sides, (left, right)) for name in side.column_names}
+    return pa.table(columns | {"cosine": cosines.ravel()})
+
+
 def nearest(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The number of each vector's nearest centre."""
     bias = (centres**2).sum(axis=1) / 2

@@ -26,13 +26,13 @@ _FOLDS = 16
 _RIDGE = 0.1
 
 
-def judged_pairs(catalog: DataFrame, queries: DataFrame, labels: DataFrame, *query_columns: str) -> DataFrame:
+def judged_pairs(catalog: DataFrame, queries: DataFrame, labels: DataFrame) -> DataFrame:
     """Each judged query and product with the mean of its valid grades as ``gain``.
 
-    The rows carry the product's columns, the query's ``text`` and ``query_columns``, and ``is_exact``.
+    The rows carry the product's columns, the query's ``text``, and ``is_exact``.
     """
     gains = labels.where("grade BETWEEN 0 AND 3").groupBy("query_id", "sku").agg(F.expr("avg(grade) AS gain"))
-    asked = Lookup(queries.select("query_id", query_text("query").alias("text"), *query_columns))
+    asked = Lookup(queries.select("query_id", query_text("query").alias("text")))
     return asked.join_to(gains, ["query_id"]).join(catalog, "sku").selectExpr("*", "lower(sku) = text AS is_exact")
 
 

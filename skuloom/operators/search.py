@@ -12,8 +12,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.functions.scoring import COSINE_STEP, product_facets
-from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Searches
+from skuloom.functions.scoring import COSINE_STEP, product_facets, query_facet, query_text
+from skuloom.operators.all_cosines import all_cosines
+from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, PRODUCT_COLUMNS, Ranking, Searches, with_scores
 from skuloom.operators.term_search import TermIndex, bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
@@ -72,6 +73,19 @@ def search_by_embedding(
     )
 
 
+def score_every_product(catalog: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
+    """What ``search_by_embedding`` sees in each product for each query, before it filters or cuts anything.
+
+    ``vectors`` has ``(sku, embedding)``. A row has the ``query_id``, the product's columns, ``cosine``,
+    ``score``, ``reason_code`` and ``passes_filters``. A product without a vector has the cosine 0.
+    """
+    asked = queries.select("query_id", query_text("query").alias("text"), query_facet().alias("facet"), "embedding")
+    products = catalog.select(*PRODUCT_COLUMNS).join(vectors.select("sku", "embedding"), "sku", "left")
+    scored = with_scores(all_cosines(asked, products).selectExpr("*", "lower(sku) = text AS is_exact"))
+    passes = F.array_contains(product_facets(), F.col("facet"))
+    return scored.withColumn("passes_filters", passes).drop("text", "facet", "is_exact")
+
+
 def search_by_meaning(
     catalog: DataFrame, queries: DataFrame, model: TextModel, index: VectorIndex, probes: int | None = None
 ) -> Ranking:

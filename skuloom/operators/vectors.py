@@ -29,16 +29,6 @@ def is_usable(vector: str, dimensions: int = EMBEDDING_DIMENSIONS) -> Column:
     return F.expr(f"({complete} AND {largest} > 0 AND {largest} < double('inf')) IS TRUE")
 
 
-def cosine(left: str, right: str, dimensions: int = EMBEDDING_DIMENSIONS) -> Column:
-    """The cosine of two vector columns in double precision; 0 if either is unusable."""
-
-    def dot(a: str, b: str) -> str:
-        return f"aggregate(zip_with({a}, {b}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
-
-    value = F.expr(f"try_divide({dot(left, right)}, sqrt({dot(left, left)}) * sqrt({dot(right, right)}))")
-    return F.when(is_usable(left, dimensions) & is_usable(right, dimensions), value).otherwise(0.0)
-
-
 def unit_vectors(rows: DataFrame, vector: str, dimensions: int) -> DataFrame:
     """The rows whose vector ``is_usable``; it becomes the packed unit vector ``vector``."""
     others = rows.drop(vector)
