@@ -73,6 +73,7 @@ _TOKEN = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_HINT = re.compile("|".join(sorted((word for word in _HINT_OF if len(word) > 5), key=len, reverse=True)))
 _GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+\d++[a-zA-Z][a-zA-Z0-9]*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _TELLING = re.compile(rf"(?:class|id|role|itemprop|style|{MARK})\s*=|hidden", re.IGNORECASE)
@@ -104,7 +105,9 @@ def _read_attributes(source: str) -> tuple[int, str, bool, bool | None]:
     """An element's hints as bits, its class, whether it is hidden, and its mark if it has one."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    hints = sum({_HINT_OF.get(word.lower(), 0) for word in _NAME_WORD.findall(_GENERATED_NAME.sub("", names))})
+    # Long words count even where they are run together with others, as in "commentlist".
+    words = _NAME_WORD.findall(_GENERATED_NAME.sub("", names)) + _LONG_HINT.findall(names.lower())
+    hints = sum({_HINT_OF.get(word.lower(), 0) for word in words})
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
     return hints, values.get("class", ""), hidden, values[MARK] == "1" if MARK in values else None
 
@@ -183,7 +186,7 @@ class _TreeBuilder:
 
     def read(self, html: str) -> str:
         """Build the page's tree and return its title."""
-        parts, title = [None] * 5 + _TOKEN.split(html.removeprefix("﻿")), ""
+        parts, title = [None] * 5 + _TOKEN.split(html.removeprefix("\N{BYTE ORDER MARK}")), ""
         for raw_tag, raw_text, slash, tag, source, text in zip(*[iter(parts)] * 6):
             if slash:
                 self._end(tag.lower())

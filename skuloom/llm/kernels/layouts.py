@@ -141,7 +141,7 @@ class Layout:
 
     def _paragraph(self, longest: int) -> str:
         if not self._chance(0.25):
-            return self._sentences(1 if self._chance(0.2) else 6, longest)
+            return self._sentences(1 if self._chance(0.2) else min(6, longest // 4), longest)
         inline = self._link(1, 5) if self._chance(0.6) else f"<em>{self._phrase(1, 8)}</em>"
         return f"{self._phrase(2, longest // 2)} {inline} {self._sentences(2, longest // 2)}"
 
@@ -167,11 +167,13 @@ class Layout:
         return self._dice.choice([self._links, self._links, self._form, *named])()
 
     def _article(self, title: str) -> str:
-        shape = self._dice.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
-        longest, variety = self._dice.choice([25, 80, 200, 500]), self._dice.choice([0, 0.1, 0.35])
+        shape = self._dice.choice(["<p>{}</p>"] * 6 + ["<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"])
+        longest, variety = self._dice.choice([4, 25, 80, 80, 200, 200, 500]), self._dice.choice([0, 0.1, 0.35])
         blocks = [shape.format(self._paragraph(longest))]
         for _ in range(self._size(1, 24) - 1):
             blocks.append(self._insert() if self._chance(variety) else shape.format(self._paragraph(longest)))
+        if shape == "<p>{}</p>" and len(blocks) > 2 and self._chance(0.15):
+            blocks.insert(self._dice.randint(1, len(blocks)), self._box("advert", self._sentences(3, 30)))
         for _ in range(self._dice.choice([0, 0, 1, 2])):
             blocks.insert(self._dice.randint(1, len(blocks)), self._interruption())
         if self._chance(0.18):
@@ -182,7 +184,7 @@ class Layout:
         if self._chance(0.3):
             blocks = [self._box("body", *blocks, main=None)]
 
-        tag = self._dice.choice(["h1"] * 5 + ["h2"])
+        tag = self._dice.choice(["h1"] * 3 + ["h2"])
         top = [f'<{tag} {MARK}="1">{title}</{tag}>'] * self._chance(0.85)
         if self._telling == 1 and self._chance(0.3):
             top.append(self._box("byline", self._phrase(2, 8), tag=self._dice.choice(["div", "p"])))
@@ -196,6 +198,12 @@ class Layout:
     def _wrapped(self, part: str, inner: list[str], probability: float) -> list[str]:
         return [self._box(part, *inner)] if self._chance(probability) else inner
 
+    def _cell(self, content: str) -> str:
+        """A cell of a layout table. It may itself be the division that it would otherwise hold."""
+        if content.count("<div") == 1 and content.startswith("<div") and content.endswith("</div>"):
+            return f"<td{content.removeprefix('<div').removesuffix('</div>')}</td>"
+        return f"<td>{content}</td>"
+
     def html(self) -> str:
         """The annotated page. A few have no article, and a few nothing else."""
         title = self._phrase(1, 30)
@@ -205,14 +213,18 @@ class Layout:
             top = f'<h1 {MARK}="1">{title}</h1>' * self._chance(0.5)
             return head + (self._article(title) if self._chance(0.4) else top + "".join(bare))
         is_void = max(self._semantic, self._telling) == 1 and self._chance(0.06)
-        after = self._some((0.45, self._comments), (0.3, self._links), (0.2, self._advert), (0.15, self._form))
-        column = [*self._some((0.15, self._menu), (0.25, self._advert)), "" if is_void else self._article(title), *after]
-        columns = ["".join(self._wrapped("main", column, 0.5)), *self._some((0.55, self._sidebar), (0.1, self._sidebar))]
+        column = "" if is_void else self._article(title)
+        if self._chance(0.85):
+            before = self._some((0.15, self._menu), (0.25, self._advert))
+            after = self._some((0.5, self._comments), (0.3, self._links), (0.2, self._advert), (0.15, self._form))
+            column = "".join(self._wrapped("main", [*before, column, *after], 0.5))
+        columns = [column, *self._some((0.5, self._sidebar), (0.1, self._sidebar), (0.1, self._menu))]
         self._dice.shuffle(columns)
-        if not self._semantic and self._chance(0.2):
-            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
         top = self._some((0.65, self._header), (0.55, self._menu), (0.25, self._notice), (0.15, self._advert))
         bottom = self._some((0.9, self._footer), (0.2, self._notice), (0.1, self._form))
+        if not self._semantic and self._chance(0.2):
+            rows = (["".join(top)], columns, ["".join(bottom)])
+            return f"{head}<table>{''.join('<tr>' + ''.join(map(self._cell, row)) for row in rows)}</table>"
         body = self._wrapped("wrapper", [*top, *self._wrapped("wrapper", columns, 0.4), *bottom], 0.3)
         return head + "".join(self._wrapped("wrapper", body, 0.1))
 

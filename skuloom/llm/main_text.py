@@ -22,7 +22,7 @@ def _sample_html(pages: DataFrame, size: int) -> DataFrame:
     return hashed.where(f"pmod(draw, {one_in}) = 0").distinct().orderBy("draw").limit(size).select("text")
 
 
-def annotated_layouts(pages: DataFrame, n_layouts: int = 4000, max_sources: int = 100) -> DataFrame:
+def annotated_layouts(pages: DataFrame, n_layouts: int = 8000, max_sources: int = 100) -> DataFrame:
     """Annotated ``html`` to learn from where nobody has annotated any.
 
     The words of at most ``max_sources`` of the pages fill random layouts of an article among menus,
@@ -44,7 +44,7 @@ class MainTextExtractor:
 
     @classmethod
     def fit(
-        cls, annotated: DataFrame, max_pages: int = 4000, nodes_per_page: int = 200, n_trees: int = 120
+        cls, annotated: DataFrame, max_pages: int = 8000, nodes_per_page: int = 200, n_trees: int = 160
     ) -> MainTextExtractor:
         """Learn from ``html`` in which ``data-main="1"`` marks the article and ``data-main="0"`` clutter inside it.
 

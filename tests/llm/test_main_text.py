@@ -17,6 +17,7 @@ from skuloom.llm.kernels.dom import parse_pages
 from skuloom.llm.kernels.dom_features import PageTrees, node_features
 from skuloom.llm.kernels.layouts import Layout
 from skuloom.llm.main_text import MainTextExtractor, annotated_layouts
+from tests.llm.sites import SITE_NAMES, page_and_article
 from tests.llm.support import CLASHING_COLUMNS, prose, table
 from tests.support import assert_same, physical_plan, stored, tuples
 
@@ -111,6 +112,12 @@ def test_the_article_is_found_however_a_site_is_built(spark, extractor, site):
     assert extracted(spark, extractor, page) == [f"{TITLE} {FIRST} {SECOND} {THIRD}"]
 
 
+@pytest.mark.parametrize("site", SITE_NAMES)
+def test_nearly_every_page_of_a_foreign_template_is_extracted_exactly(spark, extractor, site):
+    pages, articles = zip(*(page_and_article(site, seed) for seed in range(100)))
+    assert sum(text == " ".join(blocks) for text, blocks in zip(extracted(spark, extractor, *pages), articles)) >= 95
+
+
 def test_accuracy_on_held_out_layouts(extractor):
     trees = PageTrees(parse_pages(Layout(-seed, prose(seed, 500).split()).html() for seed in range(10**6, 10**6 + 500)))
     kept, main = trees.decode(extractor.trees.log_odds(node_features(trees))), trees.forest.is_marked > 0
