@@ -4,8 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from skuloom.runtime import tasks_for
+from skuloom.sources.buckets import Buckets
 from skuloom.sources.warehouse import Warehouse
 
+BUCKETS_SETTING = "spark.skuloom.catalogBuckets"
+
+# The largest power of two that Spark allows as a number of buckets.
+_MAX_BUCKETS = 1 << 16
+
 
 class InvalidCatalogError(ValueError):
     """Products break a constraint of the product table."""
@@ -24,9 +31,19 @@ def check_catalog(products: DataFrame) -> None:
         raise InvalidCatalogError("; ".join(found))
 
 
+def catalog_buckets(products: DataFrame) -> Buckets:
+    """How to store products: in ``spark.skuloom.catalogBuckets`` buckets, or as many as their size calls for.
+
+    That is rounded up to a power of two, so that a catalog keeps its buckets until it has doubled.
+    """
+    fitting = min(1 << (tasks_for(products) - 1).bit_length(), _MAX_BUCKETS)
+    return Buckets("sku", int(products.sparkSession.conf.get(BUCKETS_SETTING, str(fitting))))
+
+
 def publish_catalog(warehouse: Warehouse, name: str, products: DataFrame) -> DataFrame:
     """Replace a product table, unless the products break its constraints."""
-    return warehouse.publish(name, products, check=check_catalog)
+    buckets = catalog_buckets(products)
+    return warehouse.publish(name, buckets.arrange(products), check=check_catalog, buckets=buckets)
 
 
 def corpus(products: DataFrame) -> DataFrame:

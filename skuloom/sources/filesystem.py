@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -23,10 +25,20 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file; it must not exist yet."""
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small file; it must not exist yet."""
+    system, location = resolve_path(spark, path)
+    with closing(system.create(location, False)) as file:
+        file.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is no such file."""
     system, location = resolve_path(spark, path)
-    system.create(location, False).close()
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as file:
+        return bytes(file.readAllBytes()).decode()
 
 
 def qualified(spark: SparkSession, path: str) -> str:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skuloom.runtime import scratch_path
-from skuloom.sources.filesystem import glob, touch
+from skuloom.sources.buckets import Buckets
+from skuloom.sources.filesystem import glob, read_text, write_text
 
 _MARKER = "_PUBLISHED"
+_FACTS = "_facts.json"
 
 
 class Version(NamedTuple):
@@ -22,16 +26,24 @@ class Version(NamedTuple):
     run_id: str
     path: str
 
+    @property
+    def token(self) -> str:
+        """A name that no other version of the table has, not even an abandoned draft with the same number."""
+        return f"{self.number}.{self.path.rpartition('-')[2]}"
+
 
 class Draft(NamedTuple):
     """A written and checked version that no reader sees yet."""
 
     rows: DataFrame
-    path: str
-
-    def publish(self) -> DataFrame:
-        """Make this the table's current version, and return its rows."""
-        touch(self.rows.sparkSession, f"{self.path}/{_MARKER}")
+    version: Version
+    facts: dict
+
+    def publish(self, **more_facts) -> DataFrame:
+        """Make this the table's current version, and return its rows. Facts are noted with it as JSON."""
+        if facts := self.facts | more_facts:
+            write_text(self.rows.sparkSession, f"{self.version.path}/{_FACTS}", json.dumps(facts))
+        write_text(self.rows.sparkSession, f"{self.version.path}/{_MARKER}")
         return self.rows
 
 
@@ -74,20 +86,40 @@ class Warehouse:
         file_format: str = "parquet",
         number: int | None = None,
         partition_by: Sequence[str] = (),
+        buckets: Buckets | None = None,
+        options: Mapping[str, str] | None = None,
     ) -> Draft:
         """Write ``rows`` as a table's next version.
 
         ``check`` sees the written files, so the rows are computed only once; if it raises, the
         table stays as it was. ``number`` fixes the version number, which otherwise counts up.
+        The rows are laid out in ``buckets``, or else with the given partitions and writer ``options``.
         """
-        if number is None:
-            number = max((version.number for version in self.versions(name)), default=0) + 1
-        path = f"{self.root}/{name}/{number:010d}-{self.run_id}-{uuid.uuid4().hex[:8]}"
-        rows.write.partitionBy(*partition_by).format(file_format).save(path)
-        written = self.spark.read.format(file_format).schema(rows.schema).load(path)
+        version, schema = self._next_version(name, number), rows.schema.toNullable()
+        # Without rows, these layouts have no file that could tell the schema.
+        facts = {"schema": schema.jsonValue(), "buckets": buckets} if partition_by or buckets else {}
+        if buckets:
+            buckets.write(rows, version.path)
+        else:
+            rows.write.partitionBy(*partition_by).save(version.path, file_format, **(options or {}))
+        written = self._rows(version, file_format, schema, buckets)
         if check:
             check(written)
-        return Draft(written, path)
+        return Draft(written, version, facts)
+
+    def publish_marker(self, name: str) -> None:
+        """Publish a version without files, whose run id tells readers where its rows are kept."""
+        write_text(self.spark, f"{self._next_version(name).path}/{_MARKER}")
+
+    def _next_version(self, name: str, number: int | None = None) -> Version:
+        if number is None:
+            number = max((version.number for version in self.versions(name)), default=0) + 1
+        return Version(number, self.run_id, f"{self.root}/{name}/{number:010d}-{self.run_id}-{uuid.uuid4().hex[:8]}")
+
+    def _rows(self, version: Version, file_format: str, schema: StructType | None, buckets: Buckets | None) -> DataFrame:
+        if buckets:
+            return buckets.read(self.spark, version.path, schema)
+        return self.spark.read.load(version.path, file_format, schema)
 
     def versions(self, name: str, *numbers: int) -> list[Version]:
         """A table's published versions, oldest first; with ``numbers``, only those."""
@@ -108,7 +140,16 @@ class Warehouse:
 
     def read(self, name: str, run_id: str | None = None, file_format: str = "parquet") -> DataFrame:
         """The rows of the version that ``latest`` names."""
-        return self.spark.read.format(file_format).load(self.latest(name, run_id).path)
+        return self.load(self.latest(name, run_id), file_format)
+
+    def load(self, version: Version, file_format: str = "parquet") -> DataFrame:
+        """The rows of a version, in the layout in which they were written."""
+        schema, buckets = map(self.facts(version).get, ("schema", "buckets"))
+        return self._rows(version, file_format, schema and StructType.fromJson(schema), buckets and Buckets(*buckets))
+
+    def facts(self, version: Version) -> dict:
+        """What was noted when a version was published."""
+        return json.loads(read_text(self.spark, f"{version.path}/{_FACTS}") or "{}")
 
     def has_published(self, name: str) -> bool:
         """Whether this run has already published the table."""
