@@ -8,13 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from skuloom.functions.scoring import DEFAULT_TOP_K
+from skuloom.operators.query_insights import list_facets, look_up_skus
+from skuloom.operators.sentence_model import SentenceModel
+from skuloom.plans import search as searches
 from skuloom.plans import tables
-from skuloom.plans.current import current_catalog
-from skuloom.plans.harvest import harvest_into_catalog
+from skuloom.plans.current import CatalogInUse
+from skuloom.plans.harvest import harvest_crawl, harvest_into_catalog
 from skuloom.plans.ingest import ingest
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, upsert_into_catalog
-from skuloom.plans.reconcile import reconcile_catalog
-from skuloom.plans.search import CatalogSearch, Search, TermSearch, answer_queries, answer_requests
+from skuloom.plans.reconcile import reconcile_catalog_in_use
 from skuloom.session import build_session
 from skuloom.sources.aliases import alias_table
 from skuloom.sources.pages import read_site_folder
@@ -51,39 +53,55 @@ def _upsert(options: argparse.Namespace, warehouse: Warehouse) -> None:
 
 
 def _harvest(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    harvest_into_catalog(_pages(options, warehouse), warehouse)
-    _report(warehouse, tables.HARVEST_COUNTS)
+    harvest = harvest_crawl if options.site else harvest_into_catalog
+    harvest(_pages(options, warehouse), warehouse, use_folds=options.use_folds)
+    _report(warehouse, *([tables.CRAWL_COUNTS] if options.site else []), tables.HARVEST_COUNTS)
 
 
 def _reconcile(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    reconcile_catalog(current_catalog(warehouse), warehouse)
-    warehouse.read(tables.RECONCILE_LOG).groupBy("event").count().show()
+    reconcile_catalog_in_use(warehouse)
+    if warehouse.has_published(tables.RECONCILE_LOG):
+        warehouse.read(tables.RECONCILE_LOG).groupBy("event").count().show()
+    else:
+        print("The catalog has not changed since it was last reconciled.")
 
 
 def _ingest(options: argparse.Namespace, warehouse: Warehouse) -> None:
-    ingest(*_feed_and_aliases(options, warehouse), _pages(options, warehouse), warehouse)
+    pages = _pages(options, warehouse)
+    ingest(*_feed_and_aliases(options, warehouse), pages, warehouse, bool(options.site), options.use_folds)
     _report(warehouse, tables.FEED_COUNTS, tables.HARVEST_COUNTS)
 
 
-def _chosen_search(options: argparse.Namespace, warehouse: Warehouse) -> Search:
+def _chosen_search(options: argparse.Namespace, warehouse: Warehouse) -> searches.Search:
     if options.by_terms:
-        return TermSearch.current(warehouse)
-    return CatalogSearch.current(warehouse).approximate(options.probes)
+        return searches.TermSearch.current(warehouse)
+    if options.by_keywords:
+        return searches.KeywordSearch.current(warehouse)
+    model = options.sentence_model and SentenceModel.from_folder(warehouse.spark, options.sentence_model)
+    return searches.CatalogSearch.current(warehouse, model).approximate(options.probes)
 
 
 def _search(options: argparse.Namespace, warehouse: Warehouse) -> None:
     spark, search = warehouse.spark, _chosen_search(options, warehouse)
     if options.queries:
-        warehouse.publish(tables.SEARCH_RESULTS, answer_queries(search, spark.read.parquet(options.queries), warehouse))
+        results = searches.answer_queries(search, spark.read.parquet(options.queries), warehouse)
+        warehouse.publish(tables.SEARCH_RESULTS, results)
     elif options.requests:
-        answer_requests(search, spark.read.parquet(options.requests), warehouse)
+        searches.answer_requests(search, spark.read.parquet(options.requests), warehouse)
     else:
         results = search.search_one(options.query, options.manufacturer, options.category, options.top)
         results.show(options.top, truncate=False, vertical=True)
 
 
+def _lookup(options: argparse.Namespace, warehouse: Warehouse) -> None:
+    asked = searches.one_query(warehouse.spark, options.sku, options.manufacturer, options.category, options.top)
+    directory = searches.directory_of(CatalogInUse(warehouse))
+    found = look_up_skus(directory, asked) if options.sku else list_facets(directory, asked).orderBy("rank")
+    found.drop("query_id").show(options.top, truncate=False)
+
+
 def _parser() -> argparse.ArgumentParser:
-    common, feed, pages = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    common, feed, pages, filters = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--warehouse", required=True, help="the folder of the published tables")
     common.add_argument("--run-id", help="repeat the id of a stopped ingest to resume it")
 
@@ -95,6 +113,11 @@ def _parser() -> argparse.ArgumentParser:
     source = pages.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages", help="a Parquet table of pages")
     source.add_argument("--site", nargs=3, metavar=("FOLDER", "MANUFACTURER", "SKU_PREFIX"), help="saved HTML files")
+    pages.add_argument("--use-folds", action="store_true", help="send cards with a reconciled number to its product")
+
+    filters.add_argument("--manufacturer")
+    filters.add_argument("--category")
+    filters.add_argument("--top", type=int, default=DEFAULT_TOP_K)
 
     parser = argparse.ArgumentParser(prog="skuloom")
     jobs = parser.add_subparsers(required=True, metavar="JOB")
@@ -104,18 +127,21 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("ingest", parents=[common, feed, pages], help="normalize, then harvest").set_defaults(job=_ingest)
     jobs.add_parser("reconcile", parents=[common], help="fold in mistyped page products").set_defaults(job=_reconcile)
 
-    search = jobs.add_parser("search", parents=[common], help="search the catalog in use")
+    lookup = jobs.add_parser("lookup", parents=[common, filters], help="find products by number or by filters")
+    lookup.set_defaults(job=_lookup)
+    lookup.add_argument("sku", nargs="?", help="a catalog number in any case; without one, list what passes the filters")
+
+    search = jobs.add_parser("search", parents=[common, filters], help="search the catalog in use")
     search.set_defaults(job=_search)
     source = search.add_mutually_exclusive_group(required=True)
     source.add_argument("query", nargs="?", help="words or a catalog number")
     source.add_argument("--queries", help="a Parquet table of queries")
     source.add_argument("--requests", help="a Parquet table of raw requests")
-    search.add_argument("--manufacturer")
-    search.add_argument("--category")
-    search.add_argument("--top", type=int, default=DEFAULT_TOP_K)
     method = search.add_mutually_exclusive_group()
     method.add_argument("--by-terms", action="store_true", help="rank by shared words instead of latent meaning")
-    method.add_argument("--probes", type=int, help="visit only this many index cells per query (default: exact)")
+    method.add_argument("--by-keywords", action="store_true", help="find the products that hold all the words")
+    method.add_argument("--sentence-model", metavar="FOLDER", help="rank by the model.onnx and tokenizer.json in it")
+    search.add_argument("--probes", type=int, help="visit only this many cells of a vector index (default: exact)")
     return parser
 
 

@@ -9,17 +9,17 @@ from string import Formatter
 from pyspark.sql import DataFrame
 
 FEED_LOG_COLUMNS = ("event", "src_order", "sku", "other_sku", "field", "kept_value", "other_value", "n")
-HARVEST_LOG_COLUMNS = (
-    "event",
-    "page_id",
-    "card_no",
-    "manufacturer",
-    "sku",
-    "other_sku",
-    "kept_value",
-    "other_value",
-    "n",
-)
+HARVEST_LOG_TYPES = {
+    "event": "string",
+    "page_id": "bigint",
+    "card_no": "int",
+    "manufacturer": "string",
+    "sku": "string",
+    "other_sku": "string",
+    "kept_value": "string",
+    "other_value": "string",
+    "n": "bigint",
+}
 
 FEED_SENTENCES = {
     "exact_duplicate": "Row {src_order} repeats {sku} and adds nothing.",
@@ -32,6 +32,7 @@ FEED_SENTENCES = {
 }
 HARVEST_SENTENCES = {
     "fuzzy_match": "Card {card_no} of page {page_id}: {other_sku} is read as a typo for {sku}.",
+    "card_redirected": "Card {card_no} of page {page_id}: {other_sku} was folded into {sku}, which takes the card.",
     "name_mismatch": 'Card {card_no} of page {page_id} calls {sku} "{other_value}"; "{kept_value}" stays.',
     "card_inserted": "Card {card_no} of page {page_id} matches nothing and becomes the new product {sku}.",
     "card_rejected": "Card {card_no} of page {page_id} lacks a catalog number or a name and is set aside.",

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,6 +37,17 @@ def extract_cards(pages: DataFrame, markup: CardMarkup = DEFAULT_MARKUP) -> Data
     )
 
 
+def fetch_quarter() -> Column:
+    """The UTC calendar quarter of a page's ``fetched_at``, named like ``2025-Q1``."""
+    day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
+    return F.expr(f"format_string('%04d-Q%d', year({day}), quarter({day}))")
+
+
+def fetch_quarters(pages: DataFrame) -> list[str]:
+    """The quarters in which pages were fetched, in the order of time."""
+    return sorted(name for (name,) in pages.select(fetch_quarter()).distinct().collect())
+
+
 def fingerprint_pages(pages: DataFrame) -> DataFrame:
     """Each page's size and SHA-256, and whether the previous fetch of its address was the same."""
     measured = pages.selectExpr(

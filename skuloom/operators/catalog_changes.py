@@ -2,17 +2,45 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from skuloom.functions.text import join_fields
 from skuloom.operators.ordering import with_row_numbers
+from skuloom.schemas import ENRICHMENT_TYPES
 
 # What a feed says about a product, and the flags and raw spellings that go with it.
 COMPARED_FIELDS = ("name", "manufacturer", "category", "pack_qty", "pack_unit", "price", "attributes")
 FEED_FIELDS = (*COMPARED_FIELDS, "category_imputed", "price_missing", "category_raw", "pack_raw")
 
 
+class CatalogUpdate(NamedTuple):
+    """A catalog after an update. Its parts are kept apart so that the ``stored`` one can stay in its buckets."""
+
+    stored: DataFrame
+    added: DataFrame
+
+    @classmethod
+    def of(cls, stored: DataFrame, added: DataFrame) -> CatalogUpdate:
+        """Give the added products the columns of the stored ones, with nulls for those they lack."""
+        return cls(stored, stored.limit(0).unionByName(added, allowMissingColumns=True).selectExpr(*stored.columns))
+
+    def products(self) -> DataFrame:
+        """Both parts together."""
+        return self.stored.union(self.added)
+
+
+def as_catalog(products: DataFrame) -> DataFrame:
+    """Feed products with empty enrichment columns and a ``row_no`` in the order of the feed."""
+    blank = products.selectExpr("*", *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in ENRICHMENT_TYPES.items()))
+    if isinstance(products.schema["src_order"].dataType, IntegralType):
+        return blank.selectExpr("*", "bigint(src_order) AS row_no")
+    return with_row_numbers(blank, ["src_order"])
+
+
 def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per catalog number that is added, removed or changed, naming the changed fields."""
     compared = f"struct({', '.join(COMPARED_FIELDS)})"
@@ -31,7 +59,7 @@ def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def merge_feed(catalog: DataFrame, products: DataFrame) -> DataFrame:
+def merge_feed(catalog: DataFrame, products: DataFrame) -> CatalogUpdate:
     """The catalog with feed products upserted, and each row's ``action``: kept, updated or inserted.
 
     The feed decides its own fields, nulls included. Harvested descriptions stay and remain
@@ -46,8 +74,7 @@ def merge_feed(catalog: DataFrame, products: DataFrame) -> DataFrame:
         join_fields("feed.search_text", "description")
     )
     values["action"] = F.when(absent, "kept").otherwise("updated")
-    stored = catalog.join(offered, "sku", "left").withColumns(values).drop("feed")
+    stored = catalog.hint("merge").join(offered, "sku", "left").withColumns(values).drop("feed")
 
     new = with_row_numbers(products.join(catalog, "sku", "left_anti"), ["src_order"], after=catalog)
-    everything = stored.unionByName(new.withColumn("action", F.lit("inserted")), allowMissingColumns=True)
-    return everything.selectExpr(*stored.columns)
+    return CatalogUpdate.of(stored, new.withColumn("action", F.lit("inserted")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skuloom.functions.text import FIELD_SEPARATOR, join_fields
 from skuloom.operators import audit
 from skuloom.operators.cards import DEFAULT_MARKUP, CardMarkup, extract_cards
+from skuloom.operators.catalog_changes import CatalogUpdate
 from skuloom.operators.matching import CardMatching
 from skuloom.operators.ordering import with_row_numbers
 from skuloom.runtime import materialize
@@ -17,6 +18,7 @@ from skuloom.runtime import materialize
 # A description's provenance is this prefix and the card's number, marked unless the match is exact.
 SOURCE_PREFIX = "harvester:"
 FUZZY_MARK = " (fuzzy(edit_distance<=1))"
+FOLDED_MARK = " (folded)"
 UNMATCHED_MARK = " (unmatched)"
 
 CARD_ONLY_NOTE = "Known only from a manufacturer's page; price, category and package are unknown."
@@ -36,7 +38,8 @@ def card_updates(matched: DataFrame) -> DataFrame:
     Cards are first reduced page by page. Of a product that very many cards repeat, one task then
     receives only the text that its result row has to hold.
     """
-    source = f"concat('{SOURCE_PREFIX}', sku_raw, if(method = 'fuzzy', '{FUZZY_MARK}', '')) AS description_source"
+    mark = f"CASE method WHEN 'fuzzy' THEN '{FUZZY_MARK}' WHEN 'redirected' THEN '{FOLDED_MARK}' ELSE '' END"
+    source = f"concat('{SOURCE_PREFIX}', sku_raw, {mark}) AS description_source"
     addition = f"concat('{FIELD_SEPARATOR}', coalesce(description, ''))"
     per_page = (
         matched.where("sku IS NOT NULL")
@@ -93,18 +96,19 @@ def rejected_cards(matched: DataFrame) -> DataFrame:
     )
 
 
-def match_pages(pages: DataFrame, catalog: DataFrame, markup: CardMarkup = DEFAULT_MARKUP) -> DataFrame:
-    """The pages' cards with their matches. They are parsed and matched once, whatever reads the result."""
-    return materialize(CardMatching(materialize(extract_cards(pages, markup)), catalog).matched_cards())
-
-
 class Harvest:
-    """What a set of pages does to a catalog. Cards are matched before anything is inserted."""
+    """What a set of pages does to a catalog. Cards are parsed and matched once, before anything is inserted.
+
+    ``folds`` has ``(folded_sku, sku, n_redirected)``. With it, a card that carries a folded number
+    enriches the product that took the number in, instead of being inserted again.
+    """
 
-    def __init__(self, catalog: DataFrame, pages: DataFrame, markup: CardMarkup = DEFAULT_MARKUP):
-        self.stored = catalog
-        self.pages = pages
-        self.cards = match_pages(pages, catalog, markup)
+    def __init__(
+        self, catalog: DataFrame, pages: DataFrame, markup: CardMarkup = DEFAULT_MARKUP, folds: DataFrame | None = None
+    ):
+        self.stored, self.pages, self.folds = catalog, pages, folds
+        matching = CardMatching(materialize(extract_cards(pages, markup)), catalog, folds)
+        self.cards = materialize(matching.matched_cards())
 
     @property
     def updated(self) -> DataFrame:
@@ -127,18 +131,34 @@ class Harvest:
         """The matched cards that call their product something else."""
         return self.cards.where("card_name != '' AND card_name != catalog_name")
 
-    def catalog(self, run_name: str | None = None) -> DataFrame:
-        """The whole catalog afterwards; new products follow the stored ones in card order.
+    def catalog(self) -> DataFrame:
+        """The whole catalog afterwards; new products follow the stored ones in card order."""
+        return self.update().products()
+
+    def update(self, run_name: str | None = None, crawl_no: int | None = None) -> CatalogUpdate:
+        """``catalog`` in its two parts.
 
         A named run also keeps each product's history: ``inserted_in`` is the run that inserted it,
-        and ``n_runs`` counts those that inserted or matched it.
+        and ``n_runs`` counts those that inserted or matched it. A numbered crawl becomes the
+        ``last_crawl`` of these products.
         """
+        stamps = {"inserted_in": F.lit(run_name).cast("string"), "last_crawl": F.lit(crawl_no).cast("int")}
         new = with_row_numbers(self.inserted, ["page_id", "card_no"], after=self.stored)
-        new = new.withColumns({"inserted_in": F.lit(run_name).cast("string"), "n_runs": F.lit(1)})
-        everything = apply_cards(self.stored, self.cards, "left").unionByName(new, allowMissingColumns=True)
-        counted = everything.withColumn("n_runs", F.expr("coalesce(n_runs, 0) + int(n_cards IS NOT NULL)"))
-        history = [name for name in ("inserted_in", "n_runs") if run_name and name not in self.stored.columns]
-        return counted.selectExpr(*self.stored.columns, *history)
+        new = new.withColumns({**stamps, "n_runs": F.lit(1)})
+        kept = [*(["inserted_in", "n_runs"] if run_name else []), *(["last_crawl"] if crawl_no else [])]
+        before = self.stored.unionByName(new.select("sku", *kept).limit(0), allowMissingColumns=True)
+        history = {
+            "n_runs": F.expr("coalesce(n_runs, 0) + int(n_cards IS NOT NULL)"),
+            "last_crawl": F.coalesce(F.when(F.isnotnull("n_cards"), stamps["last_crawl"]), "last_crawl"),
+        }
+        after = apply_cards(before.hint("merge"), self.cards, "left")
+        return CatalogUpdate.of(after.select(*(history.get(c, F.col(c)).alias(c) for c in before.columns)), new)
+
+    def counted_folds(self) -> DataFrame:
+        """The ``folds``, with this harvest's redirected cards added to ``n_redirected``."""
+        redirected = self.cards.where("method = 'redirected'").groupBy(F.col("sku_raw").alias("folded_sku")).count()
+        total = "n_redirected + coalesce(count, 0) AS n_redirected"
+        return self.folds.join(redirected, "folded_sku", "left").selectExpr("folded_sku", "sku", total)
 
     def coverage(self) -> DataFrame:
         """For each manufacturer with a page, how many of its products still lack a description."""
@@ -159,13 +179,14 @@ class Harvest:
         return totals.where("harvested").selectExpr("* EXCEPT (harvested)", share)
 
     def decisions(self) -> DataFrame:
-        """The decision log: typo matches, differing names, inserts, rejects and coverage."""
+        """The decision log: typo matches, redirected cards, differing names, inserts, rejects and coverage."""
         place = ("page_id", "card_no", "manufacturer")
         card = (*place, "sku_raw AS other_sku")
         names = ("catalog_name AS kept_value", "card_name AS other_value")
         return audit.combine(
-            audit.HARVEST_LOG_COLUMNS,
+            list(audit.HARVEST_LOG_TYPES),
             self.cards.where("method = 'fuzzy'").selectExpr("'fuzzy_match' AS event", *card, "sku"),
+            self.cards.where("method = 'redirected'").selectExpr("'card_redirected' AS event", *card, "sku"),
             self.name_mismatches.selectExpr("'name_mismatch' AS event", *card, "sku", *names),
             self.inserted.selectExpr("'card_inserted' AS event", *place, "sku", "sku AS other_sku"),
             rejected_cards(self.cards).selectExpr("'card_rejected' AS event", *card),
@@ -181,6 +202,7 @@ class Harvest:
                 "count_if(method = 'exact') AS cards_exact",
                 "count_if(method = 'fuzzy') AS cards_fuzzy",
                 "count_if(method = 'no_match') AS cards_unmatched",
+                *([] if self.folds is None else ["count_if(method = 'redirected') AS cards_redirected"]),
             ),
             products.selectExpr("count_if(is_new) AS products_inserted", "count(*) AS products_total"),
         )

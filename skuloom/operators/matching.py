@@ -19,16 +19,24 @@ class CardMatching:
     """Each card's product: the one with its number, else the only one a single typo away.
 
     A typo's candidates must start with the page's ``sku_prefix``; the card's own number need not.
+    With ``folds`` of ``(folded_sku, sku)``, a number that no product has but that was folded into one
+    is redirected there before typos are considered, whatever the page's prefix.
+
     Every distinct number is looked up once, however many cards repeat it. ``cards`` is read more
     than once and should be materialized.
     """
 
-    def __init__(self, cards: DataFrame, catalog: DataFrame):
+    def __init__(self, cards: DataFrame, catalog: DataFrame, folds: DataFrame | None = None):
         self._cards = cards.selectExpr("*", _NUMBER)
         self._products = catalog.selectExpr("sku", "name AS catalog_name")
         numbers = self._cards.select("number", "sku_raw").distinct()
-        self._numbers = materialize(numbers.join(self._products, F.expr("sku_raw = sku"), "left"))
-        self._exact = self._numbers.where("sku IS NOT NULL").drop("sku_raw")
+        found = numbers.join(self._products, F.expr("sku_raw = sku"), "left")
+        self._numbers = materialize(found if folds is None else self._redirected(found, folds))
+
+    def _redirected(self, numbers: DataFrame, folds: DataFrame) -> DataFrame:
+        heirs = folds.join(self._products, "sku").selectExpr("folded_sku AS sku_raw", "struct(sku, catalog_name) AS heir")
+        product = (f"coalesce({column}, heir.{column}) AS {column}" for column in ("sku", "catalog_name"))
+        return numbers.join(heirs, "sku_raw", "left").selectExpr("number", "sku_raw", *product)
 
     @cached_property
     def _candidates(self) -> DataFrame:
@@ -38,7 +46,8 @@ class CardMatching:
 
     def exact_matches(self) -> DataFrame:
         """The cards with ``sku`` and ``catalog_name`` where their number is the catalog's as it stands."""
-        return Lookup(self._exact).join_to(self._cards, ["number"], "left").drop("number")
+        exact = self._numbers.where("sku = sku_raw").drop("sku_raw")
+        return Lookup(exact).join_to(self._cards, ["number"], "left").drop("number")
 
     def matched_cards(self) -> DataFrame:
         """The cards with ``sku``, ``catalog_name``, ``method`` and ``n_candidates``."""
@@ -47,11 +56,11 @@ class CardMatching:
             F.expr("if(count(*) = 1, min(catalog_name), NULL) AS catalog_name"),
             F.expr("CAST(count(*) AS int) AS n_candidates"),
         )
-        verdicts = Lookup(self._exact.unionByName(typos, allowMissingColumns=True))
-        outcome = {
-            "method": F.expr("CASE WHEN sku = sku_raw THEN 'exact' WHEN sku IS NULL THEN 'no_match' ELSE 'fuzzy' END"),
-            "n_candidates": F.expr("if(sku <=> sku_raw, NULL, coalesce(n_candidates, 0))"),
-        }
+        known = self._numbers.where("sku IS NOT NULL").drop("sku_raw")
+        verdicts = Lookup(known.unionByName(typos, allowMissingColumns=True))
+        method = """CASE WHEN sku IS NULL THEN 'no_match' WHEN sku = sku_raw THEN 'exact'
+            WHEN n_candidates IS NULL THEN 'redirected' ELSE 'fuzzy' END"""
+        outcome = {"method": F.expr(method), "n_candidates": F.expr("coalesce(n_candidates, if(sku IS NULL, 0, NULL))")}
         return verdicts.join_to(self._cards, ["number"], "left").withColumns(outcome).drop("number")
 
     def ambiguous_candidates(self) -> DataFrame:

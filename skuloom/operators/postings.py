@@ -2,16 +2,40 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions.text import keywords
 from skuloom.runtime import spread_by
+from skuloom.sources.term_tables import TermTable
 
 INDEXED_FIELDS = ("sku", "name", "description", "attributes")
 ENTRY_KEY = ["term", "sku", "field"]
 
 
+@dataclass(frozen=True)
+class KeywordIndex:
+    """The stored index. Each entry also tells its product's length, so ranking needs no other term's entries."""
+
+    table: TermTable
+
+    @property
+    def entries(self) -> DataFrame:
+        """The rows of ``build_postings``."""
+        return self.table.rows.drop("product_words")
+
+    @property
+    def n_words(self) -> int:
+        """How many words all products have together."""
+        return self.table.facts["n_words"]
+
+    def counts_of(self, terms: DataFrame) -> DataFrame:
+        """``(term, sku, product_words, tf)`` over all fields, for the given ``term`` values alone."""
+        return self.table.of_terms(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
+
+
 def _field_texts(products: DataFrame) -> DataFrame:
     return products.selectExpr("sku AS product", *INDEXED_FIELDS).unpivot("product", None, "field", "text")
 

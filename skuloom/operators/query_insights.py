@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.functions.scoring import product_facets, query_facet, query_text
+from skuloom.functions.scoring import DEFAULT_TOP_K, query_facet, query_text
 from skuloom.functions.text import words
+from skuloom.operators.directory import PRODUCT_COLUMNS, Directory
 from skuloom.operators.edit_distance import one_edit_pairs
 from skuloom.operators.lookup import Lookup
-from skuloom.operators.ranking import PRODUCT_COLUMNS
+from skuloom.operators.ordering import first_for_each
 from skuloom.operators.requests import OK
-from skuloom.runtime import materialize, spread_by
+from skuloom.runtime import materialize, measure, spread_by
 
 _MICROS_PER_HOUR = 3600 * 1_000_000
 
@@ -22,16 +23,10 @@ def _texts_without_hit(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     return materialize(texts).join(catalog.selectExpr("lower(sku) AS text"), "text", "left_anti")
 
 
-def _facet_sizes(catalog: DataFrame) -> Lookup:
-    shelved = catalog.select(F.explode(product_facets()).alias("facet"), "sku", "row_no")
-    return Lookup(shelved.groupBy("facet").agg(F.expr("count(*) AS size"), F.expr("min_by(sku, row_no) AS first_sku")))
-
-
-def look_up_skus(catalog: DataFrame, queries: DataFrame) -> DataFrame:
+def look_up_skus(directory: Directory, queries: DataFrame) -> DataFrame:
     """The products whose catalog number a query names, whatever its case and padding."""
     asked = queries.select("query_id", query_text("query").alias("text"), query_facet().alias("facet"))
-    products = catalog.select(*PRODUCT_COLUMNS, F.lower("sku").alias("text"), product_facets().alias("facets"))
-    named = Lookup(products.join(asked.select("text").distinct(), "text", "left_semi"))
+    named = Lookup(directory.numbers_for(asked).join(asked.select("text").distinct(), "text", "left_semi"))
     return named.join_to(asked, ["text"]).selectExpr(
         "query_id", *PRODUCT_COLUMNS, "array_contains(facets, facet) AS passes_filters"
     )
@@ -47,13 +42,14 @@ def suggest_skus(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     return suggestions.join_to(asked, ["text"]).select("query_id", "sku", "name", "n_candidates")
 
 
-def count_facets(catalog: DataFrame, queries: DataFrame) -> DataFrame:
+def count_facets(directory: Directory, queries: DataFrame) -> DataFrame:
     """How many products pass each query's manufacturer filter, its category filter, and both."""
     variants = "'manufacturer', manufacturer, '', 'category', '', category, 'both', manufacturer, category"
     filters = queries.selectExpr("query_id", f"stack(3, {variants}) AS (applied, manufacturer, category)")
+    asked = filters.select("query_id", "applied", query_facet().alias("facet"))
     return (
-        _facet_sizes(catalog)
-        .join_to(filters.select("query_id", "applied", query_facet().alias("facet")), ["facet"], "left")
+        Lookup(directory.sizes_for(asked))
+        .join_to(asked, ["facet"], "left")
         .groupBy("query_id")
         .agg(
             F.expr("coalesce(max(size) FILTER (WHERE applied = 'manufacturer'), 0) AS n_by_manufacturer"),
@@ -64,6 +60,15 @@ def count_facets(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     )
 
 
+def list_facets(directory: Directory, queries: DataFrame) -> DataFrame:
+    """``(query_id, rank, sku)``: the first ``top_k`` products that pass each query's filters, whatever its text."""
+    depth = F.coalesce("top_k", F.lit(DEFAULT_TOP_K)).alias("depth")
+    wanted = queries.select("query_id", query_facet().alias("facet"), depth).where("depth > 0")
+    asked, stats = measure(wanted, depth="coalesce(max(depth), 0)")
+    members = directory.members_for(asked, stats["depth"])
+    return first_for_each(asked, members, ["facet"], ["row_no"]).select("query_id", "rank", "sku")
+
+
 def find_unknown_words(catalog: DataFrame, queries: DataFrame) -> DataFrame:
     """The searched words that no search text holds, each with the commonest word one typo away."""
     texts = spread_by(catalog.select("row_no", "search_text"), "row_no")
@@ -93,7 +98,7 @@ class TrafficCounter:
 
     def __init__(self, catalog: DataFrame):
         self._numbers = Lookup(catalog.selectExpr("lower(sku) AS text", "true AS is_number").distinct())
-        self._facets = _facet_sizes(catalog)
+        self._facets = Lookup(Directory.of(catalog).sizes)
 
     def by_hour(self, parsed: DataFrame) -> DataFrame:
         """Per UTC hour: all requests, refused ones, catalog-number hits, and filters that pass nothing."""

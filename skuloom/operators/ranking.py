@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skuloom.functions import scoring
+from skuloom.operators.directory import PRODUCT_COLUMNS, Directory
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, shallow_limit, top_per_group
 from skuloom.runtime import materialize, run_together
 
-PRODUCT_COLUMNS = ("sku", "name", "manufacturer", "category", "price")
 BRIEF_RESULT = ("sku", "score", "reason_code")
 FULL_RESULT = (*PRODUCT_COLUMNS, "score", "reason_code", "reason", "description")
 DOCUMENT_RESULT = (*PRODUCT_COLUMNS, "score", "reason", "description")
@@ -47,9 +47,15 @@ def cut_noise(ranked: DataFrame, key: str, limit: int) -> DataFrame:
     return with_best.where("score > 0 OR _best = 0").drop("_best")
 
 
-def _details(catalog: DataFrame, columns: Sequence[str]) -> Lookup:
-    """The catalog's part of the result columns, by ``row_no``; popular products are hot keys here."""
-    return Lookup(catalog.select("row_no", *(name for name in (*PRODUCT_COLUMNS, "description") if name in columns)))
+def _with_details(ranked: DataFrame, catalog: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add the catalog's part of the result columns, without copying the products that are no result."""
+    details = catalog.select("row_no", *(name for name in (*PRODUCT_COLUMNS, "description") if name in columns))
+    results = Lookup(ranked)
+    if results.is_small:
+        return results.join_to(details, ["row_no"])
+    # Popular products are hot keys among so many results.
+    winners = details.join(results.table.select("row_no").distinct(), "row_no", "left_semi")
+    return Lookup(winners).join_to(results.table, ["row_no"])
 
 
 class Searches:
@@ -96,17 +102,17 @@ class Searches:
         find_matches: Callable[[], DataFrame],
         columns: Sequence[str] = BRIEF_RESULT,
         keep_zeros: bool = False,
+        directory: Directory | None = None,
     ) -> Ranking:
         """Rank each search's most similar products together with its exact hits.
 
         ``find_matches`` gives ``(search_id, row_no, cosine)`` rows that include each search's first
         ``depth``. A search that finds nothing gets the first products of its facet, with score 0;
-        with ``keep_zeros``, these also fill up every other search that comes up short.
+        with ``keep_zeros``, these also fill up every other search that comes up short. Exact hits and
+        these fillers come from the catalog's ``directory``, if it has a stored one.
         """
-        matches, unscored, details = run_together(
-            catalog.sparkSession, find_matches, lambda: self._hits_and_fillers(catalog), lambda: _details(
-                catalog, columns
-            )
+        matches, unscored = run_together(
+            catalog.sparkSession, find_matches, lambda: self._hits_and_fillers(directory or Directory.of(catalog))
         )
         candidates = (
             unscored.unionByName(matches.selectExpr("search_id", "row_no", "cosine", "false AS is_exact"))
@@ -114,17 +120,16 @@ class Searches:
             .agg(F.expr("max(cosine) AS cosine"), F.expr("bool_or(is_exact) AS is_exact"))
         )
         ranked = self._ranked(with_scores(candidates), keep_zeros)
-        return Ranking(self.queries, with_reasons(details.join_to(ranked, ["row_no"])), columns)
+        return Ranking(self.queries, with_reasons(_with_details(ranked, catalog, columns)), columns)
 
     def order(self, catalog: DataFrame, scored: DataFrame) -> Ranking:
         """Rank ``(search_id, row_no, score)`` rows as they are, with no exact hits or fillers."""
         columns, ranked = ("sku", "score"), self._ranked(scored, keep_zeros=True)
-        return Ranking(self.queries, _details(catalog, columns).join_to(ranked, ["row_no"]), columns)
+        return Ranking(self.queries, _with_details(ranked, catalog, columns), columns)
 
-    def _hits_and_fillers(self, catalog: DataFrame) -> DataFrame:
-        products = catalog.select("row_no", F.expr("lower(sku) AS text"), scoring.product_facets().alias("facets"))
-        hits = self.table.join(products, "text").where("array_contains(facets, facet)")
-        shelved = products.selectExpr("row_no", "explode_outer(facets) AS facet")
+    def _hits_and_fillers(self, directory: Directory) -> DataFrame:
+        hits = self.table.join(directory.numbers_for(self.table), "text").where("array_contains(facets, facet)")
+        shelved = directory.members_for(self.table, max(self.tiers)).select("facet", "row_no")
         fillers = self.per_tier(
             self.table.select("search_id", "facet", "depth"),
             lambda searches, _: first_for_each(searches, shelved, ["facet"], ["row_no"]),
@@ -155,10 +160,11 @@ class Ranking:
 
     def documents(self) -> DataFrame:
         """One row per query, with or without results: ``query``, ``n_results`` and a JSON ``body``."""
-        entry = f"struct(rank, struct({', '.join(DOCUMENT_RESULT)}) AS result)"
         # JSON has no notation for a price that is not finite.
-        results = self._results.table.withColumn("price", F.expr("if(abs(price) < double('inf'), price, NULL)"))
-        lists = Lookup(results.groupBy("search_key").agg(F.expr(f"sort_array(collect_list({entry})).result AS found")))
+        price = "if(abs(price) < double('inf'), price, NULL) AS price"
+        shown = [price if column == "price" else column for column in DOCUMENT_RESULT if column in self._columns]
+        found = f"sort_array(collect_list(struct(rank, struct({', '.join(shown)}) AS result))).result AS found"
+        lists = Lookup(self._results.table.groupBy("search_key").agg(F.expr(found)))
         return (
             lists.join_to(self._queries, ["search_key"], "left")
             .selectExpr("query_id", "query", "coalesce(slice(found, 1, top_k), array()) AS results")

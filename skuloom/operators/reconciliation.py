@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.text import FIELD_SEPARATOR
 from skuloom.operators.edit_distance import two_edit_matches
-from skuloom.operators.enrichment import SOURCE_PREFIX
+from skuloom.operators.enrichment import FOLDED_MARK, SOURCE_PREFIX
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize
 
-FOLDED_MARK = " (folded)"
-
 
 class Reconciliation:
     """What becomes of the page-only products of a catalog, which are those with a ``note``.
@@ -70,8 +68,24 @@ class Reconciliation:
             .select(*self._stored.columns, F.expr("coalesce(folded_skus, array()) AS folded_skus"), "n_candidates")
         )
 
+    def folds(self, earlier: DataFrame) -> DataFrame:
+        """A table of ``(folded_sku, sku, n_redirected)`` with these folds added; a number's newest fold holds."""
+        new = self._verdicts.where("folded_into IS NOT NULL").selectExpr("sku AS folded_sku", "folded_into")
+        return earlier.join(new, "folded_sku", "full").selectExpr(
+            "folded_sku", "coalesce(folded_into, sku) AS sku", "coalesce(n_redirected, 0L) AS n_redirected"
+        )
+
     def decisions(self) -> DataFrame:
         """``(event, sku, other_sku, n)`` for every page-only product: where it went, or why it stays."""
         event = """
             CASE n_candidates WHEN 0 THEN 'no_candidate' WHEN 1 THEN 'product_folded' ELSE 'several_candidates' END"""
         return self._verdicts.selectExpr(f"{event} AS event", "sku", "folded_into AS other_sku", "n_candidates AS n")
+
+
+def with_folds(catalog: DataFrame, folds: DataFrame) -> DataFrame:
+    """Add to each product all the ``folded_skus`` it ever took in, and how many cards these redirected to it."""
+    gains = folds.groupBy("sku").agg(
+        F.expr("sort_array(collect_list(folded_sku)) AS folded_skus"), F.expr("sum(n_redirected) AS n_redirected")
+    )
+    totals = "coalesce(folded_skus, array()) AS folded_skus", "coalesce(n_redirected, 0L) AS n_redirected"
+    return catalog.join(gains, "sku", "left").selectExpr(*catalog.columns, *totals)

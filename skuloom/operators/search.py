@@ -6,7 +6,7 @@ A query has ``query_id``, ``query``, the optional filters ``manufacturer`` and `
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.scoring import COSINE_STEP, product_facets, query_facet, query_text
 from skuloom.operators.all_cosines import all_cosines
-from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, PRODUCT_COLUMNS, Ranking, Searches, with_scores
-from skuloom.operators.term_search import TermIndex, bm25_matches, tfidf_matches
+from skuloom.operators.directory import PRODUCT_COLUMNS, Directory
+from skuloom.operators.postings import KeywordIndex
+from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Searches, with_scores
+from skuloom.operators.term_search import Terms, bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS, unit_vectors
@@ -52,12 +54,13 @@ def _nearest(index: VectorIndex, searches: Searches, embedded: DataFrame, vector
 def search_by_terms(
     catalog: DataFrame,
     queries: DataFrame,
-    terms: TermIndex | Mapping[str, float] = SEARCH_TEXT_ONLY,
+    terms: Terms = SEARCH_TEXT_ONLY,
     columns: Sequence[str] = BRIEF_RESULT,
+    directory: Directory | None = None,
 ) -> Ranking:
-    """Exact catalog numbers, then the TF-IDF cosine; ``terms`` is the catalog's index, or the weighted fields for one."""
+    """Exact catalog numbers, then the TF-IDF cosine; ``terms`` is an index, or the weighted fields for one."""
     searches = Searches(queries)
-    return searches.blend(catalog, lambda: tfidf_matches(catalog, searches, terms), columns)
+    return searches.blend(catalog, lambda: tfidf_matches(catalog, searches, terms), columns, directory=directory)
 
 
 def search_by_embedding(
@@ -87,19 +90,28 @@ def score_every_product(catalog: DataFrame, queries: DataFrame, vectors: DataFra
 
 
 def search_by_meaning(
-    catalog: DataFrame, queries: DataFrame, model: TextModel, index: VectorIndex, probes: int | None = None
+    catalog: DataFrame,
+    queries: DataFrame,
+    model: TextModel,
+    index: VectorIndex,
+    probes: int | None = None,
+    directory: Directory | None = None,
+    as_typed: bool = False,
 ) -> Ranking:
-    """Exact catalog numbers, then the cosine in a text model's space, with a reason for each result."""
-    searches = Searches(queries)
+    """Exact catalog numbers, then the cosine in a text model's space, with a reason for each result.
+
+    The model sees each query trimmed and in lower case, unless it is to see it ``as_typed``.
+    """
+    searches = Searches(queries, signals=["query"] if as_typed else [])
 
     def find_matches() -> DataFrame:
-        embedded = model.embed(searches.table, ["search_id", "facet", "depth"], "text")
+        embedded = model.embed(searches.table, ["search_id", "facet", "depth"], "query" if as_typed else "text")
         return _nearest(index, searches, embedded, "vector", probes=probes)
 
-    return searches.blend(catalog, find_matches, FULL_RESULT)
+    return searches.blend(catalog, find_matches, FULL_RESULT, directory=directory)
 
 
-def search_by_keywords(catalog: DataFrame, queries: DataFrame, postings: DataFrame) -> Ranking:
+def search_by_keywords(catalog: DataFrame, queries: DataFrame, index: KeywordIndex) -> Ranking:
     """The products that hold all of a query's words in the full-text index, by BM25."""
     searches = Searches(queries)
-    return searches.order(catalog, bm25_matches(catalog, postings, searches))
+    return searches.order(catalog, bm25_matches(catalog, index, searches))

@@ -18,8 +18,10 @@ from skuloom.functions.text import keywords
 from skuloom.operators import tfidf
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, top_per_group
+from skuloom.operators.postings import KeywordIndex
 from skuloom.operators.ranking import Searches
 from skuloom.runtime import materialize, run_together
+from skuloom.sources.term_tables import TermTable
 
 # The usual BM25 parameters: term-frequency saturation and length normalization.
 BM25_K1 = 1.2
@@ -30,12 +32,20 @@ _BANDS = 64
 _IN_SEARCH = "OVER (PARTITION BY search_id)"
 
 
+def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: str, asked: str = "true") -> DataFrame:
+    """Per product, ``weights`` of its ``asked`` terms: SQL over each ``value`` and a ``total`` of all terms."""
+    listed = F.expr(f"sort_array(collect_list(if({asked}, struct(term, {value} AS value), NULL))) AS entries")
+    return (
+        entries.groupBy(key)
+        .agg(listed, F.expr(f"{total} AS total"))
+        .where("size(entries) > 0")
+        .selectExpr(key, f"transform_values(map_from_entries(entries), (term, value) -> {weight}) AS weights")
+    )
+
+
 @dataclass(frozen=True)
 class TermIndex:
-    """A catalog's ``counts`` as ``(row_no, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``.
-
-    Neither depends on the queries, so one index serves any number of batches.
-    """
+    """A catalog's ``counts`` as ``(row_no, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``."""
 
     counts: DataFrame
     vocabulary: DataFrame
@@ -48,20 +58,34 @@ class TermIndex:
         )
         return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"))
 
+    def unit_weights(self) -> DataFrame:
+        """``(term, df, idf, row_no, weight)``: what a ``SavedTermIndex`` stores."""
+        weights = tfidf.unit_weights(self.counts, "row_no", Lookup(self.vocabulary, frequency="df"))
+        return weights.select("term", "df", "idf", "row_no", "weight")
 
-def _mark_asked(vocabulary: DataFrame, query_terms: DataFrame) -> DataFrame:
-    return vocabulary.join(query_terms.selectExpr("term", "true AS asked").distinct().hint("merge"), "term", "left")
+    def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
+        """A vocabulary with at least the given known terms, and each product's map of its ``weights`` in them."""
+        asked = terms.selectExpr("term", "true AS asked").distinct().hint("merge")
+        vocabulary = Lookup(self.vocabulary.join(asked, "term", "left"), frequency="df")
+        entries, norm = vocabulary.join_to(self.counts, ["term"]), "sqrt(sum(pow(tf * idf, 2)))"
+        return vocabulary, _weight_maps(entries, "row_no", "tf * idf", norm, "value / total", "asked")
 
 
-def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: str) -> DataFrame:
-    """Per product, ``weights`` of its asked terms: SQL over each ``value`` and a ``total`` of all terms."""
-    asked = F.expr(f"sort_array(collect_list(if(asked, struct(term, {value} AS value), NULL))) AS entries")
-    return (
-        entries.groupBy(key)
-        .agg(asked, F.expr(f"{total} AS total"))
-        .where("size(entries) > 0")
-        .selectExpr(key, f"transform_values(map_from_entries(entries), (term, value) -> {weight}) AS weights")
-    )
+@dataclass(frozen=True)
+class SavedTermIndex:
+    """Stored ``unit_weights``, of which a batch of queries reads only those of its own terms."""
+
+    table: TermTable
+
+    def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
+        """The same as ``TermIndex.for_terms``."""
+        entries = materialize(self.table.of_terms(terms))
+        vocabulary = Lookup(entries.select("term", "df", "idf").distinct(), frequency="df")
+        return vocabulary, _weight_maps(entries, "row_no", "weight", "1D", "value")
+
+
+# A catalog's index, or the weighted fields of which to build one.
+Terms = TermIndex | SavedTermIndex | Mapping[str, float]
 
 
 def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int) -> Lookup:
@@ -88,14 +112,12 @@ def _dot_products(pairs: DataFrame, queries: Lookup, products: Lookup, absent: s
     return queries.join_to(with_product, ["search_id"], "left").selectExpr(*pairs.columns, dot)
 
 
-def _tfidf_vectors(index: TermIndex, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _tfidf_vectors(index: TermIndex | SavedTermIndex, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Unit vectors of ``(search_id, text)`` rows as lists of ``terms``, and of the products as maps."""
     query_counts = tfidf.count_terms(texts, "search_id", {"text": 1.0})
-    vocabulary = Lookup(_mark_asked(index.vocabulary, query_counts), frequency="df")
+    vocabulary, products = index.for_terms(query_counts.select("term"))
     terms = F.expr("sort_array(collect_list(struct(term, idf, weight))) AS terms")
-    queries = tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms)
-    entries = vocabulary.join_to(index.counts, ["term"])
-    return queries, _weight_maps(entries, "row_no", "tf * idf", "sqrt(sum(pow(tf * idf, 2)))", "value / total")
+    return tfidf.unit_weights(query_counts, "search_id", vocabulary).groupBy("search_id").agg(terms), products
 
 
 def tfidf_cosines(catalog: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -176,27 +198,27 @@ def _matches(
     )
 
 
-def tfidf_matches(catalog: DataFrame, searches: Searches, terms: TermIndex | Mapping[str, float]) -> DataFrame:
+def tfidf_matches(catalog: DataFrame, searches: Searches, terms: Terms) -> DataFrame:
     """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``."""
-    index = terms if isinstance(terms, TermIndex) else TermIndex.build(catalog, terms)
+    index = TermIndex.build(catalog, terms) if isinstance(terms, Mapping) else terms
     asking, weights = _tfidf_vectors(index, searches.table)
     return _matches(catalog, searches, asking, weights, "row_no", all_terms=False).withColumnRenamed("dot", "cosine")
 
 
-def bm25_matches(catalog: DataFrame, postings: DataFrame, searches: Searches) -> DataFrame:
+def bm25_matches(catalog: DataFrame, index: KeywordIndex, searches: Searches) -> DataFrame:
     """``(search_id, row_no, score)`` for the best products in a search's facet that hold all its words."""
-    counts = materialize(postings.groupBy("sku", "term").agg(F.expr("sum(tf) AS tf")))
-    n_products = catalog.count()
     words = searches.table.select("search_id", F.explode(F.array_distinct(keywords("text"))).alias("term"))
-    totals = counts.groupBy("term").agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
-    vocabulary = Lookup(_mark_asked(totals, words), frequency="df", n_words="coalesce(sum(total_tf), 1L)")
+    counts, n_products = run_together(
+        catalog.sparkSession, lambda: materialize(index.counts_of(words.select("term"))), catalog.count
+    )
+    vocabulary = Lookup(counts.groupBy("term").agg(F.expr("count(*) AS df")), frequency="df")
 
     idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D))"
     terms = F.expr(f"sort_array(collect_list(struct(df, term, {idf} AS weight))) AS terms")
     asking = vocabulary.join_to(words, ["term"], "left").groupBy("search_id").agg(terms)
-    mean_length = vocabulary.stats["n_words"] / max(n_products, 1)
+    mean_length = max(index.n_words, 1) / max(n_products, 1)
     damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * total / {mean_length}D)"
     saturated = f"{BM25_K1 + 1}D * value / (value + {damping})"
-    weights = _weight_maps(vocabulary.join_to(counts, ["term"]), "sku", "tf", "sum(tf)", saturated)
+    weights = _weight_maps(counts, "sku", "tf", "max(product_words)", saturated)
     scored = _matches(catalog, searches, asking, weights, "sku", all_terms=True)
     return scored.selectExpr("search_id", "row_no", f"round(dot, {SCORE_DECIMALS}) AS score")

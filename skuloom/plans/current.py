@@ -2,23 +2,88 @@
 
 A job either replaces the catalog or updates it. An update publishes under a run id that names what
 it applied, so the table's own versions tell what the catalog already holds.
+
+Indexes, models and records belong to one version: they are published under a run id made from its
+token, and found only through it. What a job writes along with a catalog comes before that catalog's
+marker, so readers see all of it or none of it, wherever the job may stop.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial, reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from skuloom.operators.catalog_changes import as_catalog
+from skuloom.operators.postings import build_postings
 from skuloom.plans import tables
-from skuloom.sources.warehouse import Warehouse
+from skuloom.plans.indexes import save_keyword_index
+from skuloom.runtime import run_together
+from skuloom.sources.catalog import catalog_buckets, check_catalog
+from skuloom.sources.warehouse import Draft, Version, Warehouse
+from skuloom.streaming.sinks import KeyedTable
 
 _UPDATE = "update."
+_STREAM = "stream"
+
+
+def _owner_id(version: Version) -> str:
+    return f"{tables.PRODUCTS}.{version.token}"
+
+
+def _recent_updates(warehouse: Warehouse) -> list[Version]:
+    """The versions since the catalog was last replaced, newest first."""
+    newest_first = reversed(warehouse.versions(tables.PRODUCTS))
+    return list(takewhile(lambda version: version.run_id.startswith(_UPDATE), newest_first))
+
+
+class CatalogInUse:
+    """The catalog as it is at one moment, and the way to the tables that belong to it."""
+
+    def __init__(self, warehouse: Warehouse):
+        self._warehouse, self._version = warehouse, warehouse.latest(tables.PRODUCTS)
+        self._batch = streamed_products(warehouse).last_batch() if self._version.run_id == _STREAM else None
+
+    @cached_property
+    def products(self) -> DataFrame:
+        """The products, without what an upsert or a reconciliation reports beside them."""
+        if self._batch is not None:
+            return as_catalog(streamed_products(self._warehouse).read(before=self._batch + 1))
+        return self._warehouse.load(self._version).drop("action", "folded_skus", "n_candidates")
+
+    @property
+    def belongings(self) -> Warehouse:
+        """Where the indexes and models of just these products are published and found."""
+        return self._warehouse.for_run(_owner_id(self._version) + ("" if self._batch is None else f".{self._batch}"))
+
+    def is_update(self, name: str) -> bool:
+        """Whether the named update is the last thing that happened to the catalog."""
+        return self._version.run_id == _UPDATE + name
 
 
 def current_catalog(warehouse: Warehouse) -> DataFrame:
-    """The products, without what an upsert or a reconciliation reports beside them."""
-    return warehouse.read(tables.PRODUCTS).drop("action", "folded_skus", "n_candidates")
+    """The products of the catalog in use."""
+    return CatalogInUse(warehouse).products
+
+
+def _record(warehouse: Warehouse, name: str, owners: Sequence[Version]) -> DataFrame:
+    """A record as the first of the given catalog versions to have one left it; empty if none has."""
+    written = {version.run_id: version.path for version in warehouse.versions(name)}
+    paths = [written[run_id] for run_id in map(_owner_id, owners) if run_id in written]
+    return warehouse.spark.read.schema(tables.RECORD_SCHEMAS[name]).parquet(*paths[:1])
+
+
+def applied_pages(warehouse: Warehouse) -> DataFrame:
+    """``(url, digest, crawl_no)`` of the content last applied for each address. A new catalog starts without any."""
+    return _record(warehouse, tables.APPLIED_PAGES, _recent_updates(warehouse))
+
+
+def folded_skus(warehouse: Warehouse) -> DataFrame:
+    """``(folded_sku, sku, n_redirected)`` for every number that was ever folded. A new catalog inherits them."""
+    return _record(warehouse, tables.FOLDED_SKUS, warehouse.versions(tables.PRODUCTS)[::-1])
 
 
 def for_update(warehouse: Warehouse, name: str) -> Warehouse:
@@ -28,5 +93,44 @@ def for_update(warehouse: Warehouse, name: str) -> Warehouse:
 
 def has_update(warehouse: Warehouse, name: str) -> bool:
     """Whether the named update has been applied since the catalog was last replaced."""
-    newest_first = (version.run_id for version in reversed(warehouse.versions(tables.PRODUCTS)))
-    return _UPDATE + name in takewhile(lambda run_id: run_id.startswith(_UPDATE), newest_first)
+    return any(version.run_id == _UPDATE + name for version in _recent_updates(warehouse))
+
+
+def publish_products(
+    warehouse: Warehouse,
+    *parts: DataFrame,
+    records: Mapping[str, DataFrame] | None = None,
+    reports: Sequence[Callable[[], object]] = (),
+    index: bool = True,
+) -> DataFrame:
+    """Make the ``parts`` together the catalog in use, and return it as written.
+
+    The products are stored in buckets by catalog number, and a part that comes from those buckets is
+    not shuffled. The named ``records`` and, with ``index``, a full-text index belong to the new
+    version. ``reports`` run meanwhile. If anything fails, the catalog in use stays as it was.
+    """
+    buckets = catalog_buckets(parts[0])
+
+    def write_version() -> Draft:
+        products = reduce(DataFrame.unionByName, map(buckets.arrange, parts))
+        draft = warehouse.draft(tables.PRODUCTS, products, check_catalog, buckets=buckets)
+        own = warehouse.for_run(_owner_id(draft.version))
+        steps = [partial(own.publish, name, rows) for name, rows in (records or {}).items()]
+        if index:
+            steps.append(partial(save_keyword_index, build_postings(draft.rows), own))
+        run_together(warehouse.spark, *steps)
+        return draft
+
+    return run_together(warehouse.spark, write_version, *reports)[0].publish()
+
+
+def streamed_products(warehouse: Warehouse) -> KeyedTable:
+    """The products that a stream of feed rows keeps current."""
+    return KeyedTable(warehouse, tables.STREAMED_PRODUCTS, ["name", "sku"], check_catalog, F.col("name"))
+
+
+def follow_stream(warehouse: Warehouse) -> None:
+    """Let the ``streamed_products`` be the catalog in use from now on, until another job publishes one."""
+    versions = warehouse.versions(tables.PRODUCTS)
+    if not versions or versions[-1].run_id != _STREAM:
+        warehouse.for_run(_STREAM).publish_marker(tables.PRODUCTS)

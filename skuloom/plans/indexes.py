@@ -11,21 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.operators import tfidf
+from skuloom.operators.directory import Directory, StoredDirectory
 from skuloom.operators.kmeans import centre_table
 from skuloom.operators.lsa import LatentModel, fit_latent_model
-from skuloom.operators.postings import INDEXED_FIELDS, apply_changes, postings_changes
+from skuloom.operators.ordering import with_rank
+from skuloom.operators.postings import INDEXED_FIELDS, KeywordIndex, apply_changes, postings_changes
 from skuloom.operators.search import TextModel, index_entries
-from skuloom.operators.term_search import TermIndex
+from skuloom.operators.term_search import SavedTermIndex, TermIndex
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.plans import tables
 from skuloom.runtime import materialize, run_together
+from skuloom.sources.point_reads import point_read_options
+from skuloom.sources.term_tables import TermTable
 from skuloom.sources.warehouse import Warehouse
 
 
+def save_keyword_index(entries: DataFrame, warehouse: Warehouse) -> KeywordIndex:
+    """Publish the rows of ``build_postings`` as the full-text index, stored by term."""
+    sized = entries.selectExpr("*", "sum(tf) OVER (PARTITION BY sku) AS product_words")
+    return KeywordIndex(TermTable.publish(warehouse, tables.POSTINGS, sized, n_words="coalesce(sum(tf), 0L)"))
+
+
+def load_keyword_index(warehouse: Warehouse, run_id: str | None = None) -> KeywordIndex:
+    """The last full-text index that was saved, or that of a given run."""
+    return KeywordIndex(TermTable.load(warehouse, warehouse.latest(tables.POSTINGS, run_id)))
+
+
 def refresh_postings(catalog: DataFrame, touched: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the published index of ``catalog`` for the ``touched`` products; returns the changes."""
     changes = materialize(postings_changes(catalog, materialize(touched.select(*INDEXED_FIELDS))))
-    warehouse.publish(tables.POSTINGS, apply_changes(warehouse.read(tables.POSTINGS), changes))
+    save_keyword_index(apply_changes(load_keyword_index(warehouse).entries, changes), warehouse)
     return changes
 
 
@@ -36,31 +51,52 @@ def publish_vocabulary(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     return warehouse.publish(tables.VOCABULARY, vocabulary.withColumn("n_documents", F.lit(n_documents).cast("bigint")))
 
 
-def save_term_index(index: TermIndex, warehouse: Warehouse) -> TermIndex:
-    """Publish a term index, and return the copy that reads from the warehouse."""
-    counts = warehouse.publish(tables.TERM_COUNTS, index.counts)
-    return TermIndex(counts, warehouse.publish(tables.TERM_INDEX, index.vocabulary))
+def save_term_index(index: TermIndex, warehouse: Warehouse) -> SavedTermIndex:
+    """Publish the products' TF-IDF weights, stored by term."""
+    return SavedTermIndex(TermTable.publish(warehouse, tables.TERM_WEIGHTS, index.unit_weights()))
+
+
+def load_term_index(warehouse: Warehouse, run_id: str | None = None) -> SavedTermIndex:
+    """The last term index that was saved, or that of a given run."""
+    return SavedTermIndex(TermTable.load(warehouse, warehouse.latest(tables.TERM_WEIGHTS, run_id)))
+
+
+def save_directory(catalog: DataFrame, warehouse: Warehouse) -> StoredDirectory:
+    """Publish the catalog's directory in sorted files with Bloom filters on the lower-case keys."""
+    views = Directory.of(catalog)
+
+    def publish(name: str, rows: DataFrame, *order: str) -> DataFrame:
+        return warehouse.publish(name, rows.sortWithinPartitions(*order), options=point_read_options(order[0]))
+
+    numbers, members = run_together(
+        warehouse.spark,
+        lambda: publish(tables.SKU_KEYS, views.numbers.repartitionByRange("text"), "text"),
+        lambda: publish(tables.FACET_MEMBERS, with_rank(views.members, ["facet"], ["row_no"]), "facet", "rank"),
+    )
+    return StoredDirectory(numbers, members, publish(tables.FACET_SIZES, views.sizes, "facet"))
 
 
-def load_term_index(warehouse: Warehouse, run_id: str | None = None) -> TermIndex:
-    """The last term index that was saved completely, or that of a given run."""
-    run_id = warehouse.latest(tables.TERM_INDEX, run_id).run_id
-    return TermIndex(warehouse.read(tables.TERM_COUNTS, run_id), warehouse.read(tables.TERM_INDEX, run_id))
+def load_directory(warehouse: Warehouse, run_id: str | None = None) -> StoredDirectory:
+    """The last directory that was saved completely, or that of a given run."""
+    run_id = warehouse.latest(tables.FACET_SIZES, run_id).run_id
+    names = tables.SKU_KEYS, tables.FACET_MEMBERS, tables.FACET_SIZES
+    return StoredDirectory(*(warehouse.read(name, run_id) for name in names))
 
 
 def save_latent_model(model: LatentModel, warehouse: Warehouse) -> LatentModel:
     """Publish a model, and return the copy that reads from the warehouse."""
     terms = warehouse.publish(tables.LATENT_TERMS, model.terms)
     strengths = pa.table({"strengths": [list(model.strengths)]})
-    warehouse.publish(tables.LATENT_STRENGTHS, warehouse.spark.createDataFrame(strengths))
-    return LatentModel(terms, model.strengths)
+    draft = warehouse.draft(tables.LATENT_STRENGTHS, warehouse.spark.createDataFrame(strengths))
+    draft.publish(n_documents=model.n_documents)
+    return LatentModel(terms, model.strengths, model.n_documents)
 
 
 def load_latent_model(warehouse: Warehouse, run_id: str | None = None) -> LatentModel:
     """The last model that was saved completely, or that of a given run."""
-    run_id = warehouse.latest(tables.LATENT_STRENGTHS, run_id).run_id
-    strengths = warehouse.read(tables.LATENT_STRENGTHS, run_id).first().strengths
-    return LatentModel(warehouse.read(tables.LATENT_TERMS, run_id), tuple(strengths))
+    version = warehouse.latest(tables.LATENT_STRENGTHS, run_id)
+    strengths, n_documents = warehouse.load(version).first().strengths, warehouse.facts(version).get("n_documents", 0)
+    return LatentModel(warehouse.read(tables.LATENT_TERMS, version.run_id), tuple(strengths), n_documents)
 
 
 def publish_latent_vectors(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:

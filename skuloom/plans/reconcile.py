@@ -5,27 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from skuloom.operators.audit import RECONCILE_SENTENCES
-from skuloom.operators.postings import build_postings
 from skuloom.operators.reconciliation import Reconciliation
 from skuloom.plans import tables
-from skuloom.plans.current import for_update
-from skuloom.runtime import run_together
-from skuloom.sources.catalog import check_catalog
+from skuloom.plans.current import CatalogInUse, folded_skus, for_update, publish_products
 from skuloom.sources.warehouse import Warehouse
 
+_UPDATE_NAME = "reconcile"
+
 
 def reconcile_catalog(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Publish a repaired copy of the catalog, with its full-text index and a log, and return it as written.
+    """Publish a repaired copy of the catalog, and return it as written.
 
-    The copy is checked first and published last, so a stop leaves the earlier catalog in use. It
-    counts as an update, so harvests that the catalog holds are still recognized. Running the job
-    on its own result folds nothing and appends no text.
+    With it come its full-text index, a log, and the lasting table of folded numbers that harvests
+    can use. The copy is checked first and published last, so a stop leaves the earlier catalog in
+    use. It counts as an update, so harvests that the catalog holds are still recognized. Running
+    the job on its own result folds nothing and appends no text.
     """
     run = Reconciliation(catalog)
-    draft = for_update(warehouse, "reconcile").draft(tables.PRODUCTS, run.catalog(), check_catalog)
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.publish(tables.POSTINGS, build_postings(draft.rows)),
-        lambda: tables.publish_log(warehouse, tables.RECONCILE_LOG, run.decisions(), RECONCILE_SENTENCES),
+    return publish_products(
+        for_update(warehouse, _UPDATE_NAME),
+        run.catalog(),
+        records={tables.FOLDED_SKUS: run.folds(folded_skus(warehouse))},
+        reports=[lambda: tables.publish_log(warehouse, tables.RECONCILE_LOG, run.decisions(), RECONCILE_SENTENCES)],
     )
-    return draft.publish()
+
+
+def reconcile_catalog_in_use(warehouse: Warehouse) -> None:
+    """Repair the catalog in use, unless nothing has happened to it since its last repair."""
+    catalog = CatalogInUse(warehouse)
+    if not catalog.is_update(_UPDATE_NAME):
+        reconcile_catalog(catalog.products, warehouse)

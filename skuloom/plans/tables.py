@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from skuloom.operators.audit import as_sentences
@@ -10,7 +13,16 @@ from skuloom.sources.warehouse import Warehouse
 # The catalog in use, which batch jobs replace or update and searches read.
 PRODUCTS = "products"
 
+# Records that are published together with a version of the catalog.
+APPLIED_PAGES = "applied_pages"
+FOLDED_SKUS = "folded_skus"
+RECORD_SCHEMAS = {
+    APPLIED_PAGES: "url string, digest binary, crawl_no int",
+    FOLDED_SKUS: "folded_sku string, sku string, n_redirected bigint",
+}
+
 # What streams and crawls keep.
+STREAMED_PRODUCTS = "streamed_products"
 ENRICHED_PRODUCTS = "enriched_products"
 MERGED_ROWS = "merged_rows"
 FEED_RECORDS = "feed_records"
@@ -33,6 +45,8 @@ FEED_COUNTS = "feed_counts"
 FEED_PROBLEMS = "feed_problems"
 HARVEST_LOG = "harvest_log"
 HARVEST_COUNTS = "harvest_counts"
+CRAWL_COUNTS = "crawl_counts"
+EMBEDDING_COUNTS = "embedding_counts"
 RECONCILE_LOG = "reconcile_log"
 DAILY_FEED_QUALITY = "daily_feed_quality"
 HOURLY_TRAFFIC = "hourly_traffic"
@@ -40,14 +54,18 @@ HOURLY_TRAFFIC = "hourly_traffic"
 # Indexes and models.
 POSTINGS = "postings"
 VOCABULARY = "vocabulary"
-TERM_COUNTS = "term_counts"
-TERM_INDEX = "term_index"
+TERM_WEIGHTS = "term_weights"
+SKU_KEYS = "sku_keys"
+FACET_MEMBERS = "facet_members"
+FACET_SIZES = "facet_sizes"
 LATENT_TERMS = "latent_terms"
 LATENT_STRENGTHS = "latent_strengths"
 LATENT_VECTORS = "latent_vectors"
 LATENT_INDEX = "latent_index"
 EMBEDDING_INDEX = "embedding_index"
 SENTENCE_VECTORS = "sentence_vectors"
+PRODUCT_EMBEDDINGS = "product_embeddings"
+SENTENCE_INDEX = "sentence_index"
 CLUSTER_MEANS = "cluster_means"
 CATEGORY_MODEL = "category_model"
 CATEGORY_PROPOSALS = "category_proposals"
@@ -67,3 +85,9 @@ def publish_log(warehouse: Warehouse, name: str, log: DataFrame, sentences: dict
     written = warehouse.publish(name, log)
     warehouse.publish(f"{name}_text", as_sentences(written, sentences), file_format="text")
     return written
+
+
+def publish_counts(warehouse: Warehouse, name: str, counts: Mapping[str, int]) -> DataFrame:
+    """Replace a table of ``(metric, value)`` rows."""
+    metrics = pa.table({"metric": list(counts), "value": pa.array(counts.values(), pa.int64())})
+    return warehouse.publish(name, warehouse.spark.createDataFrame(metrics).coalesce(1))

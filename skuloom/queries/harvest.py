@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skuloom.operators.audit import HARVEST_SENTENCES
-from skuloom.operators.cards import changes_between_fetches, extract_cards
+from skuloom.operators.cards import changes_between_fetches, extract_cards, fetch_quarter, fetch_quarters
 from skuloom.operators.enrichment import Harvest, rejected_cards
 from skuloom.operators.matching import CardMatching
 from skuloom.operators.normalization import Normalization
+from skuloom.operators.reconciliation import with_folds
 from skuloom.plans import tables
-from skuloom.plans.current import current_catalog
+from skuloom.plans.current import current_catalog, folded_skus
 from skuloom.plans.harvest import harvest_into_catalog, harvest_pages
 from skuloom.plans.ingest import ingest
+from skuloom.plans.reconcile import reconcile_catalog_in_use
 from skuloom.queries import inputs
 from skuloom.runtime import materialize
 from skuloom.sources.catalog import publish_catalog
@@ -105,14 +106,23 @@ def successive_harvests(spark: SparkSession, data_dir: str, warehouse: Warehouse
     if not warehouse.versions(tables.PRODUCTS):
         history = ("string(NULL) AS inserted_in", "0 AS n_runs")
         publish_catalog(warehouse, tables.PRODUCTS, inputs.catalog(spark, data_dir).selectExpr("*", *history))
-
-    day = "date_from_unix_date(int(floor(unix_seconds(fetched_at) / 86400)))"
-    quarter = F.expr(f"format_string('%04d-Q%d', year({day}), quarter({day}))")
-    for (name,) in sorted(pages.select(quarter).distinct().collect()):
-        harvest_into_catalog(pages.where(quarter == name), warehouse.for_run(name))
+    for name in fetch_quarters(pages):
+        harvest_into_catalog(pages.where(fetch_quarter() == name), warehouse.for_run(name))
     return current_catalog(warehouse)
 
 
+def harvest_and_reconcile(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The same with a repair after each harvest. Later cards with a folded number enrich the product that took it."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    catalog, pages = inputs.catalog(spark, data_dir), inputs.pages(spark, data_dir)
+    if not warehouse.versions(tables.PRODUCTS):
+        publish_catalog(warehouse, tables.PRODUCTS, catalog)
+    for name in fetch_quarters(pages):
+        harvest_into_catalog(pages.where(fetch_quarter() == name), warehouse.for_run(name), use_folds=True)
+        reconcile_catalog_in_use(warehouse.for_run(name))
+    return with_folds(current_catalog(warehouse).select(*catalog.columns), folded_skus(warehouse))
+
+
 def ingest_catalog(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """A catalog built from nothing: the normalized feed, enriched from the pages."""
     pages = inputs.pages(spark, data_dir)

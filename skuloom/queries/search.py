@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from skuloom.operators import query_insights, search
+from skuloom.operators.directory import Directory
 from skuloom.operators.postings import build_postings
 from skuloom.operators.ranking import FULL_RESULT
+from skuloom.operators.sentence_model import SentenceModel
 from skuloom.operators.tfidf import FIELD_WEIGHTS
 from skuloom.operators.vector_index import DEFAULT_RECALL
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS
 from skuloom.plans import tables
-from skuloom.plans.indexes import save_vector_index
+from skuloom.plans.indexes import save_directory, save_keyword_index, save_vector_index
 from skuloom.plans.ingest import ingest_then_search
 from skuloom.plans.normalize import normalize_feed, upsert_into_catalog
 from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests, validate_requests
@@ -27,6 +29,14 @@ def hybrid_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return answer_queries(CatalogSearch.fit(catalog, warehouse), queries, warehouse)
 
 
+def sentence_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The same search with the newest pretrained sentence model, from product vectors that are saved once."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    model = SentenceModel(inputs.sentence_models(spark, data_dir))
+    return answer_queries(CatalogSearch.fit(catalog, warehouse, model), queries, warehouse)
+
+
 def ingest_and_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """From the dirty feed and the raw pages to ranked, explained results in one resumable run."""
     pages, queries = inputs.pages(spark, data_dir), inputs.queries(spark, data_dir)
@@ -78,10 +88,11 @@ def field_weighted_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return search.search_by_terms(*inputs.catalog_and_queries(spark, data_dir), FIELD_WEIGHTS).rows()
 
 
-def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyword_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The products that hold all of a query's words, whatever their case and accents, by BM25."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
-    return search.search_by_keywords(catalog, queries, build_postings(catalog)).rows()
+    index = save_keyword_index(build_postings(catalog), warehouse or Warehouse.scratch(spark))
+    return search.search_by_keywords(catalog, queries, index).rows()
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +112,14 @@ def approx_vector_search(spark: SparkSession, data_dir: str, warehouse: Warehous
 
 def sku_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose catalog number a query names, and whether they pass its filters."""
-    return query_insights.look_up_skus(*inputs.catalog_and_queries(spark, data_dir))
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return query_insights.look_up_skus(Directory.of(catalog), queries)
+
+
+def stored_sku_lookup(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Save the catalog's directory, and answer ``sku_lookup`` from just the pages that hold the numbers asked for."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return query_insights.look_up_skus(save_directory(catalog, warehouse or Warehouse.scratch(spark)), queries)
 
 
 def sku_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +129,14 @@ def sku_suggest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facet_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the catalog each query's filters leave, which exposes those that match nothing."""
-    return query_insights.count_facets(*inputs.catalog_and_queries(spark, data_dir))
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return query_insights.count_facets(Directory.of(catalog), queries)
+
+
+def facet_products(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Save the catalog's directory, and list from it the first products that pass each query's filters."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return query_insights.list_facets(save_directory(catalog, warehouse or Warehouse.scratch(spark)), queries)
 
 
 def unknown_query_words(spark: SparkSession, data_dir: str) -> DataFrame:

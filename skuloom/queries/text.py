@@ -12,16 +12,18 @@ from skuloom.operators.lookup import Lookup
 from skuloom.operators.lsa import fit_latent_model
 from skuloom.operators.postings import build_postings
 from skuloom.operators.sentence_model import SentenceModel
-from skuloom.plans import indexes, tables
+from skuloom.plans import indexes
+from skuloom.plans.embeddings import ProductEmbeddings, embedding_changes
+from skuloom.plans.ingest import ingest
 from skuloom.queries import inputs
 from skuloom.runtime import run_together
 from skuloom.sources.warehouse import Warehouse
 
 
 def postings_build(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Publish the full-text index: where each word stands in each product."""
+    """Publish the full-text index, stored by term: where each word stands in each product."""
     postings = build_postings(inputs.catalog(spark, data_dir))
-    return (warehouse or Warehouse.scratch(spark)).publish(tables.POSTINGS, postings)
+    return indexes.save_keyword_index(postings, warehouse or Warehouse.scratch(spark)).entries
 
 
 def postings_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -96,3 +98,18 @@ def sentence_embedding_index(spark: SparkSession, data_dir: str, warehouse: Ware
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
     model = SentenceModel(inputs.sentence_models(spark, data_dir))
     return indexes.publish_sentence_vectors(catalog, queries, model, warehouse or Warehouse.scratch(spark))
+
+
+def sentence_index_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Embed the stored catalog, rebuild the catalog from feed and pages, and embed only its new texts.
+
+    Returns for each product of either catalog how it changed, whether its vector was reused, and that vector.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    embeddings = ProductEmbeddings(SentenceModel(inputs.sentence_models(spark, data_dir)), warehouse)
+    old, rebuilt = run_together(
+        spark,
+        lambda: embeddings.refresh(inputs.catalog(spark, data_dir)),
+        lambda: ingest(*inputs.feed_and_aliases(spark, data_dir), inputs.pages(spark, data_dir), warehouse),
+    )
+    return embedding_changes(old, embeddings.refresh(rebuilt))

@@ -45,21 +45,13 @@ def _identified(scan: DataFrame, *columns: str) -> DataFrame:
     return located.select(F.coalesce(_numbered_id(), by_time).alias("file_id"), "*").drop("modified")
 
 
-def _csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
-
-
-def _zero_byte_files(files: DataFrame) -> DataFrame:
-    """The files that Spark lists but, having no bytes to read, gives no row for."""
-    with_rows = files.selectExpr("substring_index(_metadata.file_path, '/', -1) AS name")
-    listed = listed_files(files).selectExpr("path", "substring_index(path, '/', -1) AS name")
-    unread = listed.join(with_rows, "name", "left_anti").select(_numbered_id().alias("file_id"), "path")
-    return unread.selectExpr("*", "binary('') AS content", "0L AS records_before")
-
-
-def empty_feed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of ``read_feed_folder`` that ``watch_feed_folder`` cannot give: those of files without a byte."""
-    return _zero_byte_files(_csv_files(spark, folder))
+def empty_feed_files(listed: DataFrame, read: DataFrame) -> DataFrame:
+    """Rows for the files whose ``path`` Spark has ``listed`` but, as they have no bytes, has ``read`` no row from."""
+    name = "substring_index(path, '/', -1) AS name"
+    unread = listed.selectExpr("path", name).join(read.selectExpr(name), "name", "left_anti")
+    return unread.select(_numbered_id().alias("file_id"), "path").selectExpr(
+        "*", "binary('') AS content", "0L AS records_before"
+    )
 
 
 def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,14 +61,14 @@ def read_feed_folder(spark: SparkSession, folder: str) -> DataFrame:
     that ascends with its modification time. Files can tie in it, as ``7.csv`` and ``007.csv`` do;
     their names then decide.
     """
-    files = _csv_files(spark, folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter=_CSV_FILES)
     is_large = f"_metadata.file_size > {WHOLE_FILE_BYTES}"
     found = _identified(files.where(f"NOT {is_large}"), "content", "0L AS records_before")
     if not files.where(is_large).isEmpty():
         text = spark.read.text(folder, lineSep="\n", pathGlobFilter=_CSV_FILES).where(is_large)
         lines = _identified(text, "_metadata.file_block_start AS split_start", "binary(value) AS line")
         found = found.unionByName(cut_into_files(lines, PIECE_BYTES))
-    return found.unionByName(_zero_byte_files(files))
+    return found.unionByName(empty_feed_files(listed_files(files), files.selectExpr("_metadata.file_path AS path")))
 
 
 def watch_feed_folder(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:

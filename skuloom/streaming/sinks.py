@@ -20,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from skuloom.runtime import briefly_stored
+from skuloom.sources.filesystem import glob
+from skuloom.sources.point_reads import few_keys, is_one_of, point_read_options
 from skuloom.sources.warehouse import Version, Warehouse
 
 COMPACT_EVERY = 20
@@ -27,11 +29,17 @@ COMPACT_EVERY = 20
 BUCKETS_SETTING = "spark.skuloom.streamBuckets"
 DEFAULT_BUCKETS = 32
 
+_HASH_BITS = 40
+
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _CHANGE_FIELDS = [StructField("_batch", LongType()), StructField("_deleted", BooleanType())]
 
 
+def _checkpoint(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/_checkpoints/{name}"
+
+
 def start_batches(
     stream: DataFrame, name: str, warehouse: Warehouse, handle: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
@@ -48,7 +56,17 @@ def start_batches(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(take).trigger(**trigger)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}").start()
+    return writer.option("checkpointLocation", _checkpoint(warehouse, name)).start()
+
+
+def files_of_batch(warehouse: Warehouse, name: str, batch: int) -> DataFrame:
+    """The ``path`` of every file that a stream with one file source took into a batch, empty ones too.
+
+    They come from the log that the source keeps in its checkpoint, so no folder is listed again.
+    """
+    logs = glob(warehouse.spark, f"{_checkpoint(warehouse, name)}/sources/0/{batch - 1}{{,.compact}}")
+    entries = warehouse.spark.read.schema("path string, batchId bigint").json(logs)
+    return entries.where(F.col("batchId") == batch - 1).select("path")
 
 
 def _read(warehouse: Warehouse, versions: Sequence[Version], schema: StructType) -> DataFrame:
@@ -78,8 +96,8 @@ class KeyedTable:
     A batch writes only the rows it changes, and reading lays those over the last full snapshot.
     Every ``COMPACT_EVERY`` batches a new snapshot is written instead.
 
-    ``cluster_by``, an expression over the keys, partitions all of these into hash buckets, so that
-    a batch can read just the buckets it touches. Their number is that of
+    ``cluster_by``, an expression over the keys, partitions all of these into hash buckets and sorts
+    their files, so that a batch can read just the pages it touches. The number of buckets is that of
     ``spark.skuloom.streamBuckets`` when the table is created, and is stored with it.
     """
 
@@ -115,9 +133,21 @@ class KeyedTable:
     def _bucket(self) -> Column:
         return F.pmod(F.xxhash64(self._cluster_by), self._layout[1]).cast("int")
 
+    @property
+    def _place(self) -> Column:
+        """The bucket followed by bits of the hash, so that each bucket's files span a range of their own."""
+        within = F.shiftrightunsigned(F.xxhash64(self._cluster_by), 64 - _HASH_BITS)
+        return F.shiftleft(self._bucket.cast("bigint"), _HASH_BITS) + within
+
     def _publish(self, store: Warehouse, rows: DataFrame, check: Callable | None, batch: int) -> None:
-        bucketed = rows.withColumn("_bucket", self._bucket).hint("rebalance", "_bucket")
-        store.publish(self._name, bucketed, check, number=batch, partition_by=["_bucket"])
+        placed = rows.withColumns({"_place": self._place, "_bucket": self._bucket})
+        in_order = placed.hint("rebalance", "_bucket").sortWithinPartitions("_bucket", "_place")
+        options = point_read_options("_place")
+        store.publish(self._name, in_order, check, number=batch, partition_by=["_bucket"], options=options)
+
+    def last_batch(self) -> int:
+        """The number of the last batch that was applied, or 0."""
+        return self._snapshots.latest(self._name).number
 
     def _since_snapshot(self, before: int | None) -> list[Version]:
         """The last snapshot before a batch, and the changes that follow it."""
@@ -133,18 +163,25 @@ class KeyedTable:
         written = latest.select(*self._keys, "_latest.*").where("NOT _deleted").selectExpr(*rows.columns)
         return written.unionByName(rows.join(changes, self._keys, "left_anti"))
 
+    def _near(self, rows: DataFrame) -> Column:
+        """A filter for the pages where some rows would lie, or for their buckets if they are very many."""
+        places = few_keys(rows.select(self._place.alias("_place")))
+        if places is None:
+            return F.col("_bucket").isin([bucket for (bucket,) in rows.select(self._bucket).distinct().collect()])
+        # Files from before places were stored have none, and must be read whole.
+        in_pages = F.expr(f"_place IS NULL OR {is_one_of('_place', places)}")
+        return F.col("_bucket").isin({place >> _HASH_BITS for place in places}) & in_pages
+
     def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
         """The current rows, or the rows as a given batch found them.
 
-        With ``near``, only the buckets are read that its rows would fall into.
+        With ``near``, rows may be left out that differ from all of its rows in ``cluster_by``.
         """
-        wanted = F.lit(True)
-        if near is not None:
-            wanted = F.col("_bucket").isin([bucket for (bucket,) in near.select(self._bucket).distinct().collect()])
+        wanted = F.lit(True) if near is None else self._near(near)
 
         def layer(version: Version, fields: list[StructField]) -> DataFrame:
-            schema = StructType([*self._layout[0], *fields]).add("_bucket", "integer")
-            return _read(self._snapshots, [version], schema).where(wanted).drop("_bucket")
+            schema = StructType([*self._layout[0], *fields]).add("_place", "long").add("_bucket", "integer")
+            return _read(self._snapshots, [version], schema).where(wanted).drop("_place", "_bucket")
 
         snapshot, *later = self._since_snapshot(before)
         rows, changes = layer(snapshot, []), [layer(version, _CHANGE_FIELDS) for version in later]
