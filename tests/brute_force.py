@@ -85,14 +85,16 @@ def grouped(records, key):
     return groups
 
 
-def matched_cards(pages, products):
-    """The cards with their ``candidates``, ``sku``, ``method`` and ``n_candidates``."""
+def matched_cards(pages, products, folds=()):
+    """The cards with their ``candidates``, ``sku``, ``method`` and ``n_candidates``; ``folds`` maps folded numbers."""
     names = {product["sku"]: product["name"] for product in products}
 
     @cache
     def verdict(number, prefix):
         if number in names:
             return {"method": "exact", "sku": number, "candidates": [], "n_candidates": None}
+        if number in folds:
+            return {"method": "redirected", "sku": folds[number], "candidates": [], "n_candidates": None}
         close = one_edit_away(
             number, (sku for sku in names if number and prefix is not None and sku.startswith(prefix))
         )
@@ -109,7 +111,7 @@ def harvested(cards, products):
     result = []
     for product in products:
         if mine := hits.get(product["sku"]):
-            mark = {"exact": "", "fuzzy": " (fuzzy(edit_distance<=1))"}[mine[-1]["method"]]
+            mark = {"exact": "", "fuzzy": " (fuzzy(edit_distance<=1))", "redirected": " (folded)"}[mine[-1]["method"]]
             texts = [product["search_text"], *(card["description"] or "" for card in mine)]
             product = product | {
                 "description": mine[-1]["description"],
@@ -130,6 +132,14 @@ def harvested(cards, products):
     return result
 
 
+def catalog_after(cards, products):
+    """``harvested`` with the catalog's own columns; new products have a note and follow in card order."""
+    result, highest = harvested(cards, products), max(product["row_no"] for product in products)
+    new = sorted(result[len(products) :], key=lambda product: (product["page_id"], product["card_no"]))
+    result[len(products) :] = [p | {"note": "from a page", "row_no": highest + at} for at, p in enumerate(new, 1)]
+    return [{column: product[column] for column in products[0]} for product in result]
+
+
 def components(nodes, links):
     """Each node's set of connected nodes."""
     member_of = {node: frozenset([node]) for node in nodes}

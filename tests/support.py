@@ -100,6 +100,29 @@ def physical_plan(result):
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def _operators(plan):
+    """Every operator of an executed plan, also within its adaptive stages."""
+    yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _operators(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _operators(plan.plan())
+    for at in range(plan.children().size()):
+        yield from _operators(plan.children().apply(at))
+
+
+def scanned(result, metric="numOutputRows"):
+    """Compute a result, and add up a metric of its Parquet scans: by default, the rows that they decoded."""
+    result.collect()
+    scans = (step for step in _operators(result._jdf.queryExecution().executedPlan()) if "parquet" in step.nodeName())
+    return sum(scan.metrics().apply(metric).value() for scan in scans if scan.metrics().contains(metric))
+
+
+def stop(*_arguments, **_options):
+    """Stands in for a step at which a job is stopped."""
+    raise InterruptedError
+
+
 def assert_scalable(result):
     """Refuse all-pairs joins, row-at-a-time Python, and sorting a whole table in one task."""
     unscalable = r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort .*\n.*Exchange SinglePartition"

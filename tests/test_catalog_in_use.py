@@ -58,7 +58,7 @@ def test_terms_are_indexed_once_for_each_version_of_the_catalog(spark, tiny_dir,
     TermSearch.current(warehouse)
     found = TermSearch.current(warehouse).search(inputs.queries(spark, tiny_dir)).rows()
     assert_same(found, sql_rows(tiny_dir, "tfidf_search"), ["query_id", "rank", "sku", "score", "reason_code"])
-    assert len(warehouse.versions(tables.TERM_COUNTS)) == 1
+    assert len(warehouse.versions(tables.TERM_WEIGHTS)) == 1
 
     replaced = product_records({"search_text": "beaker"}, {"search_text": "orrery"})
     publish_catalog(warehouse, tables.PRODUCTS, frame(spark, "catalog_products", replaced))

@@ -9,6 +9,7 @@ from skuloom.operators.cards import DEFAULT_MARKUP, CardMarkup, extract_cards
 from skuloom.operators.enrichment import Harvest
 from skuloom.operators.postings import apply_changes, build_postings
 from skuloom.plans import tables
+from skuloom.plans.indexes import load_keyword_index
 from skuloom.queries import harvest, text
 from tests import brute_force
 from tests.support import assert_same, frame, product_records, rows, sql_rows, stored, tuples
@@ -173,8 +174,8 @@ def test_the_job_publishes_catalog_log_and_rejects(spark, data_dir, warehouse, c
 def test_a_refreshed_index_equals_a_rebuilt_one(spark, data_dir, warehouse, products):
     changes = text.postings_refresh(spark, data_dir, warehouse)
     rebuilt = rows(build_postings(frame(spark, "catalog_products", products)))
-    assert_same(warehouse.read(tables.POSTINGS), rebuilt)
-    assert_same(apply_changes(warehouse.read(tables.POSTINGS), changes), rebuilt)
+    assert_same(load_keyword_index(warehouse).entries, rebuilt)
+    assert_same(apply_changes(load_keyword_index(warehouse).entries, changes), rebuilt)
     old = {(row["term"], row["sku"], row["field"]): row["positions"] for row in sql_rows(data_dir, "postings_build")}
     for *key, change, positions in tuples(changes, "term", "sku", "field", "change", "positions"):
         assert positions != old.get(tuple(key), [])

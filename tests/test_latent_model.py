@@ -13,9 +13,9 @@ from tests.brute_force import ExactLatentModel, terms_of
 from tests.support import frame, rows, stored, tuples
 
 
-def fit(spark, texts):
+def fit(spark, texts, start=None):
     documents = frame(spark, "id int, text string", enumerate(texts))
-    model, vectors = lsa.fit_latent_model(documents, ["id"], "text")
+    model, vectors = lsa.fit_latent_model(documents, ["id"], "text", start=start)
     return model, np.array([vector for _, vector in tuples(vectors, "id", "vector")])
 
 
@@ -100,3 +100,27 @@ def test_a_catalog_without_any_word(spark):
     assert tuples(
         model.embed(frame(spark, "id int, text string", [(1, "new")]), ["id"], "text"), "vector"
     ) == [([0, 0],)]
+
+
+@pytest.fixture(scope="module")
+def earlier(spark, data_dir):
+    texts = [product["search_text"] for product in stored(data_dir, "catalog_products")]
+    return texts, fit(spark, texts)[0]
+
+
+UPDATES = {
+    "a few edits": (lambda texts: [f"{old} | now in stock" for old in texts[:60]] + texts[90:], True),
+    "new topics": (lambda texts: texts + [f"orrery{at % 8} brass{at % 8} no{at}" for at in range(200)], True),
+    "other products": (lambda texts: [old and old[::-1] for old in texts[:1500]] + texts[1500:], False),
+    "half as many": (lambda texts: texts[::2], False),
+}
+
+
+@pytest.mark.parametrize("update", UPDATES)
+def test_a_small_update_needs_no_sketch_and_any_update_stays_accurate(spark, earlier, monkeypatch, update):
+    (change, is_small), sketches, cold_start = UPDATES[update], [], lsa._cold_start
+    monkeypatch.setattr(lsa, "_cold_start", lambda *arguments: sketches.append(1) or cold_start(*arguments))
+    texts = change(earlier[0])
+    _, vectors = fit(spark, texts, start=earlier[1])
+    assert bool(sketches) != is_small
+    assert 0.995 <= (vectors**2).sum() / (ExactLatentModel(texts).strengths ** 2).sum() <= 1

@@ -1,16 +1,21 @@
 """Folding page-only products into the products that their cards meant."""
 
+from collections import Counter
+
 import pytest
 
 from skuloom import cli
 from skuloom.operators.reconciliation import Reconciliation
 from skuloom.plans import tables
-from skuloom.plans.current import current_catalog, for_update, has_update
-from skuloom.plans.reconcile import reconcile_catalog
+from skuloom.plans.current import current_catalog, folded_skus, for_update, has_update
+from skuloom.plans.harvest import harvest_into_catalog
+from skuloom.plans.reconcile import reconcile_catalog, reconcile_catalog_in_use
 from skuloom.queries.catalog import reconcile_page_products
+from skuloom.queries.harvest import harvest_and_reconcile
 from skuloom.sources.catalog import InvalidCatalogError, publish_catalog
-from tests.brute_force import within_edits
-from tests.support import assert_same, frame, product_records, rows, stored, tuples
+from tests.brute_force import catalog_after, grouped, matched_cards, within_edits
+from tests.support import assert_same, frame, product_records, rows, stop, stored, tuples
+from tests.test_harvest import card, pages
 
 PAGE_ONLY = {"note": "from a page"}
 
@@ -80,3 +85,52 @@ def test_reruns_and_invalid_products_leave_the_catalog_in_use_as_it_is(spark, wa
     assert current_catalog(warehouse).columns == products.columns
     assert_same(current_catalog(warehouse), reconciled(rows(products)))
     assert has_update(warehouse, "earlier")
+
+
+def test_harvests_and_repairs_in_turn_equal_brute_force(spark, data_dir, warehouse):
+    dated = [page | {"quarter": (page["fetched_at"].month - 1) // 3} for page in stored(data_dir, "snapshot_pages")]
+    products, folds, n_redirected = stored(data_dir, "catalog_products"), {}, Counter()
+    for _, own_pages in sorted(grouped(dated, "quarter").items()):
+        cards = matched_cards(own_pages, products, folds)
+        n_redirected.update(card["sku"] for card in cards if card["method"] == "redirected")
+        products = reconciled(catalog_after(cards, products))
+        folds |= {folded: product["sku"] for product in products for folded in product["folded_skus"]}
+    for product in products:
+        product["folded_skus"] = sorted(folded for folded, sku in folds.items() if sku == product["sku"])
+        product["n_redirected"] = n_redirected[product["sku"]]
+
+    result = harvest_and_reconcile(spark, data_dir, warehouse)
+    assert folds and n_redirected
+    assert_same(result.drop("note", "row_no"), products)
+    assert [sku for _, sku in tuples(result, "row_no", "sku")] == [sku for _, sku in tuples(products, "row_no", "sku")]
+
+    versions = warehouse.versions(tables.PRODUCTS)
+    assert_same(harvest_and_reconcile(spark, data_dir, warehouse), result)
+    assert warehouse.versions(tables.PRODUCTS) == versions
+
+
+def test_a_folded_number_stays_folded_if_the_harvest_asks_for_it(spark, warehouse, monkeypatch):
+    def publish(*records):
+        publish_catalog(warehouse, tables.PRODUCTS, frame(spark, "catalog_products", product_records(*records)))
+
+    def harvest(description, use_folds=True):
+        site = pages(spark, (1, None, card("AB-01001", "Any name", description)))
+        return dict(tuples(harvest_into_catalog(site, warehouse, use_folds=use_folds), "sku", "description"))
+
+    publish({}, {"sku": "AB-01001", **PAGE_ONLY})
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Reconciliation, "decisions", stop)
+        reconcile_catalog_in_use(warehouse)
+    assert warehouse.versions(tables.FOLDED_SKUS) and folded_skus(warehouse).isEmpty()
+
+    reconcile_catalog_in_use(warehouse)
+    assert harvest("redirected") == {"AB-10001": "redirected"}
+    log = tuples(warehouse.read(tables.HARVEST_LOG), "event", "sku", "other_sku")
+    assert ("card_redirected", "AB-10001", "AB-01001") in log
+    assert harvest("inserted", use_folds=False) == {"AB-10001": "redirected", "AB-01001": "inserted"}
+
+    # A fold outlasts the catalog, but yields to a product with that number and needs its own product.
+    assert harvest("its own") == {"AB-10001": "redirected", "AB-01001": "its own"}
+    publish({"sku": "ZZ-99999"})
+    assert harvest("orphaned") == {"ZZ-99999": None, "AB-01001": "orphaned"}
+    assert tuples(folded_skus(warehouse), "folded_sku", "sku", "n_redirected") == [("AB-01001", "AB-10001", 1)]

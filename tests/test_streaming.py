@@ -7,10 +7,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from skuloom.plans import tables
+from skuloom.plans.current import current_catalog
+from skuloom.plans.search import CatalogSearch
 from skuloom.queries import inputs, search
 from skuloom.schemas import INPUT_TABLES
+from skuloom.sources import point_reads
 from skuloom.sources.aliases import alias_table
+from skuloom.sources.catalog import publish_catalog
 from skuloom.sources.feed_files import parse_feed_files, read_feed_folder, refused_files
 from skuloom.streaming import sinks
 from skuloom.streaming.feeds import CatalogStream, FeedFileStream, FeedQualityStream, MergeStream
@@ -23,7 +29,9 @@ from tests.support import (
     feed_records,
     frame,
     physical_plan,
+    product_records,
     rows,
+    scanned,
     sql_rows,
     stored,
     tuples,
@@ -228,3 +236,42 @@ def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, tiny_dir, war
     assert len(shares) >= 2 and max(shares) < 0.35
     pruned = read(job.table, near=frame(spark, "sku string, name string", [("AB-10001", "Beaker")]))
     assert ("AB-10001",) in tuples(pruned, "sku") and "PartitionFilters: [isnotnull(_bucket" in physical_plan(pruned)
+
+
+def test_a_thousand_keys_cost_about_the_same_in_a_state_ten_times_as_large(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(point_reads, "PAGE_ROWS", 16)
+    monkeypatch.setattr(sinks, "DEFAULT_BUCKETS", 4)
+    n_read = []
+    for size in (50_000, 500_000):
+        table = sinks.KeyedTable(warehouse, f"state_{size}", ["id"], cluster_by=F.col("id"))
+        table.create(spark.range(size).selectExpr("id", "-id AS value"))
+        found = table.read(near=spark.range(0, 50_000, 50))
+        n_read.append(scanned(found))
+        assert tuples(found, "id", "value") == [(key, -key) for key in range(0, 50_000, 50)]
+    assert 1000 <= n_read[1] < 1.3 * n_read[0] <= 1.3 * 16_000
+    assert table.read(near=spark.range(5000)).where("id < 5000").count() == 5000
+
+
+def test_a_batch_of_files_writes_only_its_own_empty_ones(spark, tmp_path, warehouse):
+    spark.conf.set("spark.sql.streaming.fileSource.log.compactInterval", 2)
+    try:
+        for files in ({"1.csv": "", "only a header.csv": HEADER}, {"2.csv": "", "ż 5%.csv": ""}, {"3.csv": ""}):
+            job = catch_up(FeedFileStream(alias_table(spark), warehouse), write_files(tmp_path / "lists", files))
+    finally:
+        spark.conf.unset("spark.sql.streaming.fileSource.log.compactInterval")
+    written = [tuples(warehouse.load(version), "file_id") for version in warehouse.versions(tables.REFUSED_FILES)]
+    assert written == [[], [(1,)], [(None,), (2,)], [(3,)]] and job.refused_files.read().count() == 4
+
+
+def test_the_streamed_catalog_is_in_use_and_searched_in_full(spark, tmp_path, tiny_dir, warehouse):
+    publish_catalog(warehouse, tables.PRODUCTS, frame(spark, "catalog_products", product_records({})))
+    inbox, feed = Inbox(spark, tmp_path / "inbox", "feed_rows"), stored(tiny_dir, "feed_rows")
+    job, aliases = CatalogStream(inputs.aliases(spark, tiny_dir), warehouse), stored(tiny_dir, "category_aliases")
+    for number, (batch, seen) in enumerate([(feed[::2], feed[::2]), (feed[1::2], feed)]):
+        inbox.deliver(batch)
+        catch_up(job, inbox.stream)
+        folder = write_tables(tmp_path / str(number), feed_rows=seen, category_aliases=aliases)
+        products = [product | {"row_no": product["src_order"]} for product in sql_rows(folder, "normalize_catalog")]
+        assert_same(current_catalog(warehouse), products, list(products[0]))
+        results = rows(CatalogSearch.current(warehouse).search(inputs.queries(spark, tiny_dir)).rows())
+        brute_force.assert_close_to_exact_search(results, stored(tiny_dir, "search_queries"), products)
