@@ -31,7 +31,8 @@ def range_borders(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> list[
     A border is just long enough to part its neighbours in a sample: a byte or two where texts
     begin differently, and more where many begin alike. Borders only balance the work.
     """
-    draw = f"shiftrightunsigned({_DIGEST}, 11) / {2.0**53}D AS draw"
+    # Hashed once more, so that being drawn says nothing about where a key sorts.
+    draw = f"shiftrightunsigned(xxhash64({_DIGEST}), 11) / {2.0**53}D AS draw"
     keys, totals = measure(
         documents.selectExpr(_KEY, draw, f"octet_length({_TEXT}) + 128L AS weight"), weight="coalesce(sum(weight), 1L)"
     )

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skuloom.llm import queries
+from skuloom.llm import exact_copies, queries
 from skuloom.llm.exact_copies import flag_copies, range_borders
 from skuloom.llm.filter_audit import audit_filters, basic_filters, failure_masks
 from skuloom.llm.kernels.text_tries import RadixTrie
@@ -87,6 +87,13 @@ def test_borders_grow_longer_where_texts_begin_alike(spark):
     assert max(sizes) < 1.5 * min(sizes)
 
 
+def test_a_large_crowd_with_one_long_opening_is_divided_evenly(spark):
+    crowd = spark.range(60_000).selectExpr("id AS doc_id", "concat(repeat('Dear reader, ', 20), id) AS text")
+    borders = range_borders(crowd, range_bytes=2 << 20)
+    sizes = Counter(bisect_right(borders, key) for (key,) in tuples(crowd.selectExpr(exact_copies._KEY), "key"))
+    assert len(sizes) > 10 and max(sizes.values()) < 1.5 * min(sizes.values())
+
+
 def test_each_filter_turns_exactly_at_its_threshold(spark):
     def words(n, distinct):
         return "\t".join(f"w{min(at, distinct - 1)}" for at in range(n))
