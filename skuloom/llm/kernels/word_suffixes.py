@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +49,21 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     return order
 
 
+class Occurrences(NamedTuple):
+    """Where test windows occur in a shard. Windows with the same words are one passage, and are listed once.
+
+    ``heads`` are the test suffixes whose window occurs, and ``head_passages`` their passages. Each
+    occurrence has its ``slots`` in the suffix array, ``positions``, ``passages`` and ``widths``.
+    """
+
+    heads: np.ndarray
+    head_passages: np.ndarray
+    slots: np.ndarray
+    positions: np.ndarray
+    passages: np.ndarray
+    widths: np.ndarray
+
+
 class ShardSearch:
     """One shard's suffix array, and the ``longest`` match in it of each of the test's ``suffixes``."""
 
@@ -63,8 +79,8 @@ class ShardSearch:
         self.suffixes = np.flatnonzero(self._query >= 0)
         items, item_words = test.locate(self.suffixes)
         lengths = test.n_words[items] - item_words
-        slots = self._bisect(self.suffixes, lengths, after=False)
-        neighbours = (self._order.take(slots + step, mode="clip") for step in (-1, 0))
+        self._slots = self._bisect(self.suffixes, lengths, after=False)
+        neighbours = (self._order.take(self._slots + step, mode="clip") for step in (-1, 0))
         self.longest = np.maximum(*(self._shared(positions, self.suffixes, lengths) for positions in neighbours))
 
     def _shared(self, positions: np.ndarray, suffixes: np.ndarray, limits: np.ndarray) -> np.ndarray:
@@ -92,27 +108,60 @@ class ShardSearch:
             low[active[go_right]], high[active[~go_right]] = middle[go_right] + 1, middle[~go_right]
         return low
 
+    def _bounds(self, suffixes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        return np.column_stack([self._bisect(suffixes, lengths, after) for after in (False, True)])
+
     def first_positions(self) -> np.ndarray:
         """Where the longest match of each suffix first occurs."""
-        bounds = np.column_stack([self._bisect(self.suffixes, self.longest, after) for after in (False, True)])
-        distinct, which = np.unique(bounds, axis=0, return_inverse=True)
-        return np.array([self._order[low:high].min() for low, high in distinct], np.int64)[which.ravel()]
+        return _minima(self._order, self._bounds(self.suffixes, self.longest))
 
-    def maximal_matches(self, window: int) -> np.ndarray:
-        """Rows of position, suffix and length: the matches that hold a window and extend neither way."""
+    def occurrences(self, window: int) -> Occurrences:
+        """The occurrences of ``window`` consecutive test words, or of a whole shorter item."""
         needed = np.minimum(self.test.n_words[self.test.locate(self.suffixes)[0]], window)
-        occurs = self.longest >= needed
-        heads, needed, longest = self.suffixes[occurs], needed[occurs], self.longest[occurs]
-        low = self._bisect(heads, needed, after=False)
-        counts = self._bisect(heads, needed, after=True) - low
-
-        found = [np.empty((3, 0), np.int64)]
-        for part in portions(counts, _STEP_CELLS):
-            positions, head = self._order[ranges(low[part], counts[part])], owners(counts[part]) + part.start
-            begins = self._text[positions - 1] != self._query[heads[head] - 1]
-            positions, head = positions[begins], head[begins]
-            found.append(np.stack([positions, heads[head], self._shared(positions, heads[head], longest[head])]))
-        return np.concatenate(found, axis=1)
+        heads = np.flatnonzero(self.longest >= needed)
+        found = np.column_stack([self._bounds(self.suffixes[heads], needed[heads]), needed[heads]])
+        distinct, head_passages = np.unique(found, axis=0, return_inverse=True)
+        low, high, widths = distinct.T
+        slots, passages = ranges(low, high - low), owners(high - low)
+        return Occurrences(heads, head_passages.ravel(), slots, self._order[slots], passages, widths[passages])
+
+    def longest_by_document(self, found: Occurrences) -> np.ndarray:
+        """Rows of position, suffix and length, among them the first longest match of each document and item.
+
+        A test suffix meets each document that holds its window once, however often it does so: its
+        longest match there is with one of the two suffixes of that document that sort next to it.
+        """
+        size, n_rows, rows = len(self._order), len(self.shard.n_words), self.shard.locate(found.positions)[0]
+        by_row, holders = np.unique(rows * size + found.slots), np.unique(found.passages * n_rows + rows)
+        first, end = (np.searchsorted(holders, (found.head_passages + step) * n_rows) for step in (0, 1))
+
+        matches = [np.empty((3, 0), np.int64)]
+        for part in portions(end - first, _STEP_CELLS):
+            n_holders = end[part] - first[part]
+            head, row = found.heads[part][owners(n_holders)], holders[ranges(first[part], n_holders)] % n_rows
+            suffix, at, length = self.suffixes[head], np.searchsorted(by_row, row * size + self._slots[head]), 0
+            for near in (by_row.take(at + step, mode="clip") for step in (-1, 0)):
+                limit = self.longest[head] * (near // size == row)
+                length = np.maximum(length, self._shared(self._order[near % size], suffix, limit))
+            best = _are_greatest(length, self.test.locate(suffix)[0] * n_rows + row)
+            suffix, length, origin = suffix[best], length[best], row[best, None] * size
+            equally_long = np.searchsorted(by_row, origin + self._bounds(suffix, length))
+            matches.append(np.stack([_minima(self._order[by_row % size], equally_long), suffix, length]))
+        return np.concatenate(matches, axis=1)
+
+
+def _minima(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The smallest value within each pair of bounds; equal pairs are searched once."""
+    distinct, which = np.unique(bounds, axis=0, return_inverse=True)
+    return np.array([values[low:high].min() for low, high in distinct], np.int64)[which.ravel()]
+
+
+def _are_greatest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Whether each value is the greatest of its group."""
+    distinct, group = np.unique(groups, return_inverse=True)
+    greatest = np.zeros(len(distinct), values.dtype)
+    np.maximum.at(greatest, group, values)
+    return values == greatest[group]
 
 
 def holds_window(texts: pa.Array, items: Broadcast, window: int, shard_bytes: int) -> pa.Array:
@@ -121,7 +170,7 @@ def holds_window(texts: pa.Array, items: Broadcast, window: int, shard_bytes: in
     verdicts = [np.empty(0, bool)]
     for batch in slices(pa.table({"text": texts}).to_batches(), shard_bytes):
         search = ShardSearch(batch["text"], test)
-        rows, _ = search.shard.locate(search.maximal_matches(window)[0])
+        rows, _ = search.shard.locate(search.occurrences(window).positions)
         verdicts.append(np.bincount(rows, minlength=len(batch)) > 0)
     return pa.array(np.concatenate(verdicts))
 
@@ -131,12 +180,14 @@ def report_documents(batches: Batches, items: Broadcast, window: int, shard_byte
     item_ids, test = items.value
     for batch in slices(batches, shard_bytes):
         search = ShardSearch(batch["text"], test)
-        shard, (positions, suffixes, lengths) = search.shard, search.maximal_matches(window)
+        shard, found = search.shard, search.occurrences(window)
 
-        opened, closed = (np.bincount(at, minlength=len(shard.symbols)) for at in (positions, positions + lengths))
+        edges = found.positions, found.positions + found.widths
+        opened, closed = (np.bincount(at, minlength=len(shard.symbols)) for at in edges)
         starts, ends = true_runs(np.cumsum(opened - closed) > 0, shard.offsets)
         span_rows, span_starts = shard.locate(starts)
 
+        positions, suffixes, lengths = search.longest_by_document(found)
         (rows, doc_words), (item_rows, item_words) = shard.locate(positions), test.locate(suffixes)
         ranked = np.lexsort((item_words, doc_words, -lengths, item_rows, rows))
         best = ranked[changes(rows[ranked], item_rows[ranked])]

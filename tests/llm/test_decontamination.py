@@ -4,13 +4,14 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from skuloom.llm import queries
 from skuloom.llm.decontamination import decontaminate, find_contamination, longest_matches
-from skuloom.llm.kernels.word_suffixes import suffix_array
+from skuloom.llm.kernels.word_suffixes import ShardSearch, WordSequence, suffix_array
 from skuloom.runtime import materialize
 from tests.llm.support import (
     assert_extra_columns_kept,
@@ -134,3 +135,11 @@ def test_the_query_returns_what_its_statement_says(spark, tiny_dir, tmp_path):
         result = rows(assert_scalable(queries.benchmark_contamination(spark, folder)))
         assert any(row["contaminated"] for row in result)
         assert_same(result, run_sql(folder, queries.BENCHMARK_CONTAMINATION_SQL))
+
+
+@pytest.mark.parametrize("item_words", [20, 1000])
+def test_repetitive_text_lists_each_occurrence_once_however_long_the_item(item_words):
+    search = ShardSearch(pa.array(["x " + "0 " * 50_000]), WordSequence(pa.array(["0 " * item_words])))
+    found = search.occurrences(10)
+    assert len(found.positions) == 50_000 - 9
+    assert search.longest_by_document(found).T.tolist() == [[1, 0, item_words]]
