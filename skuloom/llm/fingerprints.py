@@ -27,7 +27,9 @@ def term_simhash(text: Column | str) -> Column:
     The terms are its words and pairs of neighbouring words, whatever their ASCII case and
     punctuation. Each distinct term adds its weight to the bits that are set in its hash and takes it
     from the others; a positive sum gives a 1. The weight is the square root of the term's count times
-    its length, as long words are the rare ones. A text without words, or null, has the fingerprint 0.
+    its length, as long words are the rare ones. Lengths count up to 31 bytes, so that no single blob
+    outvotes the text around it; every term is hashed whole. A text without words, or null, has the
+    fingerprint 0.
     """
     return F.arrow_udf(in_slices(of_weighted_terms), "bigint")(text)
 

@@ -13,7 +13,7 @@ from skuloom.llm.corpus import DOC_ID, UNDETERMINED
 from skuloom.llm.kernels.char_grams import classify, count_cells
 
 MAX_CELLS = 1 << 24  # Languages times buckets: the broadcast matrix takes 64 MiB at most.
-HASH_BITS = range(8, 19)
+HASH_BITS = 18
 
 _TEXT = "make_valid_utf8(text) AS text"
 
@@ -34,21 +34,19 @@ class LanguageIdentifier:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, max_order: int = 4, hash_bits: int | None = None, smoothing: float = 0.1
+        cls, labelled: DataFrame, max_order: int = 4, hash_bits: int = HASH_BITS, smoothing: float = 0.1
     ) -> LanguageIdentifier:
         """Learn from all rows ``(lang, text)`` that have both; repeated rows count each time.
 
         The matrix is bounded by ``MAX_CELLS``, which allows 64 languages at 18 hash bits and 256 at
-        16. By default the model takes the most ``HASH_BITS`` that leave room for all its languages.
-        More languages than fit raise an error that asks for fewer bits.
+        16. The width never depends on the data: more languages than fit raise an error that asks
+        for fewer bits.
         """
         labelled = labelled.where("lang IS NOT NULL AND text != ''")
-        choices = HASH_BITS if hash_bits is None else [hash_bits]
-        most = MAX_CELLS >> choices[0]
+        most = MAX_CELLS >> hash_bits
         sizes = dict(labelled.groupBy("lang").count().orderBy("lang").take(most + 1))
         if len(sizes) > most:
-            raise ValueError(f"{choices[0]} hash bits leave room for {most} languages; use fewer bits.")
-        hash_bits = max(bits for bits in choices if len(sizes) << bits <= MAX_CELLS)
+            raise ValueError(f"{hash_bits} hash bits leave room for {most} languages; use fewer bits.")
 
         count = partial(count_cells, languages=list(sizes), max_order=max_order, bits=hash_bits)
         by_task = labelled.selectExpr("lang", _TEXT).mapInArrow(count, "cell bigint, n bigint")
