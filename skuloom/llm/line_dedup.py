@@ -22,26 +22,41 @@ def _site_name(site: Column | str) -> Column:
 
 
 def _hashed_pages(documents: DataFrame, site: Column) -> DataFrame:
-    """Each page's ``key``, ``site`` and the hashes of its ``lines``, null for blank ones."""
+    """Each page's ``key``, ``site``, the hashes of its ``lines``, null for blank ones, and their ``sizes``."""
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    hashes = F.transform(trimmed, lambda line: F.when(line != "", F.xxhash64(line)))
-    pages = documents.where("text != ''").select(row_key(site, "text"), site.alias("site"), hashes.alias("lines"))
-    return store(pages, "line-hashes")
+    pages = documents.where("text != ''").select(row_key(site, "text"), site.alias("site"), trimmed.alias("lines"))
+    hashes = F.transform("lines", lambda line: F.when(line != "", F.xxhash64(line)))
+    return store(pages.withColumns({"lines": hashes, "sizes": F.transform("lines", F.octet_length)}), "line-hashes")
 
 
-def _boilerplate_positions(pages: DataFrame, max_ratio: float, min_pages: int) -> DataFrame:
-    """``(key, dropped)``: the numbers of the boilerplate lines of each page that has any."""
-    lines = pages.selectExpr("key", "site", "posexplode(lines) AS (line_no, line)").where("line IS NOT NULL")
-    repeated = lines.groupBy("line", "site").agg(F.count_distinct("key.digest").alias("n_pages"))
-    sites = Lookup(pages.groupBy("site").agg(F.count_distinct("key.digest").alias("site_pages")), "site_pages")
+def _lines_of(pages: DataFrame) -> DataFrame:
+    return pages.selectExpr("key", "site", "posexplode(lines) AS (line_no, line)").where("line IS NOT NULL")
+
+
+def _boilerplate_positions(
+    pages: DataFrame, witnesses: DataFrame, sites: Lookup, max_ratio: float, min_pages: int
+) -> DataFrame:
+    """``(key, dropped)``: for each page, the numbers of its lines that too many of the ``witnesses`` hold."""
+    repeated = _lines_of(witnesses).groupBy("line", "site").agg(F.count_distinct("key.digest").alias("n_pages"))
     shares = sites.join_to(repeated.where(F.col("n_pages") >= min_pages), ["site"])
     boilerplate = Lookup(shares.where(F.col("n_pages") / F.col("site_pages") > max_ratio), frequency="n_pages")
-    dropped = boilerplate.join_to(lines, ["line", "site"], "left_semi")
+    dropped = boilerplate.join_to(_lines_of(pages), ["line", "site"], "left_semi")
     return dropped.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
 
 
+def _mostly_their_own(pages: DataFrame, positions: DataFrame, max_shared: float) -> DataFrame:
+    """The pages that would lose no more than a share of their bytes."""
+    shared = F.expr("coalesce(aggregate(dropped, 0L, (total, line_no) -> total + sizes[line_no]), 0L)")
+    whole = F.expr("aggregate(sizes, 0L, (total, size) -> total + size)")
+    return Lookup(positions, frequency="1").join_to(pages, ["key"], "left").where(shared <= whole * max_shared)
+
+
 def drop_boilerplate_lines(
-    documents: DataFrame, site: Column | str = "source", max_ratio: float = 0.02, min_pages: int = 3
+    documents: DataFrame,
+    site: Column | str = "source",
+    max_ratio: float = 0.02,
+    min_pages: int = 3,
+    max_shared: float = 1.0,
 ) -> DataFrame:
     """The same rows and columns, without the lines that over ``max_ratio`` of their site's pages hold.
 
@@ -49,6 +64,10 @@ def drop_boilerplate_lines(
     exactly the ratio stays. Pages of a site with the same text count as one page, so a page that
     was fetched many times is not mistaken for boilerplate, and a line counts once per page.
 
+    Near copies of an article share its lines too. To spare these, set ``max_shared`` below 1: a page
+    with more than that share of its bytes in frequent lines then counts for none of them. It still
+    loses those that are frequent among the other pages.
+
     Lines end at line feeds and are compared without surrounding white space. Blank lines stay.
     Null and empty texts are no pages and come back unchanged; a page of nothing but boilerplate
     comes back empty. Rows without a site form one site. ``n_chars``, if present, is kept true.
@@ -56,7 +75,12 @@ def drop_boilerplate_lines(
     Only hashes of lines are counted and shuffled, never their text.
     """
     site = _site_name(site)
-    positions = _boilerplate_positions(_hashed_pages(documents, site), max_ratio, min_pages)
+    hashed = _hashed_pages(documents, site)
+    sites = Lookup(hashed.groupBy("site").agg(F.count_distinct("key.digest").alias("site_pages")), "site_pages")
+    positions = _boilerplate_positions(hashed, hashed, sites, max_ratio, min_pages)
+    if max_shared < 1:
+        witnesses = _mostly_their_own(hashed, positions, max_shared)
+        positions = _boilerplate_positions(hashed, witnesses, sites, max_ratio, min_pages)
     pages = join_back(documents, row_key(site, "text"), positions, "left")
 
     lines, changed = F.col("lines"), F.col("dropped").isNotNull()
