@@ -19,10 +19,13 @@ from skuloom.runtime import materialize, store
 RANGE_BYTES = 1 << 16
 FANOUT = 16
 
+# The records of one gzip member are spread out by their place in it, so that no node has to hold them all.
+_POSITION = "(offset + coalesce(inner_offset, 0))"
+
 
 def _parents(children: DataFrame, position: str, width: int, level: int) -> DataFrame:
     """Hash each ``width`` neighbouring positions, in order, into one node."""
-    entries = F.sort_array(F.collect_list(F.struct(F.col(position).alias("at"), F.hex("digest").alias("digest"))))
+    entries = F.sort_array(F.collect_list(F.struct(F.expr(position).alias("at"), F.hex("digest").alias("digest"))))
     listed = F.transform(entries, lambda entry: F.concat_ws(":", entry["at"], entry["digest"]))
     content = F.concat_ws(" ", F.lit(level), listed)
     nodes = children.groupBy("replica", "file", F.expr(f"{position} DIV {width} AS node"))
@@ -50,8 +53,8 @@ class MerkleForest:
         if not replicas or range_bytes < 1 or fanout < 2:
             raise ValueError("An audit needs a replica, a positive range and a fanout of two or more.")
         leaves = store(scan_warc(spark, replicas), "warc-records")
-        last_range = (leaves.agg(F.max("offset")).first()[0] or 0) // range_bytes
-        levels = [_parents(leaves, "offset", range_bytes, 0)]
+        last_range = (leaves.agg(F.max(F.expr(_POSITION))).first()[0] or 0) // range_bytes
+        levels = [_parents(leaves, _POSITION, range_bytes, 0)]
         while last_range >= fanout ** (len(levels) - 1):
             levels.append(_parents(levels[-1], "node", fanout, len(levels)))
         return cls(list(replicas), leaves, levels, range_bytes, fanout)
@@ -71,45 +74,48 @@ class MerkleForest:
         nodes = self.levels[-1]
         for level in reversed(self.levels[:-1]):
             nodes = descend(nodes, level, f"node DIV {self.fanout}")
-        return descend(nodes, self.leaves, f"offset DIV {self.range_bytes}").select(self.leaves.columns)
+        return descend(nodes, self.leaves, f"{_POSITION} DIV {self.range_bytes}").select(self.leaves.columns)
 
 
 def _compare_records(suspects: DataFrame, replicas: Sequence[str]) -> DataFrame:
     """Line up the copies of each record, and report those that depart from the best one."""
-    names = F.lit(list(replicas))
+    names, place, record = F.lit(list(replicas)), ["offset", "inner_offset"], ["file", "identity", "repeat_no"]
 
-    # Unreadable bytes stand for the record that another replica holds at their offset.
-    borrowed_id = F.max("record_id").over(Window.partitionBy("file", "offset"))
-    namesakes = Window.partitionBy("file", "identity", "replica").orderBy(F.desc("sound"), "offset")
+    # Unreadable bytes stand for the record that another replica holds in their place.
+    borrowed_id = F.when(~F.col("sound"), F.max("record_id").over(Window.partitionBy("file", *place)))
+    namesakes = Window.partitionBy("file", "identity", "replica").orderBy(F.desc("sound"), *place)
     copies = (
-        suspects.withColumn("identity", F.coalesce("record_id", borrowed_id, F.col("offset").cast("string")))
+        suspects.withColumn("identity", F.coalesce("record_id", borrowed_id, F.concat_ws("+", *place)))
+        .withColumn("reliable", F.expr("sound AND NOT in_damaged_member"))
         .withColumn("repeat_no", F.row_number().over(namesakes))
-        .withColumn("same_bytes", F.count("*").over(Window.partitionBy("file", "identity", "repeat_no", "digest")))
-        .withColumn("same_place", F.count("*").over(Window.partitionBy("file", "identity", "repeat_no", "offset")))
+        .withColumn("same_bytes", F.count("*").over(Window.partitionBy(*record, "digest")))
+        .withColumn("same_place", F.count("*").over(Window.partitionBy(*record, *place)))
     )
 
-    copy = F.struct("offset", "length", "digest", "sound", "replica", "record_id", "target_uri")
-    merit = F.struct("sound", "same_bytes", "same_place", -F.array_position(names, F.col("replica")))
-    records = copies.groupBy("file", "identity", "repeat_no").agg(
+    copy = F.struct(*place, "length", "digest", "sound", "reliable", "replica", "record_id", "target_uri")
+    merit = F.struct("reliable", "sound", "same_bytes", "same_place", -F.array_position(names, F.col("replica")))
+    records = copies.groupBy(*record).agg(
         F.max_by(copy, merit).alias("best"), F.map_from_entries(F.collect_list(F.struct("replica", copy))).alias("held")
     )
-    status = """CASE WHEN own IS NULL THEN if(best.sound, 'missing', NULL)
+    status = """CASE WHEN own IS NULL THEN if(best.reliable, 'missing', NULL)
                      WHEN NOT own.sound THEN 'corrupt'
-                     WHEN own.digest != best.digest THEN 'altered'
-                     WHEN own.offset != best.offset THEN 'moved' END"""
+                     WHEN own.digest != best.digest THEN if(own.reliable, 'altered', 'corrupt')
+                     WHEN own.offset != best.offset OR own.inner_offset != best.inner_offset THEN 'moved' END"""
     return (
         records.withColumn("replica", F.explode(names))
-        .selectExpr("*", "try_element_at(held, replica) AS own", "if(best.sound, best, NULL) AS good")
+        .selectExpr("*", "try_element_at(held, replica) AS own", "if(best.reliable, best, NULL) AS good")
         .selectExpr(
             "file",
             "replica",
             f"{status} AS status",
             "own.offset",
+            "own.inner_offset",
             "own.length",
             "best.record_id",
             "best.target_uri",
             "good.replica AS good_replica",
             "good.offset AS good_offset",
+            "good.inner_offset AS good_inner_offset",
             "good.length AS good_length",
         )
         .where("status IS NOT NULL")
@@ -134,6 +140,9 @@ def audit_replicas(
     first. An absent or empty file has a null root and misses all its records. Records with one id are
     matched in order. Damage that all replicas share is reported too, with nothing to repair it from.
     Folders without WARC files give no rows.
+
+    Where a gzip member holds several records, a finding about one of them has its ``inner_offset`` in
+    the unpacked member, and one more finding, without a record id, covers the member's stored bytes.
     """
     forest = MerkleForest.build(spark, replicas, range_bytes, fanout)
     findings = _compare_records(materialize(forest.suspect_leaves()), forest.replicas)

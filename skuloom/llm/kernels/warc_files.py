@@ -7,7 +7,9 @@ import hashlib
 import io
 import uuid
 import zlib
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from itertools import groupby, islice
 from operator import itemgetter
 from string import punctuation
@@ -24,11 +26,10 @@ _VERSION_LINE = b"WARC/1."
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _GZIP_FORMAT = 31
 _RECORD_END = b"\r\n\r\n"
+_NEEDED_FIELDS = (b"warc-record-id", b"warc-target-uri", b"warc-block-digest", b"content-length")
 
 _READ_BYTES = 1 << 13
 _BUFFER_BYTES = 4 << 20
-_MAX_LINE_BYTES = 1 << 20
-_MAX_HEADERS = 256
 _BATCH_ROWS = 4096
 
 SEGMENTS = pa.schema(
@@ -36,11 +37,13 @@ SEGMENTS = pa.schema(
         "replica": pa.string(),
         "file": pa.string(),
         "offset": pa.int64(),
+        "inner_offset": pa.int64(),
         "length": pa.int64(),
         "digest": pa.binary(),
         "record_id": pa.string(),
         "target_uri": pa.string(),
         "sound": pa.bool_(),
+        "in_damaged_member": pa.bool_(),
     }
 )
 
@@ -99,26 +102,76 @@ def write_files(
         yield pa.record_batch({"file": [name], "n_records": [n_records], "n_bytes": [n_bytes]})
 
 
-class _GzipMember(io.RawIOBase):
-    """The content of the gzip member at a file's position. Reading all of it leaves the file just behind it."""
+def _before_damage(inflater, stored: bytes) -> bytes:
+    """What can be unpacked of some bytes in which the unpacking fails."""
+    parts = []
+    with suppress(zlib.error):
+        for at in range(len(stored)):
+            parts.append(inflater.decompress(stored[at : at + 1]))
+    return b"".join(parts)
+
+
+class _Unpacked(io.RawIOBase):
+    """The content of the gzip member at an offset, as far as it can be unpacked, as a seekable file.
+
+    One block is held at a time. Going back resumes from the nearest earlier state that was noted.
+    """
+
+    def __init__(self, file: io.BufferedReader, offset: int):
+        self._file, self._position = file, 0
+        self._noted = [(0, offset, zlib.decompressobj(_GZIP_FORMAT))]
+        self._resume()
+
+    def _resume(self) -> None:
+        nearest = bisect_right(self._noted, self._position, key=itemgetter(0)) - 1
+        (self._start, self._offset, self._inflater), self._block = self._noted[nearest], b""
+
+    def _advance(self) -> bool:
+        """Unpack the next block, if there is one."""
+        before = self._inflater
+        if before is None or before.eof:
+            return False
+        self._start += len(self._block)
+        if self._start >= self._noted[-1][0] + _BUFFER_BYTES:
+            self._noted.append((self._start, self._offset, before))
+        self._file.seek(self._offset)
+        stored, inflater = self._file.read(_READ_BYTES), before.copy()
+        try:
+            self._block, self._inflater = inflater.decompress(stored), inflater if stored else None
+            self._offset += len(stored) - len(inflater.unused_data)
+        except zlib.error:
+            self._block, self._inflater = _before_damage(before.copy(), stored), None
+        return True
 
-    def __init__(self, file: io.BufferedReader):
-        self._file, self._inflater = file, zlib.decompressobj(_GZIP_FORMAT)
+    def extent(self) -> tuple[int, int | None]:
+        """The size of the content, and the offset behind the member unless it is cut off or fails its checksum."""
+        while self._advance():
+            pass
+        return self._start + len(self._block), self._offset if self._inflater else None
 
     def readable(self) -> bool:
         return True
 
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, position: int, whence: int = io.SEEK_SET) -> int:
+        self._position = position + {io.SEEK_SET: 0, io.SEEK_CUR: self._position}[whence]
+        return self._position
+
     def readinto(self, buffer: memoryview) -> int:
-        content = b""
-        while not content and not self._inflater.eof:
-            stored = self._inflater.unconsumed_tail or self._file.read(_READ_BYTES)
-            content = self._inflater.decompress(stored, len(buffer))
-            if self._inflater.eof:
-                self._file.seek(-len(self._inflater.unused_data), io.SEEK_CUR)
-            elif not stored and not content:
-                raise ValueError("The gzip member is cut off.")
-        buffer[: len(content)] = content
-        return len(content)
+        if self._position < self._start:
+            self._resume()
+        n_read = 0
+        while n_read < len(buffer):
+            at = self._position + n_read - self._start
+            part = self._block[at : at + len(buffer) - n_read]
+            if not part and not self._advance():
+                break
+            buffer[n_read : n_read + len(part)] = part
+            n_read += len(part)
+        self._position += n_read
+        return n_read
 
 
 def _hash_next(stream: io.BufferedReader, n_bytes: int, algorithm: str = "sha256") -> bytes:
@@ -129,13 +182,30 @@ def _hash_next(stream: io.BufferedReader, n_bytes: int, algorithm: str = "sha256
     return digest.digest()
 
 
+def _read_fields(stream: io.BufferedReader) -> dict[str, str]:
+    """Read header lines up to the blank one. The needed fields are kept whole, and no other is ever held whole."""
+    values, name = {}, b""
+    while (line := stream.readline(_READ_BYTES)).strip():
+        if line.startswith((b" ", b"\t")):
+            value = values.get(name, b"") + b" " + line.lstrip()
+        else:
+            name, colon, value = line.partition(b":")
+            if not colon:
+                raise ValueError("A header line is no field.")
+            name = name.lower()
+        if name in _NEEDED_FIELDS:
+            values[name] = (value if line.endswith(b"\n") else value + stream.readline()).strip()
+        else:
+            while line and not line.endswith(b"\n"):
+                line = stream.readline(_READ_BYTES)
+    return {name.decode(): value.decode(errors="replace") for name, value in values.items()}
+
+
 def _read_record(stream: io.BufferedReader) -> Record:
     """Read past one record; raises ``ValueError`` if none starts here."""
-    if not stream.readline(_MAX_LINE_BYTES).startswith(_VERSION_LINE):
+    if not stream.readline(_READ_BYTES).startswith(_VERSION_LINE):
         raise ValueError("The version line is missing.")
-    lines = islice(iter(lambda: stream.readline(_MAX_LINE_BYTES).strip(), b""), _MAX_HEADERS)
-    fields = (line.decode(errors="replace").partition(":") for line in lines)
-    headers = {name.lower(): value.strip() for name, _, value in fields}
+    headers = _read_fields(stream)
 
     algorithm, _, stated = headers.get("warc-block-digest", "").lower().rstrip("=").partition(":")
     is_checkable = algorithm in ("md5", "sha1", "sha256", "sha512")
@@ -146,45 +216,83 @@ def _read_record(stream: io.BufferedReader) -> Record:
     return Record(headers.get("warc-record-id"), headers.get("warc-target-uri"), sound)
 
 
-def _record_at(file: io.BufferedReader, offset: int, compressed: bool) -> Record | None:
-    """The record that starts at the offset, if one does; the file is then positioned at its end."""
-    file.seek(offset)
-    stream = io.BufferedReader(_GzipMember(file)) if compressed else file
+def _record_at(stream: io.BufferedReader, offset: int) -> Record | None:
+    """The record that starts at the offset, if one does; the stream is then positioned at its end."""
+    stream.seek(offset)
     try:
-        record = _read_record(stream)
-        while compressed and stream.read(_READ_BYTES):  # The checksum comes at the member's end.
-            pass
-    except (ValueError, zlib.error):
+        return _read_record(stream)
+    except ValueError:
         return None
-    return record
 
 
-def _next_record(file: io.BufferedReader, offset: int, size: int, compressed: bool) -> int:
-    """The first offset from here on at which a readable record starts, or else the file's size."""
-    magic = _GZIP_MAGIC if compressed else _VERSION_LINE
+def _next_start(stream: io.BufferedReader, offset: int, size: int, magic: bytes, is_start: Callable) -> int:
+    """The first offset from here on that has the ``magic`` bytes and passes ``is_start``, or else the size."""
     while offset < size:
-        file.seek(offset)
-        if (at := file.read(_READ_BYTES + len(magic)).find(magic)) < 0:
+        stream.seek(offset)
+        if (at := stream.read(_READ_BYTES + len(magic)).find(magic)) < 0:
             offset += _READ_BYTES
-        elif _record_at(file, offset + at, compressed):
+        elif is_start(stream, offset + at):
             return offset + at
         else:
             offset += at + 1
     return size
 
 
+class _Member(NamedTuple):
+    """A gzip member. It is ``shared`` if a record follows the first, and has an ``end`` only if it is readable."""
+
+    first: Record | None
+    shared: bool
+    content_size: int
+    end: int | None
+
+
+def _member_at(file: io.BufferedReader, offset: int) -> _Member:
+    content = io.BufferedReader(unpacked := _Unpacked(file, offset))
+    first = _record_at(content, 0)
+    behind_first, (size, end) = content.tell() if first else 1, unpacked.extent()
+    shared = _next_start(content, behind_first, size, _VERSION_LINE, _record_at) < size
+    return _Member(first, shared, size, end if first or shared else None)
+
+
+def _stretch(stream: io.BufferedReader, offset: int, end: int, record: Record | None) -> dict:
+    stream.seek(offset)
+    place = {"offset": offset, "length": end - offset, "in_damaged_member": False}
+    return place | {"digest": _hash_next(stream, end - offset)} | (record or Record())._asdict()
+
+
+def _plain_segments(stream: io.BufferedReader, size: int) -> Iterator[dict]:
+    """Records, and the unreadable stretches between them, which together hold every byte of the stream."""
+    offset = 0
+    while offset < size:
+        record = _record_at(stream, offset)
+        end = stream.tell() if record else _next_start(stream, offset + 1, size, _VERSION_LINE, _record_at)
+        yield _stretch(stream, offset, end, record)
+        offset = end
+
+
+def _gzip_segments(file: io.BufferedReader, size: int) -> Iterator[dict]:
+    """The same for gzip members. A shared member is no record itself, and follows the segments of its content."""
+    offset = 0
+    while offset < size:
+        member = _member_at(file, offset)
+        end = member.end or _next_start(file, offset + 1, size, _GZIP_MAGIC, lambda *place: _member_at(*place).end)
+        record = member.first if member.end else None
+        if member.shared:
+            content, sound = io.BufferedReader(_Unpacked(file, offset), _BUFFER_BYTES), bool(member.end)
+            for inner in _plain_segments(content, member.content_size):
+                sound &= inner["sound"]
+                yield inner | {"offset": offset, "inner_offset": inner["offset"], "in_damaged_member": not member.end}
+            record = Record(sound=sound)
+        yield _stretch(file, offset, end, record)
+        offset = end
+
+
 def _segments(path: str) -> Iterator[dict]:
-    """Records, and the unreadable stretches between them, which together hold every byte of the file."""
-    (system, location), compressed = locate(path), path.endswith(".gz")
+    system, location = locate(path)
     with system.open_input_file(location) as source:
-        file, size, offset = io.BufferedReader(source, _BUFFER_BYTES), source.size(), 0
-        while offset < size:
-            record = _record_at(file, offset, compressed)
-            end = file.tell() if record else _next_record(file, offset + 1, size, compressed)
-            file.seek(offset)
-            stretch = {"offset": offset, "length": end - offset, "digest": _hash_next(file, end - offset)}
-            yield stretch | (record or Record())._asdict()
-            offset = end
+        split = _gzip_segments if path.endswith(".gz") else _plain_segments
+        yield from split(io.BufferedReader(source, _BUFFER_BYTES), source.size())
 
 
 def scan_files(batches: Batches) -> Iterator[pa.RecordBatch]:

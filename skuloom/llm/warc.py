@@ -49,7 +49,12 @@ def scan_warc(spark: SparkSession, replicas: Mapping[str, str]) -> DataFrame:
     The rows tile each ``.warc`` or ``.warc.gz`` file, which is named relative to its folder. A row
     is a record, or a stretch of unreadable bytes up to the next record, without id or URI.
     ``digest`` is the SHA-256 of the stored bytes. A row is ``sound`` if it is a record whose gzip
-    checksum and block digest hold. Empty files have no rows.
+    checksum and block digest hold. Headers may have any number and length. Empty files have no rows.
+
+    A gzip member that holds several records, as in a file that was compressed as a whole, is a row
+    without id, which is sound if all of it is. Further rows with its ``offset`` then tile its
+    unpacked content. Only these have an ``inner_offset``, and they are ``in_damaged_member`` if the
+    member is cut off or fails its checksum.
     """
 
     def listing(replica: str, folder: str) -> DataFrame:

@@ -4,11 +4,15 @@ import base64
 import gzip
 import hashlib
 import shutil
+import zlib
 from datetime import UTC, datetime
+from itertools import accumulate
 
+import pyarrow as pa
 import pytest
 
 from skuloom.llm.fixity import MerkleForest, audit_replicas
+from skuloom.llm.kernels import warc_files
 from skuloom.llm.warc import scan_warc, write_warc
 from tests.llm.support import prose, table
 from tests.support import assert_scalable, rows, tuples
@@ -122,3 +126,74 @@ def test_an_emptied_file_and_damage_that_all_copies_share(spark, tmp_path):
 def test_an_empty_collection_has_no_findings(spark, tmp_path):
     assert write_warc(table(spark, "pages", []), str(tmp_path / "a"), CAPTURED_AT).count() == 0
     assert audit_replicas(spark, {"a": str(tmp_path / "a")}).count() == 0
+
+
+def foreign_record(number, *fields, n_words=60):
+    block = prose(number, n_words).encode()
+    digest = f"WARC-Block-Digest: sha256:{hashlib.sha256(block).hexdigest()}"
+    lines = ["WARC/1.1", *fields, f"WARC-Record-ID: <{number}>", digest, f"Content-Length: {len(block)}", "", ""]
+    return "\r\n".join(lines).encode() + block + b"\r\n\r\n"
+
+
+def foreign_replicas(root, name, **contents):
+    for replica, content in contents.items():
+        (root / replica).mkdir()
+        (root / replica / name).write_bytes(content)
+    return {replica: str(root / replica) for replica in contents}
+
+
+@pytest.mark.parametrize("name, pack", [("a.warc", bytes), ("a.warc.gz", gzip.compress)])
+def test_headers_may_have_any_number_and_length(spark, tmp_path, name, pack):
+    uri = "https://site.example/" + "x" * (2 << 20)
+    records = [
+        foreign_record(0, *(f"WARC-Concurrent-To: <{at}>" for at in range(300))),
+        foreign_record(1, "X-Note: " + "y" * (2 << 20), f"WARC-Target-URI: {uri}"),
+        foreign_record(2, "X-Note: folded", "\tContent-Length: 1", "WARC-Target-URI:", " https://site.example/2"),
+    ]
+    content = b"".join(map(pack, records))
+    folders = foreign_replicas(tmp_path, name, a=content, b=content)
+    assert tuples(audit_replicas(spark, folders), "replica", "status") == [("a", "intact"), ("b", "intact")]
+    assert tuples(scan_warc(spark, {"a": folders["a"]}), "record_id", "target_uri") == [
+        ("<0>", None), ("<1>", uri), ("<2>", "https://site.example/2")
+    ]
+
+
+@pytest.mark.parametrize("number, old, new", [(57, b" ka", b" KA"), (0, b"Content-Length: ", b"Content-Length:9")])
+def test_damage_in_a_file_that_was_compressed_whole_is_blamed_on_its_own_record(spark, tmp_path, number, old, new):
+    records = [foreign_record(at) for at in range(100)]
+    damaged = [record.replace(old, new, at == number) for at, record in enumerate(records)]
+    contents = {"a": gzip.compress(b"".join(damaged), mtime=0), "b": gzip.compress(b"".join(records), mtime=0)}
+    findings = audit_replicas(spark, foreign_replicas(tmp_path, "whole.warc.gz", **contents), **SMALL_TREES)
+    assert tuples(findings, "replica", "status", "record_id", "inner_offset", "good_length") == [
+        ("a", "corrupt", None, None, len(contents["b"])),
+        ("a", "corrupt", f"<{number}>", sum(map(len, records[:number])), len(records[number])),
+        ("b", "intact", None, None, None),
+    ]
+
+
+@pytest.mark.parametrize("rest", [b"", b"\xff" * 500], ids=["cut_off", "undecodable"])
+def test_only_the_records_behind_a_break_in_the_compressed_stream_are_missing(spark, tmp_path, rest):
+    packer = zlib.compressobj(wbits=31)
+    head = packer.compress(b"".join(map(foreign_record, range(57)))) + packer.flush(zlib.Z_SYNC_FLUSH)
+    tail = packer.compress(b"".join(map(foreign_record, range(57, 60)))) + packer.flush()
+    findings = audit_replicas(spark, foreign_replicas(tmp_path, "whole.warc.gz", a=head + rest, b=head + tail))
+    assert tuples(findings, "replica", "status", "record_id") == [
+        ("a", "corrupt", None), *(("a", "missing", f"<{at}>") for at in range(57, 60)), ("b", "intact", None)
+    ]
+
+
+def test_members_of_any_size_and_any_number_of_records_are_read_in_bounded_blocks(tmp_path, monkeypatch):
+    monkeypatch.setattr(warc_files, "_BUFFER_BYTES", 50_000)
+    records = [foreign_record(at, n_words=40_000 if at % 90 == 1 else 200) for at in range(300)]
+    groups = [records[:1], records[1:200], records[200:201], records[201:]]
+    members = [gzip.compress(b"".join(group)) for group in groups]
+    (tmp_path / "mixed.warc.gz").write_bytes(b"".join(members))
+
+    expected = []
+    for offset, member, group in zip(accumulate(map(len, members), initial=0), members, groups):
+        inner = zip(accumulate(map(len, group), initial=0), group) if len(group) > 1 else []
+        expected += [(offset, at, hashlib.sha256(content).digest()) for at, content in [*inner, (None, member)]]
+    listing = pa.record_batch({"replica": ["a"], "file": ["mixed"], "path": [str(tmp_path / "mixed.warc.gz")]})
+    found = pa.Table.from_batches(warc_files.scan_files([listing])).to_pylist()
+    assert [(row["offset"], row["inner_offset"], row["digest"]) for row in found] == expected
+    assert all(row["sound"] for row in found)
