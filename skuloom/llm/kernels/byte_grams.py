@@ -89,8 +89,8 @@ def _families(grams: pa.DictionaryArray, offsets: np.ndarray) -> np.ndarray:
 
 
 def score_block(block: pa.Table, model: pa.Table, order: int) -> pa.Table:
-    """``(key, lang, n_bytes, perplexity, family)`` of a block's texts, given the model rows that it asked for."""
-    scored = {name: block[name] for name in ("key", "lang", "n_bytes")}
+    """A block's rows with ``perplexity`` and ``family`` in place of their texts, given the model rows it asked for."""
+    scored = {name: block[name] for name in block.column_names if name not in ("block", "deflated")}
     if not len(model):
         unknown = pa.nulls(len(block))
         return pa.table(scored | {"perplexity": unknown.cast(pa.float64()), "family": unknown.cast(pa.int64())})

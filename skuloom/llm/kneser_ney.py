@@ -7,13 +7,14 @@ words. Each language has a model of its own; a null language is the language ``u
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skuloom.llm.corpus import KEY_TYPE, UNDETERMINED, deflated, row_key
+from skuloom.llm.corpus import UNDETERMINED, deflated, row_key
 from skuloom.llm.kernels.byte_grams import MAX_ORDER, START, count_grams, needed_grams, score_block
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import store
@@ -94,8 +95,8 @@ class KneserNeyModel:
         )
         return cls(store(table, "language-model"), order)
 
-    def score(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-        """``(key, lang, n_bytes, perplexity, family)`` for every row ``(doc_id, lang, text)``.
+    def score(self, documents: DataFrame, block_bytes: int = BLOCK_BYTES, carried: Sequence[str] = ()) -> DataFrame:
+        """``(key, lang, n_bytes, perplexity, family)`` and any ``carried`` columns for every ``(doc_id, lang, text)``.
 
         The perplexity is per byte, the end of the text included. ``family`` is a hash that copies
         and most near copies share. Both are null in a language without a model.
@@ -105,11 +106,11 @@ class KneserNeyModel:
         model's shards answers, and the answers meet the block again. As no block asks twice, even
         the commonest n-gram is no hot key.
         """
-        order, texts = self.order, documents.select(scoring_key(), _language().alias("lang"), "text")
+        order, texts = self.order, documents.select(scoring_key(), _language().alias("lang"), *carried, "text")
         n_blocks = f"ceil(sum(coalesce(octet_length(text), 0) + 64L) / {block_bytes}) AS n_blocks"
         languages = Lookup(texts.groupBy("lang").agg(F.expr(n_blocks), F.count("*").alias("n_texts")), "n_texts")
         dealt = languages.join_to(deflated(texts), ["lang"]).selectExpr(
-            "pmod(xxhash64(key), n_blocks) AS block", "lang", "key", "n_bytes", "deflated"
+            "pmod(xxhash64(key), n_blocks) AS block", "key", "lang", *carried, "n_bytes", "deflated"
         )
         blocks = dealt.groupBy("block", "lang")
 
@@ -117,5 +118,5 @@ class KneserNeyModel:
         answers = needed.join(self.table.hint("merge"), ["gram", "lang"])
         return blocks.cogroup(answers.groupBy("block", "lang")).applyInArrow(
             lambda block, model: score_block(block, model, order),
-            f"key {KEY_TYPE}, lang string, n_bytes bigint, perplexity double, family bigint",
+            f"{dealt.drop('block', 'deflated').schema.toNullable().toDDL()}, perplexity double, family bigint",
         )

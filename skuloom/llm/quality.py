@@ -7,15 +7,20 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.llm.corpus import without
+from skuloom.llm.corpus import DOC_ID, without
 from skuloom.llm.kneser_ney import KneserNeyModel, scoring_key
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import store
 
+HELD_OUT_ONE_IN = 5
+
+# Few held-out texts say little about their language. Its limit is raised by this much, divided by their number.
+_DOUBT = 1.0
+
 
 @dataclass(frozen=True)
 class Thresholds:
-    """The highest log-perplexity that passes, in terms of the quantiles of each language's texts.
+    """The highest log-perplexity that passes, in terms of the quantiles of some texts of each language.
 
     It is the quantile ``high`` plus a margin: ``spread`` times the distance from the quantile ``low``,
     but at least ``min_margin``. A text shorter than its language's median gets a wider margin, in
@@ -39,53 +44,86 @@ def trusted_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return trusted.join_to(documents.select("doc_id", "lang", "text"), ["doc_id"], "left_semi").drop("doc_id")
 
 
+def hold_out(trusted: DataFrame, one_in: int = HELD_OUT_ONE_IN) -> tuple[DataFrame, DataFrame]:
+    """The trusted rows to learn from, and the others, which show how unseen good text scores. Copies stay together."""
+    is_held_out = F.pmod(F.xxhash64("text"), one_in) == 0
+    return trusted.where(~is_held_out), trusted.where(is_held_out)
+
+
 def _family_means(scores: DataFrame) -> DataFrame:
     """One row for each family of copies and near copies. Decimals make a mean independent of the row order."""
     families = scores.where("n_bytes > 0").groupBy("lang", "family")
     return families.agg(
         F.expr("double(round(avg(CAST(ln(perplexity) AS decimal(9, 4))), 4)) AS log_perplexity"),
         F.avg("n_bytes").alias("n_bytes"),
-        F.count("*").alias("n_texts"),
     )
 
 
-def _verdicts(documents: DataFrame, model: KneserNeyModel, thresholds: Thresholds) -> DataFrame:
-    scores = store(model.score(documents), "perplexities")
-
+def _raise_limits(scores: DataFrame, examples: DataFrame, thresholds: Thresholds, doubt: float = 0.0) -> DataFrame:
+    """The scores, each with a ``limit`` no lower than the one that the examples of its language set."""
     # Exact percentiles tally distinct values, and rounding bounds those for any number of documents.
-    by_language = _family_means(scores).groupBy("lang")
+    by_language = _family_means(examples).groupBy("lang")
     quantiles = by_language.agg(
         F.percentile("log_perplexity", [float(thresholds.low), float(thresholds.high)]).alias("range"),
         F.exp(F.percentile(F.round(F.ln("n_bytes"), 1), 0.5)).alias("usual_bytes"),
-        F.sum("n_texts").alias("n_texts"),
+        (doubt / F.count("*")).alias("allowance"),
     )
 
     low, high = F.col("range")[0], F.col("range")[1]
     shortness = F.sqrt(F.greatest(F.lit(1.0), F.try_divide("usual_bytes", "n_bytes")))
     margin = F.greatest((high - low) * thresholds.spread, F.lit(thresholds.min_margin)) * shortness
-    passes = F.round(F.ln("perplexity"), 4) <= high + margin
-    return (
-        Lookup(quantiles, frequency="n_texts")
-        .join_to(scores, ["lang"], "left")
-        .select(
-            *scores.columns,
-            F.exp(high + margin).alias("max_perplexity"),
-            ((F.col("n_bytes") > 0) & F.coalesce(passes, F.lit(True))).alias("keep"),
-        )
-    )
-
-
-def classify_quality(documents: DataFrame, model: KneserNeyModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """``(doc_id, lang, n_bytes, perplexity, max_perplexity, keep)`` for every document.
-
-    Null and empty texts are rejected. Texts in a language without trusted text cannot be judged:
-    they are kept, with a null perplexity. Equal texts get equal verdicts, and a text right on a
-    threshold is kept. A family of copies and near copies enters the quantiles once, with its mean,
-    so that a flood of them does not become the measure of its language.
+    limit = F.greatest("limit", high + margin + F.col("allowance"))
+    return Lookup(quantiles).join_to(scores, ["lang"], "left").withColumn("limit", limit).select(scores.columns)
+
+
+def _verdicts(
+    documents: DataFrame, model: KneserNeyModel, thresholds: Thresholds, held_out: DataFrame | None
+) -> DataFrame:
+    texts = documents.selectExpr(DOC_ID, "lang", "text", "false AS held_out")
+    if held_out is not None:
+        texts = texts.unionByName(held_out.selectExpr("lang", "text", "true AS held_out"), allowMissingColumns=True)
+    scores = store(model.score(texts, carried=["held_out"]), "perplexities")
+
+    exceeds = "round(ln(perplexity), 4) > limit"
+    judged = scores.where("NOT held_out").selectExpr("* EXCEPT (held_out)", "double(NULL) AS limit")
+    judged = _raise_limits(judged, scores.where("held_out"), thresholds, _DOUBT)
+    judged = _raise_limits(judged, judged.where(f"({exceeds}) IS NOT TRUE"), thresholds)
+    status = f"""CASE WHEN n_bytes = 0 THEN 'empty' WHEN perplexity IS NULL THEN 'unjudged'
+        WHEN {exceeds} THEN 'rejected' ELSE 'passed' END AS status"""
+    verdicts = judged.selectExpr("* EXCEPT (limit)", "exp(limit) AS max_perplexity", status)
+    return verdicts.withColumn("keep", F.col("status").isin("passed", "unjudged"))
+
+
+def classify_quality(
+    documents: DataFrame,
+    model: KneserNeyModel,
+    thresholds: Thresholds = Thresholds(),
+    held_out: DataFrame | None = None,
+) -> DataFrame:
+    """``(doc_id, lang, n_bytes, perplexity, family, max_perplexity, status, keep)`` for every document.
+
+    ``held_out`` has trusted ``(lang, text)`` that the model has not seen. Their quantiles give each
+    language a first limit, which junk cannot move however much of it there is. The quantiles of all
+    documents within that limit may then widen it. A language without held-out text has only its
+    documents to go by, and is filtered well only while under a quarter of them are junk.
+
+    The ``status`` is ``passed``, ``rejected``, ``empty`` for null and empty texts, which are not kept,
+    or ``unjudged`` in a language without a model. These are kept, with a null perplexity.
+
+    Equal texts get equal verdicts, and a text right on a limit is kept. A family of copies and near
+    copies enters the quantiles once, with its mean, so that a flood of them does not become the
+    measure of its language.
     """
-    return _verdicts(documents, model, thresholds).selectExpr("key.doc_id", "* EXCEPT (key)")
-
-
-def drop_low_quality(documents: DataFrame, model: KneserNeyModel, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """The documents that ``classify_quality`` keeps, with all their columns."""
-    return without(documents, scoring_key(), _verdicts(documents, model, thresholds).where("NOT keep"))
+    return _verdicts(documents, model, thresholds, held_out).selectExpr("key.doc_id", "* EXCEPT (key)")
+
+
+def drop_low_quality(
+    documents: DataFrame,
+    model: KneserNeyModel,
+    thresholds: Thresholds = Thresholds(),
+    held_out: DataFrame | None = None,
+    keep_unjudged: bool = True,
+) -> DataFrame:
+    """The documents that ``classify_quality`` keeps, or only those that it passes, with all their columns."""
+    verdicts = _verdicts(documents, model, thresholds, held_out)
+    return without(documents, scoring_key(), verdicts.where("NOT keep" if keep_unjudged else "status != 'passed'"))

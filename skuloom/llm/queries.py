@@ -14,7 +14,7 @@ from skuloom.llm.line_dedup import drop_boilerplate_lines
 from skuloom.llm.main_text import MainTextExtractor, annotated_layouts
 from skuloom.llm.near_dedup import find_near_duplicates
 from skuloom.llm.packing import pack_documents, pieces_of
-from skuloom.llm.quality import classify_quality, trusted_documents
+from skuloom.llm.quality import classify_quality, hold_out, trusted_documents
 from skuloom.llm.spans import total_length
 from skuloom.llm.substring_dedup import remove_repeated_substrings
 from skuloom.llm.token_counts import SENTENCES, attribute_tokens
@@ -41,8 +41,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def perplexity_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's perplexity under a model of the well-labelled ones, and whether to keep it."""
     documents = read_documents(spark, data_dir)
-    model = KneserNeyModel.fit(trusted_documents(documents, read_corpus_table(spark, data_dir, "labels")))
-    return classify_quality(documents, model)
+    training, held_out = hold_out(trusted_documents(documents, read_corpus_table(spark, data_dir, "labels")))
+    return classify_quality(documents, KneserNeyModel.fit(training), held_out=held_out)
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
