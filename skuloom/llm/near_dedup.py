@@ -99,7 +99,7 @@ def drop_near_duplicates(
     """Exactly one row of each component of ``find_near_duplicates``, with all its columns.
 
     The smallest id stays and null ids come last. Rows that tie are told apart by a hash of the text,
-    and of rows that agree in id and text any one stays.
+    and then by a hash of all their columns, so every run keeps the same row.
     """
     linked = _grouped(documents, shingle_words, max_distance).where("linked")
     tallies = linked.groupBy("key").agg(F.expr("bool_or(key = leader) AS leads"), F.count("*").alias("n_rows"))
@@ -108,5 +108,6 @@ def drop_near_duplicates(
     kept = without(documents, row_key("text"), surplus)
     if totals["repeated_leaders"]:
         repeated = join_back(documents, row_key("text"), surplus.where("leads"), "left_semi")
-        kept = kept.union(repeated.dropDuplicates(["key"]).select("row.*"))
+        chosen = repeated.groupBy("key").agg(F.expr("min_by(row, sha2(to_json(row), 256)) AS row"))
+        kept = kept.union(chosen.select("row.*"))
     return kept

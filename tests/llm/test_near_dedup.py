@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from skuloom.llm import queries
-from skuloom.llm.corpus import as_hex, read_documents
+from skuloom.llm.corpus import CORPUS_TABLES, as_hex, read_documents
 from skuloom.llm.hamming_join import BucketJoin
 from skuloom.llm.near_dedup import drop_near_duplicates, find_near_duplicates, grid_join, popcount_point
 from tests.llm.support import (
@@ -95,6 +95,13 @@ def test_exactly_one_row_of_each_group_stays(spark, no_broadcasts):
     assert_extra_columns_kept(kept, source)
 
 
+def test_of_rows_with_one_id_and_text_the_same_stays_in_any_order(spark):
+    twins = [records_of("the same text", source=f"site {at}")[0] for at in range(6)]
+    forwards, backwards = (frame(spark, CORPUS_TABLES["documents"], order) for order in (twins, twins[::-1]))
+    (kept,) = tuples(drop_near_duplicates(forwards), "source")
+    assert tuples(drop_near_duplicates(backwards), "source") == [kept]
+
+
 def test_the_query_equals_brute_force(spark, data_dir):
     expected = list(expected_groups(stored(data_dir, "documents")))
     assert_same(assert_scalable(queries.simhash_components(spark, data_dir)), expected)
