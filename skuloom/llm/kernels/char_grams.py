@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import codecs
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -11,18 +13,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from skuloom.llm.kernels.ragged import changes, owners
-from skuloom.llm.kernels.texts import Batches, slices
+from skuloom.llm.kernels.texts import Batches, set_aside_long, slices
 
 _SLICE_BYTES = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)  # 2**32 over the golden ratio, as in multiplicative hashing.
 _SPACE = ord(" ")
 
 
-def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case code points with one space around each word, their rows, and which rows have a letter."""
-    padded = [f" {text or ''} " for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")
-    rows = owners(list(map(len, padded))).astype(np.uint32)
+def _padded(texts: pa.Array) -> list[str]:
+    return [f" {text or ''} " for text in texts.to_pylist()]
+
+
+def _letters(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case code points with one space for all between words, their rows, and which rows have a letter."""
+    codes = np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+    rows = owners(list(map(len, texts))).astype(np.uint32)
 
     tally = np.bincount(codes)
     folded, is_letter = np.full(len(tally), _SPACE, np.uint32), np.zeros(len(tally), bool)
@@ -42,16 +47,33 @@ def _cells(letters: np.ndarray, rows: np.ndarray, labels: np.ndarray, max_order:
     for back in range(min(max_order, len(letters))):
         hashes = (hashes[:-1] ^ (hashes[:-1] >> 15) ^ letters[back:]) * _MULTIPLIER
         cells.append((tags[back:] | hashes >> (32 - bits))[rows[back:] == rows[: len(hashes)]])
-    return np.concatenate(cells)
+    return np.concatenate(cells) if cells else tags
+
+
+def _count_in_parts(text: memoryview, max_order: int, bits: int) -> tuple[np.ndarray, bool]:
+    """The count in each bucket for one long text, and whether it has a letter."""
+    counts, label, carried, has_letter = np.zeros(1 << bits, np.int64), np.zeros(1, int), "", False
+    parts = (bytes(text[start : start + _SLICE_BYTES]) for start in range(0, len(text), _SLICE_BYTES))
+    for part in chain(" ", codecs.iterdecode(parts, "utf-8"), " "):
+        letters, rows, found = _letters([carried + part])
+        np.add.at(counts, _cells(letters, rows, label, max_order, bits), 1)
+        if carried:  # The n-grams within the carried letters came with the part before.
+            np.add.at(counts, _cells(letters[: len(carried)], rows[: len(carried)], label, max_order, bits), -1)
+        carried, has_letter = "".join(map(chr, letters[-max_order:].tolist())), has_letter or found[0]
+    return counts, has_letter
 
 
 def count_cells(batches: Batches, languages: list[str], max_order: int, bits: int) -> Iterator[pa.RecordBatch]:
     """``(cell, n)``: a task's non-zero counts in the matrix of languages by buckets."""
     counts, known = np.zeros(len(languages) << bits, np.int64), pa.array(languages, pa.string())
     for batch in slices(batches, _SLICE_BYTES):
-        letters, rows, has_letter = _letters(batch["text"])
+        short, long = set_aside_long(batch["text"], _SLICE_BYTES)
+        letters, rows, has_letter = _letters(_padded(short))
         labels, usable = pc.index_in(batch["lang"], known).to_numpy(), has_letter[rows]
         np.add.at(counts, _cells(letters[usable], rows[usable], labels, max_order, bits), 1)
+        for row, text in long.items():
+            own_counts, is_usable = _count_in_parts(text, max_order, bits)
+            counts.reshape(len(languages), -1)[labels[row]] += own_counts * is_usable
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts[cells]})
 
@@ -61,7 +83,8 @@ def classify(batches: Batches, model: Broadcast, max_order: int) -> Iterator[pa.
     languages, log_priors, log_likelihoods = model.value
     bits = log_likelihoods.shape[1].bit_length() - 1
     for batch in slices(batches, _SLICE_BYTES):
-        letters, rows, has_letter = _letters(batch["text"])
+        short, long = set_aside_long(batch["text"], _SLICE_BYTES)
+        letters, rows, has_letter = _letters(_padded(short))
 
         # The batch as a matrix of counts in compressed sparse rows; every row holds at least a space.
         cells = np.sort(_cells(letters, rows, np.arange(len(batch)), max_order, bits))
@@ -71,6 +94,9 @@ def classify(batches: Batches, model: Broadcast, max_order: int) -> Iterator[pa.
         products = [np.add.reduceat(weights[buckets] * counts, row_starts) for weights in log_likelihoods]
 
         joint = np.column_stack(products) + log_priors
+        for row, text in long.items():
+            own_counts, has_letter[row] = _count_in_parts(text, max_order, bits)
+            joint[row] = log_priors + [weights @ own_counts for weights in log_likelihoods]
         posterior = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
         yield pa.record_batch(
             {

@@ -8,6 +8,7 @@ rows ``(key, start, text)``: some bytes of a document, and where they start in i
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +20,7 @@ from skuloom.llm.kernels.texts import Batches, as_bytes, slices
 from skuloom.llm.kernels.two_stage import adjacent_common_prefixes, eight_bytes, suffix_array
 
 _SLICE_BYTES = 1 << 17
+_PART_BYTES = 8 * _SLICE_BYTES
 _MAX_WINDOWS = 1024  # Only periodic text keeps one anchor for so long.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # 2**64 over the golden ratio, as in multiplicative hashing.
 
@@ -68,11 +70,26 @@ def cut(data: np.ndarray, offsets: np.ndarray, window: int, anchor_bytes: int) -
     return Fragments(rows[runs], starts, ends - starts + window - 1, anchors[starts].view(np.int64), recurs)
 
 
-def list_anchors(batches: Batches, window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
-    """``(anchor, piece_id, position, n_bytes, recurs)`` for each fragment, without its bytes."""
+def _cut_in_parts(
+    batches: Batches, window: int, anchor_bytes: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, Fragments]]:
+    """Slices with their bytes, their offsets and their fragments, for a bounded number of windows at a time.
+
+    Only the last text of a slice can be long. Its parts are measured from its own start, so it is cut
+    alike whichever rows it comes with.
+    """
     for batch in slices(batches, _SLICE_BYTES):
         data, offsets = as_bytes(batch["text"])
-        found = cut(data, offsets, window, anchor_bytes)
+        borders = range(offsets[-2] + _PART_BYTES, len(data) - window + 1, _PART_BYTES)
+        for start, border in pairwise([0, *borders, len(data)]):
+            end = min(border + window - 1, len(data))
+            found = cut(data[start:end], offsets.clip(start, end) - start, window, anchor_bytes)
+            yield batch, data, offsets, found._replace(starts=found.starts + start)
+
+
+def list_anchors(batches: Batches, window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
+    """``(anchor, piece_id, position, n_bytes, recurs)`` for each fragment, without its bytes."""
+    for batch, _, offsets, found in _cut_in_parts(batches, window, anchor_bytes):
         yield pa.record_batch(
             {
                 "anchor": found.anchors,
@@ -85,15 +102,13 @@ def list_anchors(batches: Batches, window: int, anchor_bytes: int) -> Iterator[p
 
 
 def _excerpts(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    whole = data.tobytes()
-    return pa.array([whole[start : start + size] for start, size in zip(starts.tolist(), sizes.tolist())], pa.binary())
+    whole, bounds = data.data, zip(starts.tolist(), (starts + sizes).tolist())
+    return pa.array([whole[start:end].tobytes() for start, end in bounds], pa.binary())
 
 
 def extract_fragments(batches: Batches, window: int, anchor_bytes: int) -> Iterator[pa.RecordBatch]:
     """``(key, start, text, anchor)`` for the fragments at each piece's ``wanted`` positions."""
-    for batch in slices(batches, _SLICE_BYTES):
-        data, offsets = as_bytes(batch["text"])
-        found = cut(data, offsets, window, anchor_bytes)
+    for batch, data, offsets, found in _cut_in_parts(batches, window, anchor_bytes):
         n_wanted = pc.list_value_length(batch["wanted"]).to_numpy()
         chosen = np.isin(found.starts, batch["wanted"].flatten().to_numpy() + np.repeat(offsets[:-1], n_wanted))
         rows, starts = found.rows[chosen], found.starts[chosen]

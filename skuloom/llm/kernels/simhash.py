@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -10,10 +11,12 @@ import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 from skuloom.llm.kernels.ragged import changes, offsets_of, owners, ranges
-from skuloom.llm.kernels.texts import ALPHANUMERIC, NOT_SPACE, scramble, slices, split_words
+from skuloom.llm.kernels.texts import ALPHANUMERIC, NOT_SPACE, scramble, set_aside_long, slices, split_words
 
 SEED = 42  # That of Spark's xxhash64, so SQL can compute the same hashes.
 
+_PART_BYTES = 1 << 19
+_SPACE = re.compile(rb"\s")
 _MAX_TERM_BYTES = 31
 _SIGNED_BITS = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
@@ -22,21 +25,24 @@ def _hashes(features: Iterable[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh64_intdigest, features, repeat(SEED)), np.uint64)
 
 
-def vote(hashes: np.ndarray, rows: np.ndarray, n_rows: int, weights: np.ndarray | None = None) -> np.ndarray:
-    """Each row's fingerprint: a bit is 1 if more weight has it set than clear.
+def _balances(hashes: np.ndarray, rows: np.ndarray, n_rows: int, weights: np.ndarray | None = None) -> np.ndarray:
+    """For each row and bit, the weight of the hashes that have it set less the weight of the others.
 
     Weights are whole numbers, so the sums are exact and do not depend on their order.
     """
     cells = rows * 256
-    tallies = [
+    by_byte = [
         np.bincount(cells + byte, weights, 256 * n_rows).reshape(n_rows, 256) @ _SIGNED_BITS
         for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(np.hstack(tallies) > 0, axis=1, bitorder="little").view("<i8").ravel()
+    return np.hstack(by_byte)
 
 
-def of_shingles(texts: pa.Array, shingle_words: int) -> np.ndarray:
-    """One vote for each run of ``shingle_words`` words, joined by spaces; a shorter text is one run."""
+def _majority(balances: np.ndarray) -> np.ndarray:
+    return np.packbits(balances > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+
+def _shingle_balances(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = split_words(texts, NOT_SPACE)
     spaced = np.insert(words.letters, np.cumsum(words.lengths), ord(" ")).tobytes()
     word_starts, n_words = offsets_of(words.lengths + 1), np.diff(words.offsets)
@@ -45,7 +51,31 @@ def of_shingles(texts: pa.Array, shingle_words: int) -> np.ndarray:
     n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
     firsts, rows = ranges(words.offsets[:-1], n_shingles), owners(n_shingles)
     bounds = zip(word_starts[firsts].tolist(), (word_starts[firsts + widths[rows]] - 1).tolist())
-    return vote(_hashes([spaced[start:end] for start, end in bounds]), rows, len(texts))
+    return _balances(_hashes([spaced[start:end] for start, end in bounds]), rows, len(texts))
+
+
+def _overlapping_parts(text: memoryview, shingle_words: int) -> Iterator[bytes]:
+    """Runs of a text's words that overlap so that each of its shingles lies in exactly one."""
+    words, start, has_shingle = [], 0, False
+    while start < len(text):
+        space = _SPACE.search(text, start + _PART_BYTES)
+        end = space.end() if space else len(text)
+        words, start = words + bytes(text[start:end]).split(), end
+        if len(words) >= shingle_words:
+            yield b" ".join(words)
+            words, has_shingle = words[len(words) - shingle_words + 1 :], True
+    if not has_shingle:
+        yield b" ".join(words)
+
+
+def of_shingles(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    """One vote for each run of ``shingle_words`` words, joined by spaces; a shorter text is one run."""
+    short, long = set_aside_long(texts, _PART_BYTES)
+    balances = _shingle_balances(short, shingle_words)
+    for row, text in long.items():
+        for part in _overlapping_parts(text, shingle_words):
+            balances[row] += _shingle_balances(pa.array([part]), shingle_words)[0]
+    return _majority(balances)
 
 
 def of_weighted_terms(texts: pa.Array) -> np.ndarray:
@@ -67,7 +97,7 @@ def of_weighted_terms(texts: pa.Array) -> np.ndarray:
     firsts = np.flatnonzero(changes(terms, np.repeat(rows, 2)))
     distinct, counts = terms[firsts], np.diff(firsts, append=len(terms))
     weights = np.rint(16 * np.sqrt(counts)) * (distinct & _MAX_TERM_BYTES)
-    return vote(scramble(distinct), rows[firsts // 2], len(texts), weights)
+    return _majority(_balances(scramble(distinct), rows[firsts // 2], len(texts), weights))
 
 
 def in_slices(fingerprint: Callable[[pa.Array], np.ndarray]) -> Callable[[pa.Array], pa.Array]:

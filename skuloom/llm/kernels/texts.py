@@ -36,6 +36,13 @@ def as_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def set_aside_long(texts: pa.Array, budget: int) -> tuple[pa.Array, dict[int, memoryview]]:
+    """The texts with nulls in place of those over the budget, and the bytes of these by row, to be read in parts."""
+    is_long = pc.binary_length(texts).fill_null(0).to_numpy() > budget
+    long = {row: as_bytes(texts[row : row + 1])[0].data for row in np.flatnonzero(is_long).tolist()}
+    return texts.take(pa.array(np.arange(len(texts)), mask=is_long)) if long else texts, long
+
+
 def binary_column(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The reverse of ``as_bytes``."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
