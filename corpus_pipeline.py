@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder that holds the
 side tables ``labels`` and ``benchmark``. All but the last return the columns they were given.
-What a stage does with nulls, empty texts and repeated rows is said by the operator it calls.
+Every stage reads texts of any length whole, accepts null ids, and turns no rows into no rows.
 """
 
 from __future__ import annotations
@@ -15,35 +15,55 @@ from skuloom.llm.kneser_ney import KneserNeyModel
 from skuloom.llm.line_dedup import drop_boilerplate_lines
 from skuloom.llm.near_dedup import drop_near_duplicates
 from skuloom.llm.packing import pack_documents, pieces_of
-from skuloom.llm.quality import drop_low_quality, trusted_documents
+from skuloom.llm.quality import drop_low_quality, hold_out, trusted_documents
 from skuloom.llm.queries import END_OF_DOCUMENT, TOKENIZER_NAME
 from skuloom.llm.tokenizer import TokenizerFile
 from skuloom.sources.warehouse import Warehouse
 
+# A page with more than this share of its bytes in frequent lines is taken for a near copy of an article.
+NEAR_COPY_SHARE = 0.8
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop null and empty texts, and those whose perplexity is far out of their language's range."""
-    trusted = trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return drop_low_quality(docs, KneserNeyModel.fit(trusted))
+    """Drop null and empty texts, and those that are far more perplexing than their language's trusted text.
+
+    A null language is a language of its own. Texts in a language without trusted text stay, and
+    repeated rows stay or go together.
+    """
+    training, held_out = hold_out(trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
+    return drop_low_quality(docs, KneserNeyModel.fit(training), held_out=held_out)
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the lines that many pages of a source share; every row stays, even if it is emptied."""
-    return drop_boilerplate_lines(docs, site="source")
+    """Take out the lines that many pages of a source share; every row stays, even if it is emptied.
+
+    Lines that only copies and near copies share are left for the next stage, which keeps one of them
+    whole. Null and empty texts are unchanged, and the rows without a source form one site.
+    """
+    return drop_boilerplate_lines(docs, site="source", max_shared=NEAR_COPY_SHARE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of each group of copies and near copies."""
+    """Keep one row, that with the smallest id, of each group of copies and near copies.
+
+    Null ids come last, a repeated row stays once at most, and the texts without words are one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop the documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Each row is judged by its own text. Texts without words stay, and items without words match nothing.
+    """
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its ids."""
+    """Pack every row into sequences of 2,048 tokens, and return each piece with its place and its ids.
+
+    A null or empty text is the end mark alone, a repeated row is packed again, and other columns are left out.
+    """
     return pieces_of(pack_documents(docs, TokenizerFile.named(TOKENIZER_NAME), END_OF_DOCUMENT))
 
 
