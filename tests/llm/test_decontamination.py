@@ -1,7 +1,9 @@
 """Benchmark matches against a plain search for every window."""
 
+import hashlib
 import random
 import re
+from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from tests.llm.support import (
     table,
     write_corpus,
 )
-from tests.support import assert_same, assert_scalable, physical_plan, rows, tuples
+from tests.support import assert_same, assert_scalable, physical_plan, rows, stored, tuples
 
 
 def words(text):
@@ -137,6 +139,25 @@ def test_the_query_returns_what_its_statement_says(spark, tiny_dir, tmp_path):
         assert_same(result, run_sql(folder, queries.BENCHMARK_CONTAMINATION_SQL))
 
 
+def test_the_query_equals_a_lookup_of_every_window(spark, data_dir):
+    items_of = defaultdict(set)
+    for item in stored(data_dir, "benchmark"):
+        own = words(item["text"])
+        for start in range(max(len(own) - 9, 1) if own else 0):
+            items_of[tuple(own[start : start + 10])].add(str(item["item_id"]))
+    widths, expected = set(map(len, items_of)), []
+    for record in stored(data_dir, "documents"):
+        own, hit, items = words(record["text"]), set(), set()
+        for start, width in ((start, width) for width in widths for start in range(len(own) - width + 1)):
+            if found := items_of.get(tuple(own[start : start + width])):
+                hit.update(range(start, start + width))
+                items |= found
+        digest = hashlib.sha256(",".join(sorted(items)).encode()).hexdigest()
+        expected.append((record["doc_id"], len(own), len(hit), len(items), digest, bool(hit)))
+    result = queries.benchmark_contamination(spark, data_dir)
+    assert tuples(result, *result.columns) == sorted(expected)
+
+
 @pytest.mark.parametrize("item_words", [20, 1000])
 def test_repetitive_text_lists_each_occurrence_once_however_long_the_item(item_words):
     search = ShardSearch(pa.array(["x " + "0 " * 50_000]), WordSequence(pa.array(["0 " * item_words])))

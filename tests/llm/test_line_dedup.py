@@ -1,12 +1,13 @@
 """Boilerplate removal by site-relative frequency."""
 
 import re
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from skuloom.llm import queries
 from skuloom.llm.line_dedup import drop_boilerplate_lines, host_of
-from tests.llm.support import assert_extra_columns_kept, documents, odd_records, records_of, run_sql
+from tests.llm.support import assert_extra_columns_kept, documents, odd_records, prose, records_of, run_sql
 from tests.support import assert_same, assert_scalable, physical_plan, stored, tuples
 
 
@@ -35,6 +36,14 @@ def test_copies_of_a_page_are_not_boilerplate(spark):
     assert texts(drop_boilerplate_lines(documents(spark, records_of(*pages)))) == pages
 
 
+def test_near_copies_can_be_spared_and_still_lose_the_menu(spark):
+    article = "\n".join(prose(seed, 40) for seed in range(9))
+    bodies = [f"{article}\nviews {at}" for at in range(3)] + [prose(seed, 40) for seed in range(10, 20)]
+    pages = documents(spark, records_of(*(f"menu\n{body}" for body in bodies)))
+    assert texts(drop_boilerplate_lines(pages, max_shared=0.8)) == bodies
+    assert texts(drop_boilerplate_lines(pages))[:3] == ["views 0", "views 1", "views 2"]
+
+
 def test_odd_rows_come_back_unchanged(spark):
     source = documents(spark, odd_records())
     result = drop_boilerplate_lines(source)
@@ -53,3 +62,19 @@ def test_the_query_is_native_and_returns_what_its_statement_says(spark, data_dir
     assert not re.search("Python|Pandas|Arrow", physical_plan(result))
     assert_same(result, run_sql(data_dir, queries.BOILERPLATE_FREE_DOCUMENTS_SQL))
     assert texts(result) != texts(stored(data_dir, "documents"))
+
+
+def test_the_query_equals_brute_force(spark, data_dir):
+    records = stored(data_dir, "documents")
+    pages = {(record["source"], record["text"]) for record in records if record["text"]}
+    site_pages = Counter(site for site, _ in pages)
+    holders = Counter((site, line) for site, text in pages for line in {line.strip() for line in text.split("\n")})
+
+    def stays(site, line):
+        return not line or holders[site, line] < 3 or holders[site, line] / site_pages[site] <= 0.02
+
+    expected = [
+        r | {"text": r["text"] and "\n".join(x for x in r["text"].split("\n") if stays(r["source"], x.strip()))}
+        for r in records
+    ]
+    assert texts(queries.boilerplate_free_documents(spark, data_dir)) == texts(expected)

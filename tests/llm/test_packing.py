@@ -6,9 +6,12 @@ from zlib import crc32
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from skuloom.llm import queries
-from skuloom.llm.kernels.windows import Packer, Piece
+from skuloom.llm.corpus import read_documents
+from skuloom.llm.kernels.windows import TASK_SHIFT, Packer, Piece
 from skuloom.llm.packing import pack_documents, pieces_of
 from skuloom.llm.tokenizer import TokenizerFile
 from tests.llm.support import documents, odd_records, plain_tokenizer, prose, records_of
@@ -56,6 +59,32 @@ def test_a_window_that_would_close_too_empty_is_filled_up():
     assert pack_lengths(Packer(10, 2, max_padding=1), 6, 7, 6) == [[[7, 3]], [[6, 3]]]
 
 
+def best_fit(lengths, capacity, max_open, max_padding):
+    """The lengths of the pieces in the closed and in the open windows, by trying every window for every piece."""
+    closed, windows = [], []
+
+    def take_out(candidates):
+        return windows.pop(max(candidates, key=lambda at: sum(windows[at]))) if candidates else []
+
+    for length in lengths:
+        closed += [[capacity]] * (length // capacity)
+        if not (rest := length % capacity):
+            continue
+        if len(windows) == max_open and all(sum(window) + rest > capacity for window in windows):
+            closed.append(fullest := take_out(range(max_open)))
+            if capacity - sum(fullest) > max_padding:
+                fullest.append(capacity - sum(fullest))
+                rest -= fullest[-1]
+        window = [*take_out([at for at, window in enumerate(windows) if sum(window) + rest <= capacity]), rest]
+        (closed if sum(window) == capacity else windows).append(window)
+    return [closed, sorted(windows, key=sum, reverse=True)]
+
+
+@given(st.lists(st.integers(1, 45), max_size=60), st.integers(1, 5), st.integers(0, 20))
+def test_placements_equal_a_search_of_every_open_window(lengths, max_open, max_padding):
+    assert pack_lengths(Packer(20, max_open, max_padding), *lengths) == best_fit(lengths, 20, max_open, max_padding)
+
+
 def test_odd_rows_make_the_round_trip(spark, tokenizer):
     sequences = pack_documents(documents(spark, odd_records()), tokenizer, end_id=1)
     assert sequence_lengths(pieces_of(sequences), odd_records(), 2048) == sorted(
@@ -80,3 +109,14 @@ def test_documents_just_over_half_a_sequence_leave_little_padding(spark, tokeniz
 def test_the_query_packs_every_document_tightly(spark, tiny_dir):
     pieces = assert_scalable(queries.packed_pieces(spark, tiny_dir))
     assert sequence_lengths(pieces, stored(tiny_dir, "documents"), 2048)[1] >= 2040
+
+
+def test_the_query_closes_the_windows_that_plain_best_fit_closes(spark, data_dir):
+    lengths_by_task, sequences = defaultdict(list), defaultdict(list)
+    for row in rows(read_documents(spark, data_dir).selectExpr("spark_partition_id() AS task", "text")):
+        lengths_by_task[row["task"]].append(len(packed_ids(row["text"])))
+    for piece in sorted(rows(queries.packed_pieces(spark, data_dir)), key=lambda piece: piece["offset"]):
+        sequences[piece["sequence_id"]].append(piece["length"])
+    for task, lengths in lengths_by_task.items():
+        closed, _ = best_fit(lengths, 2048, 128, 8)
+        assert [sequences[(task << TASK_SHIFT) + at] for at in range(len(closed) + 1)] == [*closed, []]

@@ -10,12 +10,13 @@ from tests.llm.support import (
     documents,
     odd_records,
     prose,
+    records_of,
     run_sql,
     write_corpus,
 )
 from tests.llm.test_near_dedup import simhash
 from tests.llm.test_packing import sequence_lengths
-from tests.support import rows, stored
+from tests.support import assert_same, rows, stored, tuples
 
 
 def ids(records):
@@ -42,24 +43,50 @@ def test_each_stage_acts_on_all_that_its_predecessor_kept(spark, data_dir, wareh
     assert all(len(warehouse.versions(name)) == 1 for name, _ in corpus_pipeline.STAGES)
 
 
-@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
-def test_every_stage_takes_odd_rows(spark, tmp_path, name, stage):
+def test_near_copies_of_an_article_leave_one_whole_article(spark, tmp_path):
+    article = "\n".join(prose(seed, 60) for seed in range(20))
+    bodies = [f"{article}\nviews {at}" for at in range(3)] + [prose(seed, 60) for seed in range(100, 197)]
+    docs = documents(spark, records_of(*(f"Home | News\n{body}" for body in bodies)))
+    for _, stage in corpus_pipeline.STAGES[1:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    assert [text for _, text in tuples(docs, "doc_id", "text")] == bodies[:1] + bodies[3:]
+
+
+@pytest.mark.parametrize(
+    "name, dropped",
+    [
+        ("quality_classifier", {0, 1, 12}),
+        ("line_dedup", set()),
+        ("simhash_near_dedup", {1, 2, 9, 12}),
+        ("benchmark_decontamination", {10}),
+    ],
+)
+def test_each_filtering_stage_drops_exactly_these_odd_rows(spark, tmp_path, name, dropped):
     labels = [(7, 1, 0), (7, 1, 0), (None, None, None)]
     folder = write_corpus(tmp_path, labels=labels, benchmark=[(1, prose(3, 20)), (None, None)])
     source = documents(spark, odd_records())
-    result = stage(spark, source, folder)
-    assert 7 in ids(rows(result))
-    if name != "packing":
-        assert_extra_columns_kept(result, source)
+    result = dict(corpus_pipeline.STAGES)[name](spark, source, folder)
+    expected = [record for at, record in enumerate(odd_records()) if at not in dropped]
+    assert_same(result, expected, list(expected[0]))
+    assert_extra_columns_kept(result, source)
+
+
+def test_the_last_stage_packs_every_id_of_every_odd_row_once(spark, tmp_path):
+    sequence_lengths(corpus_pipeline.pack(spark, documents(spark, odd_records()), str(tmp_path)), odd_records(), 2048)
 
 
 @pytest.mark.parametrize(
     "query",
     [
+        queries.benchmark_contamination,
         queries.perplexity_quality,
+        queries.simhash_components,
         queries.sentence_token_counts,
         queries.language_predictions,
+        queries.packed_pieces,
         queries.repeated_substrings,
+        queries.boilerplate_free_documents,
+        queries.filter_interactions,
         corpus_pipeline.run,
     ],
 )
