@@ -6,6 +6,8 @@ table's run id. A reader therefore never mixes the parts of two runs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -99,9 +101,15 @@ def load_latent_model(warehouse: Warehouse, run_id: str | None = None) -> Latent
     return LatentModel(warehouse.read(tables.LATENT_TERMS, version.run_id), tuple(strengths), n_documents)
 
 
+def refit_latent_model(catalog: DataFrame, keys: Sequence[str], warehouse: Warehouse) -> tuple[LatentModel, DataFrame]:
+    """The catalog's model and vectors, starting from the last saved model if the catalog has changed little since."""
+    earlier = load_latent_model(warehouse) if warehouse.versions(tables.LATENT_STRENGTHS) else None
+    return fit_latent_model(catalog, keys, "search_text", start=earlier)
+
+
 def publish_latent_vectors(catalog: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Fit and save the catalog's latent model, and publish every product's vector."""
-    model, vectors = fit_latent_model(catalog, ["sku"], "search_text")
+    model, vectors = refit_latent_model(catalog, ["sku"], warehouse)
     _, written = run_together(
         warehouse.spark,
         lambda: save_latent_model(model, warehouse),

@@ -11,6 +11,7 @@ from skuloom.operators.enrichment import Harvest
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.lsa import fit_latent_model
 from skuloom.operators.postings import build_postings
+from skuloom.operators.reconciliation import Reconciliation
 from skuloom.operators.sentence_model import SentenceModel
 from skuloom.plans import indexes
 from skuloom.plans.embeddings import ProductEmbeddings, embedding_changes
@@ -31,9 +32,9 @@ def postings_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.scratch(spark)
     catalog = inputs.catalog(spark, data_dir)
     _, harvest = run_together(
-        spark, lambda: postings_build(spark, data_dir, warehouse), lambda: Harvest(
-            catalog, inputs.pages(spark, data_dir)
-        )
+        spark,
+        lambda: postings_build(spark, data_dir, warehouse),
+        lambda: Harvest(catalog, inputs.pages(spark, data_dir)),
     )
     return indexes.refresh_postings(catalog, harvest.touched, warehouse)
 
@@ -82,6 +83,15 @@ def lsa_fold_in(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     return indexes.fold_in(harvest.touched.select("sku", "is_new", "search_text"), warehouse)
 
 
+def lsa_refit(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Model the stored catalog, fold in its mistyped page products, and fit the result from the saved directions."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    _, repair = run_together(
+        spark, lambda: lsa_index(spark, data_dir, warehouse), lambda: Reconciliation(inputs.catalog(spark, data_dir))
+    )
+    return indexes.publish_latent_vectors(repair.catalog(), warehouse)
+
+
 def lsa_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each latent dimension stands for, and how much of the catalog's text it captures."""
     catalog = inputs.catalog(spark, data_dir)

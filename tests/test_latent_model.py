@@ -6,8 +6,9 @@ import numpy as np
 import pytest
 
 from skuloom.operators import lsa
+from skuloom.operators.reconciliation import Reconciliation
 from skuloom.plans import indexes, tables
-from skuloom.queries import text
+from skuloom.queries import inputs, text
 from tests import brute_force
 from tests.brute_force import ExactLatentModel, terms_of
 from tests.support import frame, rows, stored, tuples
@@ -124,3 +125,12 @@ def test_a_small_update_needs_no_sketch_and_any_update_stays_accurate(spark, ear
     _, vectors = fit(spark, texts, start=earlier[1])
     assert bool(sketches) != is_small
     assert 0.995 <= (vectors**2).sum() / (ExactLatentModel(texts).strengths ** 2).sum() <= 1
+
+
+def test_a_repaired_catalog_is_fitted_from_the_saved_directions(spark, data_dir, monkeypatch):
+    sketches, cold_start = [], lsa._cold_start
+    monkeypatch.setattr(lsa, "_cold_start", lambda *arguments: sketches.append(1) or cold_start(*arguments))
+    skus, norms = zip(*tuples(text.lsa_refit(spark, data_dir), "sku", "norm"))
+    repaired, texts = zip(*tuples(Reconciliation(inputs.catalog(spark, data_dir)).catalog(), "sku", "search_text"))
+    assert len(sketches) == 1 and skus == repaired and len(skus) < len(stored(data_dir, "catalog_products"))
+    assert 0.998 <= np.square(norms).sum() / (ExactLatentModel(texts).strengths ** 2).sum() <= 1
