@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from skuloom.functions.text import join_fields
-from skuloom.operators.ordering import with_row_numbers
+from skuloom.operators.ordering import with_rank, with_row_numbers
 from skuloom.schemas import ENRICHMENT_TYPES
 
 # What a feed says about a product, and the flags and raw spellings that go with it.
@@ -41,6 +41,14 @@ def as_catalog(products: DataFrame) -> DataFrame:
     return with_row_numbers(blank, ["src_order"])
 
 
+def number_inserts(products: DataFrame) -> DataFrame:
+    """Give the products without a ``row_no`` the next free ones, in the order of ``inserted_by``, alike each time."""
+    highest = products.selectExpr("coalesce(max(row_no), 0L)").first()[0]
+    ranked = with_rank(products.where("row_no IS NULL"), ["row_no"], ["inserted_by"])
+    new = ranked.withColumn("row_no", F.expr(f"rank + {highest}L")).drop("rank")
+    return products.where("row_no IS NOT NULL").unionByName(new).drop("inserted_by")
+
+
 def compare_catalogs(old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per catalog number that is added, removed or changed, naming the changed fields."""
     compared = f"struct({', '.join(COMPARED_FIELDS)})"

@@ -17,7 +17,7 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.operators.catalog_changes import as_catalog
+from skuloom.operators.catalog_changes import as_catalog, number_inserts
 from skuloom.operators.postings import build_postings
 from skuloom.plans import tables
 from skuloom.plans.indexes import save_keyword_index
@@ -27,7 +27,11 @@ from skuloom.sources.warehouse import Draft, Version, Warehouse
 from skuloom.streaming.sinks import KeyedTable
 
 _UPDATE = "update."
-_STREAM = "stream"
+
+# The run ids of the versions that leave the catalog to a stream.
+FEED_STREAM = "stream"
+PAGE_STREAM = "stream.pages"
+_AS_CATALOG = {FEED_STREAM: as_catalog, PAGE_STREAM: number_inserts}
 
 
 def _owner_id(version: Version) -> str:
@@ -45,13 +49,15 @@ class CatalogInUse:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse, self._version = warehouse, warehouse.latest(tables.PRODUCTS)
-        self._batch = streamed_products(warehouse).last_batch() if self._version.run_id == _STREAM else None
+        writer = self._version.run_id
+        self._streamed = streamed_products(warehouse, writer) if writer in _AS_CATALOG else None
+        self._batch = self._streamed and self._streamed.last_batch()
 
     @cached_property
     def products(self) -> DataFrame:
         """The products, without what an upsert or a reconciliation reports beside them."""
-        if self._batch is not None:
-            return as_catalog(streamed_products(self._warehouse).read(before=self._batch + 1))
+        if self._streamed:
+            return _AS_CATALOG[self._version.run_id](self._streamed.read(before=self._batch + 1))
         return self._warehouse.load(self._version).drop("action", "folded_skus", "n_candidates")
 
     @property
@@ -113,24 +119,26 @@ def publish_products(
 
     def write_version() -> Draft:
         products = reduce(DataFrame.unionByName, map(buckets.arrange, parts))
-        draft = warehouse.draft(tables.PRODUCTS, products, check_catalog, buckets=buckets)
+        draft = warehouse.draft(tables.PRODUCTS, products, buckets=buckets)
         own = warehouse.for_run(_owner_id(draft.version))
         steps = [partial(own.publish, name, rows) for name, rows in (records or {}).items()]
         if index:
             steps.append(partial(save_keyword_index, build_postings(draft.rows), own))
-        run_together(warehouse.spark, *steps)
+        run_together(warehouse.spark, partial(check_catalog, draft.rows), *steps)
         return draft
 
     return run_together(warehouse.spark, write_version, *reports)[0].publish()
 
 
-def streamed_products(warehouse: Warehouse) -> KeyedTable:
-    """The products that a stream of feed rows keeps current."""
+def streamed_products(warehouse: Warehouse, stream: str) -> KeyedTable:
+    """The products that the ``FEED_STREAM`` or the ``PAGE_STREAM`` keeps current."""
+    if stream == PAGE_STREAM:
+        return KeyedTable(warehouse, tables.ENRICHED_PRODUCTS, ["sku"], check_catalog, F.col("sku"))
     return KeyedTable(warehouse, tables.STREAMED_PRODUCTS, ["name", "sku"], check_catalog, F.col("name"))
 
 
-def follow_stream(warehouse: Warehouse) -> None:
-    """Let the ``streamed_products`` be the catalog in use from now on, until another job publishes one."""
+def follow_stream(warehouse: Warehouse, stream: str) -> None:
+    """Let a stream's products be the catalog in use from now on, until another job publishes one."""
     versions = warehouse.versions(tables.PRODUCTS)
-    if not versions or versions[-1].run_id != _STREAM:
-        warehouse.for_run(_STREAM).publish_marker(tables.PRODUCTS)
+    if not versions or versions[-1].run_id != stream:
+        warehouse.for_run(stream).publish_marker(tables.PRODUCTS)

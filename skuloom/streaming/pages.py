@@ -11,12 +11,13 @@ from skuloom.operators.enrichment import apply_cards, card_only_products, reject
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.matching import CardMatching
 from skuloom.plans import tables
+from skuloom.plans.current import PAGE_STREAM, follow_stream, streamed_products
 from skuloom.runtime import materialize, run_together
-from skuloom.sources.catalog import check_catalog
 from skuloom.sources.warehouse import Warehouse
 from skuloom.streaming.sinks import AppendTable, KeyedTable, start_batches
 
 _INITIALS = 2  # Catalog numbers are stored by this many leading characters.
+_CARD_PLACE = "struct<page_id: bigint, card_no: bigint>"
 
 
 class HarvestStream:
@@ -26,6 +27,9 @@ class HarvestStream:
     touches are then rebuilt from their starting state and all their logged cards, so a late page
     takes its proper place and no text is appended twice. A batch reads only the buckets of these
     products, and for matching those of the catalog numbers that begin like its own.
+
+    After every batch, these products are the catalog in use and can be searched like any other. In
+    ``table``, a new product has no ``row_no`` yet, only the place of the card it was ``inserted_by``.
     """
 
     def __init__(self, catalog: DataFrame, warehouse: Warehouse, markup: CardMarkup = DEFAULT_MARKUP):
@@ -34,12 +38,14 @@ class HarvestStream:
         self._cards = KeyedTable(warehouse, tables.MATCHED_CARDS, card_keys, cluster_by=F.col("product"))
         self._numbers = KeyedTable(warehouse, tables.CATALOG_NUMBERS, ["sku"], cluster_by=initials)
         self.rejected_cards = AppendTable(warehouse, tables.REJECTED_CARDS)
-        self.table = KeyedTable(warehouse, tables.ENRICHED_PRODUCTS, ["sku"], check_catalog, F.col("sku"))
-        self.table.create(catalog.drop("row_no"))
+        self.table = streamed_products(warehouse, PAGE_STREAM)
+        self.table.create(catalog.withColumn("inserted_by", F.lit(None).cast(_CARD_PLACE)))
         self._numbers.create(self.table.read(before=1).select("sku", "name"))
 
     def start(self, pages: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Follow a stream of pages."""
+        if not self._warehouse.versions(tables.PRODUCTS):
+            follow_stream(self._warehouse, PAGE_STREAM)
         return [start_batches(extract_cards(pages, self._markup), "harvest", self._warehouse, self.take, every)]
 
     def _possible_matches(self, cards: DataFrame) -> DataFrame:
@@ -61,4 +67,6 @@ class HarvestStream:
         )
         history = touched.join_to(self._cards.read(before=batch + 1, near=touched.table), ["product"], "left_semi")
         updated = apply_cards(self.table.read(before=1, near=touched.table.toDF("sku")), history, "inner")
-        self.table.apply(updated.unionByName(card_only_products(history), allowMissingColumns=True), batch)
+        new = card_only_products(history).withColumn("inserted_by", F.struct("page_id", "card_no").cast(_CARD_PLACE))
+        self.table.apply(updated.unionByName(new, allowMissingColumns=True), batch)
+        follow_stream(self._warehouse, PAGE_STREAM)

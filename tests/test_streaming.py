@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from skuloom.plans import tables
 from skuloom.plans.current import current_catalog
-from skuloom.plans.search import CatalogSearch
+from skuloom.plans.search import CatalogSearch, KeywordSearch
 from skuloom.queries import inputs, search
 from skuloom.schemas import INPUT_TABLES
 from skuloom.sources import point_reads
@@ -171,7 +171,8 @@ def test_harvest(spark, tmp_path, data_dir, warehouse):
     )
     products = stored(data_dir, "catalog_products")
     cards = brute_force.matched_cards(stored(data_dir, "snapshot_pages"), products)
-    assert_same(job.table.read().drop("note"), brute_force.harvested(cards, products))
+    assert_same(job.table.read().drop("note", "inserted_by"), brute_force.harvested(cards, products))
+    assert_same(current_catalog(warehouse).drop("note"), brute_force.catalog_after(cards, products))
     rejected = [card for card in cards if not card["sku"] and not (card["sku_raw"] and card["card_name"])]
     assert_same(job.rejected_cards.read().drop("reason"), rejected)
 
@@ -275,3 +276,20 @@ def test_the_streamed_catalog_is_in_use_and_searched_in_full(spark, tmp_path, ti
         assert_same(current_catalog(warehouse), products, list(products[0]))
         results = rows(CatalogSearch.current(warehouse).search(inputs.queries(spark, tiny_dir)).rows())
         brute_force.assert_close_to_exact_search(results, stored(tiny_dir, "search_queries"), products)
+
+
+def test_a_product_can_be_found_as_soon_as_a_streamed_page_describes_it(spark, tmp_path, warehouse):
+    def found():
+        return tuples(KeywordSearch.current(warehouse).search_one("graduated"), "rank", "sku")
+
+    publish_catalog(warehouse, tables.PRODUCTS, frame(spark, "catalog_products", product_records({})))
+    inbox = Inbox(spark, tmp_path / "inbox", "snapshot_pages")
+    job = HarvestStream(current_catalog(warehouse), warehouse)
+    inbox.deliver([{"page_id": 2, "manufacturer": "Acme", "html": card("CD-1", "Beaker", "Graduated")}])
+    catch_up(job, inbox.stream)
+    assert found() == [(1, "CD-1")]
+
+    late = card("EF-1", "Beaker", "Graduated") + card("AB-10001", description="Graduated")
+    inbox.deliver([{"page_id": 1, "manufacturer": "Acme", "html": late}])
+    catch_up(job, inbox.stream)
+    assert found() == [(1, "AB-10001"), (2, "EF-1"), (3, "CD-1")]
