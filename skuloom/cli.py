@@ -77,6 +77,8 @@ def _chosen_search(options: argparse.Namespace, warehouse: Warehouse) -> searche
         return searches.TermSearch.current(warehouse)
     if options.by_keywords:
         return searches.KeywordSearch.current(warehouse)
+    if options.by_phrase:
+        return searches.KeywordSearch.current(warehouse).for_phrases()
     model = options.sentence_model and SentenceModel.from_folder(warehouse.spark, options.sentence_model)
     return searches.CatalogSearch.current(warehouse, model).approximate(options.probes)
 
@@ -129,7 +131,7 @@ def _parser() -> argparse.ArgumentParser:
 
     lookup = jobs.add_parser("lookup", parents=[common, filters], help="find products by number or by filters")
     lookup.set_defaults(job=_lookup)
-    lookup.add_argument("sku", nargs="?", help="a catalog number in any case; without one, list what passes the filters")
+    lookup.add_argument("sku", nargs="?", help="a catalog number in any case (default: list what passes the filters)")
 
     search = jobs.add_parser("search", parents=[common, filters], help="search the catalog in use")
     search.set_defaults(job=_search)
@@ -140,6 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     method = search.add_mutually_exclusive_group()
     method.add_argument("--by-terms", action="store_true", help="rank by shared words instead of latent meaning")
     method.add_argument("--by-keywords", action="store_true", help="find the products that hold all the words")
+    method.add_argument("--by-phrase", action="store_true", help="find the products that hold them in a row")
     method.add_argument("--sentence-model", metavar="FOLDER", help="rank by the model.onnx and tokenizer.json in it")
     search.add_argument("--probes", type=int, help="visit only this many cells of a vector index (default: exact)")
     return parser

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skuloom.functions.text import keywords
-from skuloom.runtime import spread_by
+from skuloom.operators.lookup import Lookup
+from skuloom.runtime import materialize, spread_by
 from skuloom.sources.term_tables import TermTable
 
 INDEXED_FIELDS = ("sku", "name", "description", "attributes")
@@ -35,6 +36,28 @@ class KeywordIndex:
         """``(term, sku, product_words, tf)`` over all fields, for the given ``term`` values alone."""
         return self.table.of_terms(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
 
+    def phrase_counts(self, phrases: DataFrame) -> DataFrame:
+        """The same where each ``term`` is keywords joined by spaces, which must follow each other in one field.
+
+        Overlapping occurrences all count. A phrase is tried only on the fields that hold its rarest word.
+        """
+        words = phrases.distinct().selectExpr("term AS phrase", "explode(split(term, ' ')) AS term")
+        entries = materialize(self.table.of_terms(words))
+        sized = Lookup(entries.groupBy("term").count()).join_to(words, ["term"], "left")
+        rarest = Lookup(sized.groupBy("phrase").agg(F.expr("min(struct(count, term)).term AS term")))
+
+        places = F.expr("map_from_entries(sort_array(collect_list(struct(term, positions)))) AS places")
+        fields = entries.groupBy("sku", "field", "product_words").agg(places)
+        follow = "(ends, word) -> array_intersect(transform(ends, place -> place + 1), places[word])"
+        ends = f"aggregate(slice(words, 2, size(words)), places[words[0]], {follow})"
+        return (
+            rarest.join_to(fields.selectExpr("*", "explode(map_keys(places)) AS term"), ["term"])
+            .withColumn("words", F.split("phrase", " "))
+            .selectExpr("phrase AS term", "sku", "product_words", f"explode({ends})")
+            .groupBy("term", "sku", "product_words")
+            .agg(F.expr("count(*) AS tf"))
+        )
+
 
 def _field_texts(products: DataFrame) -> DataFrame:
     return products.selectExpr("sku AS product", *INDEXED_FIELDS).unpivot("product", None, "field", "text")

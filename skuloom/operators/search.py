@@ -111,7 +111,7 @@ def search_by_meaning(
     return searches.blend(catalog, find_matches, FULL_RESULT, directory=directory)
 
 
-def search_by_keywords(catalog: DataFrame, queries: DataFrame, index: KeywordIndex) -> Ranking:
-    """The products that hold all of a query's words in the full-text index, by BM25."""
+def search_by_keywords(catalog: DataFrame, queries: DataFrame, index: KeywordIndex, as_phrase: bool = False) -> Ranking:
+    """The products that hold all of a query's words in the full-text index, anywhere or in a row, by BM25."""
     searches = Searches(queries)
-    return searches.order(catalog, bm25_matches(catalog, index, searches))
+    return searches.order(catalog, bm25_matches(catalog, index, searches, as_phrase))

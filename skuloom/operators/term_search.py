@@ -45,30 +45,36 @@ def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: s
 
 @dataclass(frozen=True)
 class TermIndex:
-    """A catalog's ``counts`` as ``(row_no, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``."""
+    """A catalog's ``counts`` as ``(<key>, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``."""
 
     counts: DataFrame
     vocabulary: DataFrame
+    key: str
 
     @classmethod
-    def build(cls, catalog: DataFrame, fields: Mapping[str, float] = tfidf.SEARCH_TEXT_ONLY) -> TermIndex:
-        """Tokenize the given weighted fields of the whole catalog, once."""
+    def build(
+        cls, catalog: DataFrame, fields: Mapping[str, float] = tfidf.SEARCH_TEXT_ONLY, key: str = "row_no"
+    ) -> TermIndex:
+        """Tokenize the given weighted fields of the whole catalog, once.
+
+        With ``sku`` as the ``key``, searching a stored catalog leaves it in its buckets.
+        """
         counts, n_products = run_together(
-            catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, "row_no", fields)), catalog.count
+            catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, key, fields)), catalog.count
         )
-        return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"))
+        return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"), key)
 
     def unit_weights(self) -> DataFrame:
-        """``(term, df, idf, row_no, weight)``: what a ``SavedTermIndex`` stores."""
-        weights = tfidf.unit_weights(self.counts, "row_no", Lookup(self.vocabulary, frequency="df"))
-        return weights.select("term", "df", "idf", "row_no", "weight")
+        """``(<key>, term, df, idf, weight)``: what a ``SavedTermIndex`` stores."""
+        weights = tfidf.unit_weights(self.counts, self.key, Lookup(self.vocabulary, frequency="df"))
+        return weights.select(self.key, "term", "df", "idf", "weight")
 
     def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
         """A vocabulary with at least the given known terms, and each product's map of its ``weights`` in them."""
         asked = terms.selectExpr("term", "true AS asked").distinct().hint("merge")
         vocabulary = Lookup(self.vocabulary.join(asked, "term", "left"), frequency="df")
         entries, norm = vocabulary.join_to(self.counts, ["term"]), "sqrt(sum(pow(tf * idf, 2)))"
-        return vocabulary, _weight_maps(entries, "row_no", "tf * idf", norm, "value / total", "asked")
+        return vocabulary, _weight_maps(entries, self.key, "tf * idf", norm, "value / total", "asked")
 
 
 @dataclass(frozen=True)
@@ -77,11 +83,16 @@ class SavedTermIndex:
 
     table: TermTable
 
+    @property
+    def key(self) -> str:
+        """The column that names the products."""
+        return self.table.rows.columns[0]
+
     def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
         """The same as ``TermIndex.for_terms``."""
         entries = materialize(self.table.of_terms(terms))
         vocabulary = Lookup(entries.select("term", "df", "idf").distinct(), frequency="df")
-        return vocabulary, _weight_maps(entries, "row_no", "weight", "1D", "value")
+        return vocabulary, _weight_maps(entries, self.key, "weight", "1D", "value")
 
 
 # A catalog's index, or the weighted fields of which to build one.
@@ -202,14 +213,19 @@ def tfidf_matches(catalog: DataFrame, searches: Searches, terms: Terms) -> DataF
     """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``."""
     index = TermIndex.build(catalog, terms) if isinstance(terms, Mapping) else terms
     asking, weights = _tfidf_vectors(index, searches.table)
-    return _matches(catalog, searches, asking, weights, "row_no", all_terms=False).withColumnRenamed("dot", "cosine")
+    return _matches(catalog, searches, asking, weights, index.key, all_terms=False).withColumnRenamed("dot", "cosine")
 
 
-def bm25_matches(catalog: DataFrame, index: KeywordIndex, searches: Searches) -> DataFrame:
-    """``(search_id, row_no, score)`` for the best products in a search's facet that hold all its words."""
-    words = searches.table.select("search_id", F.explode(F.array_distinct(keywords("text"))).alias("term"))
+def bm25_matches(catalog: DataFrame, index: KeywordIndex, searches: Searches, as_phrase: bool = False) -> DataFrame:
+    """``(search_id, row_no, score)`` for the best products in a search's facet that hold all its words.
+
+    Taken ``as_phrase``, the words must follow each other, and together they count as a single term.
+    """
+    term = F.array_join(keywords("text"), " ") if as_phrase else F.explode(F.array_distinct(keywords("text")))
+    words = searches.table.select("search_id", term.alias("term"))
+    count = index.phrase_counts if as_phrase else index.counts_of
     counts, n_products = run_together(
-        catalog.sparkSession, lambda: materialize(index.counts_of(words.select("term"))), catalog.count
+        catalog.sparkSession, lambda: materialize(count(words.select("term"))), catalog.count
     )
     vocabulary = Lookup(counts.groupBy("term").agg(F.expr("count(*) AS df")), frequency="df")
 

@@ -95,6 +95,13 @@ def keyword_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | No
     return search.search_by_keywords(catalog, queries, index).rows()
 
 
+def phrase_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The products in which a query's words follow each other within one field, by the BM25 of that phrase."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    index = save_keyword_index(build_postings(catalog), warehouse or Warehouse.scratch(spark))
+    return search.search_by_keywords(catalog, queries, index, as_phrase=True).rows()
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid search with an outside model's vectors, finding exactly the most similar products."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
