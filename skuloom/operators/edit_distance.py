@@ -89,9 +89,9 @@ def _two_wildcard_patterns(members: DataFrame) -> DataFrame:
     are few however long it is. Patterns are told apart by 128 bits of hash.
     """
     parts = "kind, left(text, start), substring(text, opened + 1, closed - opened), substring(text, end + 1)"
-    forked = members.selectExpr("id", "text", "length", "sha2(to_json(fields), 256) AS kind").join(_forks(members), "id")
+    texts = members.selectExpr("id", "text", "length", "sha2(to_json(fields), 256) AS kind")
     return (
-        spread_by(forked, "id")
+        spread_by(texts.join(_forks(members), "id"), "id")
         .selectExpr("* EXCEPT (starts)", "explode(starts) AS start")
         .selectExpr("* EXCEPT (ends)", "explode(array_union(ends, sequence(start, least(start + 2, length)))) AS end")
         .where("end >= start")

@@ -34,7 +34,8 @@ class CardMatching:
         self._numbers = materialize(found if folds is None else self._redirected(found, folds))
 
     def _redirected(self, numbers: DataFrame, folds: DataFrame) -> DataFrame:
-        heirs = folds.join(self._products, "sku").selectExpr("folded_sku AS sku_raw", "struct(sku, catalog_name) AS heir")
+        standing = folds.join(self._products, "sku")
+        heirs = standing.selectExpr("folded_sku AS sku_raw", "struct(sku, catalog_name) AS heir")
         product = (f"coalesce({column}, heir.{column}) AS {column}" for column in ("sku", "catalog_name"))
         return numbers.join(heirs, "sku_raw", "left").selectExpr("number", "sku_raw", *product)
 

@@ -116,7 +116,9 @@ class Warehouse:
             number = max((version.number for version in self.versions(name)), default=0) + 1
         return Version(number, self.run_id, f"{self.root}/{name}/{number:010d}-{self.run_id}-{uuid.uuid4().hex[:8]}")
 
-    def _rows(self, version: Version, file_format: str, schema: StructType | None, buckets: Buckets | None) -> DataFrame:
+    def _rows(
+        self, version: Version, file_format: str, schema: StructType | None, buckets: Buckets | None
+    ) -> DataFrame:
         if buckets:
             return buckets.read(self.spark, version.path, schema)
         return self.spark.read.load(version.path, file_format, schema)
