@@ -92,15 +92,17 @@ class PageTrees:
     def decode(self, log_odds: np.ndarray) -> np.ndarray:
         """Which nodes to keep, given each one's odds of holding main text if its parent does.
 
-        A kept node has a kept parent and, unless it is a leaf, a kept child. On the way up, a node
-        whose children all argue against it is charged the cost of keeping the best of them. On the way
+        A kept node has a kept parent and, unless it is a leaf, a kept child. Of all such choices, this
+        one overrules the least odds. On the way up, a node is charged what its children cost whether
+        they stay or go, and if all argue against it, the cost of keeping the best of them. On the way
         down, a kept node keeps that child and every other one whose balance is positive.
         """
         balance = np.where(self.chars > 0, log_odds, -np.inf)
-        best_child = np.where(self.own_chars > 0, 0.0, -np.inf)
+        cost_of_dropping, best_child = np.maximum(balance, 0), np.where(self.own_chars > 0, 0.0, -np.inf)
         for level in reversed(self._levels):
             balance[level] += np.minimum(best_child[level], 0)
             np.maximum.at(best_child, self.parent[level], balance[level])
+            np.subtract.at(balance, self.parent[level], cost_of_dropping[level] - np.maximum(balance[level], 0))
         kept = self.is_root & (balance + np.minimum(best_child, 0) > 0)
         for level in self._levels:
             parent = self.parent[level]

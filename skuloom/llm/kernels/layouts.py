@@ -101,7 +101,8 @@ class Layout:
 
     def _footer(self) -> str:
         rights = self._dice.choice(["{}", "<p>{}</p>"]).format("&copy; " * self._chance(0.7) + self._sentences(3, 40))
-        return self._box("footer", *self._some((0.95, lambda: rights), (0.5, self._menu), (0.2, lambda: self._blurb(50))))
+        parts = self._some((0.95, lambda: rights), (0.5, self._menu), (0.2, lambda: self._blurb(50)))
+        return self._box("footer", *parts)
 
     def _advert(self) -> str:
         return self._box("advert", self._link(3, 20) if self._chance(0.4) else self._blurb(40))
@@ -150,7 +151,9 @@ class Layout:
         lines = [self._paragraph(30) for _ in range(self._size(2, 6))]
         cells = "".join(f"<tr><td>{self._phrase(1, 5)}</td><td>{line}</td></tr>" for line in lines)
         heading = f"<h2>{self._phrase(1, 14)}</h2>"
-        quoted = self._dice.choice(["<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"])
+        quoted = self._dice.choice(
+            ["<blockquote>{}</blockquote>", "<blockquote><p>{}</p></blockquote>", "<pre>{}</pre>"]
+        )
         listed = "<ul>" + "".join(f"<li>{line}</li>" for line in lines) + "</ul>"
         figure = f"<figure><img><figcaption>{lines[0]}</figcaption></figure>"
         usual = [heading, listed, quoted.format(self._paragraph(120))]

@@ -94,6 +94,12 @@ def test_decoding_finds_the_cheapest_choice_without_contradictions(tokens, dice)
     assert is_consistent(chosen) and cost(chosen) == pytest.approx(min(map(cost, filter(is_consistent, choices))))
 
 
+@pytest.mark.parametrize("root_odds, is_kept", [(0.5, False), (0.9, True)])
+def test_a_contradiction_deep_down_counts_against_every_ancestor(root_odds, is_kept):
+    trees = PageTrees(parse_pages(["<div><div>x"]))
+    assert trees.decode(np.array([root_odds, 2.0, -0.7])).tolist() == [is_kept] * 3
+
+
 def test_a_page_has_the_same_features_in_any_batch():
     together = node_features(PageTrees(parse_pages([None, *SITES.values()])))
     assert (together == np.hstack([node_features(PageTrees(parse_pages([p]))) for p in [None, *SITES.values()]])).all()
@@ -130,7 +136,8 @@ def test_the_query_returns_the_article_element_of_every_sample_page(spark, data_
         inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
         return " ".join(unescape(re.sub("<[^>]*>", " ", inside)).split())
 
-    expected = [page | {"text": (text := article(page["html"])), "n_chars": len(text)} for page in stored(data_dir, "pages")]
+    pages = stored(data_dir, "pages")
+    expected = [page | {"text": (text := article(page["html"])), "n_chars": len(text)} for page in pages]
     result = queries.page_main_text(spark, data_dir)
     assert "Exchange" not in physical_plan(result)
     assert_same(result, expected, ["page_id", "url", "text", "n_chars"])
@@ -157,7 +164,7 @@ def test_long_deep_and_articleless_pages(spark, extractor):
 
 def test_odd_rows_and_empty_tables(spark, extractor):
     records = [(1, None, None), (None, "u", ""), (2, "u", " <!-- "), *[(3, "u", f"<article><p>🙂 {FIRST}")] * 2]
-    pages = table(spark, "pages", records).withColumns({name: F.lit(1) for name in [*CLASHING_COLUMNS, "text", "blocks"]})
+    pages = table(spark, "pages", records).withColumns(dict.fromkeys([*CLASHING_COLUMNS, "text", "blocks"], F.lit(1)))
     expected = [(None, "u", "", 0), (1, None, "", 0), (2, "u", "", 0), *[(3, "u", f"🙂 {FIRST}", len(FIRST) + 2)] * 2]
     assert tuples(extractor.extract(pages), "page_id", "url", "text", "n_chars") == expected
     empty = table(spark, "pages", [])
