@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from skuloom.llm.kernels import dom_features, layouts
 from skuloom.llm.kernels.boosting import BoostedTrees, fit_trees
-from skuloom.runtime import materialize
+from skuloom.runtime import materialize, spread_by
 
 _FILLER = "Words stand in for the prose of pages that have none, so that layouts can still be told apart."
 
@@ -51,7 +51,7 @@ class MainTextExtractor:
         Tasks describe the nodes. At most ``nodes_per_page`` of each of at most ``max_pages`` pages,
         about 100 bytes each, are then collected to grow the trees.
         """
-        examples = _sample_html(annotated, max_pages).mapInArrow(
+        examples = spread_by(_sample_html(annotated, max_pages), "text").mapInArrow(
             lambda batches: dom_features.training_examples(batches, nodes_per_page), "examples binary"
         )
         columns, labels = dom_features.unpack_examples(examples.toArrow()["examples"].to_pylist())
