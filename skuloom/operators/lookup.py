@@ -74,6 +74,12 @@ class Lookup:
         narrow.table = self.table.select(*columns)
         return narrow
 
+    def filtered(self, condition: str) -> Lookup:
+        """The same lookup with only the rows that meet an SQL condition."""
+        fewer = copy(self)
+        fewer.table = self.table.where(condition)
+        return fewer
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """``rows.join(table, keys, how)`` for an inner, left, left semi or left anti join."""
         if self.is_small:

@@ -55,13 +55,13 @@ class TermTable:
         """The whole table."""
         return self._partitioned.drop("term_partition")
 
-    def near(self, terms: DataFrame) -> DataFrame:
-        """At least the rows of the given ``term`` values. No folder is read in which none of them can lie."""
-        wanted = terms.select(_partition(self.facts["n_partitions"])).distinct().collect()
-        folders = self._partitioned.where(F.col("term_partition").isin([partition for (partition,) in wanted]))
-        return narrowed_to(folders.drop("term_partition"), terms.select("term"))
-
     def of_terms(self, terms: DataFrame) -> DataFrame:
-        """Exactly the rows of the given ``term`` values."""
-        wanted = Lookup(terms.select("term").distinct())
-        return wanted.join_to(self.near(wanted.table), ["term"], "left_semi")
+        """The rows of the given ``term`` values.
+
+        The join's broadcast prunes the folders in which none of them can lie. Terms too many to
+        broadcast reach every folder anyway.
+        """
+        # No term is empty, and Spark prunes partitions dynamically only by a side that has a filter.
+        wanted = Lookup(terms.select("term", _partition(self.facts["n_partitions"])).distinct()).filtered("term != ''")
+        pages = narrowed_to(self._partitioned, wanted.table.select("term"))
+        return wanted.join_to(pages, ["term_partition", "term"], "left_semi").drop("term_partition")
