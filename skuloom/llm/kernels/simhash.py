@@ -11,13 +11,23 @@ import pyarrow as pa
 from xxhash import xxh64_intdigest
 
 from skuloom.llm.kernels.ragged import changes, offsets_of, owners, ranges
-from skuloom.llm.kernels.texts import ALPHANUMERIC, NOT_SPACE, scramble, set_aside_long, slices, split_words
+from skuloom.llm.kernels.texts import (
+    ALPHANUMERIC,
+    NOT_SPACE,
+    Words,
+    overlapping_parts,
+    scramble,
+    set_aside_long,
+    slices,
+    split_words,
+)
 
 SEED = 42  # That of Spark's xxhash64, so SQL can compute the same hashes.
 
 _PART_BYTES = 1 << 19
 _SPACE = re.compile(rb"\s")
 _MAX_TERM_BYTES = 31
+_HASH_BORDERS = np.arange(1, 64, dtype=np.uint64) << 58
 _SIGNED_BITS = 2.0 * (np.arange(256)[:, None] >> np.arange(8) & 1) - 1
 
 
@@ -78,26 +88,63 @@ def of_shingles(texts: pa.Array, shingle_words: int) -> np.ndarray:
     return _majority(balances)
 
 
-def of_weighted_terms(texts: pa.Array) -> np.ndarray:
-    """A vote for each distinct word and word pair, weighted by its length and the root of its count."""
-    words = split_words(texts, ALPHANUMERIC)
+def _terms(words: Words) -> np.ndarray:
+    """The hash of each word, followed by that of the pair which it starts."""
     encoded = words.column().dictionary_encode()
     hashes = _hashes(encoded.dictionary.to_pylist())[encoded.indices.to_numpy()]
 
     # The last word of a text pairs with nothing, so every word starts exactly two terms.
-    rows = owners(np.diff(words.offsets))
-    has_next = np.roll(~changes(rows), -1)
+    has_next = np.roll(~changes(owners(np.diff(words.offsets))), -1)
     pairs = scramble(hashes) + np.roll(hashes, -1) * has_next
     lengths = np.column_stack([words.lengths, words.lengths + np.roll(words.lengths, -1) * has_next])
 
     # A term's length rides in its lowest bits, where it survives the sorting that counts the terms.
-    terms = (np.column_stack([hashes, pairs]) << 5 | np.minimum(lengths, _MAX_TERM_BYTES).astype(np.uint64)).ravel()
+    return (np.column_stack([hashes, pairs]) << 5 | np.minimum(lengths, _MAX_TERM_BYTES).astype(np.uint64)).ravel()
+
+
+def _votes(distinct: np.ndarray, counts: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    return _balances(scramble(distinct), rows, n_rows, np.rint(16 * np.sqrt(counts)) * (distinct & _MAX_TERM_BYTES))
+
+
+def _term_balances(texts: pa.Array) -> np.ndarray:
+    words = split_words(texts, ALPHANUMERIC)
+    terms, rows = _terms(words), owners(2 * np.diff(words.offsets))
     for own_terms in np.split(terms, 2 * words.offsets[1:-1]):
         own_terms.sort()
-    firsts = np.flatnonzero(changes(terms, np.repeat(rows, 2)))
-    distinct, counts = terms[firsts], np.diff(firsts, append=len(terms))
-    weights = np.rint(16 * np.sqrt(counts)) * (distinct & _MAX_TERM_BYTES)
-    return _majority(_balances(scramble(distinct), rows[firsts // 2], len(texts), weights))
+    firsts = np.flatnonzero(changes(terms, rows))
+    return _votes(terms[firsts], np.diff(firsts, append=len(terms)), rows[firsts], len(texts))
+
+
+def _long_term_balances(text: memoryview) -> np.ndarray:
+    """The same for one text. Only each part's distinct terms are held, and added up by ranges of their hashes."""
+
+    def counted_by_range(terms: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        distinct, counts = np.unique(terms, return_counts=True)
+        cuts = np.searchsorted(distinct, _HASH_BORDERS)
+        return list(zip(np.split(distinct, cuts), np.split(counts.astype(np.int32), cuts)))
+
+    counted = []
+    for _, part in overlapping_parts(text, 1, _PART_BYTES):
+        # A part's last word is counted with the next part, which knows what follows it.
+        terms = _terms(split_words(part, ALPHANUMERIC))
+        counted.append(counted_by_range(terms[:-2]))
+    counted.append(counted_by_range(terms[-2:]))
+
+    balances = np.zeros(64)
+    for in_range in zip(*counted):
+        terms, counts = map(np.concatenate, zip(*in_range))
+        distinct, which = np.unique(terms, return_inverse=True)
+        balances += _votes(distinct, np.bincount(which, counts), np.zeros(len(distinct), np.int64), 1)[0]
+    return balances
+
+
+def of_weighted_terms(texts: pa.Array) -> np.ndarray:
+    """A vote for each distinct word and word pair, weighted by its length and the root of its count."""
+    short, long = set_aside_long(texts, _PART_BYTES)
+    balances = _term_balances(short)
+    for row, text in long.items():
+        balances[row] = _long_term_balances(text)
+    return _majority(balances)
 
 
 def in_slices(fingerprint: Callable[[pa.Array], np.ndarray]) -> Callable[[pa.Array], pa.Array]:

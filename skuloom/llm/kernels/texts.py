@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ _ROW_BYTES = 128  # What a row costs besides its text, so that tiny texts make b
 # Which bytes belong to words, under the two ways of splitting a text.
 NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 ALPHANUMERIC = np.array([byte >= 0x80 or bytes([byte]).isalnum() for byte in range(256)])
+_NOT_ALPHANUMERIC = re.compile(rb"[^0-9A-Za-z\x80-\xFF]")
 
 
 def slices(batches: Batches, budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -75,6 +77,23 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray) -> Words:
     return Words(letters, ends - starts, np.searchsorted(starts, offsets))
 
 
+def overlapping_parts(text: memoryview, overlap: int, budget: int) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a long text between ``ALPHANUMERIC`` words, into parts that each add about ``budget`` bytes.
+
+    A part starts with the last ``overlap`` words before it. It is a column of one text, and comes
+    with the number of its first word.
+    """
+    carried, first_word, start = [], 0, 0
+    while start < len(text):
+        gap = _NOT_ALPHANUMERIC.search(text, start + budget)
+        end = gap.end() if gap else len(text)
+        part = pa.array([b" ".join([*carried, text[start:end]])])
+        yield first_word, part
+        words = split_words(part, ALPHANUMERIC).column()
+        n_finished = max(len(words) - overlap, 0)
+        carried, first_word, start = words[n_finished:].to_pylist(), first_word + n_finished, end
+
+
 def deflate(batches: Batches) -> Iterator[pa.RecordBatch]:
     """Replace the binary ``text`` by ``n_bytes`` and ``deflated``, which a shuffle moves more cheaply."""
     codec = pa.Codec("zstd", 1)
