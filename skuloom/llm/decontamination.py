@@ -2,6 +2,7 @@
 
 Each task cuts its documents into shards, builds a suffix array over a shard's words, and
 binary-searches every suffix of every benchmark item in it. The corpus is never shuffled for that.
+A text longer than a shard fills several overlapping ones, which changes no result.
 
 A word is a run of ASCII letters, ASCII digits and non-ASCII characters, with A to Z in lower case,
 so changed case, punctuation or spacing does not hide a match. Words are numbered from 0.

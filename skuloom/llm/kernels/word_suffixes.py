@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 
 from skuloom.llm.kernels.ragged import changes, owners, owners_of, portions, ranges, struct_lists, true_runs
-from skuloom.llm.kernels.texts import ALPHANUMERIC, Batches, slices, split_words
+from skuloom.llm.kernels.texts import ALPHANUMERIC, Batches, overlapping_parts, set_aside_long, slices, split_words
 
 _STEP_CELLS = 1 << 20  # How many words or occurrences one vectorized step may handle.
 
@@ -164,14 +164,35 @@ def _are_greatest(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
     return values == greatest[group]
 
 
+def _searches(texts: pa.Array, test: WordSequence, shard_bytes: int) -> Iterator[tuple[ShardSearch, int, int]]:
+    """Searches that cover the texts, each with the numbers of its first row and of its first word in that row.
+
+    A text longer than a shard is cut into shards that overlap so that every match lies whole in one of them.
+    """
+    short, long = set_aside_long(texts, shard_bytes)
+    yield ShardSearch(short, test), 0, 0
+    for row, text in long.items():
+        for first_word, part in overlapping_parts(text, test.n_words.max(initial=1) - 1, shard_bytes):
+            yield ShardSearch(part, test), row, first_word
+
+
+def _united(rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Spans in order, with those of a row that touch or overlap made one."""
+    stride = ends.max(initial=0) + 1
+    opened, closed = np.sort(rows * stride + starts), np.sort(rows * stride + ends)
+    is_first = opened > np.append(-1, closed)[:-1]
+    return opened[is_first] // stride, opened[is_first] % stride, closed[np.roll(is_first, -1)] % stride
+
+
 def holds_window(texts: pa.Array, items: Broadcast, window: int, shard_bytes: int) -> pa.Array:
     """For each text, whether a window of any item occurs in it."""
     _, test = items.value
     verdicts = [np.empty(0, bool)]
     for batch in slices(pa.table({"text": texts}).to_batches(), shard_bytes):
-        search = ShardSearch(batch["text"], test)
-        rows, _ = search.shard.locate(search.occurrences(window).positions)
-        verdicts.append(np.bincount(rows, minlength=len(batch)) > 0)
+        is_hit = np.zeros(len(batch), bool)
+        for search, first_row, _ in _searches(batch["text"], test, shard_bytes):
+            is_hit[first_row + search.shard.locate(search.occurrences(window).positions)[0]] = True
+        verdicts.append(is_hit)
     return pa.array(np.concatenate(verdicts))
 
 
@@ -179,24 +200,31 @@ def report_documents(batches: Batches, items: Broadcast, window: int, shard_byte
     """For each ``(key, text)``: its word count, its runs of hit words, and its longest match with each item."""
     item_ids, test = items.value
     for batch in slices(batches, shard_bytes):
-        search = ShardSearch(batch["text"], test)
-        shard, found = search.shard, search.occurrences(window)
-
-        edges = found.positions, found.positions + found.widths
-        opened, closed = (np.bincount(at, minlength=len(shard.symbols)) for at in edges)
-        starts, ends = true_runs(np.cumsum(opened - closed) > 0, shard.offsets)
-        span_rows, span_starts = shard.locate(starts)
-
-        positions, suffixes, lengths = search.longest_by_document(found)
-        (rows, doc_words), (item_rows, item_words) = shard.locate(positions), test.locate(suffixes)
+        n_words, runs, candidates = np.zeros(len(batch), np.int64), [], []
+        for search, first_row, first_word in _searches(batch["text"], test, shard_bytes):
+            shard, found = search.shard, search.occurrences(window)
+            n_words[first_row : first_row + len(shard.n_words)] = first_word + shard.n_words
+
+            edges = found.positions, found.positions + found.widths
+            opened, closed = (np.bincount(at, minlength=len(shard.symbols)) for at in edges)
+            starts, ends = true_runs(np.cumsum(opened - closed) > 0, shard.offsets)
+            rows, words = shard.locate(starts)
+            runs.append(np.stack([first_row + rows, first_word + words, first_word + words + ends - starts]))
+
+            positions, suffixes, lengths = search.longest_by_document(found)
+            rows, words = shard.locate(positions)
+            candidates.append(np.stack([first_row + rows, first_word + words, *test.locate(suffixes), lengths]))
+
+        span_rows, starts, ends = _united(*np.hstack(runs))
+        rows, doc_words, item_rows, item_words, lengths = np.hstack(candidates)
         ranked = np.lexsort((item_words, doc_words, -lengths, item_rows, rows))
         best = ranked[changes(rows[ranked], item_rows[ranked])]
         matches = {"item_word": item_words[best], "doc_word": doc_words[best], "length": lengths[best]}
         yield pa.record_batch(
             {
                 "key": batch["key"],
-                "n_words": shard.n_words,
-                "spans": struct_lists(span_rows, len(batch), start=span_starts, end=span_starts + ends - starts),
+                "n_words": n_words,
+                "spans": struct_lists(span_rows, len(batch), start=starts, end=ends),
                 "matches": struct_lists(rows[best], len(batch), item_id=item_ids.take(item_rows[best]), **matches),
             }
         )
@@ -208,18 +236,18 @@ def report_suffixes(batches: Batches, items: Broadcast, shard_bytes: int) -> Ite
     best = np.zeros(len(test.symbols), np.int64)
     for batch in slices(batches, shard_bytes):
         batch = batch.sort_by("doc_id", null_placement="at_start")
-        search = ShardSearch(batch["text"], test)
-        contends = search.longest >= best[search.suffixes]
-        suffixes = search.suffixes[contends]
-        best[suffixes] = search.longest[contends]
-        rows, doc_words = search.shard.locate(search.first_positions()[contends])
-        item_rows, item_words = test.locate(suffixes)
-        yield pa.record_batch(
-            {
-                "item_id": item_ids.take(item_rows),
-                "item_word": item_words,
-                "length": best[suffixes],
-                "doc_id": batch["doc_id"].take(rows),
-                "doc_word": doc_words,
-            }
-        )
+        for search, first_row, first_word in _searches(batch["text"], test, shard_bytes):
+            contends = search.longest >= best[search.suffixes]
+            suffixes = search.suffixes[contends]
+            best[suffixes] = search.longest[contends]
+            rows, doc_words = search.shard.locate(search.first_positions()[contends])
+            item_rows, item_words = test.locate(suffixes)
+            yield pa.record_batch(
+                {
+                    "item_id": item_ids.take(item_rows),
+                    "item_word": item_words,
+                    "length": best[suffixes],
+                    "doc_id": batch["doc_id"].take(first_row + rows),
+                    "doc_word": first_word + doc_words,
+                }
+            )

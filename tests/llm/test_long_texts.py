@@ -11,13 +11,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skuloom.llm.kernels import char_grams, fragments, simhash
+from skuloom.llm.decontamination import SHARD_BYTES
+from skuloom.llm.kernels import char_grams, fragments, simhash, word_suffixes
 from tests.llm.support import prose, records_of
+from tests.llm.test_decontamination import expected_report
 from tests.llm.test_near_dedup import simhash as plain_simhash
 from tests.llm.test_substring_dedup import assert_exact
 
 PARTS = [*" \n\t\v7!aZİż漢🙂\N{COMBINING ACUTE ACCENT}", "word", "    "]
 TEXTS = st.lists(st.none() | st.lists(st.sampled_from(PARTS), max_size=30).map("".join), min_size=1, max_size=4)
+FEW_WORDS = st.lists(st.sampled_from(["a ", "B, ", "é\n", "a", "." * 30]), max_size=40).map("".join)
 MODEL = SimpleNamespace(value=(["aa", "zz"], np.zeros(2), -np.random.default_rng(0).random((2, 1 << 10), np.float32)))
 
 
@@ -27,6 +30,37 @@ def batch_of(texts):
     return pa.record_batch(columns | {"lang": ["zz"] * len(ids), "text": pa.array(texts, pa.string())})
 
 
+def benchmark_of(*items):
+    ids, texts = pa.array(range(len(items)), pa.int64()), pa.array(items, pa.string())
+    return SimpleNamespace(value=(ids, word_suffixes.WordSequence(texts)))
+
+
+@settings(deadline=None, max_examples=60)
+@given(TEXTS, st.integers(1, 12))
+def test_weighted_terms_vote_alike_in_parts_of_any_size(texts, part_bytes):
+    whole = simhash.of_weighted_terms(pa.array(texts, pa.string())).tolist()
+    with patch.object(simhash, "_PART_BYTES", part_bytes):
+        assert simhash.of_weighted_terms(pa.array(texts, pa.string())).tolist() == whole
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(FEW_WORDS, min_size=1, max_size=3), st.lists(FEW_WORDS, max_size=3), st.integers(1, 200))
+def test_benchmark_matches_are_found_across_the_shards_of_one_text(texts, items, shard_bytes):
+    batch, benchmark = batch_of(texts), benchmark_of(*items)
+    expected = [expected_report({"doc_id": at, "text": text}, enumerate(items), 3) for at, text in enumerate(texts)]
+    reports = pa.Table.from_batches(word_suffixes.report_documents([batch], benchmark, 3, shard_bytes))
+    assert reports.rename_columns({"key": "doc_id"}).to_pylist() == expected
+    is_hit = word_suffixes.holds_window(batch["text"], benchmark, 3, shard_bytes)
+    assert is_hit.to_pylist() == [bool(report["spans"]) for report in expected]
+
+    def longest_matches(size):
+        found = [row for part in word_suffixes.report_suffixes([batch], benchmark, size) for row in part.to_pylist()]
+        found.sort(key=lambda row: (row["length"], -row["doc_id"], -row["doc_word"]))
+        return {(row["item_id"], row["item_word"]): row for row in found}
+
+    assert longest_matches(shard_bytes) == longest_matches(1 << 20)
+
+
 @settings(deadline=None, max_examples=200)
 @given(TEXTS, st.integers(1, 12))
 def test_shingles_vote_alike_in_parts_of_any_size(texts, part_bytes):
@@ -60,12 +94,14 @@ def test_repeats_are_found_across_the_borders_of_parts(spark, monkeypatch):
     "kernel",
     [
         lambda batch: simhash.of_shingles(batch["text"], 4),
+        lambda batch: simhash.of_weighted_terms(batch["text"]),
+        lambda batch: word_suffixes.report_documents([batch], benchmark_of("kalominesu " * 10), 10, SHARD_BYTES),
         lambda batch: char_grams.count_cells([batch], MODEL.value[0], 4, 18),
         lambda batch: char_grams.classify([batch], MODEL, 4),
         lambda batch: fragments.list_anchors([batch], 200, 51),
         lambda batch: fragments.extract_fragments([batch], 200, 51),
     ],
-    ids=["shingles", "counting", "classifying", "anchors", "fragments"],
+    ids=["shingles", "terms", "suffixes", "counting", "classifying", "anchors", "fragments"],
 )
 def test_twenty_megabytes_of_text_take_under_fifty_more(kernel):
     batch = batch_of([prose(1, 4000, syllables=("kalominesu", "tariporivé")) * 200])
