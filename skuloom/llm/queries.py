@@ -96,7 +96,7 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_filters(read_documents(spark, data_dir), read_corpus_table(spark, data_dir, "labels"), basic_filters())
 
 
-# Two of the results stated in plain DuckDB SQL, with no regard for scale. Only the tests run these.
+# Three of the results stated in plain DuckDB SQL, with no regard for scale. Only the tests run these.
 
 BENCHMARK_CONTAMINATION_SQL = r"""
 WITH texts AS (
@@ -148,3 +148,42 @@ WITH lines AS (
 SELECT doc_id, coalesce(cleaned, documents.text) AS text, lang, source, coalesce(length(cleaned), n_chars) AS n_chars
 FROM documents LEFT JOIN changed ON site = coalesce(source, '') AND changed.text = documents.text
 """
+
+FILTER_INTERACTIONS_SQL = r"""
+WITH RECURSIVE orders(filter_order) AS (
+    SELECT ''
+    UNION ALL
+    SELECT filter_order || letter
+    FROM orders JOIN unnest(['A', 'B', 'C', 'D', 'E']) letters(letter) ON NOT contains(filter_order, letter)
+), steps AS (
+    SELECT filter_order, unnest([1, 2, 3, 4, 5]) AS step FROM orders WHERE length(filter_order) = 5
+), texts AS (
+    SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS (
+    SELECT part,
+           concat(if(len(words) < 50, 'A', ''),
+                  if(100 * len(list_distinct(words)) < 65 * len(words), 'B', ''),
+                  if(100 * len(regexp_extract_all(body, '[A-Z]')) > 5 * length(body), 'C', ''),
+                  if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+                  if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed,
+           doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
+           doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
+    FROM texts
+), outcomes AS (
+    SELECT *, filter_order[step] AS letter, contains(failed, letter) AS fails,
+           translate(failed, left(filter_order, step - 1), '') = failed AS arrives
+    FROM (SELECT *, count(*) AS n FROM judged GROUP BY ALL), steps
+), totals AS (
+    SELECT part, filter_order, step, letter,
+           sum(if(arrives AND NOT fails, n, 0))::BIGINT AS kept,
+           sum(if(arrives AND fails, n, 0))::BIGINT AS removed,
+           sum(if(fails AND NOT arrives, n, 0))::BIGINT AS redundant,
+           sum(if(failed = letter, n, 0))::BIGINT AS unique_fails,
+           sum(if(arrives AND fails AND good, n, 0))::BIGINT AS good_lost,
+           sum(if(arrives AND fails AND toxic, n, 0))::BIGINT AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM totals
+"""

@@ -15,7 +15,7 @@ from skuloom.llm import exact_copies, queries
 from skuloom.llm.exact_copies import flag_copies, range_borders
 from skuloom.llm.filter_audit import audit_filters, basic_filters, failure_masks
 from skuloom.llm.kernels.text_tries import RadixTrie
-from tests.llm.support import documents, odd_records, prose, records_of, table
+from tests.llm.support import documents, odd_records, prose, records_of, run_sql, table
 from tests.support import assert_same, assert_scalable, stored, tuples
 
 
@@ -115,6 +115,7 @@ def test_each_filter_turns_exactly_at_its_threshold(spark):
 def test_the_query_equals_applying_the_filters_in_every_order(spark, data_dir):
     expected = audit_by_brute_force(stored(data_dir, "documents"), stored(data_dir, "labels"))
     assert_same(assert_scalable(queries.filter_interactions(spark, data_dir)), expected)
+    assert_same(run_sql(data_dir, queries.FILTER_INTERACTIONS_SQL), expected)
 
 
 def test_odd_rows_and_repeated_labels(spark):
