@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -16,25 +17,46 @@ INDEXED_FIELDS = ("sku", "name", "description", "attributes")
 ENTRY_KEY = ["term", "sku", "field"]
 
 
+@dataclass(frozen=True)
+class Amendment:
+    """All that has changed since an index was built: each ``outdated`` product's ``sku``, and the new entries."""
+
+    outdated: DataFrame
+    table: TermTable
+
+
 @dataclass(frozen=True)
 class KeywordIndex:
-    """The stored index. Each entry also tells its product's length, so ranking needs no other term's entries."""
+    """The stored index. Each entry also tells its product's length, so ranking needs no other term's entries.
+
+    With an ``amendment``, it answers exactly as one that was built from the changed catalog.
+    """
 
     table: TermTable
+    amendment: Amendment | None = None
+
+    def _current(self, read: Callable[[TermTable], DataFrame]) -> DataFrame:
+        stored = read(self.table)
+        if not self.amendment:
+            return stored
+        return read(self.amendment.table).unionByName(stored.join(self.amendment.outdated, "sku", "left_anti"))
+
+    def _entries_of(self, terms: DataFrame) -> DataFrame:
+        return self._current(lambda table: table.of_terms(terms))
 
     @property
     def entries(self) -> DataFrame:
         """The rows of ``build_postings``."""
-        return self.table.rows.drop("product_words")
+        return self._current(lambda table: table.rows).drop("product_words")
 
     @property
     def n_words(self) -> int:
         """How many words all products have together."""
-        return self.table.facts["n_words"]
+        return (self.amendment or self).table.facts["n_words"]
 
     def counts_of(self, terms: DataFrame) -> DataFrame:
         """``(term, sku, product_words, tf)`` over all fields, for the given ``term`` values alone."""
-        return self.table.of_terms(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
+        return self._entries_of(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
 
     def phrase_counts(self, phrases: DataFrame) -> DataFrame:
         """The same where each ``term`` is keywords joined by spaces, which must follow each other in one field.
@@ -42,7 +64,7 @@ class KeywordIndex:
         Overlapping occurrences all count. A phrase is tried only on the fields that hold its rarest word.
         """
         words = phrases.distinct().selectExpr("term AS phrase", "explode(split(term, ' ')) AS term")
-        entries = materialize(self.table.of_terms(words))
+        entries = materialize(self._entries_of(words))
         sized = Lookup(entries.groupBy("term").count()).join_to(words, ["term"], "left")
         rarest = Lookup(sized.groupBy("phrase").agg(F.expr("min(struct(count, term)).term AS term")))
 
@@ -79,6 +101,21 @@ def build_postings(products: DataFrame) -> DataFrame:
     return _entries(_field_texts(products))
 
 
+def revised_products(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The indexed fields of each product in which two catalogs differ, as the structs ``old`` and ``new``.
+
+    One is null for a product that was added or removed. Catalogs in equal buckets are compared without a shuffle.
+    """
+    old = before.select("sku", F.struct(*INDEXED_FIELDS).alias("old"))
+    new = after.select("sku", F.struct(*INDEXED_FIELDS).alias("new"))
+    return old.join(new, "sku", "full").where("NOT old <=> new").drop("sku")
+
+
+def count_words(products: DataFrame) -> DataFrame:
+    """``(sku, product_words)``: how many words each product has in its indexed fields."""
+    return products.select("sku", F.size(keywords(F.concat_ws(" ", *INDEXED_FIELDS))).alias("product_words"))
+
+
 def postings_changes(catalog: DataFrame, touched: DataFrame) -> DataFrame:
     """The index entries that differ once the ``touched`` products replace or join the catalog's.
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from skuloom.operators.catalog_changes import as_catalog, number_inserts
 from skuloom.operators.postings import build_postings
 from skuloom.plans import tables
-from skuloom.plans.indexes import save_keyword_index
+from skuloom.plans.indexes import amend_keyword_index, save_keyword_index
 from skuloom.runtime import run_together
 from skuloom.sources.catalog import catalog_buckets, check_catalog
 from skuloom.sources.warehouse import Draft, Version, Warehouse
@@ -102,6 +102,17 @@ def has_update(warehouse: Warehouse, name: str) -> bool:
     return any(version.run_id == _UPDATE + name for version in _recent_updates(warehouse))
 
 
+def _index_products(warehouse: Warehouse, draft: Draft) -> None:
+    """Publish a catalog's full-text index. An update amends the last whole one, so amendments never pile up."""
+    own = warehouse.for_run(_owner_id(draft.version))
+    owners = {version.run_id for version in warehouse.versions(tables.POSTINGS)}
+    indexed = [version for version in warehouse.versions(tables.PRODUCTS) if _owner_id(version) in owners]
+    if indexed and warehouse.run_id.startswith(_UPDATE):
+        amend_keyword_index(warehouse.load(indexed[-1]), _owner_id(indexed[-1]), draft.rows, own)
+    else:
+        save_keyword_index(build_postings(draft.rows), own)
+
+
 def publish_products(
     warehouse: Warehouse,
     *parts: DataFrame,
@@ -123,7 +134,7 @@ def publish_products(
         own = warehouse.for_run(_owner_id(draft.version))
         steps = [partial(own.publish, name, rows) for name, rows in (records or {}).items()]
         if index:
-            steps.append(partial(save_keyword_index, build_postings(draft.rows), own))
+            steps.append(partial(_index_products, warehouse, draft))
         run_together(warehouse.spark, partial(check_catalog, draft.rows), *steps)
         return draft
 

@@ -12,30 +12,67 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skuloom.operators import tfidf
+from skuloom.operators import postings, tfidf
 from skuloom.operators.directory import Directory, StoredDirectory
 from skuloom.operators.kmeans import centre_table
 from skuloom.operators.lsa import LatentModel, fit_latent_model
 from skuloom.operators.ordering import with_rank
-from skuloom.operators.postings import INDEXED_FIELDS, KeywordIndex, apply_changes, postings_changes
+from skuloom.operators.postings import INDEXED_FIELDS, Amendment, KeywordIndex, apply_changes, postings_changes
 from skuloom.operators.search import TextModel, index_entries
 from skuloom.operators.term_search import SavedTermIndex, TermIndex
 from skuloom.operators.vector_index import VectorIndex
 from skuloom.plans import tables
-from skuloom.runtime import materialize, run_together
+from skuloom.runtime import materialize, measure, run_together
 from skuloom.sources.point_reads import point_read_options
 from skuloom.sources.term_tables import TermTable
 from skuloom.sources.warehouse import Warehouse
 
+# A full-text index is built anew once more than this share of its products has changed.
+MAX_AMENDED_SHARE = 0.25
+
+
+def _store_entries(entries: DataFrame, name: str, warehouse: Warehouse, kept_words: int = 0, **facts: str) -> TermTable:
+    sized = entries.selectExpr("*", "sum(tf) OVER (PARTITION BY sku) AS product_words")
+    return TermTable.publish(warehouse, name, sized, n_words=f"coalesce(sum(tf), 0L) + {kept_words}L", **facts)
+
 
 def save_keyword_index(entries: DataFrame, warehouse: Warehouse) -> KeywordIndex:
     """Publish the rows of ``build_postings`` as the full-text index, stored by term."""
-    sized = entries.selectExpr("*", "sum(tf) OVER (PARTITION BY sku) AS product_words")
-    return KeywordIndex(TermTable.publish(warehouse, tables.POSTINGS, sized, n_words="coalesce(sum(tf), 0L)"))
+    return KeywordIndex(_store_entries(entries, tables.POSTINGS, warehouse))
+
+
+def amend_keyword_index(indexed: DataFrame, run_id: str, catalog: DataFrame, warehouse: Warehouse) -> KeywordIndex:
+    """Publish the full-text index of ``catalog``, given that an earlier run saved that of ``indexed``.
+
+    Only the products that differ are tokenized, shuffled and written; the earlier files serve for
+    the rest. Beyond ``MAX_AMENDED_SHARE`` the index is built anew, which gives the same entries.
+    """
+    (revised, found), n_indexed = run_together(
+        warehouse.spark, lambda: measure(postings.revised_products(indexed, catalog), n="count(*)"), indexed.count
+    )
+    if found["n"] > MAX_AMENDED_SHARE * n_indexed:
+        return save_keyword_index(postings.build_postings(catalog), warehouse)
+
+    earlier = load_keyword_index(warehouse, run_id)
+    old, new = (revised.where(f"{state} IS NOT NULL").select(f"{state}.*") for state in ("old", "new"))
+    outdated = warehouse.publish(tables.OUTDATED_PRODUCTS, postings.count_words(old))
+    kept_words = earlier.n_words - outdated.selectExpr("coalesce(sum(product_words), 0L)").first()[0]
+    entries = postings.build_postings(new)
+    table = _store_entries(entries, tables.AMENDED_POSTINGS, warehouse, kept_words, amends=f"'{run_id}'")
+    return KeywordIndex(earlier.table, Amendment(outdated, table))
+
+
+def has_keyword_index(warehouse: Warehouse) -> bool:
+    """Whether the warehouse's current run has saved or amended a full-text index."""
+    return warehouse.has_published(tables.POSTINGS) or warehouse.has_published(tables.AMENDED_POSTINGS)
 
 
 def load_keyword_index(warehouse: Warehouse, run_id: str | None = None) -> KeywordIndex:
-    """The last full-text index that was saved, or that of a given run."""
+    """The last full-text index that was saved whole, or the one that a given run saved or amended."""
+    if run_id and warehouse.for_run(run_id).has_published(tables.AMENDED_POSTINGS):
+        table = TermTable.load(warehouse, warehouse.latest(tables.AMENDED_POSTINGS, run_id))
+        amendment = Amendment(warehouse.read(tables.OUTDATED_PRODUCTS, run_id), table)
+        return KeywordIndex(load_keyword_index(warehouse, table.facts["amends"]).table, amendment)
     return KeywordIndex(TermTable.load(warehouse, warehouse.latest(tables.POSTINGS, run_id)))
 
 

@@ -53,6 +53,8 @@ HOURLY_TRAFFIC = "hourly_traffic"
 
 # Indexes and models.
 POSTINGS = "postings"
+OUTDATED_PRODUCTS = "outdated_products"
+AMENDED_POSTINGS = "amended_postings"
 VOCABULARY = "vocabulary"
 TERM_WEIGHTS = "term_weights"
 SKU_KEYS = "sku_keys"

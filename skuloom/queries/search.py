@@ -13,10 +13,12 @@ from skuloom.operators.tfidf import FIELD_WEIGHTS
 from skuloom.operators.vector_index import DEFAULT_RECALL
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS
 from skuloom.plans import tables
+from skuloom.plans.current import publish_products
 from skuloom.plans.indexes import save_directory, save_keyword_index, save_vector_index
 from skuloom.plans.ingest import ingest_then_search
 from skuloom.plans.normalize import normalize_feed, upsert_into_catalog
-from skuloom.plans.search import CatalogSearch, answer_queries, answer_requests, validate_requests
+from skuloom.plans.reconcile import reconcile_catalog_in_use
+from skuloom.plans.search import CatalogSearch, KeywordSearch, answer_queries, answer_requests, validate_requests
 from skuloom.queries import inputs
 from skuloom.sources.catalog import publish_catalog
 from skuloom.sources.warehouse import Warehouse
@@ -102,6 +104,15 @@ def phrase_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return search.search_by_keywords(catalog, queries, index, as_phrase=True).rows()
 
 
+def search_amended_index(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """``keyword_search`` after a repair of the indexed catalog, which indexes only the products that it changed."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    publish_products(warehouse, catalog)
+    reconcile_catalog_in_use(warehouse)
+    return KeywordSearch.current(warehouse).search(queries).rows()
+
+
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hybrid search with an outside model's vectors, finding exactly the most similar products."""
     catalog, queries = inputs.catalog_and_queries(spark, data_dir)
