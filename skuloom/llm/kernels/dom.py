@@ -34,12 +34,18 @@ BLOCK_KINDS = {
     "margin": "nav aside footer menu dialog address search",
 }
 
-# Words in class names, ids and roles, by what they usually stand for.
+# The attributes by which sites name an element. An ``aria-label`` counts too, if it is too short to be a title.
+_NAMING = ("class", "id", "role", "itemprop", "data-testid", "data-component")
+_LABEL_WORDS = 3
+
+# Words in those names, by what they usually stand for: English, then German, French, Spanish and Polish.
 HINTS = {
     "content": "article articlebody content entry post story prose hentry blogpost",
     "body": "main body text primary copy",
     "header": "header head masthead top topbar hdr hd brand branding logo",
-    "comment": "comment comments cmt reply replies respond responses discussion disqus thread feedback reactions",
+    "comment": """
+        comment comments cmt reply replies respond responses discussion disqus thread feedback reactions
+        kommentar commentaire comentario komentarz""",
     "aside": "sidebar side aside rail widget widgets secondary complementary",
     "clutter": """
         nav navbar navigation menu menubar breadcrumb breadcrumbs crumbs pager pagination toolbar skip links
@@ -47,7 +53,8 @@ HINTS = {
         ad ads adv advert adverts advertisement advertising adsbygoogle adslot adbox sponsor sponsored promo promotion
         banner cookie cookies consent gdpr notice notification alert alertdialog dialog popup modal overlay disclaimer
         share sharing social follow related recommended recommendations popular trending teaser teasers
-        newsletter subscribe subscription signup login search form paywall tags byline meta""",
+        newsletter subscribe subscription signup login search form paywall tags byline meta
+        werbung anzeige publicite publicidad anuncio reklama stopka""",
 }
 
 _KIND_OF = {tag: kind for kind, tags in enumerate(BLOCK_KINDS.values()) for tag in tags.split()}
@@ -76,7 +83,7 @@ _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _LONG_HINT = re.compile("|".join(sorted((word for word in _HINT_OF if len(word) > 5), key=len, reverse=True)))
 _GENERATED_NAME = re.compile(r"(?<![a-zA-Z0-9])[a-zA-Z]*+\d++[a-zA-Z][a-zA-Z0-9]*+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_TELLING = re.compile(rf"(?:class|id|role|itemprop|style|{MARK})\s*=|hidden", re.IGNORECASE)
+_TELLING = re.compile(rf"(?:{'|'.join(_NAMING)}|aria-label|style|{MARK})\s*=|hidden", re.IGNORECASE)
 _PLAIN = (0, "", False, None)
 
 
@@ -101,13 +108,17 @@ _DEPTH, _MARKED, _LINK_CHARS, _INLINE, _N_CONTROLS = map(
 )
 
 
+def _hints_in(names: str) -> int:
+    """A bit for each kind of hint. Long words count even where they are run together, as in "commentlist"."""
+    words = _NAME_WORD.findall(_GENERATED_NAME.sub("", names)) + _LONG_HINT.findall(names.lower())
+    return sum({_HINT_OF.get(word.lower(), 0) for word in words})
+
+
 def _read_attributes(source: str) -> tuple[int, str, bool, bool | None]:
     """An element's hints as bits, its class, whether it is hidden, and its mark if it has one."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(source)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-    # Long words count even where they are run together with others, as in "commentlist".
-    words = _NAME_WORD.findall(_GENERATED_NAME.sub("", names)) + _LONG_HINT.findall(names.lower())
-    hints = sum({_HINT_OF.get(word.lower(), 0) for word in words})
+    names, label = [values.get(name, "") for name in _NAMING], values.get("aria-label", "").split()
+    hints = _hints_in(" ".join(names + label if len(label) <= _LABEL_WORDS else names))
     hidden = "hidden" in values or _HIDING_STYLE.search(values.get("style", "")) is not None
     return hints, values.get("class", ""), hidden, values[MARK] == "1" if MARK in values else None
 
@@ -165,6 +176,8 @@ class _TreeBuilder:
         if source and source not in self._known:
             self._known[source] = _read_attributes(source) if _TELLING.search(source) else _PLAIN
         hints, classes, hides, mark = self._known.get(source, _PLAIN)
+        if "-" in tag:
+            hints |= _hints_in(tag)
         hidden = hidden or hides or tag in _UNSEEN
         if not hidden and (tag in _KIND_OF or "-" in tag or (hints & _SUSPECT and not self._n_open["pre"])):
             if self._pieces:

@@ -33,6 +33,16 @@ _TEMPLATES = {
         <footer>{long}</footer>""",
     "articles as comments": """<nav>{menu}</nav><div id="content"><div class="post"><h2>{title}</h2>{first}{second}</div>
         <div class="discussion">{posts}</div></div><footer>{short}</footer>""",
+    "labelled parts": """<div aria-label="Main menu">{menu}</div><div aria-label="How social media share ads">
+        <h1>{title}</h1>{first}<section aria-label="Advertisement"><p>{long}</p></section>{second}
+        <section aria-label="Comments"><p>{long}</p><p>{long}</p></section></div><div data-testid="footer">{long}</div>""",
+    "custom elements": """<site-nav>{menu}</site-nav><blog-post><h1>{title}</h1>{first}<ad-slot><p>{long}</p></ad-slot>
+        {second}<comment-list><p>{long}</p><p>{long}</p></comment-list></blog-post><site-footer>{long}</site-footer>""",
+    "other languages": """<div class="kopf">{short}</div><div class="menue">{menu}</div><div class="inhalt">
+        <h1>{title}</h1>{first}<div class="werbung"><p>{long}</p></div>{second}
+        <div class="kommentare"><p>{long}</p><p>{long}</p></div></div><div class="stopka"><p>{long}</p></div>""",
+    "more talk than article": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{first}{second}</div>
+        <div class="c">{talk}{talk}{talk}</div><div class="d">&copy; {short}</div>""",
 }
 SITE_NAMES = list(_TEMPLATES)
 
