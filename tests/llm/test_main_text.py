@@ -17,6 +17,7 @@ from skuloom.llm.kernels.dom import parse_pages
 from skuloom.llm.kernels.dom_features import PageTrees, node_features
 from skuloom.llm.kernels.layouts import Layout
 from skuloom.llm.main_text import MainTextExtractor, annotated_layouts
+from tests.llm.mixed_sites import MixedPage
 from tests.llm.sites import SITE_NAMES, page_and_article
 from tests.llm.support import CLASHING_COLUMNS, prose, table
 from tests.support import assert_same, physical_plan, stored, tuples
@@ -57,6 +58,15 @@ def extracted(spark, extractor, *pages):
     return [text for _, text in tuples(found, "page_id", "text")]
 
 
+def test_unseen_mixtures_of_frames_bodies_and_clutter_are_extracted_exactly(spark, data_dir, extractor):
+    words = " ".join(record["text"] or "" for record in stored(data_dir, "documents")[:300]).split()
+    pages = [MixedPage(seed, words) for seed in range(3000)]
+    texts = extracted(spark, extractor, *(page.html for page in pages))
+    is_exact = np.array([text == page.article for text, page in zip(texts, pages, strict=True)])
+    is_short = np.array([page.traits["body"] == "short" for page in pages])
+    assert is_exact[~is_short].mean() >= 0.99 and is_exact[is_short].mean() >= 0.9
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
