@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -79,6 +80,8 @@ def _chosen_search(options: argparse.Namespace, warehouse: Warehouse) -> searche
         return searches.KeywordSearch.current(warehouse)
     if options.by_phrase:
         return searches.KeywordSearch.current(warehouse).for_phrases()
+    if options.by_prefixes:
+        return searches.PrefixSearch.current(warehouse)
     model = options.sentence_model and SentenceModel.from_folder(warehouse.spark, options.sentence_model)
     return searches.CatalogSearch.current(warehouse, model).approximate(options.probes)
 
@@ -95,6 +98,17 @@ def _search(options: argparse.Namespace, warehouse: Warehouse) -> None:
         results.show(options.top, truncate=False, vertical=True)
 
 
+def _explain(options: argparse.Namespace, warehouse: Warehouse) -> None:
+    asked = searches.one_query(warehouse.spark, options.query, options.manufacturer, options.category, options.top)
+    search = searches.CatalogSearch.current(warehouse)
+    if options.sku:
+        product = search.catalog.where(search.catalog["sku"] == options.sku)
+        replace(search, catalog=product).every_score(asked).drop("query_id").show(truncate=False, vertical=True)
+    else:
+        parts = search.attribute(asked).drop("query_id").orderBy(["rank", "contribution"], ascending=[True, False])
+        parts.show(parts.count(), truncate=False)
+
+
 def _lookup(options: argparse.Namespace, warehouse: Warehouse) -> None:
     asked = searches.one_query(warehouse.spark, options.sku, options.manufacturer, options.category, options.top)
     directory = searches.directory_of(CatalogInUse(warehouse))
@@ -133,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
     lookup.set_defaults(job=_lookup)
     lookup.add_argument("sku", nargs="?", help="a catalog number in any case (default: list what passes the filters)")
 
+    explain = jobs.add_parser("explain", parents=[common, filters], help="show which words brought up each result")
+    explain.set_defaults(job=_explain)
+    explain.add_argument("query", help="words or a catalog number")
+    explain.add_argument("--sku", help="show instead how this product scores, and whether it passes the filters")
+
     search = jobs.add_parser("search", parents=[common, filters], help="search the catalog in use")
     search.set_defaults(job=_search)
     source = search.add_mutually_exclusive_group(required=True)
@@ -143,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     method.add_argument("--by-terms", action="store_true", help="rank by shared words instead of latent meaning")
     method.add_argument("--by-keywords", action="store_true", help="find the products that hold all the words")
     method.add_argument("--by-phrase", action="store_true", help="find the products that hold them in a row")
+    method.add_argument("--by-prefixes", action="store_true", help="let each word also match the words it begins")
     method.add_argument("--sentence-model", metavar="FOLDER", help="rank by the model.onnx and tokenizer.json in it")
     search.add_argument("--probes", type=int, help="visit only this many cells of a vector index (default: exact)")
     return parser

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 
-from skuloom.kernels.arrays import from_lists, pack, unpack
+from skuloom.kernels.arrays import from_lists, pack, to_lists, unpack
 
 # The cell of a facet that is small enough to be searched as a whole.
 NO_CELL = -1
@@ -37,6 +37,12 @@ def scale_to_unit(batches: Batches, dimensions: int) -> Iterator[pa.RecordBatch]
             yield batch.drop_columns(["vector"]).filter(usable).append_column("vector", pack(matrix))
 
 
+def as_lists(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """Turn the last column, the packed ``vector``, into lists."""
+    for batch in filter(len, batches):
+        yield batch.drop_columns(["vector"]).append_column("vector", to_lists(unpack(batch["vector"])))
+
+
 def _directions(column: pa.ChunkedArray) -> np.ndarray:
     """Finite vectors at unit length; zero vectors stay."""
     matrix = from_lists(column)

@@ -41,7 +41,8 @@ class KeywordIndex:
             return stored
         return read(self.amendment.table).unionByName(stored.join(self.amendment.outdated, "sku", "left_anti"))
 
-    def _entries_of(self, terms: DataFrame) -> DataFrame:
+    def entries_of(self, terms: DataFrame) -> DataFrame:
+        """The entries of the given ``term`` values, each with its ``product_words``."""
         return self._current(lambda table: table.of_terms(terms))
 
     @property
@@ -56,7 +57,7 @@ class KeywordIndex:
 
     def counts_of(self, terms: DataFrame) -> DataFrame:
         """``(term, sku, product_words, tf)`` over all fields, for the given ``term`` values alone."""
-        return self._entries_of(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
+        return self.entries_of(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
 
     def phrase_counts(self, phrases: DataFrame) -> DataFrame:
         """The same where each ``term`` is keywords joined by spaces, which must follow each other in one field.
@@ -64,7 +65,7 @@ class KeywordIndex:
         Overlapping occurrences all count. A phrase is tried only on the fields that hold its rarest word.
         """
         words = phrases.distinct().selectExpr("term AS phrase", "explode(split(term, ' ')) AS term")
-        entries = materialize(self._entries_of(words))
+        entries = materialize(self.entries_of(words))
         sized = Lookup(entries.groupBy("term").count()).join_to(words, ["term"], "left")
         rarest = Lookup(sized.groupBy("phrase").agg(F.expr("min(struct(count, term)).term AS term")))
 

@@ -16,11 +16,12 @@ from skuloom.functions.scoring import COSINE_STEP, product_facets, query_facet,
 from skuloom.operators.all_cosines import all_cosines
 from skuloom.operators.directory import PRODUCT_COLUMNS, Directory
 from skuloom.operators.postings import KeywordIndex
+from skuloom.operators.prefixes import PrefixIndex
 from skuloom.operators.ranking import BRIEF_RESULT, FULL_RESULT, Ranking, Searches, with_scores
 from skuloom.operators.term_search import Terms, bm25_matches, tfidf_matches
 from skuloom.operators.tfidf import SEARCH_TEXT_ONLY
 from skuloom.operators.vector_index import VectorIndex
-from skuloom.operators.vectors import EMBEDDING_DIMENSIONS, unit_vectors
+from skuloom.operators.vectors import EMBEDDING_DIMENSIONS, unit_vectors, unpacked
 
 
 class TextModel(Protocol):
@@ -76,6 +77,13 @@ def search_by_embedding(
     )
 
 
+def _every_score(asked: DataFrame, products: DataFrame, vector: str, dimensions: int) -> DataFrame:
+    pairs = all_cosines(asked, products, vector, dimensions)
+    scored = with_scores(pairs.selectExpr("*", "lower(sku) = text AS is_exact"))
+    passes = F.array_contains(product_facets(), F.col("facet"))
+    return scored.withColumn("passes_filters", passes).drop("text", "facet", "is_exact")
+
+
 def score_every_product(catalog: DataFrame, queries: DataFrame, vectors: DataFrame) -> DataFrame:
     """What ``search_by_embedding`` sees in each product for each query, before it filters or cuts anything.
 
@@ -84,9 +92,21 @@ def score_every_product(catalog: DataFrame, queries: DataFrame, vectors: DataFra
     """
     asked = queries.select("query_id", query_text("query").alias("text"), query_facet().alias("facet"), "embedding")
     products = catalog.select(*PRODUCT_COLUMNS).join(vectors.select("sku", "embedding"), "sku", "left")
-    scored = with_scores(all_cosines(asked, products).selectExpr("*", "lower(sku) = text AS is_exact"))
-    passes = F.array_contains(product_facets(), F.col("facet"))
-    return scored.withColumn("passes_filters", passes).drop("text", "facet", "is_exact")
+    return _every_score(asked, products, "embedding", EMBEDDING_DIMENSIONS)
+
+
+def score_every_meaning(
+    catalog: DataFrame, queries: DataFrame, model: TextModel, index: VectorIndex, as_typed: bool = False
+) -> DataFrame:
+    """The same for ``search_by_meaning``, from the vectors in its index. Only the queries are embedded."""
+    text = query_text("query")
+    seen = F.col("query") if as_typed else text
+    asked = queries.select("query_id", text.alias("number"), query_facet().alias("facet"), seen.alias("seen"))
+    keys = ["query_id", "number", "facet"]
+    embedded = model.embed(asked, keys, "seen").selectExpr("query_id", "number AS text", "facet", "vector")
+    vectors = unpacked(index.members.selectExpr("id AS row_no", "vector"))
+    products = catalog.select("row_no", *PRODUCT_COLUMNS).join(vectors, "row_no", "left").drop("row_no")
+    return _every_score(embedded, products, "vector", index.centres.shape[1])
 
 
 def search_by_meaning(
@@ -111,7 +131,9 @@ def search_by_meaning(
     return searches.blend(catalog, find_matches, FULL_RESULT, directory=directory)
 
 
-def search_by_keywords(catalog: DataFrame, queries: DataFrame, index: KeywordIndex, as_phrase: bool = False) -> Ranking:
+def search_by_keywords(
+    catalog: DataFrame, queries: DataFrame, index: KeywordIndex | PrefixIndex, as_phrase: bool = False
+) -> Ranking:
     """The products that hold all of a query's words in the full-text index, anywhere or in a row, by BM25."""
     searches = Searches(queries)
     return searches.order(catalog, bm25_matches(catalog, index, searches, as_phrase))

@@ -19,6 +19,7 @@ from skuloom.operators import tfidf
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import first_for_each, top_per_group
 from skuloom.operators.postings import KeywordIndex
+from skuloom.operators.prefixes import PrefixIndex
 from skuloom.operators.ranking import Searches
 from skuloom.runtime import materialize, run_together
 from skuloom.sources.term_tables import TermTable
@@ -216,7 +217,9 @@ def tfidf_matches(catalog: DataFrame, searches: Searches, terms: Terms) -> DataF
     return _matches(catalog, searches, asking, weights, index.key, all_terms=False).withColumnRenamed("dot", "cosine")
 
 
-def bm25_matches(catalog: DataFrame, index: KeywordIndex, searches: Searches, as_phrase: bool = False) -> DataFrame:
+def bm25_matches(
+    catalog: DataFrame, index: KeywordIndex | PrefixIndex, searches: Searches, as_phrase: bool = False
+) -> DataFrame:
     """``(search_id, row_no, score)`` for the best products in a search's facet that hold all its words.
 
     Taken ``as_phrase``, the words must follow each other, and together they count as a single term.

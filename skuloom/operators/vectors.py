@@ -37,6 +37,13 @@ def unit_vectors(rows: DataFrame, vector: str, dimensions: int) -> DataFrame:
     )
 
 
+def unpacked(rows: DataFrame) -> DataFrame:
+    """The rows with their packed ``vector`` as an array again."""
+    others = rows.drop("vector")
+    schema = schema_with(others, "vector array<double>")
+    return rows.select(*others.columns, "vector").mapInArrow(dense.as_lists, schema)
+
+
 def sum_parts(rows: DataFrame, n_rows: int, size: int, dtype: type = np.float64) -> np.ndarray:
     """The sum of the packed arrays of ``size`` values in the column ``part``.
 

@@ -18,6 +18,7 @@ from skuloom.operators.kmeans import centre_table
 from skuloom.operators.lsa import LatentModel, fit_latent_model
 from skuloom.operators.ordering import with_rank
 from skuloom.operators.postings import INDEXED_FIELDS, Amendment, KeywordIndex, apply_changes, postings_changes
+from skuloom.operators.prefixes import PrefixIndex, file_words
 from skuloom.operators.search import TextModel, index_entries
 from skuloom.operators.term_search import SavedTermIndex, TermIndex
 from skuloom.operators.vector_index import VectorIndex
@@ -76,6 +77,13 @@ def load_keyword_index(warehouse: Warehouse, run_id: str | None = None) -> Keywo
     return KeywordIndex(TermTable.load(warehouse, warehouse.latest(tables.POSTINGS, run_id)))
 
 
+def prefix_index_of(index: KeywordIndex, warehouse: Warehouse) -> PrefixIndex:
+    """The index with its words filed by their beginnings, which the warehouse's current run does only once."""
+    if warehouse.has_published(tables.WORD_PREFIXES):
+        return PrefixIndex(index, TermTable.load(warehouse, warehouse.latest(tables.WORD_PREFIXES, warehouse.run_id)))
+    return PrefixIndex(index, TermTable.publish(warehouse, tables.WORD_PREFIXES, file_words(index.entries)))
+
+
 def refresh_postings(catalog: DataFrame, touched: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Update the published index of ``catalog`` for the ``touched`` products; returns the changes."""
     changes = materialize(postings_changes(catalog, materialize(touched.select(*INDEXED_FIELDS))))

@@ -55,6 +55,7 @@ HOURLY_TRAFFIC = "hourly_traffic"
 POSTINGS = "postings"
 OUTDATED_PRODUCTS = "outdated_products"
 AMENDED_POSTINGS = "amended_postings"
+WORD_PREFIXES = "word_prefixes"
 VOCABULARY = "vocabulary"
 TERM_WEIGHTS = "term_weights"
 SKU_KEYS = "sku_keys"

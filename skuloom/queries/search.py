@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skuloom.operators import query_insights, search
 from skuloom.operators.directory import Directory
 from skuloom.operators.postings import build_postings
+from skuloom.operators.prefixes import PrefixIndex
 from skuloom.operators.ranking import FULL_RESULT
 from skuloom.operators.sentence_model import SentenceModel
 from skuloom.operators.tfidf import FIELD_WEIGHTS
@@ -14,7 +15,7 @@ from skuloom.operators.vector_index import DEFAULT_RECALL
 from skuloom.operators.vectors import EMBEDDING_DIMENSIONS
 from skuloom.plans import tables
 from skuloom.plans.current import publish_products
-from skuloom.plans.indexes import save_directory, save_keyword_index, save_vector_index
+from skuloom.plans.indexes import prefix_index_of, save_directory, save_keyword_index, save_vector_index
 from skuloom.plans.ingest import ingest_then_search
 from skuloom.plans.normalize import normalize_feed, upsert_into_catalog
 from skuloom.plans.reconcile import reconcile_catalog_in_use
@@ -104,6 +105,23 @@ def phrase_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | Non
     return search.search_by_keywords(catalog, queries, index, as_phrase=True).rows()
 
 
+def _prefix_index(catalog: DataFrame, warehouse: Warehouse | None) -> PrefixIndex:
+    warehouse = warehouse or Warehouse.scratch(catalog.sparkSession)
+    return prefix_index_of(save_keyword_index(build_postings(catalog), warehouse), warehouse)
+
+
+def prefix_search(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The products in which each of a query's words begins some word, by BM25 over all such words."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return search.search_by_keywords(catalog, queries, _prefix_index(catalog, warehouse)).rows()
+
+
+def query_completions(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The five words of the catalog that most products hold, among those that complete each query's last word."""
+    catalog, queries = inputs.catalog_and_queries(spark, data_dir)
+    return _prefix_index(catalog, warehouse).complete(queries)
+
+
 def search_amended_index(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """``keyword_search`` after a repair of the indexed catalog, which indexes only the products that it changed."""
     warehouse = warehouse or Warehouse.scratch(spark)
