@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skuloom.functions.scoring import DEFAULT_TOP_K
 from skuloom.operators.query_insights import list_facets, look_up_skus
@@ -14,7 +15,7 @@ from skuloom.operators.sentence_model import SentenceModel
 from skuloom.plans import search as searches
 from skuloom.plans import tables
 from skuloom.plans.current import CatalogInUse
-from skuloom.plans.harvest import harvest_crawl, harvest_into_catalog
+from skuloom.plans.harvest import harvest_crawl, harvest_into_catalog, preview_crawl
 from skuloom.plans.ingest import ingest
 from skuloom.plans.normalize import feed_from_folder, normalize_feed, upsert_into_catalog
 from skuloom.plans.reconcile import reconcile_catalog_in_use
@@ -59,6 +60,13 @@ def _harvest(options: argparse.Namespace, warehouse: Warehouse) -> None:
     _report(warehouse, *([tables.CRAWL_COUNTS] if options.site else []), tables.HARVEST_COUNTS)
 
 
+def _preview(options: argparse.Namespace, warehouse: Warehouse) -> None:
+    pages = read_site_folder(warehouse.spark, *options.site)
+    report = warehouse.publish(tables.CRAWL_PREVIEW, preview_crawl(pages, warehouse, use_folds=options.use_folds))
+    totals = (F.sum(column).alias(column) for column in report.columns if column.startswith("n_"))
+    report.groupBy("status").agg(F.count("*").alias("n_addresses"), *totals).orderBy("status").show()
+
+
 def _reconcile(options: argparse.Namespace, warehouse: Warehouse) -> None:
     reconcile_catalog_in_use(warehouse)
     if warehouse.has_published(tables.RECONCILE_LOG):
@@ -128,8 +136,10 @@ def _parser() -> argparse.ArgumentParser:
 
     source = pages.add_mutually_exclusive_group(required=True)
     source.add_argument("--pages", help="a Parquet table of pages")
-    source.add_argument("--site", nargs=3, metavar=("FOLDER", "MANUFACTURER", "SKU_PREFIX"), help="saved HTML files")
-    pages.add_argument("--use-folds", action="store_true", help="send cards with a reconciled number to its product")
+    site = {"nargs": 3, "metavar": ("FOLDER", "MANUFACTURER", "SKU_PREFIX"), "help": "saved HTML files"}
+    use_folds = {"action": "store_true", "help": "send cards with a reconciled number to its product"}
+    source.add_argument("--site", **site)
+    pages.add_argument("--use-folds", **use_folds)
 
     filters.add_argument("--manufacturer")
     filters.add_argument("--category")
@@ -143,6 +153,11 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("ingest", parents=[common, feed, pages], help="normalize, then harvest").set_defaults(job=_ingest)
     jobs.add_parser("reconcile", parents=[common], help="fold in mistyped page products").set_defaults(job=_reconcile)
 
+    preview = jobs.add_parser("preview", parents=[common], help="report what harvesting a site would change")
+    preview.set_defaults(job=_preview)
+    preview.add_argument("--site", required=True, **site)
+    preview.add_argument("--use-folds", **use_folds)
+
     lookup = jobs.add_parser("lookup", parents=[common, filters], help="find products by number or by filters")
     lookup.set_defaults(job=_lookup)
     lookup.add_argument("sku", nargs="?", help="a catalog number in any case (default: list what passes the filters)")

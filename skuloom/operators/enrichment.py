@@ -178,6 +178,35 @@ class Harvest:
         share = "try_divide(n_products - n_without_description, n_products) AS coverage"
         return totals.where("harvested").selectExpr("* EXCEPT (harvested)", share)
 
+    def page_effects(self) -> DataFrame:
+        """For each page with cards, what they do to the catalog.
+
+        Its ``n_cards`` include ``n_matched`` and ``n_rejected``. The other counts are of the products
+        whose last card it has: ``n_inserted``, and those whose description is set for the first time
+        (``n_described``), replaced by another (``n_reworded``) or lost (``n_erased``).
+        """
+        cards = self.cards.groupBy("page_id").agg(
+            F.expr("count(*) AS n_cards"),
+            F.expr("count(sku) AS n_matched"),
+            F.expr(f"count_if(sku IS NULL AND NOT ({_CAN_BECOME_PRODUCT})) AS n_rejected"),
+        )
+        last = F.expr(f"max_by(struct(page_id, coalesce(description, '') AS new), {_CARD_ORDER}) AS card")
+        descriptions = (
+            self.cards.where("sku IS NOT NULL")
+            .groupBy("sku")
+            .agg(last)
+            .join(self.stored.hint("merge"), "sku")
+            .selectExpr("card.*", "coalesce(description, '') AS old")
+            .groupBy("page_id")
+            .agg(
+                F.expr("count_if(old = '' AND new != '') AS n_described"),
+                F.expr("count_if(old != '' AND new NOT IN ('', old)) AS n_reworded"),
+                F.expr("count_if(old != '' AND new = '') AS n_erased"),
+            )
+        )
+        inserts = self.inserted.groupBy("page_id").agg(F.expr("count(*) AS n_inserted"))
+        return cards.join(inserts, "page_id", "left").join(descriptions, "page_id", "left").fillna(0)
+
     def decisions(self) -> DataFrame:
         """The decision log: typo matches, redirected cards, differing names, inserts, rejects and coverage."""
         place = ("page_id", "card_no", "manufacturer")

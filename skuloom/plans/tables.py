@@ -46,6 +46,7 @@ FEED_PROBLEMS = "feed_problems"
 HARVEST_LOG = "harvest_log"
 HARVEST_COUNTS = "harvest_counts"
 CRAWL_COUNTS = "crawl_counts"
+CRAWL_PREVIEW = "crawl_preview"
 EMBEDDING_COUNTS = "embedding_counts"
 RECONCILE_LOG = "reconcile_log"
 DAILY_FEED_QUALITY = "daily_feed_quality"

@@ -35,6 +35,7 @@ def test_every_job_builds_on_the_catalog_in_use(spark, tmp_path, warehouse, caps
     first = write_files(tmp_path / "a", {"1.html": card("AB-10001", description="Low") + card("AB-77777", "Flask")})
     second = write_files(tmp_path / "b", {"1.html": card("CD-20002", "Scale", "Fine")})
     run("normalize", "--feed-folder", lists)
+    assert "|new|1|2|1|0|1|1|0|0|" in run("preview", "--site", first, "Acme", "AB-").replace(" ", "")
     run("harvest", "--site", first, "Acme", "AB-")
     run("harvest", "--site", second, "Codex", "CD-")
     run("upsert", "--feed-folder", lists)
