@@ -3,13 +3,14 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder that holds the
 side tables ``labels`` and ``benchmark``. All but the last return the columns they were given.
 Every stage reads texts of any length whole, accepts null ids, and turns no rows into no rows.
+Those that hand texts to Python first bound the session's Arrow batches, and with them a task's memory.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skuloom.llm.corpus import read_corpus_table, read_documents
+from skuloom.llm.corpus import bound_text_batches, read_corpus_table, read_documents
 from skuloom.llm.decontamination import decontaminate
 from skuloom.llm.kneser_ney import KneserNeyModel
 from skuloom.llm.line_dedup import drop_boilerplate_lines
@@ -30,6 +31,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null language is a language of its own. Texts in a language without trusted text stay, and
     repeated rows stay or go together.
     """
+    bound_text_batches(spark)
     training, held_out = hold_out(trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels")))
     return drop_low_quality(docs, KneserNeyModel.fit(training), held_out=held_out)
 
@@ -48,6 +50,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null ids come last, a repeated row stays once at most, and the texts without words are one group.
     """
+    bound_text_batches(spark)
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
@@ -56,6 +59,7 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Each row is judged by its own text. Texts without words stay, and items without words match nothing.
     """
+    bound_text_batches(spark)
     return decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -64,6 +68,7 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is the end mark alone, a repeated row is packed again, and other columns are left out.
     """
+    bound_text_batches(spark)
     return pieces_of(pack_documents(docs, TokenizerFile.named(TOKENIZER_NAME), END_OF_DOCUMENT))
 
 
