@@ -28,8 +28,6 @@ from skuloom.sources.term_tables import TermTable
 BM25_K1 = 1.2
 BM25_B = 0.75
 
-# Each unit of weight is cut into this many bands, so that "at least this weight" becomes an equi-join.
-_BANDS = 64
 _IN_SEARCH = "OVER (PARTITION BY search_id)"
 
 
@@ -112,16 +110,39 @@ def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int)
     return Lookup(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
 
 
-def _postings(products: DataFrame) -> DataFrame:
-    terms = products.selectExpr("row_no", "facets", "explode(weights) AS (term, product_weight)")
-    return terms.selectExpr("explode(facets) AS facet", "term", "row_no", "product_weight")
+def _postings(products: DataFrame, *carried: str) -> DataFrame:
+    terms = products.selectExpr("row_no", "facets", *carried, "explode(weights) AS (term, product_weight)")
+    return terms.selectExpr("explode(facets) AS facet", "term", "row_no", "product_weight", *carried)
 
 
 def _dot_products(pairs: DataFrame, queries: Lookup, products: Lookup, absent: str = "0D") -> DataFrame:
-    """Add ``dot`` to ``(search_id, row_no)`` pairs; ``absent`` is the weight of a term a product lacks."""
-    with_product = products.narrowed("row_no", "weights").join_to(pairs, ["row_no"], "left")
+    """Add ``dot`` to ``(search_id, row_no)`` pairs; ``absent`` is the weight of a term a product lacks.
+
+    The product's ``weights`` and the search's ``terms`` are looked up, unless the pairs bring them along.
+    """
+    kept = pairs.drop("weights", "terms").columns
+    if "weights" not in pairs.columns:
+        pairs = products.narrowed("row_no", "weights").join_to(pairs, ["row_no"], "left")
+    if "terms" not in pairs.columns:
+        pairs = queries.join_to(pairs, ["search_id"], "left")
     dot = f"aggregate(terms, 0D, (total, it) -> total + it.weight * coalesce(weights[it.term], {absent})) AS dot"
-    return queries.join_to(with_product, ["search_id"], "left").selectExpr(*pairs.columns, dot)
+    return pairs.selectExpr(*kept, dot)
+
+
+def _candidates(cutoffs: DataFrame, queries: Lookup, products: Lookup) -> DataFrame:
+    """``(search_id, row_no, bar, weights)`` for each posting that reaches a search's cutoff for its term.
+
+    These pairs grow with searches times products, so they must be scored where they arise. Postings
+    therefore carry their product's weights, and cutoffs their search's terms if those are not broadcast.
+    """
+    cutoffs = cutoffs.select("search_id", "facet", "term", "bar", "cutoff")
+    followed = Lookup(cutoffs if queries.is_small else cutoffs.join(queries.table, "search_id"))
+    postings = _postings(products.table, "weights")
+    if not followed.is_small:
+        lowest = Lookup(followed.table.groupBy("facet", "term").agg(F.expr("min(cutoff) AS lowest")))
+        postings = lowest.join_to(postings, ["facet", "term"]).where("product_weight >= lowest").drop("lowest")
+    reaching = followed.join_to(postings, ["facet", "term"]).where("product_weight >= cutoff")
+    return reaching.drop("facet", "term", "product_weight", "cutoff")
 
 
 def _tfidf_vectors(index: TermIndex | SavedTermIndex, texts: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -187,15 +208,9 @@ def _best_matches(searches: DataFrame, deepest: int, queries: Lookup, products:
         .join(bars, "search_id", "left")
         .selectExpr("* EXCEPT (bar)", "greatest(bar, 0D) AS bar", "weight * product_weight AS gain")
     )
-    bands = f"explode(sequence(floor(cutoff * {_BANDS}), floor(product_weight * {_BANDS}))) AS band"
-    candidates = (
-        Lookup(cutoffs(terms).selectExpr("search_id", "facet", "term", "bar", "cutoff", bands))
-        .join_to(postings.selectExpr("*", f"floor(product_weight * {_BANDS}) AS band"), ["facet", "term", "band"])
-        .where("product_weight >= cutoff")
-        .select("search_id", "row_no", "bar")
-        .distinct()
-    )
-    return _dot_products(candidates, queries, products, absent).where("dot >= bar")
+    scored = _dot_products(_candidates(cutoffs(terms), queries, products), queries, products, absent)
+    # A search that follows several terms can meet a product by each of them.
+    return scored.where("dot >= bar") if all_terms else scored.where("dot >= bar").distinct()
 
 
 def _matches(
