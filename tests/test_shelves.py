@@ -32,3 +32,7 @@ def exact_search_steps(spark, monkeypatch):
 
 def test_a_member_goes_to_one_tile_for_all_of_its_large_facets(spark, no_broadcasts, monkeypatch):
     assert 0 < max(shuffled(exact_search_steps(spark, monkeypatch), "id", "vector", "block")) <= 2000 + 20
+
+
+def test_a_small_batch_of_searches_leaves_the_members_where_they_are(spark, monkeypatch):
+    assert not shuffled(exact_search_steps(spark, monkeypatch), "id", "vector")
