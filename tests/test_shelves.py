@@ -1,8 +1,11 @@
 """What an exact vector search moves and orders."""
 
 import numpy as np
+import pyarrow as pa
 
 from skuloom.functions.scoring import WHOLE_CATALOG
+from skuloom.kernels import dense
+from skuloom.kernels.arrays import pack
 from skuloom.operators import vector_index
 from tests.shuffles import checkpointed, shuffled
 from tests.test_vectors import clustered_index, searches_for
@@ -36,3 +39,12 @@ def test_a_member_goes_to_one_tile_for_all_of_its_large_facets(spark, no_broadca
 
 def test_a_small_batch_of_searches_leaves_the_members_where_they_are(spark, monkeypatch):
     assert not shuffled(exact_search_steps(spark, monkeypatch), "id", "vector")
+
+
+def test_cosines_are_not_ordered_for_a_search_that_none_of_them_serves(monkeypatch):
+    ordered, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda rows, at, axis: ordered.append(len(rows)) or partition(rows, at, axis))
+    searches = pa.table({"search_id": [0, 1, 2], "depth": [1] * 3, "floor": [0.5] * 3, "vector": pack(np.eye(3))})
+    found = dense.best_in_tile(searches, pa.table({"id": [7], "vector": pack(np.eye(3)[1:2])}), 0.0)
+    assert found.to_pylist() == [{"search_id": 1, "depth": 1, "id": 7, "cosine": 1.0}]
+    assert ordered == [1]
