@@ -1,7 +1,9 @@
 """How often the latent model's vectors are moved."""
 
+from skuloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from skuloom.operators.lsa import fit_latent_model
-from tests.shuffles import checkpointed, shuffled
+from skuloom.plans import indexes, tables
+from tests.shuffles import checkpointed, published, shuffled
 from tests.support import frame, product_records
 
 PRODUCTS = product_records(*({"search_text": f"beaker no{at}"} for at in range(40)))
@@ -13,3 +15,13 @@ def test_only_terms_of_several_blocks_are_shuffled_by_term(spark):
     assert model.terms.count() == model.terms.select("term").distinct().count() == 81
     # Only "beaker" is shared, by the four blocks.
     assert set(shuffled(steps, "term", "vector")) == {4}
+
+
+def test_folding_in_a_few_products_does_not_shuffle_the_stored_vectors(spark, warehouse, no_broadcasts):
+    spark.conf.unset(BROADCAST_LIMIT_SETTING)
+    indexes.publish_latent_vectors(frame(spark, "catalog_products", PRODUCTS), warehouse)
+    touched = frame(spark, "sku string, search_text string", [("AB-10001", "beaker"), ("New", "beaker no3")])
+    with published(tables.LATENT_VECTORS) as upserts:
+        indexes.fold_in(touched, warehouse)
+    assert warehouse.read(tables.LATENT_VECTORS).count() == 41
+    assert upserts and not shuffled(upserts, "vector")
