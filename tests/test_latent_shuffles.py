@@ -1,8 +1,10 @@
 """How often the latent model's vectors are moved."""
 
+from skuloom.operators.attribution import attribute_results
 from skuloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from skuloom.operators.lsa import fit_latent_model
 from skuloom.plans import indexes, tables
+from skuloom.plans.search import CatalogSearch
 from tests.shuffles import checkpointed, published, shuffled
 from tests.support import frame, product_records
 
@@ -25,3 +27,13 @@ def test_folding_in_a_few_products_does_not_shuffle_the_stored_vectors(spark, wa
         indexes.fold_in(touched, warehouse)
     assert warehouse.read(tables.LATENT_VECTORS).count() == 41
     assert upserts and not shuffled(upserts, "vector")
+
+
+def test_a_terms_part_and_a_products_vector_are_never_shuffled_together(spark, warehouse, no_broadcasts):
+    search = CatalogSearch.fit(frame(spark, "catalog_products", PRODUCTS), warehouse)
+    results = frame(spark, "query_id bigint, rank int, sku string, score double", [(1, 1, "AB-10004", 0.85)])
+    queries = frame(spark, "search_queries", [(1, "beaker no3")])
+    with checkpointed() as steps:
+        parts = attribute_results(results, queries, search.catalog, search.model, search.index).collect()
+    assert [part.in_text for part in parts] == [True] * 3 and round(sum(part.contribution for part in parts), 4) == 1
+    assert not shuffled(steps, "part", "vector")
