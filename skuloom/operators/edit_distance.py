@@ -31,9 +31,10 @@ def one_edit_pairs(probes: DataFrame, probe_text: str, targets: DataFrame, targe
     offered = _one_wildcard_patterns(targets, target_text).selectExpr("pattern", "previous", "letter AS _letter")
     # Anywhere in a run of equal characters, inserting or deleting one gives the same text. The first place counts.
     in_run = f"least(letter, _letter) = {NOTHING} AND greatest(letter, _letter) = previous"
+    # Distinct texts that share a pattern differ in a letter, so no pattern is hot and none needs counting.
+    wanted = Lookup(_one_wildcard_patterns(probes, probe_text).drop("previous"), frequency="1")
     edits = (
-        Lookup(_one_wildcard_patterns(probes, probe_text).drop("previous"))
-        .join_to(offered, ["pattern"])
+        wanted.join_to(wanted.sieve(offered, "pattern"), ["pattern"])
         .where(f"letter != _letter AND NOT ({in_run})")
         .selectExpr("id AS _probe", "place AS _before", f"place + if(letter = {NOTHING}, 1, 2) AS _after", "_letter")
         .distinct()
