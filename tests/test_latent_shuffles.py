@@ -19,6 +19,12 @@ def test_only_terms_of_several_blocks_are_shuffled_by_term(spark):
     assert set(shuffled(steps, "term", "vector")) == {4}
 
 
+def test_the_first_pass_sends_a_block_only_the_terms_that_it_shares(spark):
+    with checkpointed() as steps:
+        fit_latent_model(frame(spark, "catalog_products", PRODUCTS), ["row_no"], "search_text")
+    assert shuffled(steps, "slot", "vector")[0] == 4
+
+
 def test_folding_in_a_few_products_does_not_shuffle_the_stored_vectors(spark, warehouse, no_broadcasts):
     spark.conf.unset(BROADCAST_LIMIT_SETTING)
     indexes.publish_latent_vectors(frame(spark, "catalog_products", PRODUCTS), warehouse)
