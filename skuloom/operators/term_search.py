@@ -21,8 +21,8 @@ from skuloom.operators.ordering import first_for_each, top_per_group
 from skuloom.operators.postings import KeywordIndex
 from skuloom.operators.prefixes import PrefixIndex
 from skuloom.operators.ranking import Searches
-from skuloom.runtime import materialize, run_together
-from skuloom.sources.term_tables import TermTable
+from skuloom.runtime import materialize, run_together, spread_by
+from skuloom.sources.term_tables import ENTRY_GROWTH, TermTable
 
 # The usual BM25 parameters: term-frequency saturation and length normalization.
 BM25_K1 = 1.2
@@ -44,30 +44,49 @@ def _weight_maps(entries: DataFrame, key: str, value: str, total: str, weight: s
 
 @dataclass(frozen=True)
 class TermIndex:
-    """A catalog's ``counts`` as ``(<key>, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``."""
+    """A catalog's ``counts`` as ``(<key>, term, tf)`` and its ``vocabulary`` as ``(term, df, idf)``.
+
+    ``by_product`` counts the texts anew. Unlike a checkpoint, it is known to hold a product's terms in one task.
+    """
 
     counts: DataFrame
     vocabulary: DataFrame
     key: str
+    by_product: DataFrame
 
     @classmethod
     def build(
         cls, catalog: DataFrame, fields: Mapping[str, float] = tfidf.SEARCH_TEXT_ONLY, key: str = "row_no"
     ) -> TermIndex:
-        """Tokenize the given weighted fields of the whole catalog, once.
+        """Tokenize the given weighted fields of the whole catalog.
 
         With ``sku`` as the ``key``, searching a stored catalog leaves it in its buckets.
         """
-        counts, n_products = run_together(
-            catalog.sparkSession, lambda: materialize(tfidf.count_terms(catalog, key, fields)), catalog.count
-        )
-        return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"), key)
+        by_product = tfidf.count_terms(catalog, key, fields)
+        counts, n_products = run_together(catalog.sparkSession, lambda: materialize(by_product), catalog.count)
+        return cls(counts, tfidf.fit_vocabulary(counts, n_products).drop("total_tf"), key, by_product)
 
     def unit_weights(self) -> DataFrame:
-        """``(<key>, term, df, idf, weight)``: what a ``SavedTermIndex`` stores."""
-        weights = tfidf.unit_weights(self.counts, self.key, Lookup(self.vocabulary, frequency="df"))
+        """``(<key>, term, df, idf, weight)``: what a ``SavedTermIndex`` stores.
+
+        Entries stay with their product. Only those of terms too rare to be broadcast go to fetch their statistics.
+        """
+        vocabulary = Lookup(self.vocabulary, frequency="df")
+        if vocabulary.is_small:
+            weights = tfidf.unit_weights(self.by_product, self.key, vocabulary)
+        else:
+            weights = self._weights_in_two_parts(vocabulary)
         return weights.select(self.key, "term", "df", "idf", "weight")
 
+    def _weights_in_two_parts(self, vocabulary: Lookup) -> DataFrame:
+        """The entries of common terms and those of rare ones, which share only their products' lengths."""
+        common, rare = vocabulary.by_frequency()
+        far = materialize(rare.salted_join(self.counts.join(common, "term", "left_anti"), ["term"]))
+        entries = self.counts.join(common, "term").unionByName(far)
+        lengths = materialize(entries.groupBy(self.key).agg(F.expr("sqrt(sum(pow(tf * idf, 2))) AS length")))
+        near, far = (part.join(lengths.hint("merge"), self.key) for part in (self.by_product.join(common, "term"), far))
+        return near.unionByName(far).withColumn("weight", F.expr("tf * idf / length"))
+
     def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
         """A vocabulary with at least the given known terms, and each product's map of its ``weights`` in them."""
         asked = terms.selectExpr("term", "true AS asked").distinct().hint("merge")
@@ -89,9 +108,10 @@ class SavedTermIndex:
 
     def for_terms(self, terms: DataFrame) -> tuple[Lookup, DataFrame]:
         """The same as ``TermIndex.for_terms``."""
-        entries = materialize(self.table.of_terms(terms))
+        entries = self.table.of_terms(terms)
         vocabulary = Lookup(entries.select("term", "df", "idf").distinct(), frequency="df")
-        return vocabulary, _weight_maps(entries, self.key, "weight", "1D", "value")
+        by_product = spread_by(entries.select(self.key, "term", "weight"), self.key, growth=ENTRY_GROWTH)
+        return vocabulary, _weight_maps(by_product, self.key, "weight", "1D", "value")
 
 
 # A catalog's index, or the weighted fields of which to build one.

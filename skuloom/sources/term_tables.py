@@ -15,6 +15,9 @@ from skuloom.sources.warehouse import Version, Warehouse
 MIN_PARTITIONS = 16
 MAX_PARTITIONS = 4096
 
+# The rows that a batch of searches reads take up to about this many times the room of the table's files.
+ENTRY_GROWTH = 16
+
 
 def _partition(n_partitions: int) -> Column:
     return F.pmod(F.xxhash64("term"), n_partitions).cast("int").alias("term_partition")
