@@ -11,12 +11,18 @@ from pyspark.sql import functions as F
 from skuloom.functions.text import keywords
 from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize, spread_by
-from skuloom.sources.term_tables import TermTable
+from skuloom.sources.term_tables import ENTRY_GROWTH, TermTable
 
 INDEXED_FIELDS = ("sku", "name", "description", "attributes")
 ENTRY_KEY = ["term", "sku", "field"]
 
 
+def add_up_counts(entries: DataFrame) -> DataFrame:
+    """One ``(term, sku, product_words, tf)`` per term and product, ready to be grouped by product without a shuffle."""
+    by_product = spread_by(entries.select("term", "sku", "product_words", "tf"), "sku", growth=ENTRY_GROWTH)
+    return by_product.groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
+
+
 @dataclass(frozen=True)
 class Amendment:
     """All that has changed since an index was built: each ``outdated`` product's ``sku``, and the new entries."""
@@ -45,10 +51,15 @@ class KeywordIndex:
         """The entries of the given ``term`` values, each with its ``product_words``."""
         return self._current(lambda table: table.of_terms(terms))
 
+    @property
+    def sized_entries(self) -> DataFrame:
+        """All entries, each with its ``product_words``."""
+        return self._current(lambda table: table.rows)
+
     @property
     def entries(self) -> DataFrame:
         """The rows of ``build_postings``."""
-        return self._current(lambda table: table.rows).drop("product_words")
+        return self.sized_entries.drop("product_words")
 
     @property
     def n_words(self) -> int:

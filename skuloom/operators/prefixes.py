@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from skuloom.functions.text import keywords
 from skuloom.operators.lookup import Lookup
 from skuloom.operators.ordering import top_per_group
-from skuloom.operators.postings import KeywordIndex
+from skuloom.operators.postings import KeywordIndex, add_up_counts
 from skuloom.runtime import materialize
 from skuloom.sources.term_tables import TermTable
 
@@ -60,14 +60,19 @@ class PrefixIndex:
         return filed.where("startswith(word, prefix)").select("prefix", "word", "n_products")
 
     def counts_of(self, terms: DataFrame) -> DataFrame:
-        """Like ``KeywordIndex.counts_of``, with the occurrences of all of a term's words added up."""
+        """Like ``KeywordIndex.counts_of``, with the occurrences of all of a term's words added up.
+
+        Only the entries of words too rare to be broadcast are shuffled to learn their prefixes.
+        """
         found = self.words_from(terms.selectExpr("term AS prefix")).withColumnRenamed("word", "term")
         words = Lookup(found, frequency="n_products")
-        return (
-            words.join_to(self.index.entries_of(words.table), ["term"])
-            .groupBy(F.col("prefix").alias("term"), "sku", "product_words")
-            .agg(F.expr("sum(tf) AS tf"))
-        )
+        if words.is_small:
+            entries = words.join_to(self.index.entries_of(words.table), ["term"])
+        else:
+            (common, rare), stored = words.by_frequency(), self.index.sized_entries.drop("positions")
+            others = rare.sieve(stored.join(common, "term", "left_anti"), "term")
+            entries = stored.join(common, "term").unionByName(rare.salted_join(others, ["term"]))
+        return add_up_counts(entries.withColumn("term", F.col("prefix")))
 
     def complete(self, queries: DataFrame, count: int = N_COMPLETIONS) -> DataFrame:
         """``(query_id, rank, prefix, word, n_products)``: the commonest words that begin like each query's last one.

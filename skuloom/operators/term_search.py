@@ -118,13 +118,22 @@ class SavedTermIndex:
 Terms = TermIndex | SavedTermIndex | Mapping[str, float]
 
 
-def _contenders(weights: DataFrame, catalog: DataFrame, key: str, deepest: int) -> Lookup:
+def _with_facets(weights: DataFrame, catalog: DataFrame, key: str) -> DataFrame:
+    """``(row_no, facets, weights, is_first)``, materialized. A product that the catalog lacks has no facets.
+
+    Should the catalog repeat a key, only one of its rows ``is_first``.
+    """
+    places = catalog.select("sku", "row_no", product_facets().alias("facets")).hint("merge")
+    is_first = f"row_number() OVER (PARTITION BY {key} ORDER BY row_no) = 1 AS is_first"
+    return materialize(weights.join(places, key, "left").selectExpr("row_no", "facets", "weights", is_first))
+
+
+def _contenders(products: DataFrame, deepest: int) -> Lookup:
     """``(row_no, facets, weights)`` of the products that can be among any search's first ``deepest``.
 
     Products with equal facets and weights tie in every search, so only the first of them can.
     """
-    shelved = weights.join(catalog.select("sku", "row_no", product_facets().alias("facets")).hint("merge"), key)
-    alike = shelved.selectExpr("row_no", "facets", "map_entries(weights) AS entries")
+    alike = products.where("facets IS NOT NULL").selectExpr("row_no", "facets", "map_entries(weights) AS entries")
     alike = alike.selectExpr("*", "xxhash64(facets, entries) AS digest", "xxhash64(entries, facets) AS other_digest")
     first = top_per_group(alike, ["digest", "other_digest"], ["row_no"], deepest)
     return Lookup(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
@@ -233,12 +242,10 @@ def _best_matches(searches: DataFrame, deepest: int, queries: Lookup, products:
     return scored.where("dot >= bar") if all_terms else scored.where("dot >= bar").distinct()
 
 
-def _matches(
-    catalog: DataFrame, searches: Searches, asking: DataFrame, weights: DataFrame, key: str, all_terms: bool
-) -> DataFrame:
+def _matches(searches: Searches, asking: DataFrame, weighted: DataFrame, all_terms: bool) -> DataFrame:
     """``_best_matches`` of every tier, each among the contenders for its own depth."""
-    cuts = (partial(_contenders, weights, catalog, key, deepest) for deepest in searches.tiers)
-    queries, *contenders = run_together(catalog.sparkSession, lambda: Lookup(asking), *cuts)
+    cuts = (partial(_contenders, weighted, deepest) for deepest in searches.tiers)
+    queries, *contenders = run_together(asking.sparkSession, lambda: Lookup(asking), *cuts)
     products = dict(zip(searches.tiers, contenders))
     return searches.per_tier(
         searches.table, lambda tier, deepest: _best_matches(tier, deepest, queries, products[deepest], all_terms)
@@ -249,7 +256,8 @@ def tfidf_matches(catalog: DataFrame, searches: Searches, terms: Terms) -> DataF
     """``(search_id, row_no, cosine)`` for all products that can be in a search's first ``depth``."""
     index = TermIndex.build(catalog, terms) if isinstance(terms, Mapping) else terms
     asking, weights = _tfidf_vectors(index, searches.table)
-    return _matches(catalog, searches, asking, weights, index.key, all_terms=False).withColumnRenamed("dot", "cosine")
+    weighted = _with_facets(weights, catalog, index.key)
+    return _matches(searches, asking, weighted, all_terms=False).withColumnRenamed("dot", "cosine")
 
 
 def bm25_matches(
@@ -262,17 +270,16 @@ def bm25_matches(
     term = F.array_join(keywords("text"), " ") if as_phrase else F.explode(F.array_distinct(keywords("text")))
     words = searches.table.select("search_id", term.alias("term"))
     count = index.phrase_counts if as_phrase else index.counts_of
-    counts, n_products = run_together(
-        catalog.sparkSession, lambda: materialize(count(words.select("term"))), catalog.count
-    )
-    vocabulary = Lookup(counts.groupBy("term").agg(F.expr("count(*) AS df")), frequency="df")
+    counts, n_products = run_together(catalog.sparkSession, lambda: count(words.select("term")), catalog.count)
+    mean_length = max(index.n_words, 1) / max(n_products, 1)
+    damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * total / {mean_length}D)"
+    saturated = f"{BM25_K1 + 1}D * value / (value + {damping})"
+    weighted = _with_facets(_weight_maps(counts, "sku", "tf", "max(product_words)", saturated), catalog, "sku")
 
+    held = weighted.where("is_first").selectExpr("explode(map_keys(weights)) AS term")
+    vocabulary = Lookup(held.groupBy("term").agg(F.expr("count(*) AS df")), frequency="df")
     idf = f"ln(1 + ({n_products} - df + 0.5D) / (df + 0.5D))"
     terms = F.expr(f"sort_array(collect_list(struct(df, term, {idf} AS weight))) AS terms")
     asking = vocabulary.join_to(words, ["term"], "left").groupBy("search_id").agg(terms)
-    mean_length = max(index.n_words, 1) / max(n_products, 1)
-    damping = f"{BM25_K1}D * (1 - {BM25_B}D + {BM25_B}D * total / {mean_length}D)"
-    saturated = f"{BM25_K1 + 1}D * value / (value + {damping})"
-    weights = _weight_maps(counts, "sku", "tf", "max(product_words)", saturated)
-    scored = _matches(catalog, searches, asking, weights, "sku", all_terms=True)
+    scored = _matches(searches, asking, weighted, all_terms=True)
     return scored.selectExpr("search_id", "row_no", f"round(dot, {SCORE_DECIMALS}) AS score")
