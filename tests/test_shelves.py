@@ -7,6 +7,7 @@ from skuloom.functions.scoring import WHOLE_CATALOG
 from skuloom.kernels import dense
 from skuloom.kernels.arrays import pack
 from skuloom.operators import vector_index
+from skuloom.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.shuffles import checkpointed, shuffled
 from tests.test_vectors import clustered_index, searches_for
 
@@ -41,6 +42,11 @@ def test_a_small_batch_of_searches_leaves_the_members_where_they_are(spark, monk
     assert not shuffled(exact_search_steps(spark, monkeypatch), "id", "vector")
 
 
+def test_a_batch_of_several_broadcasts_leaves_the_members_there_too(spark, no_broadcasts, monkeypatch):
+    spark.conf.set(BROADCAST_LIMIT_SETTING, 50_000)
+    assert not shuffled(exact_search_steps(spark, monkeypatch), "id", "vector")
+
+
 def test_cosines_are_not_ordered_for_a_search_that_none_of_them_serves(monkeypatch):
     ordered, partition = [], np.partition
     monkeypatch.setattr(np, "partition", lambda rows, at, axis: ordered.append(len(rows)) or partition(rows, at, axis))
