@@ -132,11 +132,19 @@ def _contenders(products: DataFrame, deepest: int) -> Lookup:
     """``(row_no, facets, weights)`` of the products that can be among any search's first ``deepest``.
 
     Products with equal facets and weights tie in every search, so only the first of them can.
+    Their digests are ranked to find the ``last`` of these, and the weights stay where they are.
     """
-    alike = products.where("facets IS NOT NULL").selectExpr("row_no", "facets", "map_entries(weights) AS entries")
-    alike = alike.selectExpr("*", "xxhash64(facets, entries) AS digest", "xxhash64(entries, facets) AS other_digest")
-    first = top_per_group(alike, ["digest", "other_digest"], ["row_no"], deepest)
-    return Lookup(first.selectExpr("row_no", "facets", "map_from_entries(entries) AS weights"))
+    entries, keys = "map_keys(weights), map_values(weights)", ["digest", "other_digest"]
+    digests = f"xxhash64(facets, {entries}) AS digest", f"xxhash64({entries}, facets) AS other_digest"
+    alike = products.where("facets IS NOT NULL").selectExpr("row_no", "facets", "weights", *digests)
+    crowds = (
+        top_per_group(alike.select(*keys, "row_no"), keys, ["row_no"], deepest + 1)
+        .groupBy(*keys)
+        .agg(F.expr(f"max(if(rank <= {deepest}, row_no, NULL)) AS last"), F.expr("count(*) AS size"))
+        .where(f"size > {deepest}")
+    )
+    first = Lookup(crowds).join_to(alike, keys, "left").where("size IS NULL OR row_no IS NULL OR row_no <= last")
+    return Lookup(first.select("row_no", "facets", "weights"))
 
 
 def _postings(products: DataFrame, *carried: str) -> DataFrame:

@@ -23,3 +23,13 @@ def test_candidates_that_are_no_result_are_never_shuffled(spark, tmp_path, wareh
         assert_same(search_by_keywords(catalog, queries, index).rows(), sql_rows(folder, "keyword_search"))
     # Each search has 101 candidates, and tries two leaders for each of its two words.
     assert 0 < max(shuffled(steps, "search_id", "row_no")) <= 4 * len(asked)
+
+
+def test_products_that_tie_are_told_by_their_digests_alone(spark, tmp_path, warehouse):
+    products = product_records(*({"attributes": "low " + "x " * (at % 3)} for at in range(60)))
+    folder = write_tables(tmp_path / "data", catalog_products=products, search_queries=[(1, "low", None, None, 4)])
+    catalog, queries = inputs.catalog_and_queries(spark, folder)
+    index = save_keyword_index(build_postings(catalog), warehouse)
+    with checkpointed() as steps:
+        assert_same(search_by_keywords(catalog, queries, index).rows(), sql_rows(folder, "keyword_search"))
+    assert shuffled(steps, "digest") and not shuffled(steps, "digest", "facets")
