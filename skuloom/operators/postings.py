@@ -68,7 +68,7 @@ class KeywordIndex:
 
     def counts_of(self, terms: DataFrame) -> DataFrame:
         """``(term, sku, product_words, tf)`` over all fields, for the given ``term`` values alone."""
-        return self.entries_of(terms).groupBy("term", "sku", "product_words").agg(F.expr("sum(tf) AS tf"))
+        return add_up_counts(self.entries_of(terms))
 
     def phrase_counts(self, phrases: DataFrame) -> DataFrame:
         """The same where each ``term`` is keywords joined by spaces, which must follow each other in one field.

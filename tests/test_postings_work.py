@@ -18,3 +18,11 @@ def test_a_refresh_shuffles_unchanged_entries_only_to_store_them(spark, warehous
     assert_same(refreshed.table.rows, rebuilt.table.rows)
     assert refreshed.n_words == rebuilt.n_words
     assert sum(n_rows > 200 for n_rows in shuffled(written, "term")) == 1
+
+
+def test_counts_are_shuffled_once_on_their_way_to_their_products(spark, warehouse):
+    catalog = frame(spark, "catalog_products", product_records(*[{"description": "low beaker"}] * 50))
+    index = indexes.save_keyword_index(build_postings(catalog), warehouse)
+    totals = index.counts_of(frame(spark, "term string", [("low",), ("beaker",)])).groupBy("sku").sum("tf")
+    assert [total for _, total in totals.collect()] == [3] * 50
+    assert len(shuffled([totals], "sku")) == 1
