@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skuloom.functions.text import keywords
 from skuloom.operators.lookup import Lookup
-from skuloom.runtime import materialize, spread_by
+from skuloom.runtime import WORD_ROWS_GROWTH, materialize, spread_by
 from skuloom.sources.term_tables import ENTRY_GROWTH, TermTable
 
 INDEXED_FIELDS = ("sku", "name", "description", "attributes")
@@ -100,7 +100,7 @@ def _field_texts(products: DataFrame) -> DataFrame:
 def _entries(texts: DataFrame) -> DataFrame:
     # Whole texts are shuffled rather than their tokens; the grouping then stays within each task.
     return (
-        spread_by(texts.where("text IS NOT NULL"), "product")
+        spread_by(texts.where("text IS NOT NULL"), "product", growth=WORD_ROWS_GROWTH)
         .select("product", "field", F.posexplode(keywords("text")).alias("position", "term"))
         .groupBy("term", "product", "field")
         .agg(F.expr("int(count(*)) AS tf"), F.expr("sort_array(collect_list(position)) AS positions"))

@@ -2,6 +2,7 @@
 
 from skuloom.operators.postings import build_postings
 from skuloom.plans import indexes, tables
+from skuloom.sources.filesystem import total_bytes
 from tests.shuffles import published, shuffled
 from tests.support import assert_same, frame, product_records
 
@@ -26,3 +27,13 @@ def test_counts_are_shuffled_once_on_their_way_to_their_products(spark, warehous
     totals = index.counts_of(frame(spark, "term string", [("low",), ("beaker",)])).groupBy("sku").sum("tf")
     assert [total for _, total in totals.collect()] == [3] * 50
     assert len(shuffled([totals], "sku")) == 1
+
+
+def test_tokenizing_gets_tasks_for_the_words_and_not_just_for_the_files(spark, warehouse):
+    products = frame(spark, "catalog_products", product_records(*[{}] * 50))
+    catalog, setting = warehouse.publish("catalog", products.coalesce(1)), "spark.sql.files.maxPartitionBytes"
+    spark.conf.set(setting, total_bytes(spark, catalog.inputFiles()[0]))
+    try:
+        assert build_postings(catalog).rdd.getNumPartitions() == 32
+    finally:
+        spark.conf.unset(setting)
