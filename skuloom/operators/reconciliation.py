@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skuloom.functions.text import FIELD_SEPARATOR
 from skuloom.operators.edit_distance import two_edit_matches
 from skuloom.operators.enrichment import FOLDED_MARK, SOURCE_PREFIX
-from skuloom.operators.lookup import Lookup
 from skuloom.runtime import materialize
+from skuloom.sources.catalog import catalog_buckets
 
 
 class Reconciliation:
@@ -59,11 +59,12 @@ class Reconciliation:
             column: F.expr(f"if(description IS NULL AND donor IS NOT NULL, {value}, {column})")
             for column, value in taken.items()
         }
-        counts = Lookup(self._verdicts.select("sku", "n_candidates"), frequency="1")
-        remaining = counts.join_to(self._stored, ["sku"], "left").where("NOT n_candidates <=> 1")
+        buckets = catalog_buckets(self._stored)
+        counts, gains = (buckets.arrange(rows).hint("merge") for rows in (self._verdicts, self._gains()))
         return (
-            Lookup(self._gains(), frequency="1")
-            .join_to(remaining, ["sku"], "left")
+            self._stored.join(counts.select("sku", "n_candidates"), "sku", "left")
+            .where("NOT n_candidates <=> 1")
+            .join(gains, "sku", "left")
             .withColumns(values)
             .select(*self._stored.columns, F.expr("coalesce(folded_skus, array()) AS folded_skus"), "n_candidates")
         )
